@@ -11,6 +11,7 @@ from candlemill.functions.rolling import Rolling, combine, previous, trailing, t
 
 SMA_PERIODS = (7, 12, 14, 20, 26, 30, 90)
 RSI_PERIODS = (14, 30)
+OVERBOUGHT, OVERSOLD = 70, 30
 
 PREV_CLOSE = previous("close").called("prev_close")
 PRICE_CHANGE = combine("price_change", f"close - {PREV_CLOSE}", PREV_CLOSE)
@@ -82,7 +83,9 @@ def rsi(period: int = 14) -> Rolling:
     return combine(f"rsi_{period}", strength_index(gain.name, loss.name), gain, loss)
 
 
-def rsi_zone(period: int = 14, overbought: float = 70, oversold: float = 30) -> Rolling:
+def rsi_zone(
+    period: int = 14, overbought: float = OVERBOUGHT, oversold: float = OVERSOLD
+) -> Rolling:
     """``zone``: overbought, oversold or neutral, going by the RSI to six decimals."""
     index = rsi(period)
     zone = f"""CASE

@@ -10,8 +10,8 @@ from functools import cached_property
 WINDOW = "<window>"
 
 # Spark adds up a sliding frame afresh for every row. Longer sums are put together from lagged
-# sums of this many rows, which is several times cheaper and, having no subtraction, as accurate.
-_PIECE_ROWS = 6
+# sums of this many rows, which is cheaper and, having no subtraction, just as accurate.
+_PIECE_ROWS = 30
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ The sample decides only how evenly work is spread, never a result. It is checkpo
 that runs again after losing its executor puts every row in the same block as before.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -35,7 +36,7 @@ MOST_BLOCKS = 200_000
 _ROWS_PER_PADDING_ROW = 4
 
 # Rows find their block in steps, each of which compares them with at most this many ranges.
-_FAN_OUT = 24
+_FAN_OUT = 32
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ def cut_series(
     if ranges is None:
         return whole_series(rows, order)
 
-    placed = _place(derive(rows, sort_key=struct_of(*order)), ranges, most_blocks)
+    placed = _place(derive(rows, sort_key=struct_of(*order)), ranges, most_blocks, order[0])
     is_padding = f"NOT ({_within('own_from', 'own_to')}) AS is_padding"
     placed = placed.selectExpr(*rows.columns, "coalesce(node + 1, 0) AS block", is_padding)
     return Blocks(placed, tuple(order), any_cut=True)
@@ -115,11 +116,11 @@ def _block_ranges(
     """The key ranges of the long series' blocks, if any, and the most blocks in one series."""
     spark = rows.sparkSession
     rate = min(1.0, _SAMPLES_PER_SMALLEST_BLOCK / block_rows(spark))
-    sample = freeze(rows.select("symbol", *order).sample(rate, seed=0))
+    sample = _sample(rows.select("symbol", *order), order, rate)
     sampled, longest = _sample_sizes(sample)
     if sampled > _MOST_SAMPLES:
         rate *= _MOST_SAMPLES / sampled
-        sample = freeze(sample.sample(_MOST_SAMPLES / sampled, seed=1))
+        sample = _sample(sample, order, rate)
         sampled, longest = _sample_sizes(sample)
 
     samples_per_task = int(rows_per_task(spark, sampled / rate) * rate)
@@ -129,6 +130,11 @@ def _block_ranges(
     return freeze(_ranges_from_sample(sample, order, stride, before, after)), longest // stride
 
 
+def _sample(keys: DataFrame, order: Sequence[str], rate: float) -> DataFrame:
+    """Sample by hash. Unlike a random sample, Spark applies that at the scan, ahead of joins."""
+    return freeze(keys.where(f"pmod(xxhash64({', '.join(order)}), {2**48}) < {int(rate * 2**48)}"))
+
+
 def _sample_sizes(sample: DataFrame) -> tuple[int, int]:
     """The number of sampled rows, in all and in the longest series."""
     sizes = sample.groupBy("symbol").count()
@@ -160,7 +166,7 @@ def _ranges_from_sample(
     )
 
 
-def _place(rows: DataFrame, ranges: DataFrame, most_ranges: int) -> DataFrame:
+def _place(rows: DataFrame, ranges: DataFrame, most_ranges: int, leading: str) -> DataFrame:
     """Join each row with the padded ranges that hold it, narrowing down from groups of ranges."""
     keys = ["symbol"]
     if most_ranges > _FAN_OUT:
@@ -171,10 +177,14 @@ def _place(rows: DataFrame, ranges: DataFrame, most_ranges: int) -> DataFrame:
             padded_from="min_by(padded_from, node)",
             padded_to="max_by(padded_to, node)",
         ).withColumnRenamed("parent", "node")
-        grouped = _place(rows, groups, -(-most_ranges // _FAN_OUT))
+        grouped = _place(rows, groups, math.ceil(most_ranges / _FAN_OUT), leading)
         rows = grouped.selectExpr(*rows.columns, "node AS parent")
         keys.append("parent")
-    return join_on(rows, F.broadcast(ranges), keys, "left", _within("padded_from", "padded_to"))
+    # The leading sort column alone rules out most ranges, and is far cheaper to compare.
+    ranges = derive(ranges, earliest=f"padded_from.{leading}", latest=f"padded_to.{leading}")
+    nearby = f"({leading} < earliest OR {leading} > latest) IS NOT TRUE"
+    inside = f"{nearby} AND {_within('padded_from', 'padded_to')}"
+    return join_on(rows, F.broadcast(ranges), keys, "left", inside)
 
 
 def _within(start: str, end: str) -> str:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.formulas import named, summarise
-from candlemill.operators.enrichment import prepare, with_calendar
+from candlemill.functions.bars import BAR_METRICS
+from candlemill.functions.formulas import derive, named, summarise
+from candlemill.operators.enrichment import with_calendar
 
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 VOLUME_QUANTILES = {"median_volume": 0.5, "p90_volume": 0.9, "p99_volume": 0.99}
@@ -13,7 +14,7 @@ def return_quantiles(bars: DataFrame, accuracy: int = 4_000) -> DataFrame:
     """Tails and median of bar returns per series and year, to a rank error of n / ``accuracy``."""
     levels = ", ".join(str(level) for level in RETURN_QUANTILES.values())
     years = summarise(
-        prepare(bars),
+        derive(with_calendar(bars), bar_return=BAR_METRICS["bar_return"]),
         ["symbol", "year"],
         bar_count="count(*)",
         quantiles=f"percentile_approx(bar_return, array({levels}), {accuracy})",

@@ -1,4 +1,4 @@
-"""The recent end of each series: latest bars, chart tables and the closing report.
+"""The recent end of each series: its latest bars, and the closing report.
 
 Indicators here draw on the whole history, but only the bars within their reach are shuffled.
 """
@@ -10,23 +10,15 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions import indicators
 from candlemill.functions.bars import BAR_ORDER
-from candlemill.functions.formulas import derive, summarise
 from candlemill.functions.rolling import Rolling
 from candlemill.operators import summaries
 from candlemill.operators.blocks import newest_rows
-from candlemill.operators.enrichment import ENRICHED_COLUMNS, prepare, with_calendar
-from candlemill.operators.lookup import attach, join_on
-from candlemill.operators.windows import lookback, with_rolling, with_rolling_on_short_series
+from candlemill.operators.enrichment import ENRICHED_COLUMNS, prepare
+from candlemill.operators.lookup import join_on
+from candlemill.operators.windows import lookback, with_rolling_on_short_series
 
 LATEST_BAR_COUNT = 1_000
 
-# What each chart plots against time.
-CHARTS = {
-    "bollinger": ("close", *indicators.bollinger_bands()),
-    "macd": indicators.macd(),
-    "rsi": (indicators.rsi(), indicators.rsi_zone()),
-}
-
 SNAPSHOT_COLUMNS = tuple(column.name for column in indicators.SNAPSHOT_INDICATORS)
 
 _REPORT_COLUMNS = (
@@ -73,59 +65,6 @@ def latest_snapshot(bars: DataFrame) -> DataFrame:
     return latest.select("symbol", "bar_id", "ts", "close", *SNAPSHOT_COLUMNS)
 
 
-def latest_year_with_history(bars: DataFrame, earlier_rows: int) -> DataFrame:
-    """Each series' highest calendar year, and enough months before it to hold ``earlier_rows``.
-
-    ``in_latest_year`` tells the two apart.
-    """
-    months = summarise(
-        with_calendar(bars), ["symbol", "year", "month"], size="count(*)", first_ts="min(ts)"
-    )
-    months = derive(months, is_earlier="year < max(year) OVER (PARTITION BY symbol)")
-    backwards = "OVER (PARTITION BY symbol ORDER BY first_ts DESC)"
-    months = derive(months, rows_between=f"sum(IF(is_earlier, size, 0)) {backwards} - size")
-    spans = summarise(
-        months.where(f"rows_between < {earlier_rows}"),
-        ["symbol"],
-        history_from="min(first_ts)",
-        year_from="min(first_ts) FILTER (WHERE NOT is_earlier)",
-    )
-    recent = attach(bars, spans).where("ts >= history_from")
-    return derive(recent, in_latest_year="ts >= year_from").drop("history_from", "year_from")
-
-
-def chart_series(bars: DataFrame, chart: str) -> DataFrame:
-    """The rows of one of the ``CHARTS`` over each series' latest year, in time order."""
-    columns = [column for column in CHARTS[chart] if isinstance(column, Rolling)]
-    recent = with_rolling(latest_year_with_history(bars, lookback(columns)), columns)
-    plotted = (str(column) for column in CHARTS[chart])
-    points = recent.where("in_latest_year").select("bar_id", "symbol", "ts", *plotted)
-    return points.orderBy("symbol", *BAR_ORDER)
-
-
-def downsample_latest_year(bars: DataFrame, pixels: int = 1_500) -> DataFrame:
-    """The first, last, lowest and highest bar in each pixel column of the latest year's chart.
-
-    A line through these looks like the line through all bars (M4; Jugel et al., 2014).
-    """
-    seconds = "unix_seconds(ts)"
-    years = summarise(
-        with_calendar(bars), ["symbol", "year"], first=f"min({seconds})", last=f"max({seconds})"
-    )
-    axes = summarise(years, ["symbol"], origin="max(first)", width="max(last) - max(first) + 1")
-    points = derive(
-        attach(bars, axes).where(f"{seconds} >= origin"),
-        pixel=f"int({pixels} * ({seconds} - origin) DIV width)",
-        point="struct(ts, bar_id, close)",
-    )
-    picks = """array(
-        min(point), max(point), min(struct(close, point)).point, min(struct(-close, point)).point
-    )"""
-    picked = summarise(points, ["symbol", "pixel"], picks=picks)
-    picked = picked.selectExpr("symbol", "pixel", "inline(array_distinct(picks))")
-    return picked.select("bar_id", "symbol", "ts", "pixel", "close")
-
-
 def summary_report(
     profile: DataFrame, volumes: DataFrame, correlations: DataFrame, snapshot: DataFrame
 ) -> DataFrame:

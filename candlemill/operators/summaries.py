@@ -97,6 +97,11 @@ def weekday_volumes(profile: DataFrame) -> DataFrame:
     return _view(profile, "weekday", "median_volume", "total_volume", "avg_volume", "bar_count")
 
 
+def with_day_names(weekdays: DataFrame, locale: str = "en") -> DataFrame:
+    """Add ``day_name`` to a table by weekday."""
+    return derive(weekdays, day_name=day_name("day_of_week", locale))
+
+
 def volume_profile(profile: DataFrame) -> DataFrame:
     """The bar count and every volume measure, from a profile with the grain ``all``."""
     return _view(profile, "all", "bar_count", *(name for name in _MEASURES if "volume" in name))

@@ -81,7 +81,8 @@ class Running:
 
 def running_sum(column: str) -> Running:
     """The sum so far."""
-    return Running(column, "sum({})", "sum({})", "coalesce({earlier}, 0) + {within}", True)
+    joined = "coalesce({earlier} + {within}, {within}, {earlier})"
+    return Running(column, "sum({})", "sum({})", joined, include_current=True)
 
 
 def running_max(column: str, include_current: bool = True) -> Running:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.bars import VALUES
 from candlemill.functions.indicators import STANDARD_INDICATORS, rsi_zone
-from candlemill.operators import reports
+from candlemill.operators import charts, reports
 from candlemill.operators.blocks import newest_rows
 from candlemill.operators.cleaning import drop_low_outliers, valid_bars
 from candlemill.operators.enrichment import ENRICHED_COLUMNS, prepare
@@ -19,6 +19,7 @@ from candlemill.plans.export import audit_export
 from candlemill.session import run_together
 from candlemill.sources.csv_history import read_history
 from candlemill.sources.datasets import write_dataset
+from candlemill.sources.filesystem import write_text
 from candlemill.sources.workspace import freeze, stage
 
 # Bars of one second are ordered by their values, so the order of files and lines plays no part.
@@ -29,12 +30,13 @@ HISTORY_ORDER = (*_VALUE_ORDER, "bar_id")
 
 @dataclass(frozen=True)
 class HistoryResults:
-    """What ``analyse_history`` wrote, as read back."""
+    """What ``analyse_history`` wrote, as read back, and the latest year's bars with indicators."""
 
     report: DataFrame
     audit: DataFrame
     datasets: dict[str, DataFrame]
     charts: dict[str, DataFrame]
+    latest_year: DataFrame
 
 
 def clean_history(spark: SparkSession, input_path: str) -> DataFrame:
@@ -62,6 +64,7 @@ def analyse_history(spark: SparkSession, input_path: str, output_dir: str) -> Hi
     analysis = Analysis(clean_history(spark, input_path)).require_bars()
     checks = [partial(analysis.dataset, CORRELATIONS), partial(_recent_bars, analysis.bars)]
     correlations, (recent, latest) = run_together(spark, checks)
+    latest_year = recent.where("in_latest_year")
 
     def write_small(name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
         return write_dataset(rows.drop("symbol"), f"{output_dir}/{name}", sort_by, single_file=True)
@@ -73,29 +76,36 @@ def analyse_history(spark: SparkSession, input_path: str, output_dir: str) -> Hi
         return write_small(name, rows, DATASETS[name])
 
     def write_chart(name: str) -> DataFrame:
-        points = recent.where("in_latest_year").orderBy(*_VALUE_ORDER)
-        plotted = points.select("ts", *map(str, reports.CHARTS[name]))
-        return write_dataset(plotted, f"{output_dir}/charts/{name}")
+        points = latest_year.orderBy(*HISTORY_ORDER).select("ts", *charts.CHARTS[name].columns)
+        return write_dataset(points, f"{output_dir}/charts/{name}")
 
     def write_report() -> DataFrame:
         return write_small("report", analysis.report_from(correlations, latest.where("recency = 1")))
 
     writes = {name: partial(write_bi_dataset, name) for name in DATASETS}
-    writes |= {name: partial(write_chart, name) for name in reports.CHARTS}
+    writes |= {name: partial(write_chart, name) for name in charts.CHARTS}
     report, *tables = run_together(spark, [write_report, *writes.values()])
     written = dict(zip(writes, tables))
     return HistoryResults(
         report,
         audit_export(spark, output_dir),
         datasets={name: written[name] for name in DATASETS},
-        charts={name: written[name] for name in reports.CHARTS},
+        charts={name: written[name] for name in charts.CHARTS},
+        latest_year=latest_year,
     )
 
 
+def draw_charts(results: HistoryResults, output_dir: str) -> None:
+    """Write the three charts as SVG files, next to their tables."""
+    spark = results.latest_year.sparkSession
+    for drawing in charts.draw_all(results.latest_year).take(len(charts.CHARTS)):
+        write_text(spark, f"{output_dir}/charts/{drawing.chart}.svg", drawing.svg)
+
+
 def _recent_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compute the indicators once: for a stretch that covers the charts, and for the newest bars."""
     columns = (*STANDARD_INDICATORS, rsi_zone())
-    needed = reports.latest_year_with_history(bars, reports.LATEST_BAR_COUNT + lookback(columns))
+    needed = charts.latest_year_with_history(bars, reports.LATEST_BAR_COUNT + lookback(columns))
     recent = stage(with_rolling(needed, columns, HISTORY_ORDER))
     return recent, freeze(newest_rows(recent, reports.LATEST_BAR_COUNT, HISTORY_ORDER))
 

@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder. Each takes ``(spark, data_dir)`` and gives a DataFrame.
 
-A query that writes also takes ``output_dir``; without one it writes to a new folder under
-``spark.checkpoint.dir``. Each ``*_sql`` module restates its neighbour's results in plain DuckDB
-SQL, which the tests compare them with.
+A batch query that writes also takes ``output_dir``; without one, and for a replayed stream, a new
+folder under ``spark.checkpoint.dir`` is used. Each ``*_sql`` module restates its neighbour's
+results in plain DuckDB SQL, which the tests compare them with.
 """

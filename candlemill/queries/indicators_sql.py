@@ -56,11 +56,17 @@ SELECT bar_id, b.symbol, ts, bar_date AS as_of_date, d.close AS daily_close,
 FROM {sql.VALID_BARS} b
 LEFT JOIN days d ON b.symbol IS NOT DISTINCT FROM d.symbol AND ts::DATE = next_date"""
 
+# DuckDB also knows some old abbreviations and System V names that aren't IANA's.
+_IANA_ZONES = """(
+    SELECT name FROM pg_timezone_names()
+    WHERE NOT regexp_matches(name, '^[A-Z]{3}$|^SystemV/')
+       OR regexp_matches(name, '^(CET|EET|EST|GMT|HST|MET|MST|PRC|ROC|ROK|UCT|UTC|WET)$'))"""
+
 LOCAL_CALENDAR_FIELDS = f"""
 WITH zoned AS (
     SELECT bar_id, b.symbol, ts AS instant, coalesce(time_zone, 'UTC') AS time_zone
     FROM {sql.VALID_BARS} b LEFT JOIN (
-        SELECT * FROM instruments WHERE time_zone IN (SELECT name FROM pg_timezone_names())
+        SELECT * FROM instruments WHERE time_zone IN {_IANA_ZONES}
     ) USING (symbol))
 SELECT bar_id, symbol, instant AS ts, time_zone, year, month, day, hour, day_of_week,
     utc_offset_seconds

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import reports
+from candlemill.operators import charts, reports
 from candlemill.plans.analysis import Analysis
 from candlemill.plans.export import export_feed
 from candlemill.queries.inputs import output_folder, read_clean_bars
 from candlemill.sources.tables import read_table
+from candlemill.sources.workspace import stage
 
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,19 +35,25 @@ def latest_bars_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bollinger_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close and its Bollinger Bands over each instrument's latest year."""
-    return reports.chart_series(read_clean_bars(spark, data_dir), "bollinger")
+    return charts.chart_series(read_clean_bars(spark, data_dir), charts.CHARTS["bollinger"])
 
 
 def macd_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MACD line, signal and histogram over each instrument's latest year."""
-    return reports.chart_series(read_clean_bars(spark, data_dir), "macd")
+    return charts.chart_series(read_clean_bars(spark, data_dir), charts.CHARTS["macd"])
 
 
 def rsi_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """RSI 14 and its zone over each instrument's latest year."""
-    return reports.chart_series(read_clean_bars(spark, data_dir), "rsi")
+    return charts.chart_series(read_clean_bars(spark, data_dir), charts.CHARTS["rsi"])
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's latest year, reduced to what a chart 1,500 pixels wide can show."""
-    return reports.downsample_latest_year(read_clean_bars(spark, data_dir))
+    return charts.downsample_latest_year(read_clean_bars(spark, data_dir))
+
+
+def chart_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bollinger, MACD and RSI chart of each instrument's latest year, drawn as SVG."""
+    points = charts.chart_points(read_clean_bars(spark, data_dir), *charts.CHARTS.values())
+    return charts.draw_all(stage(points))

@@ -53,7 +53,7 @@ QUALIFY 1 IN (
     row_number() OVER (p ORDER BY close, ts, bar_id),
     row_number() OVER (p ORDER BY close DESC, ts, bar_id))"""
 
-_DATASETS = {
+BI_DATASETS = {
     "yearly_stats": summaries_sql.YEARLY_STATS,
     "monthly_stats": summaries_sql.MONTHLY_STATS,
     "daily_stats": summaries_sql.WEEKDAY_STATS,
@@ -66,5 +66,5 @@ _DATASETS = {
 EXPORT_AUDIT = "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS dataset, count(*) AS row_count, if(count(*) > 0, 'ok', 'empty') AS status
         FROM ({rows})"""
-    for name, rows in _DATASETS.items()
+    for name, rows in BI_DATASETS.items()
 )

@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill.functions.formulas import struct_of, summarise
-from candlemill.sources.filesystem import committed_folders, is_committed
+from candlemill.sources.filesystem import committed_folders, is_committed, read_back
 
 
 class AppendTable:
@@ -53,7 +53,7 @@ class AppendTable:
         if not batches:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, batch) for batch in batches))
+        return read_back(reader, *(self._folder(kind, batch) for batch in batches))
 
 
 class UpsertTable(AppendTable):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import derive
-from candlemill.sources.filesystem import exists
+from candlemill.sources.filesystem import exists, read_back
 from candlemill.sources.workspace import freeze
 
 _STATUS = "CASE WHEN row_count > 0 THEN 'ok' WHEN row_count = 0 THEN 'empty' ELSE 'missing' END"
@@ -25,14 +25,14 @@ def write_dataset(
     if sort_by:
         rows = rows.sortWithinPartitions(*sort_by) if single_file else rows.orderBy(*sort_by)
     rows.write.parquet(path, mode="overwrite", compression="snappy")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_back(rows.sparkSession.read.schema(rows.schema), path)
 
 
 def write_years(rows: DataFrame, path: str) -> DataFrame:
     """Replace the years that ``rows`` holds in a table partitioned by year; return the table."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy="year", compression="snappy")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_back(rows.sparkSession.read.schema(rows.schema), path).select(*rows.columns)
 
 
 def audit_datasets(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
@@ -48,4 +48,4 @@ def _row_count(spark: SparkSession, path: str) -> DataFrame:
     if not exists(spark, path):
         return spark.sql("SELECT bigint(NULL) AS row_count")
     # Counting needs no columns, and naming a schema lets a folder without files count as empty.
-    return spark.read.schema("unread int").parquet(path).selectExpr("count(*) AS row_count")
+    return read_back(spark.read.schema("unread int"), path).selectExpr("count(*) AS row_count")

@@ -1,6 +1,9 @@
-"""Folder lookups through Hadoop's file system API, so that any path Spark can read works."""
+"""Files and folders through Hadoop's file system API, so that any path Spark can read works."""
 
-from pyspark.sql import SparkSession
+import re
+from contextlib import closing
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -18,10 +21,22 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` whose writes ran to their end."""
-    system, pattern = _locate(spark, f"{parent}/*/{SUCCESS_MARKER}")
+    system, pattern = _locate(spark, f"{_without_wildcards(parent)}/*/{SUCCESS_MARKER}")
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()]
 
 
+def read_back(reader: DataFrameReader, *folders: str) -> DataFrame:
+    """Read Parquet folders by their exact paths; Spark would take brackets in them for wildcards."""
+    return reader.parquet(*map(_without_wildcards, folders))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there."""
     system, location = _locate(spark, path)
@@ -37,6 +52,10 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

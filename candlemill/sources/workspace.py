@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.sources.filesystem import make_transient_folder
+from candlemill.sources.filesystem import make_transient_folder, read_back
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,4 +41,4 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "stage")
     make_transient_folder(spark, folder)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return read_back(spark.read.schema(rows.schema), folder)

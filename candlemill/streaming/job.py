@@ -5,15 +5,21 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from candlemill.functions.formulas import derive
 from candlemill.sources.batch_tables import AppendTable, UpsertTable
 from candlemill.sources.datasets import write_dataset
-from candlemill.sources.filesystem import is_committed, make_folder
+from candlemill.sources.filesystem import is_committed, make_folder, read_back
 
 # The time of the mark that ends a feed: after any real event, so that every window finishes.
 _END_OF_FEED = "timestamp_seconds(400000000000)"
 _END_MARKS = "end_of_feed"
 
+# Always true, but not deterministic, so Spark moves no filter past it. A filter that moved below a
+# watermark could hide from it the very rows that advance it.
+_KEEP_LATER_FILTERS_ABOVE = "spark_partition_id() >= 0"
+
 
 def is_late(event_time: str, arrival_time: str, allowance: timedelta) -> str:
     """True if a row arrived more than ``allowance`` after it happened."""
@@ -33,7 +39,7 @@ class StreamJob:
         self.folder = folder
         self._writers: list[DataStreamWriter] = []
         self._tables: dict[str, Callable[[], DataFrame]] = {}
-        self._end_marks: DataFrame | None = None
+        self._has_clock = False
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the queries; keywords are those of ``DataStreamWriter.trigger``."""
@@ -52,7 +58,7 @@ class StreamJob:
 
     def end_feed(self) -> None:
         """Declare that nothing more will arrive, so that the next batches finish open windows."""
-        if self._end_marks is not None:
+        if self._has_clock:
             mark = self.spark.sql(f"SELECT {_END_OF_FEED} AS moment")
             mark.write.parquet(self.path(_END_MARKS), mode="append")
 
@@ -66,7 +72,7 @@ class StreamJob:
 
     def append(self, name: str, rows: DataFrame) -> "StreamJob":
         """Append a stream to a Parquet table, exactly once."""
-        self._tables[name] = lambda: self.spark.read.schema(rows.schema).parquet(self.path(name))
+        self._tables[name] = lambda: self._read(name, rows.schema)
         return self._add(name, rows.writeStream.format("parquet").option("path", self.path(name)))
 
     def upsert(self, name: str, aggregates: DataFrame, keys: Sequence[str]) -> "StreamJob":
@@ -92,7 +98,7 @@ class StreamJob:
     def pinned(self, name: str, rows: DataFrame) -> DataFrame:
         """A static table as it was when the job first ran, so that a restart judges rows alike."""
         if is_committed(self.spark, self.path(name)):
-            return self.spark.read.schema(rows.schema).parquet(self.path(name))
+            return self._read(name, rows.schema)
         return write_dataset(rows, self.path(name))
 
     def on_time(
@@ -104,24 +110,34 @@ class StreamJob:
         ahead by one misdated row. Spark goes by the lowest of a query's watermarks, so a second
         branch, which watches arrival times and passes on no rows, holds it back.
         """
-        if self._end_marks is None:
-            make_folder(self.spark, self.path(_END_MARKS))
-            marks = self.spark.readStream.schema("moment timestamp")
-            self._end_marks = marks.parquet(self.path(_END_MARKS))
-        marks = self._end_marks.toDF(event_time)
+        marks = self._end_marks(rows.schema, event_time)
         # Spark drops a row that is exactly at the watermark, so the delay is a second longer.
         delay = f"{int(allowance.total_seconds()) + 1} seconds"
 
-        def watched(branch: DataFrame) -> DataFrame:
-            branch = branch.unionByName(marks, allowMissingColumns=True)
-            return branch.withWatermark(event_time, delay)
+        def watched(branch: DataFrame, passed_on: str) -> DataFrame:
+            branch = branch.union(marks).withWatermark(event_time, delay)
+            return branch.where(f"{passed_on} AND {_KEEP_LATER_FILTERS_ABOVE}")
 
-        events = watched(rows.where(f"NOT {is_late(event_time, arrival_time, allowance)}"))
-        arrivals = watched(rows.selectExpr(f"{arrival_time} AS {event_time}"))
-        return events.where(f"{event_time} < {_END_OF_FEED}").unionByName(
-            arrivals.where(f"{event_time} > {_END_OF_FEED}"), allowMissingColumns=True
+        events = rows.where(f"NOT {is_late(event_time, arrival_time, allowance)}")
+        arrivals = derive(rows, **{event_time: arrival_time})
+        return watched(events, f"{event_time} < {_END_OF_FEED}").union(
+            watched(arrivals, f"{event_time} > {_END_OF_FEED}")
         )
 
+    def _end_marks(self, schema: StructType, event_time: str) -> DataFrame:
+        """The stream of end marks, as rows of another stream.
+
+        The other columns are read as nulls rather than filled in as constants. From constants,
+        Spark would infer filters that throw away the rows on the other side of a join.
+        """
+        self._has_clock = True
+        make_folder(self.spark, self.path(_END_MARKS))
+        reader = self.spark.readStream.schema(StructType(list(schema)).add("moment", "timestamp"))
+        return derive(reader.parquet(self.path(_END_MARKS)), **{event_time: "moment"}).drop("moment")
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return read_back(self.spark.read.schema(schema), self.path(name))
+
     def _add(self, name: str, writer: DataStreamWriter) -> "StreamJob":
         self._writers.append(writer.option("checkpointLocation", self.path(f"checkpoints/{name}")))
         return self

@@ -24,9 +24,10 @@ def live_trade_bars(
     job = StreamJob(tape.sparkSession, folder)
     measures = {**BAR_OF_TRADES, "trade_count": "count(*)"}
     bars = _periods(job, tape, period, allowance, measures)
-    late = tape.where(f"{IS_VALID_TRADE} AND {is_late('traded_at', 'reported_at', allowance)}")
     job.append("bars", bars.selectExpr("symbol", "window.start AS ts", *measures))
-    return job.append("late_trades", late)
+    late = tape.where(f"{IS_VALID_TRADE} AND {is_late('traded_at', 'reported_at', allowance)}")
+    late = job.on_time(late, "reported_at", "reported_at", timedelta())
+    return job.append("late_trades", _each_once(late))
 
 
 def trading_bursts(
@@ -70,10 +71,13 @@ def _periods(
 ) -> DataFrame:
     """Aggregate the trades that are valid and on time, each once, by symbol and ``window``."""
     trades = job.on_time(tape.where(IS_VALID_TRADE), "traded_at", "reported_at", allowance)
-    # Unlike a stream's dropDuplicates, an aggregation merges copies before it shuffles them.
-    distinct = trades.groupBy(*_TRADE).count()
     window = F.window("traded_at", f"{period.total_seconds()} seconds")
-    return distinct.groupBy("symbol", window).agg(*named(**measures))
+    return _each_once(trades.select(*_TRADE)).groupBy("symbol", window).agg(*named(**measures))
+
+
+def _each_once(rows: DataFrame) -> DataFrame:
+    """Drop repeats. Unlike a stream's dropDuplicates, this merges copies before the shuffle."""
+    return rows.groupBy(*rows.columns).count().drop("count")
 
 
 def off_range_trades(
@@ -92,28 +96,13 @@ def off_range_trades(
     job = StreamJob(tape.sparkSession, folder)
     listed = instruments.where(f"bar_seconds <= {SECONDS_PER_DAY}").select("symbol", "bar_seconds")
     lengths = job.pinned("bar_lengths", listed)
-
     trades = job.on_time(tape.where(IS_VALID_TRADE), "traded_at", "reported_at", allowance)
-    # Copies are dropped within each input split first, so no task gets all copies of a trade.
-    identity = ["trade_id", "traded_at"]
-    trades = derive(trades.select(*_TRADE), split="spark_partition_id()")
-    trades = trades.dropDuplicates([*identity, "split"]).dropDuplicates(identity)
-    trades = with_bar_length(trades, lengths, "trade_id").selectExpr(
-        *_TRADE,
-        "unix_seconds(traded_at) DIV bar_seconds AS slot",
-        f"pmod(hash(trade_id), {salts}) AS salt",
-    )
-
     bars = job.on_time(valid_bars(raw_bars), "ts", "received_at", allowance)
-    bars = with_bar_length(bars, lengths, "bar_id")
-    bars = derive(bars, start="unix_seconds(ts)", bar_end="timestamp_seconds(start + bar_seconds)")
-    slots = "sequence(start DIV bar_seconds, (start + bar_seconds - 1) DIV bar_seconds)"
-    bars = bars.selectExpr("bar_id", "symbol", "ts", "bar_end", "high", "low", f"explode({slots}) AS slot")
-    bars = derive(bars, salt=f"explode(sequence(0, {salts - 1}))")
-
+    pairs = _slotted_trades(trades, lengths, salts).join(
+        _slotted_bars(bars, lengths, salts), ["symbol", "slot", "salt"]
+    )
     # The constant bound adds nothing to the match, but it tells Spark when to forget a bar.
     within = "traded_at >= ts AND traded_at < bar_end AND traded_at < ts + INTERVAL 2 DAYS"
-    pairs = trades.join(bars, ["symbol", "slot", "salt"])
     flagged = pairs.where(f"{within} AND (price > high OR price < low)").selectExpr(
         "trade_id",
         "bar_id",
@@ -125,3 +114,26 @@ def off_range_trades(
         "IF(price > high, 'above', 'below') AS side",
     )
     return job.append("off_range", flagged)
+
+
+def _slotted_trades(trades: DataFrame, lengths: DataFrame, salts: int) -> DataFrame:
+    """Each trade once and without delay, with its slot and salt."""
+    # Copies are dropped within each input split first, so no task gets all copies of a trade.
+    identity = ["trade_id", "traded_at"]
+    trades = derive(trades.select(*_TRADE), split="spark_partition_id()")
+    trades = trades.dropDuplicates([*identity, "split"]).dropDuplicates(identity)
+    return with_bar_length(trades, lengths, "trade_id").selectExpr(
+        *_TRADE,
+        "unix_seconds(traded_at) DIV bar_seconds AS slot",
+        f"pmod(hash(trade_id), {salts}) AS salt",
+    )
+
+
+def _slotted_bars(bars: DataFrame, lengths: DataFrame, salts: int) -> DataFrame:
+    """Each bar for every salt of the one or two slots that it overlaps."""
+    bars = with_bar_length(bars, lengths, "bar_id")
+    bars = derive(bars, start="unix_seconds(ts)", bar_end="timestamp_seconds(start + bar_seconds)")
+    slots = "sequence(start DIV bar_seconds, (start + bar_seconds - 1) DIV bar_seconds)"
+    bars = derive(bars, slot=f"explode({slots})")
+    bars = bars.select("bar_id", "symbol", "ts", "bar_end", "high", "low", "slot")
+    return derive(bars, salt=f"explode(sequence(0, {salts - 1}))")

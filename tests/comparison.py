@@ -1,6 +1,8 @@
 """Compare Spark results with expected tables, whatever the order of their rows."""
 
 from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,19 @@ def as_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
     return _plain(rows).to_pandas()
 
 
+def each_series(bars: DataFrame) -> list[pd.DataFrame]:
+    """The bars of each series in their order, for brute-force checks."""
+    ordered = as_pandas(bars).sort_values(["ts", "bar_id"])
+    return [rows for _, rows in ordered.groupby("symbol", dropna=False)]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignore: Sequence[str] = ()
 ) -> None:
@@ -78,7 +93,8 @@ def _sorted(table: pa.Table) -> pa.Table:
         }
         | {f"exact {field.name}": table[field.name] for field in fields}
     )
-    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+    order = [(name, "ascending") for name in keys.column_names]
+    return table.take(pc.sort_indices(keys, order))
 
 
 def _first_difference(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> tuple:
