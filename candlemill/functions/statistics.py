@@ -8,14 +8,15 @@ Constancy is therefore decided by comparing the minimum with the maximum.
 QUANTILE_ACCURACY = 20_000
 
 
-def varies(column: str, over: str = "") -> str:
-    """True if the group, or the window frame ``over``, holds two different values."""
-    return f"(min({column}) {over} < max({column}) {over})"
+def varies(column: str) -> str:
+    """True if the group holds two different values."""
+    return f"(min({column}) < max({column}))"
 
 
 def deviation(column: str) -> str:
-    """Sample standard deviation: null for one value, exactly 0 for equal values."""
-    return f"CASE WHEN {varies(column)} THEN stddev({column}) WHEN count({column}) > 1 THEN 0 END"
+    """Sample standard deviation: null for one value, 0 for equal ones, infinite on overflow."""
+    spread = f"nanvl(stddev({column}), double('inf'))"
+    return f"CASE WHEN {varies(column)} THEN {spread} WHEN count({column}) > 1 THEN 0 END"
 
 
 def variation_percent(column: str) -> str:
@@ -23,10 +24,10 @@ def variation_percent(column: str) -> str:
     return f"100 * try_divide({deviation(column)}, avg({column}))"
 
 
-def correlation(x: str, y: str, over: str = "") -> str:
+def correlation(x: str, y: str) -> str:
     """Pearson's correlation, null if a side is constant. ``x`` and ``y`` must be null together."""
-    pearson = f"try_divide(covar_samp({x}, {y}) {over}, stddev({x}) {over} * stddev({y}) {over})"
-    return f"CASE WHEN {varies(x, over)} AND {varies(y, over)} THEN {pearson} END"
+    pearson = f"try_divide(covar_samp({x}, {y}), stddev({x}) * stddev({y}))"
+    return f"CASE WHEN {varies(x)} AND {varies(y)} THEN {pearson} END"
 
 
 def approximate_median(column: str) -> str:

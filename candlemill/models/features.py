@@ -67,19 +67,18 @@ def bad_tick_examples(bars: DataFrame, reviews: DataFrame) -> Examples:
     decided = reviews.where("is_bad IS NOT NULL")
     verdicts = summarise(decided, ["bar_id"], is_bad="max_by(is_bad, review_id)")
     rows = with_rolling(bars, [median, last_close, _NEXT_CLOSE]).join(verdicts, "bar_id", "left")
-    nearer_neighbour = f"least({_distance(last_close.name)}, {_distance(_NEXT_CLOSE.name)})"
     features = {
         "from_median": _distance(median.name),
         "from_open": _distance("open"),
-        "from_neighbours": f"coalesce({nearer_neighbour}, 0)",
+        "from_neighbours": f"least({_distance(last_close.name)}, {_distance(_NEXT_CLOSE.name)})",
         "from_range": _distance("least(greatest(close, least(low, high)), greatest(low, high))"),
     }
     return _examples(rows, ["is_bad", "double(is_bad) AS label"], "ts", features)
 
 
 def _squashed(value: str, scale: str) -> str:
-    """A value in units of a scale, pressed into (-1, 1); 0 where that isn't defined."""
-    return f"nanvl(coalesce(tanh(try_divide({value}, {scale})), 0), 0)"
+    """A value in units of a scale, pressed into (-1, 1)."""
+    return f"tanh(try_divide({value}, {scale}))"
 
 
 def _distance(price: str) -> str:
@@ -90,7 +89,7 @@ def _distance(price: str) -> str:
 def _examples(
     rows: DataFrame, target: Sequence[str], label_ts: str, features: dict[str, str]
 ) -> Examples:
-    """Compute the features once, for both training and scoring."""
-    columns = (f"{formula} AS {name}" for name, formula in features.items())
+    """Compute the features once, for both training and scoring. An undefined one counts as 0."""
+    columns = (f"nanvl(nvl({formula}, 0), 0) AS {name}" for name, formula in features.items())
     table = rows.selectExpr("bar_id", "symbol", "ts", *target, f"{label_ts} AS label_ts", *columns)
     return Examples(stage(table), tuple(features))

@@ -4,10 +4,8 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from candlemill.functions.calendar import instant
@@ -39,34 +37,28 @@ class Examples:
 
 def fit_classifier(examples: Examples, cutoff: datetime) -> PipelineModel:
     """Logistic regression on the past. Without any past labels, every chance is one half."""
-    estimator = LogisticRegression(regParam=_SHRINKAGE, maxIter=30, tol=1e-4, family="binomial")
-    return _fit(examples, cutoff, estimator, untrained_prediction=0.5)
+    return _fit(examples, cutoff, "binomial", untrained_prediction=0.5)
 
 
 def fit_regressor(examples: Examples, cutoff: datetime) -> PipelineModel:
-    """Ridge regression on the past, in one pass. Without any past labels, it predicts zero."""
-    estimator = LinearRegression(regParam=_SHRINKAGE, solver="normal")
-    return _fit(examples, cutoff, estimator, untrained_prediction=0.0)
+    """Ridge regression on the past. Without any past labels, it predicts zero."""
+    return _fit(examples, cutoff, "gaussian", untrained_prediction=0.0)
 
 
 def with_chance(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add a classifier's chance of the label 1, kept strictly between 0 and 1."""
-    scored = model.transform(rows)
-    if "probability" in scored.columns:
-        scored = scored.withColumn("prediction", vector_to_array(scored["probability"])[1])
     chance = f"least(greatest(prediction, {_LEAST_CHANCE}), 1 - {_LEAST_CHANCE})"
-    return derive(scored, **{name: chance})
+    return derive(model.transform(rows), **{name: chance})
 
 
 def _fit(
-    examples: Examples,
-    cutoff: datetime,
-    estimator: LogisticRegression | LinearRegression,
-    untrained_prediction: float,
+    examples: Examples, cutoff: datetime, family: str, untrained_prediction: float
 ) -> PipelineModel:
+    """With this few features, reweighted least squares settles in a handful of passes."""
     training = examples.before(cutoff).select("label", *examples.features)
     if training.isEmpty():
         statement = f"SELECT *, {untrained_prediction}D AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)])
     assembler = VectorAssembler(inputCols=list(examples.features), outputCol="features")
+    estimator = GeneralizedLinearRegression(family=family, regParam=_SHRINKAGE, tol=1e-2)
     return Pipeline(stages=[assembler, estimator]).fit(training)

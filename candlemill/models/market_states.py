@@ -2,40 +2,43 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from candlemill.functions import indicators
+from candlemill.functions.formulas import derive, summarise
 from candlemill.functions.rolling import Rolling, combine, trailing, trailing_mean
 from candlemill.operators.windows import with_rolling
 from candlemill.session import run_together
-from candlemill.sources.workspace import stage
+from candlemill.sources.workspace import freeze, stage
 
-# Centres in three dimensions don't get measurably better from more points than this.
-_MOST_TRAINING_POINTS = 1_000_000
+_CELLS_PER_AXIS = 24
 
 
 def market_states(bars: DataFrame, states: int = 4, starts: int = 4) -> DataFrame:
     """Each bar's three coordinates, all from 0 to 1, and the ``regime`` that they fall in.
 
-    Centres are fitted from several starts on an even sample, and the tightest fit labels all bars.
+    One pass gathers all bars into the weighted centroids of a fine grid. K-means iterates over
+    those, from several starts, and the tightest fit labels every bar.
     """
-    coordinates = [column.name for column in _coordinates()]
-    rows = with_rolling(bars, _coordinates()).select("bar_id", "symbol", "ts", *coordinates)
-    points = VectorAssembler(inputCols=coordinates, outputCol="features").transform(stage(rows))
-    count = points.count()
-    if count == 0:
-        return points.selectExpr(*rows.columns, "0 AS regime")
-
-    training = points.sample(min(1.0, _MOST_TRAINING_POINTS / count), seed=0).select("features")
-    estimators = (
-        KMeans(k=states, seed=seed, maxIter=30, tol=2e-3, predictionCol="regime")
-        for seed in range(starts)
-    )
-    fits = run_together(bars.sparkSession, [partial(each.fit, training) for each in estimators])
-    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    axes = [column.name for column in _coordinates()]
+    points = stage(with_rolling(bars, _coordinates()).select("bar_id", "symbol", "ts", *axes))
+    cell = {f"{axis}_cell": f"floor({axis} * {_CELLS_PER_AXIS})" for axis in axes}
+    means = {axis: f"avg({axis})" for axis in axes}
+    assembler = VectorAssembler(inputCols=axes, outputCol="features")
+    centroids = summarise(derive(points, **cell), list(cell), size="count(*)", **means)
+    centroids = freeze(assembler.transform(centroids).select("features", "size"))
+    if centroids.isEmpty():
+        return derive(points, regime="0")
+
+    def fit(seed: int) -> KMeansModel:
+        columns = {"weightCol": "size", "predictionCol": "regime"}
+        return KMeans(k=states, seed=seed, maxIter=50, tol=2e-3, **columns).fit(centroids)
+
+    fits = run_together(bars.sparkSession, (partial(fit, seed) for seed in range(starts)))
+    tightest = min(fits, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(assembler.transform(points)).drop("features")
 
 
 def _coordinates() -> list[Rolling]:
@@ -43,7 +46,7 @@ def _coordinates() -> list[Rolling]:
     low, high = trailing("min", "close", 20), trailing("max", "close", 20)
     position = f"coalesce(try_divide(close - {low}, {high} - {low}), 0.5)"
     return [
-        combine("momentum", f"{rsi} / 100", rsi),
+        combine("momentum", f"nanvl({rsi} / 100, 0.5)", rsi),
         combine("range_position", position, low, high),
         combine("volume_level", f"volume / (volume + {usual_volume})", usual_volume),
     ]

@@ -146,7 +146,8 @@ def _nearest_cells(shapes: np.ndarray, codebooks: list[np.ndarray], count: int)
     for words in codebooks:
         distances = _squared_distances(residuals, words).reshape(len(shapes), -1)
         path, word = np.divmod(_smallest(distances, count), len(words))
-        cells, residuals = cells[rows, path] * len(words) + word, residuals[rows, path] - words[word]
+        cells = cells[rows, path] * len(words) + word
+        residuals = residuals[rows, path] - words[word]
     return cells
 
 

@@ -1,46 +1,61 @@
 """Calm and turbulent periods, from a two-state hidden Markov model (Hamilton, 1989).
 
-Spark reduces the bars to daily moves. A task then fits one series, which the calendar bounds.
-Moves are taken as Laplace distributed, so that a lone bad tick isn't mistaken for a regime.
+Spark reduces the bars to a true range per day, which says several times more about volatility than
+a return does (Parkinson, 1980). A task then fits one series, which the calendar bounds. Ranges are
+taken as gamma distributed, with one shape per series and one mean per regime.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from candlemill.functions.formulas import derive, summarise
-from candlemill.operators.daily import daily_closes
+from candlemill.operators.daily import ALONG_DAYS, daily_closes
 from candlemill.operators.kernels import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_FEWEST_MOVES = 30
+_FEWEST_DAYS = 20
 _MOST_ITERATIONS = 100
 _TOLERANCE = 1e-2
 
-# Moves beyond this many times the typical one count as that size.
-_LARGEST_MOVE = 8.0
+# A range counts as at least this share of the series' typical one, and as at most this multiple of
+# the ranges around it. That keeps a still day or a bad tick from passing for a regime.
+_SMALLEST_RANGE, _LARGEST_SPIKE = 0.1, 3.0
 
-# Made-up transitions that every fit starts with. They say that regimes tend to last.
-_PRIOR_STAYS, _PRIOR_SWITCHES = 30.0, 0.5
+# Regimes last: the chance of leaving one on any day stays within these limits.
+_SWITCH_LIMITS = (1e-4, 0.05)
 
-# A second regime adds a scale and two switching chances to the model.
+# A second regime adds a mean and two switching chances to the model.
 _EXTRA_PARAMETERS = 3
 
+# The standard deviation of a centred normal variable over its median size.
+_DEVIATIONS_PER_MEDIAN = 1.4826
+
 
 def volatility_regimes(bars: DataFrame) -> DataFrame:
     """Each series' history as consecutive periods, with the regime and volatility of each.
 
     ``regime`` is calm or turbulent. A series that two regimes don't describe better than one, by
-    the Bayesian information criterion, is a single ``steady`` period. ``daily_volatility`` is the
-    root mean square of daily log returns, and ``confidence`` the regime's mean probability.
+    Akaike's criterion, is a single ``steady`` period. ``daily_volatility`` is the deviation of
+    daily log returns, estimated from their median size, and ``confidence`` is the mean probability
+    of the regime.
     """
-    along = "OVER (PARTITION BY symbol ORDER BY bar_date)"
-    elapsed_days = f"datediff(bar_date, lag(bar_date) {along})"
-    move = f"(ln(close) - ln(lag(close) {along})) / sqrt({elapsed_days}) AS move"
-    days = daily_closes(bars).selectExpr("symbol", "bar_date", move)
+    days = derive(
+        daily_closes(bars),
+        last_close=f"lag(close) {ALONG_DAYS}",
+        elapsed=f"datediff(bar_date, lag(bar_date) {ALONG_DAYS})",
+    )
+    prices = "high, low, close, last_close"
+    days = days.selectExpr(
+        "symbol",
+        "bar_date",
+        "(ln(close) - ln(last_close)) / sqrt(elapsed) AS move",
+        f"(ln(greatest({prices})) - ln(least({prices}))) / sqrt(elapsed) AS true_range",
+    )
     schema = "symbol string, bar_date date, move double, turbulence double, period_no int"
     labelled = derive(
         days.groupBy("symbol").applyInArrow(_label_series, schema),
@@ -54,43 +69,65 @@ def volatility_regimes(bars: DataFrame) -> DataFrame:
         start_date="min(bar_date)",
         end_date="max(bar_date)",
         day_count="count(*)",
-        daily_volatility="sqrt(avg(move * move))",
+        daily_volatility=f"{_DEVIATIONS_PER_MEDIAN} * median(abs(move))",
         confidence="avg(greatest(turbulence, 1 - turbulence))",
     )
 
 
 def _label_series(days: pa.Table) -> pa.Table:
     days = days.sort_by("bar_date")
-    chances = _turbulence(np.abs(days["move"][1:].to_numpy()))
-    # The first day has no move and goes with the second.
+    chances = _turbulence(days["true_range"][1:].to_numpy())
+    # The first day has no true range and goes with the second.
     chances = np.full(len(days), np.nan) if chances is None else np.append(chances[0], chances)
     period_no = np.append(1, 1 + np.diff(chances > 0.5).cumsum()).astype(np.int32)
     days = days.append_column("turbulence", pa.array(chances, from_pandas=True))
-    return days.append_column("period_no", pa.array(period_no))
+    return days.append_column("period_no", pa.array(period_no)).drop_columns("true_range")
 
 
-def _turbulence(sizes: np.ndarray) -> np.ndarray | None:
-    """Each move's chance of the turbulent regime, by expectation maximisation; None if steady."""
-    if len(sizes) < _FEWEST_MOVES or not sizes.any():
+def _turbulence(ranges: np.ndarray) -> np.ndarray | None:
+    """Each day's chance of the turbulent regime, by expectation maximisation; None if steady."""
+    if len(ranges) < _FEWEST_DAYS or not ranges.any():
         return None
-    sizes = np.minimum(sizes / np.median(sizes[sizes > 0]), _LARGEST_MOVE)
-    scales, switches, fit = sizes.mean() * np.array([0.6, 1.8]), np.array([0.02, 0.05]), -math.inf
+    ranges = _without_spikes(ranges)
+    steady_fit = _log_densities(ranges, np.ones((len(ranges), 1))).sum()
+
+    nearby = np.convolve(ranges - ranges.mean(), np.ones(9), "same")
+    chances, switches, fit = np.where(nearby > 0, 0.9, 0.1), np.array([0.02, 0.02]), -math.inf
     for _ in range(_MOST_ITERATIONS):
-        densities = np.exp(-sizes[:, None] / scales) / scales + np.finfo(float).tiny
+        densities = np.exp(_log_densities(ranges, _weights(chances))) + np.finfo(float).tiny
         last_fit, (fit, chances, switched) = fit, _smooth(densities, *switches.tolist())
         if fit - last_fit < _TOLERANCE:
             break
-        weights = np.column_stack([1 - chances, chances]) + 1e-12
-        scales = np.maximum(sizes @ weights / weights.sum(axis=0), sizes.mean() / 20)
-        switches = (switched + _PRIOR_SWITCHES) / (weights[:-1].sum(axis=0) + _PRIOR_STAYS)
+        switches = np.clip(switched / _weights(chances[:-1]).sum(axis=0), *_SWITCH_LIMITS)
 
-    steady_fit = -len(sizes) * (math.log(sizes.mean()) + 1)
-    if fit - steady_fit <= _EXTRA_PARAMETERS / 2 * math.log(len(sizes)):
+    if fit - steady_fit <= _EXTRA_PARAMETERS or len(np.unique(chances > 0.5)) == 1:
         return None
-    return chances if scales[1] > scales[0] else 1 - chances
+    return chances if chances @ (ranges - ranges.mean()) > 0 else 1 - chances
+
+
+def _without_spikes(ranges: np.ndarray) -> np.ndarray:
+    ranges = np.maximum(ranges / np.median(ranges[ranges > 0]), _SMALLEST_RANGE)
+    neighbours = sliding_window_view(np.pad(ranges, 5, "reflect"), 11)
+    return np.minimum(ranges, _LARGEST_SPIKE * np.median(neighbours, axis=1))
+
+
+def _weights(chances: np.ndarray) -> np.ndarray:
+    return np.column_stack([1 - chances, chances]) + 1e-12
+
+
+def _log_densities(ranges: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Fit gamma distributions to the days as weighted for each regime, and score every day."""
+    relative = ranges[:, None] / (ranges @ weights / weights.sum(axis=0))
+    misfit = relative - np.log(relative) - 1
+    # A closed form that is within two percent of the most likely shape (Minka, 2002).
+    spread = max((weights * misfit).sum() / len(ranges), 1e-6)
+    shape = (3 - spread + math.sqrt((spread - 3) ** 2 + 24 * spread)) / (12 * spread)
+    return shape * (math.log(shape) - 1 - misfit) - math.lgamma(shape) - np.log(ranges)[:, None]
 
 
-def _smooth(densities: np.ndarray, rise: float, fall: float) -> tuple[float, np.ndarray, np.ndarray]:
+def _smooth(
+    densities: np.ndarray, rise: float, fall: float
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The log likelihood, each day's chance of state 1, and the expected switches from each state.
 
     ``rise`` and ``fall`` are the chances of switching to state 1 and away from it.

@@ -64,6 +64,11 @@ class Blocks:
         """Each row once, without the block columns."""
         return self.rows.where("NOT is_padding").drop("block", "is_padding")
 
+    def in_order(self) -> DataFrame:
+        """As ``unblocked``, with each series' rows in order. Only cut series need a shuffle."""
+        sort = DataFrame.orderBy if self.any_cut else DataFrame.sortWithinPartitions
+        return sort(self.unblocked(), "symbol", *self.order)
+
 
 def whole_series(rows: DataFrame, order: Sequence[str] = BAR_ORDER) -> Blocks:
     """One block per series, for series that are known to be short."""

@@ -1,25 +1,17 @@
-"""Charts of each series' latest calendar year: their data, a thinned version, and SVG drawings.
-
-The first, last, lowest and highest point of each pixel column draw the same line as all points do
-(M4; Jugel et al., 2014). That bounds a drawing's size however many bars the year has.
-"""
+"""Charts of each series' latest calendar year: their data, a thinned version, and SVG drawings."""
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from candlemill.functions import indicators
-from candlemill.functions.bars import BAR_ORDER
-from candlemill.functions.calendar import utc_date
 from candlemill.functions.formulas import derive, summarise
 from candlemill.functions.rolling import Rolling, Source
 from candlemill.operators.enrichment import with_calendar
 from candlemill.operators.lookup import attach
-from candlemill.operators.windows import lookback, with_rolling
+from candlemill.operators.windows import lookback, rolling_blocks
 
-WIDTH, HEIGHT = 1_500, 600
+WIDTH = 1_500
 
 
 @dataclass(frozen=True)
@@ -53,28 +45,6 @@ CHARTS = {
     ),
 }
 
-_LINE_COLOURS = ("#2a6fdb", "#d1495b", "#b8860b", "#1b8a5a")
-_GUIDE_COLOUR = "#777777"
-
-# Filled with a line's colour, its points, its place in the legend and its name.
-_LINE = (
-    '<polyline fill="none" stroke="%1$s" points="%2$s"/>'
-    '<text x="%3$d" y="-12" fill="%1$s">%4$s</text>'
-)
-
-# Filled with the title, the highest and lowest value, the first and last date, and the lines.
-_DOCUMENT = (
-    f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="-110 -40 {WIDTH + 130} {HEIGHT + 80}" '
-    'font-family="sans-serif" font-size="16" style="background:white">'
-    f'<rect width="{WIDTH}" height="{HEIGHT}" fill="none" stroke="#cccccc"/>'
-    '<text y="-12" font-weight="bold">%s</text>'
-    '<text x="-8" y="12" text-anchor="end">%.5g</text>'
-    f'<text x="-8" y="{HEIGHT}" text-anchor="end">%.5g</text>'
-    f'<text y="{HEIGHT + 24}">%s</text>'
-    f'<text x="{WIDTH}" y="{HEIGHT + 24}" text-anchor="end">%s</text>'
-    "%s</svg>"
-)
-
 
 def latest_year_with_history(bars: DataFrame, earlier_rows: int = 0) -> DataFrame:
     """Each series' highest calendar year, and enough months before it to hold ``earlier_rows``.
@@ -97,17 +67,14 @@ def latest_year_with_history(bars: DataFrame, earlier_rows: int = 0) -> DataFram
     return derive(recent, in_latest_year="ts >= year_from").drop("history_from", "year_from")
 
 
-def chart_points(bars: DataFrame, *charts: Chart) -> DataFrame:
+def chart_series(bars: DataFrame, *charts: Chart, ordered: bool = True) -> DataFrame:
     """The charts' values over each series' latest year. Their windows reach into earlier years."""
     computed = [column for chart in charts for column in chart.indicators]
-    recent = with_rolling(latest_year_with_history(bars, lookback(computed)), computed)
+    recent = rolling_blocks(latest_year_with_history(bars, lookback(computed)), computed)
+    shown = recent.holding(recent.rows.where("in_latest_year"))
+    points = shown.in_order() if ordered else shown.unblocked()
     plotted = (column for chart in charts for column in chart.columns)
-    return recent.where("in_latest_year").select("bar_id", "symbol", "ts", *plotted)
-
-
-def chart_series(bars: DataFrame, chart: Chart) -> DataFrame:
-    """One chart's values over each series' latest year, in time order."""
-    return chart_points(bars, chart).orderBy("symbol", *BAR_ORDER)
+    return points.select("bar_id", "symbol", "ts", *plotted)
 
 
 def with_pixel(rows: DataFrame, pixels: int = WIDTH) -> DataFrame:
@@ -123,7 +90,10 @@ def with_pixel(rows: DataFrame, pixels: int = WIDTH) -> DataFrame:
 
 
 def downsample_latest_year(bars: DataFrame, pixels: int = WIDTH) -> DataFrame:
-    """The first, last, lowest and highest bar in each pixel column of the latest year."""
+    """The first, last, lowest and highest bar in each pixel column of the latest year.
+
+    They draw the same line as all bars do (M4; Jugel et al., 2014).
+    """
     points = derive(with_pixel(bars, pixels), point="struct(ts, bar_id, close)")
     picks = """array(
         min(point), max(point), min(struct(close, point)).point, min(struct(-close, point)).point
@@ -131,60 +101,3 @@ def downsample_latest_year(bars: DataFrame, pixels: int = WIDTH) -> DataFrame:
     picked = summarise(points, ["symbol", "pixel"], picks=picks)
     picked = picked.selectExpr("symbol", "pixel", "inline(array_distinct(picks))")
     return picked.select("bar_id", "symbol", "ts", "pixel", "close")
-
-
-def draw_all(points: DataFrame) -> DataFrame:
-    """An ``svg`` document for each series and ``chart``, from rows with all charts' values."""
-    placed = with_pixel(points)
-    drawings = (
-        draw(placed, chart).select("symbol", F.lit(name).alias("chart"), "svg")
-        for name, chart in CHARTS.items()
-    )
-    return reduce(DataFrame.union, drawings)
-
-
-def draw(points: DataFrame, chart: Chart) -> DataFrame:
-    """An ``svg`` document per series, from rows with the chart's values and their ``pixel``."""
-    plotted = [*map(str, chart.lines), *(f"{guide}D" for guide in chart.guides)]
-    values = points.selectExpr(
-        "symbol", "ts", "bar_id", "pixel", f"posexplode(array({', '.join(plotted)})) AS (line, y)"
-    )
-    columns = summarise(
-        values.where("y IS NOT NULL"),
-        ["symbol", "line", "pixel"],
-        first="min(struct(ts, bar_id, y))",
-        last="max(struct(ts, bar_id, y))",
-        low="min(y)",
-        high="max(y)",
-    )
-    whole = "OVER (PARTITION BY symbol)"
-    columns = derive(columns, bottom=f"min(low) {whole}", top=f"max(high) {whole}")
-    height = f"round({HEIGHT} * coalesce(try_divide(top - y, top - bottom), 0.5), 1)"
-    corners = f"transform(array(first.y, low, high, last.y), y -> concat(pixel, ',', {height}))"
-    columns = derive(columns, path=f"array_join(slice({corners}, 1, IF(low = high, 1, 4)), ' ')")
-    lines = summarise(
-        columns,
-        ["symbol", "bottom", "top", "line"],
-        path="array_join(sort_array(collect_list(struct(pixel, path))).path, ' ')",
-        first_date=f"string({utc_date('min(first.ts)')})",
-        last_date=f"string({utc_date('max(last.ts)')})",
-    )
-    drawings = summarise(
-        lines.withColumn("markup", _line_markup(chart)),
-        ["symbol", "bottom", "top"],
-        markup="array_join(sort_array(collect_list(struct(line, markup)), false).markup, '')",
-        first_date="min(first_date)",
-        last_date="max(last_date)",
-    )
-    name = "replace(replace(nullif(symbol, ''), '&', '&amp;'), '<', '&lt;')"
-    title = F.concat_ws(": ", F.expr(name), F.lit(chart.title))
-    svg = F.format_string(_DOCUMENT, title, "top", "bottom", "first_date", "last_date", "markup")
-    return drawings.select("symbol", svg.alias("svg"))
-
-
-def _line_markup(chart: Chart) -> Column:
-    names = [*map(str, chart.lines), *map(str, chart.guides)]
-    colours = [*_LINE_COLOURS[: len(chart.lines)], *[_GUIDE_COLOUR] * len(chart.guides)]
-    colour, name = (F.get(F.lit(choices), "line") for choices in (colours, names))
-    legend_x = F.expr(f"{WIDTH} - 120 * ({len(names)} - line)")
-    return F.format_string(_LINE, colour, "path", legend_x, name)

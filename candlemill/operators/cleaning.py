@@ -36,7 +36,8 @@ def traded_bars(raw: DataFrame) -> DataFrame:
 
 def valid_bars(raw: DataFrame) -> DataFrame:
     """Keep the rows with a plausible epoch and finite, positive values; ``ts`` replaces epoch."""
-    return derive(raw.where(IS_VALID_BAR), epoch=EPOCH_AS_TIMESTAMP).withColumnRenamed("epoch", "ts")
+    timed = derive(raw.where(IS_VALID_BAR), epoch=EPOCH_AS_TIMESTAMP)
+    return timed.withColumnRenamed("epoch", "ts")
 
 
 def price_bounds(
@@ -54,7 +55,7 @@ def price_bounds(
     )
     return derive(
         profile,
-        lower_bound=f"avg_price - {sigmas} * std_price",
+        lower_bound=f"nanvl(avg_price - {sigmas} * std_price, double('-inf'))",
         upper_bound=f"avg_price + {sigmas} * std_price",
         near_max=f"{near_max} * max_price",
     )
@@ -100,7 +101,8 @@ def price_validation_report(
 ) -> DataFrame:
     """Per series: its price bounds, how many closes break them, and the closes that are kept."""
     bounds = freeze(price_bounds(bars, sigmas, near_max))
-    limits = bounds.where("std_price > 0").select("symbol", "lower_bound", "upper_bound", "near_max")
+    varying = bounds.where("std_price > 0")
+    limits = varying.select("symbol", "lower_bound", "upper_bound", "near_max")
     judged = derive(
         attach(bars, limits, how="left"),
         kept_close="IF(close < lower_bound AND close < near_max, NULL, close)",
@@ -128,7 +130,7 @@ def volume_bounds_from_moments(moments: DataFrame, sigmas: float = VOLUME_SIGMAS
     reach = f"{sigmas} * std_volume"
     return moments.selectExpr(
         "symbol",
-        f"IF(avg_volume < {reach}, 0, avg_volume - {reach}) AS lower_bound",
+        f"IF(avg_volume <= {reach}, 0, avg_volume - {reach}) AS lower_bound",
         f"avg_volume + {reach} AS upper_bound",
         "coalesce(std_volume > 0, false) AS volume_varies",
     )

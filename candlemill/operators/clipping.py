@@ -30,7 +30,9 @@ _RESULT = {
 }
 
 
-def clip_volumes(bars: DataFrame, sigmas: float = VOLUME_SIGMAS, most_passes: int = 20) -> DataFrame:
+def clip_volumes(
+    bars: DataFrame, sigmas: float = VOLUME_SIGMAS, most_passes: int = 20
+) -> DataFrame:
     """Per series: how often clipping removed something, and the volumes that are left.
 
     A series that fits in a task makes all its passes there. The few longer ones stay spread over

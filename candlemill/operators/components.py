@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    greater = attach(both_ways.where("other > node"), _least(both_ways), ["node"], spread_by="other")
+    upwards = both_ways.where("other > node")
+    greater = attach(upwards, _least(both_ways), ["node"], spread_by="other")
     return greater.selectExpr("other AS node", "least AS other").distinct()
 
 

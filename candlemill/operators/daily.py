@@ -17,24 +17,25 @@ from candlemill.operators.lookup import attach
 from candlemill.operators.windows import with_rolling_on_short_series
 
 DAY_ORDER = ("bar_date",)
-_ALONG_DAYS = "OVER (PARTITION BY symbol ORDER BY bar_date)"
+ALONG_DAYS = "OVER (PARTITION BY symbol ORDER BY bar_date)"
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:
-    """Per series and ``bar_date`` with bars: the last close, the volume and the number of bars."""
+    """Per series and ``bar_date`` with bars: the last close, the extremes and the volume."""
     return summarise(
         derive(bars, bar_date=utc_date()),
         ["symbol", "bar_date"],
         close="max(struct(ts, bar_id, close)).close",
+        high="max(high)",
+        low="min(low)",
         volume="sum(volume)",
-        bar_count="count(*)",
     )
 
 
 def with_day_return(days: DataFrame) -> DataFrame:
     """Add ``day_return`` to daily closes; it is null unless the calendar day before has a close."""
-    follows_on = f"datediff(bar_date, lag(bar_date) {_ALONG_DAYS}) = 1"
-    return derive(days, day_return=f"IF({follows_on}, close / lag(close) {_ALONG_DAYS} - 1, NULL)")
+    follows_on = f"datediff(bar_date, lag(bar_date) {ALONG_DAYS}) = 1"
+    return derive(days, day_return=f"IF({follows_on}, close / lag(close) {ALONG_DAYS} - 1, NULL)")
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:
@@ -45,9 +46,7 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 
 def gap_filled_closes(bars: DataFrame) -> DataFrame:
     """Every day from a series' first to its last; a day without bars repeats the last close."""
-    days = derive(
-        daily_closes(bars), days_held=f"datediff(lead(bar_date) {_ALONG_DAYS}, bar_date)"
-    )
+    days = derive(daily_closes(bars), days_held=f"datediff(lead(bar_date) {ALONG_DAYS}, bar_date)")
     filled = derive(days, stale_days="explode(sequence(0, coalesce(days_held, 1) - 1))")
     return filled.selectExpr(
         "symbol",
@@ -81,7 +80,8 @@ def market_breadth(bars: DataFrame, period: int = 20) -> DataFrame:
         declining=f"count_if({change} < 0)",
         **{f"above_{average}": f"count_if(close - {average} > {PRICE_NOISE} * close)"},
     )
-    return derive(market, advance_decline_line="sum(advancing - declining) OVER (ORDER BY bar_date)")
+    balance = "sum(advancing - declining) OVER (ORDER BY bar_date)"
+    return derive(market, advance_decline_line=balance)
 
 
 def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
@@ -104,7 +104,7 @@ def active_symbol_counts(bars: DataFrame, spans: Sequence[int] = (1, 30, 365)) -
     """
     dated = derive(bars.where("symbol IS NOT NULL"), bar_date=utc_date())
     days = summarise(dated, ["symbol", "bar_date"], bar_count="count(*)")
-    days = derive(days, next_date=f"lead(bar_date) {_ALONG_DAYS}")
+    days = derive(days, next_date=f"lead(bar_date) {ALONG_DAYS}")
     ends = ", ".join(f"least(next_date, date_add(bar_date, {span})), {span}, 0L" for span in spans)
     events = days.selectExpr(
         f"stack({1 + len(spans)}, bar_date, 0, bar_count, {ends}) AS (bar_date, ends_span, bars)"

@@ -54,9 +54,10 @@ def latest_with_indicators(
 
 
 def latest_enriched_bars(bars: DataFrame, count: int = LATEST_BAR_COUNT) -> DataFrame:
-    """Each series' last ``count`` bars with calendar fields, bar metrics and all indicators."""
+    """Each series' last ``count`` bars, newest first, with all enriched columns."""
     latest = prepare(latest_with_indicators(bars, count, indicators.STANDARD_INDICATORS))
-    return latest.selectExpr("bar_id", "symbol", "recency", *ENRICHED_COLUMNS)
+    latest = latest.selectExpr("bar_id", "symbol", "recency", *ENRICHED_COLUMNS)
+    return latest.sortWithinPartitions("symbol", "recency")
 
 
 def latest_snapshot(bars: DataFrame) -> DataFrame:

@@ -68,14 +68,21 @@ def rolling_beta(
     # The benchmark is one series with one row per day, so the calendar bounds this broadcast.
     paired = daily_returns(bars.where(~is_benchmark)).join(F.broadcast(market), "bar_date")
     over = f"OVER (PARTITION BY symbol ORDER BY bar_date RANGE {days - 1} PRECEDING)"
-    slope = f"try_divide(covar_samp(day_return, market) {over}, variance(market) {over})"
-    return paired.selectExpr(
+    moments = derive(
+        paired,
+        day_count=f"count(*) {over}",
+        covariance=f"covar_samp(day_return, market) {over}",
+        own_variance=f"variance(day_return) {over}",
+        market_variance=f"variance(market) {over}",
+    )
+    # A frame is added up in one go, so constant returns have a variance of exactly zero.
+    return moments.where(f"day_count >= {fewest_days}").selectExpr(
         "symbol",
         "bar_date",
-        f"count(*) {over} AS day_count",
-        f"IF({varies('market', over)}, {slope}, NULL) AS beta",
-        f"{correlation('day_return', 'market', over)} AS correlation",
-    ).where(f"day_count >= {fewest_days}")
+        "day_count",
+        "try_divide(covariance, market_variance) AS beta",
+        "try_divide(covariance, sqrt(own_variance * market_variance)) AS correlation",
+    )
 
 
 def yearly_price_trend(bars: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions import indicators
 from candlemill.functions.bars import PRICE_NOISE
-from candlemill.functions.formulas import derive, summarise
+from candlemill.functions.formulas import summarise
 from candlemill.functions.rolling import combine, following, previous
 from candlemill.functions.statistics import correlation
 from candlemill.operators.enrichment import with_bar_metrics
@@ -49,7 +49,8 @@ def rsi_zone_episodes(bars: DataFrame, period: int = 14) -> DataFrame:
     """Each unbroken run of overbought or of oversold bars."""
     rsi, zone = indicators.rsi(period), indicators.rsi_zone(period)
     opener = combine("opener", f"IF({zone} = {previous(zone)}, NULL, bar_id)", previous(zone))
-    runs = with_running(rolling_blocks(bars, [rsi, zone, opener]), start_bar_id=last_known("opener"))
+    blocks = rolling_blocks(bars, [rsi, zone, opener])
+    runs = with_running(blocks, start_bar_id=last_known("opener"))
     return summarise(
         runs.where("zone != 'neutral'"),
         ["start_bar_id", "symbol", "zone"],

@@ -15,7 +15,7 @@ _VALUES = struct_of(*VALUES)
 
 
 def current_bars(bars: DataFrame) -> DataFrame:
-    """The last bar received for each series and time, with how many there were and if they differ."""
+    """The last bar received for each series and time, with how many came and if they differ."""
     latest = summarise(
         bars,
         BAR_KEY,

@@ -9,15 +9,16 @@ from candlemill.sources.workspace import freeze
 LATEST_BARS = "latest_data_with_indicators"
 CORRELATIONS = "volume_price_correlation"
 
-# The BI datasets, and what each series' rows are sorted by.
+# The BI datasets and what they are sorted by. The latest bars, by far the largest, come grouped by
+# series and newest first as it is, which spares them a sort across the cluster.
 DATASETS = {
-    "yearly_stats": ("year",),
-    "monthly_stats": ("month",),
-    "daily_stats": ("day_of_week",),
-    "yearly_volatility": ("year",),
-    "volume_by_day": ("day_of_week",),
-    CORRELATIONS: (),
-    LATEST_BARS: ("recency",),
+    "yearly_stats": ("symbol", "year"),
+    "monthly_stats": ("symbol", "month"),
+    "daily_stats": ("symbol", "day_of_week"),
+    "yearly_volatility": ("symbol", "year"),
+    "volume_by_day": ("symbol", "day_of_week"),
+    CORRELATIONS: ("symbol",),
+    LATEST_BARS: (),
 }
 
 

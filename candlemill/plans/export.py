@@ -13,8 +13,8 @@ from candlemill.sources.filesystem import is_committed
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Overwrite one BI dataset, sorted by symbol and period, and return it as read back."""
-    return write_dataset(rows, f"{folder}/{name}", sort_by=["symbol", *DATASETS[name]])
+    """Overwrite one BI dataset, in its sort order, and return it as read back."""
+    return write_dataset(rows, f"{folder}/{name}", sort_by=DATASETS[name])
 
 
 def write_datasets(raw: DataFrame, folder: str, names: Iterable[str] = DATASETS) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.bars import VALUES
 from candlemill.functions.indicators import STANDARD_INDICATORS, rsi_zone
-from candlemill.operators import charts, reports
+from candlemill.operators import charts, drawing, reports
 from candlemill.operators.blocks import newest_rows
 from candlemill.operators.cleaning import drop_low_outliers, valid_bars
 from candlemill.operators.enrichment import ENRICHED_COLUMNS, prepare
@@ -42,7 +42,8 @@ class HistoryResults:
 def clean_history(spark: SparkSession, input_path: str) -> DataFrame:
     """The history's clean bars as a one-series feed, in ``HISTORY_ORDER``. Text is parsed once."""
     bars = valid_bars(read_history(spark, input_path))
-    series = bars.selectExpr("'' AS symbol", "monotonically_increasing_id() AS bar_id", *_VALUE_ORDER)
+    identity = ("'' AS symbol", "monotonically_increasing_id() AS bar_id")
+    series = bars.selectExpr(*identity, *_VALUE_ORDER)
     return drop_low_outliers(stage(series))
 
 
@@ -73,14 +74,15 @@ def analyse_history(spark: SparkSession, input_path: str, output_dir: str) -> Hi
         if name == LATEST_BARS:
             return _write_latest_bars(latest, output_dir)
         rows = correlations if name == CORRELATIONS else analysis.dataset(name)
-        return write_small(name, rows, DATASETS[name])
+        return write_small(name, rows, DATASETS[name][1:])
 
     def write_chart(name: str) -> DataFrame:
         points = latest_year.orderBy(*HISTORY_ORDER).select("ts", *charts.CHARTS[name].columns)
         return write_dataset(points, f"{output_dir}/charts/{name}")
 
     def write_report() -> DataFrame:
-        return write_small("report", analysis.report_from(correlations, latest.where("recency = 1")))
+        last_bar = latest.where("recency = 1")
+        return write_small("report", analysis.report_from(correlations, last_bar))
 
     writes = {name: partial(write_bi_dataset, name) for name in DATASETS}
     writes |= {name: partial(write_chart, name) for name in charts.CHARTS}
@@ -98,12 +100,12 @@ def analyse_history(spark: SparkSession, input_path: str, output_dir: str) -> Hi
 def draw_charts(results: HistoryResults, output_dir: str) -> None:
     """Write the three charts as SVG files, next to their tables."""
     spark = results.latest_year.sparkSession
-    for drawing in charts.draw_all(results.latest_year).take(len(charts.CHARTS)):
-        write_text(spark, f"{output_dir}/charts/{drawing.chart}.svg", drawing.svg)
+    for image in drawing.draw(results.latest_year).take(len(charts.CHARTS)):
+        write_text(spark, f"{output_dir}/charts/{image.chart}.svg", image.svg)
 
 
 def _recent_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compute the indicators once: for a stretch that covers the charts, and for the newest bars."""
+    """Compute indicators once, for a stretch that covers the charts; also give its newest bars."""
     columns = (*STANDARD_INDICATORS, rsi_zone())
     needed = charts.latest_year_with_history(bars, reports.LATEST_BAR_COUNT + lookback(columns))
     recent = stage(with_rolling(needed, columns, HISTORY_ORDER))

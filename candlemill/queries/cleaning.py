@@ -19,7 +19,8 @@ def positive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The clean bars. Each series' price range and mean go to the dataset ``clean_prices``."""
     bars = read_clean_bars(spark, data_dir)
-    write_dataset(cleaning.price_statistics(bars), f"{output_folder(spark, output_dir)}/clean_prices")
+    folder = output_folder(spark, output_dir)
+    write_dataset(cleaning.price_statistics(bars), f"{folder}/clean_prices")
     return bars.select("bar_id", "symbol", "ts", *VALUES)
 
 

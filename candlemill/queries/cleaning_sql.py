@@ -74,6 +74,7 @@ SELECT *, ln(close / local_median) AS log_deviation,
     if(close > local_median, 'high', 'low') AS direction
 FROM (
     SELECT bar_id, symbol, ts, close,
-        median(close) OVER ({sql.BAR_ORDER} ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS local_median
+        median(close) OVER ({sql.BAR_ORDER} ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
+            AS local_median
     FROM {sql.VALID_BARS})
 WHERE abs(log_deviation) > 0.1"""

@@ -84,7 +84,8 @@ CLEAN_BARS = without_low_outliers(VALID_BARS)
 
 CURRENT_BARS = f"""(
     SELECT * FROM {VALID_BARS}
-    QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at DESC, bar_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, ts ORDER BY received_at DESC, bar_id DESC) = 1)"""
 
 DAILY_CLOSES = f"""(
     SELECT symbol, ts::DATE AS bar_date, last(close ORDER BY ts, bar_id) AS close,
@@ -94,7 +95,8 @@ DAILY_CLOSES = f"""(
 DAILY_RETURNS = f"""(
     SELECT today.symbol, today.bar_date, today.close, today.close / before.close - 1 AS day_return
     FROM {DAILY_CLOSES} today JOIN {DAILY_CLOSES} before
-      ON today.symbol IS NOT DISTINCT FROM before.symbol AND today.bar_date = before.bar_date + 1)"""
+      ON today.symbol IS NOT DISTINCT FROM before.symbol
+     AND today.bar_date = before.bar_date + 1)"""
 
 VALID_TRADES = f"""(
     SELECT DISTINCT trade_id, symbol, {utc("traded_at")} AS traded_at, price, quantity, taker_side,
@@ -112,7 +114,8 @@ USABLE_REVISIONS = f"""(
         change_kind = 'delete' AS deleted,
         {", ".join(f"if(deleted, NULL, {value}) AS {value}" for value in VALUES.split(", "))}
     FROM bar_revisions
-    WHERE {VALID_EPOCH} AND (change_kind = 'delete' OR change_kind = 'upsert' AND {VALID_VALUES}))"""
+    WHERE {VALID_EPOCH}
+      AND (change_kind = 'delete' OR change_kind = 'upsert' AND {VALID_VALUES}))"""
 
 DECIDING_REVISIONS = f"""(
     SELECT * FROM {USABLE_REVISIONS}
@@ -129,7 +132,8 @@ CSV_ROWS = f"""(
     FROM (
         SELECT *, regexp_extract_all(line_text || ',', '( *"[^"]*" *|[^,]*),', 1) AS fields
         FROM bar_csv_lines
-        QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name) AND trim(line_text, ' ') != ''))"""
+        QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name)
+            AND trim(line_text, ' ') != ''))"""
 
 VALID_CSV_BARS = f"""(
     SELECT file_name, line_no, '' AS symbol, {TS} AS ts, {VALUES}

@@ -44,7 +44,9 @@ def yearly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.yearly_price_trend(read_clean_bars(spark, data_dir))
 
 
-def benchmark_beta(spark: SparkSession, data_dir: str, benchmark: str = LEADING_SYMBOL) -> DataFrame:
+def benchmark_beta(
+    spark: SparkSession, data_dir: str, benchmark: str = LEADING_SYMBOL
+) -> DataFrame:
     """Each instrument's rolling 90-day beta and correlation against the leading instrument."""
     return risk.rolling_beta(read_valid_bars(spark, data_dir), benchmark)
 

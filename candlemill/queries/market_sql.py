@@ -10,7 +10,8 @@ calendar AS (
     FROM days GROUP BY symbol)
 SELECT c.symbol, c.bar_date, last_value(close IGNORE NULLS) OVER w AS close,
     coalesce(volume, 0) AS volume, (c.bar_date - max(d.bar_date) OVER w)::INT AS stale_days
-FROM calendar c LEFT JOIN days d ON c.symbol IS NOT DISTINCT FROM d.symbol AND c.bar_date = d.bar_date
+FROM calendar c
+LEFT JOIN days d ON c.symbol IS NOT DISTINCT FROM d.symbol AND c.bar_date = d.bar_date
 WINDOW w AS (PARTITION BY c.symbol ORDER BY c.bar_date)"""
 
 MARKET_BREADTH = f"""
@@ -73,7 +74,8 @@ SELECT symbol, year, count(*) AS bar_count, regr_slope(ln(close), elapsed_days)
     CASE WHEN min(close) < max(close) THEN regr_r2(ln(close), elapsed_days) END AS r_squared
 FROM (
     SELECT *, year(ts)::INT AS year,
-        date_diff('second', min(ts) OVER (PARTITION BY symbol, year(ts)), ts) / 86400 AS elapsed_days
+        date_diff('second', min(ts) OVER (PARTITION BY symbol, year(ts)), ts) / 86400
+            AS elapsed_days
     FROM {sql.CLEAN_BARS})
 GROUP BY symbol, year HAVING min(ts) < max(ts)"""
 
@@ -103,4 +105,5 @@ reached AS (
     SELECT symbol, symbol AS member FROM instruments
     UNION
     SELECT symbol, symbol_b FROM reached JOIN links ON member = symbol_a)
-SELECT symbol, min(member) AS cluster_symbol, count(*) AS cluster_size FROM reached GROUP BY symbol"""
+SELECT symbol, min(member) AS cluster_symbol, count(*) AS cluster_size
+FROM reached GROUP BY symbol"""

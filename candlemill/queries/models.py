@@ -25,7 +25,8 @@ def next_bar_direction(
     examples = features.direction_examples(read_valid_bars(spark, data_dir))
     model = linear.fit_classifier(examples, cutoff)
     _save(model, spark, output_dir, "direction_model")
-    return linear.with_chance(model, examples.since(cutoff), "p_up").select(*_BAR, "went_up", "p_up")
+    scored = linear.with_chance(model, examples.since(cutoff), "p_up")
+    return scored.select(*_BAR, "went_up", "p_up")
 
 
 def next_bar_volume_forecast(
@@ -48,7 +49,8 @@ def bad_tick_classifier(
     examples = features.bad_tick_examples(read_valid_bars(spark, data_dir), reviews)
     model = linear.fit_classifier(examples, cutoff)
     _save(model, spark, output_dir, "bad_tick_model")
-    return linear.with_chance(model, examples.since(cutoff), "score").select(*_BAR, "is_bad", "score")
+    scored = linear.with_chance(model, examples.since(cutoff), "score")
+    return scored.select(*_BAR, "is_bad", "score")
 
 
 def market_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import charts, reports
+from candlemill.operators import charts, drawing, reports
 from candlemill.plans.analysis import Analysis
 from candlemill.plans.export import export_feed
 from candlemill.queries.inputs import output_folder, read_clean_bars
 from candlemill.sources.tables import read_table
-from candlemill.sources.workspace import stage
 
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +28,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_bars_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 newest fully enriched bars of each instrument, newest first."""
-    latest = reports.latest_enriched_bars(read_clean_bars(spark, data_dir))
-    return latest.sortWithinPartitions("symbol", "recency")
+    return reports.latest_enriched_bars(read_clean_bars(spark, data_dir))
 
 
 def bollinger_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +53,5 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bollinger, MACD and RSI chart of each instrument's latest year, drawn as SVG."""
-    points = charts.chart_points(read_clean_bars(spark, data_dir), *charts.CHARTS.values())
-    return charts.draw_all(stage(points))
+    bars = read_clean_bars(spark, data_dir)
+    return drawing.draw(charts.chart_series(bars, *charts.CHARTS.values(), ordered=False))

@@ -33,7 +33,8 @@ SELECT bar_id, symbol, recency, ts, {sql.VALUES}, {sql.CALENDAR}, {sql.METRICS},
 FROM {_ENRICHED} WHERE recency <= 1000"""
 
 BOLLINGER_CHART = f"""
-SELECT bar_id, symbol, ts, close, bb_upper, sma_20, bb_lower FROM {_ENRICHED} WHERE in_latest_year"""
+SELECT bar_id, symbol, ts, close, bb_upper, sma_20, bb_lower
+FROM {_ENRICHED} WHERE in_latest_year"""
 
 MACD_CHART = f"""
 SELECT bar_id, symbol, ts, macd, macd_signal, macd_hist FROM {_ENRICHED} WHERE in_latest_year"""

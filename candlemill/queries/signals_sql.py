@@ -58,7 +58,8 @@ SELECT symbol, fast_period, slow_period, count(*) FILTER (held) AS bars_held,
     sum(if(held, ln(next_close / close), 0)) AS log_return
 FROM (
     SELECT *,
-        lag(held) OVER (PARTITION BY symbol, fast_period, slow_period ORDER BY ts, bar_id) AS was_held
+        lag(held) OVER (PARTITION BY symbol, fast_period, slow_period ORDER BY ts, bar_id)
+            AS was_held
     FROM positions)
 GROUP BY ALL"""
 

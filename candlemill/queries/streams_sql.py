@@ -12,7 +12,8 @@ _ACCEPTED_BARS = f"""(
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) IS NOT FALSE)"""
 
 INGESTED_BARS = f"""
-SELECT file_name, ts, {sql.VALUES}, year(ts)::INT AS year, {sql.METRICS} FROM {sql.VALID_CSV_BARS}"""
+SELECT file_name, ts, {sql.VALUES}, year(ts)::INT AS year, {sql.METRICS}
+FROM {sql.VALID_CSV_BARS}"""
 
 LIVE_INDICATORS = f"SELECT bar_id, symbol, {_INDICATORS} FROM {sql.with_indicators(_ACCEPTED_BARS)}"
 
@@ -64,5 +65,6 @@ OFF_RANGE_TRADES = f"""
 SELECT trade_id, bar_id, symbol, traded_at, price, high, low,
     if(price > high, 'above', 'below') AS side
 FROM {_TIMELY_TRADES} JOIN instruments USING (symbol) JOIN {_TIMELY_BARS} USING (symbol)
-WHERE bar_seconds BETWEEN 1 AND 86400 AND ts <= traded_at AND traded_at < ts + to_seconds(bar_seconds)
+WHERE bar_seconds BETWEEN 1 AND 86400
+  AND ts <= traded_at AND traded_at < ts + to_seconds(bar_seconds)
   AND (price > high OR price < low)"""

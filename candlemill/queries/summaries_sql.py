@@ -104,7 +104,8 @@ FROM {_CLEAN} GROUP BY symbol, ROLLUP (year, month, day)"""
 
 LABELLED_BAR_COUNTS = f"""
 WITH dated AS (
-    SELECT *, {sql.CALENDAR} FROM (SELECT CASE WHEN {sql.VALID_EPOCH} THEN {sql.TS} END AS ts FROM bars))
+    SELECT *, {sql.CALENDAR}
+    FROM (SELECT CASE WHEN {sql.VALID_EPOCH} THEN {sql.TS} END AS ts FROM bars))
 SELECT 'en' AS locale, month, day_of_week, coalesce(monthname(ts), 'N/A') AS month_name,
     coalesce(dayname(ts), 'N/A') AS day_name, count(*) AS bar_count
 FROM dated GROUP BY ALL
@@ -131,6 +132,7 @@ FROM (
     SELECT *, CASE WHEN hi = lo THEN 0
         ELSE least(floor(50 * (close - lo) / (hi - lo) + 1e-9), 49) END::INT AS price_bin
     FROM (
-        SELECT *, min(close) OVER y AS lo, max(close) OVER y AS hi, sum(volume) OVER y AS year_volume
+        SELECT *, min(close) OVER y AS lo, max(close) OVER y AS hi,
+            sum(volume) OVER y AS year_volume
         FROM {_VALID} WINDOW y AS (PARTITION BY symbol, year)))
 GROUP BY symbol, year, price_bin"""

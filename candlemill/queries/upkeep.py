@@ -15,7 +15,9 @@ from candlemill.sources.tables import read_table
 LAST_LOAD_FROM = datetime(2024, 7, 1, tzinfo=UTC)
 
 
-def deduplicate_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deduplicate_bars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compact the feed into a table, partitioned by year, with one bar per series and time."""
     current = versions.current_bars(read_valid_bars(spark, data_dir))
     return write_years(current, f"{output_folder(spark, output_dir)}/current_bars")

@@ -26,9 +26,11 @@ _PARSE_OPTIONS = {
 # A delivery is a single file, or a folder "file_name=<name>" of parts that each have a header.
 # A folder's name is escaped twice: once as a partition value and once as part of a URI.
 _FOLDER_NAME = "regexp_extract(_metadata.file_path, '/file_name=([^/]+)/[^/]+$')"
-_DELIVERY_NAME = f"""coalesce(
-    nullif(url_decode(url_decode(replace({_FOLDER_NAME}, '+', '%252B'))), ''), _metadata.file_name
-)"""
+_DELIVERY_NAME = f"""CASE {_FOLDER_NAME}
+    WHEN '' THEN _metadata.file_name
+    WHEN '__HIVE_DEFAULT_PARTITION__' THEN ''
+    ELSE url_decode(url_decode(replace({_FOLDER_NAME}, '+', '%252B')))
+END"""
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

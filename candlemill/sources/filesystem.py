@@ -26,7 +26,7 @@ def committed_folders(spark: SparkSession, parent: str) -> list[str]:
 
 
 def read_back(reader: DataFrameReader, *folders: str) -> DataFrame:
-    """Read Parquet folders by their exact paths; Spark would take brackets in them for wildcards."""
+    """Read Parquet folders by their exact paths; Spark would take brackets for wildcards."""
     return reader.parquet(*map(_without_wildcards, folders))
 
 

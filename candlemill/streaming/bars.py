@@ -37,7 +37,9 @@ def live_corrections(revisions: DataFrame, folder: str) -> StreamJob:
     return job.upsert("corrections", deciding_revisions(revisions), BAR_KEY)
 
 
-def day_ticker(raw: DataFrame, folder: str, allowance: timedelta = timedelta(hours=48)) -> StreamJob:
+def day_ticker(
+    raw: DataFrame, folder: str, allowance: timedelta = timedelta(hours=48)
+) -> StreamJob:
     """Append each series' trailing 24-hour high, low and volume to ``ticker`` every six hours."""
     job = StreamJob(raw.sparkSession, folder)
     bars = job.on_time(valid_bars(raw), "ts", "received_at", allowance)

@@ -9,8 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from candlemill.functions.formulas import summarise
 from candlemill.functions.indicators import SNAPSHOT_INDICATORS
-from candlemill.functions.formulas import derive, summarise
 from candlemill.operators.blocks import cut_series, newest_rows
 from candlemill.operators.cleaning import valid_bars
 from candlemill.operators.lookup import attach, join_on
@@ -74,7 +74,8 @@ def live_indicators(raw: DataFrame, folder: str) -> StreamJob:
 
         run_together(arrived.sparkSession, [emit, partial(recent.keep, batch, bars)])
 
-    return job.for_each_batch(valid_bars(raw).select(*_BAR, "received_at"), process, indicators=output)
+    arriving = valid_bars(raw).select(*_BAR, "received_at")
+    return job.for_each_batch(arriving, process, indicators=output)
 
 
 def _in_time_order(arrived: DataFrame, history: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def _in_time_order(arrived: DataFrame, history: DataFrame) -> DataFrame:
     bars = attach(arrived, summarise(history, ["symbol"], stored_ts="max(ts)"), how="left")
     by_arrival = cut_series(bars, order=("received_at", "bar_id"))
     bars = with_running(by_arrival, seen_ts=running_max("ts", include_current=False))
-    return derive(bars, newest="greatest(stored_ts, seen_ts)").where("newest IS NULL OR ts > newest")
+    return bars.where("(ts > greatest(stored_ts, seen_ts)) IS NOT FALSE")
 
 
 def live_snapshot(raw: DataFrame, folder: str) -> StreamJob:

@@ -91,7 +91,7 @@ class StreamJob:
     def for_each_batch(
         self, rows: DataFrame, process: Callable[[DataFrame, int], None], **tables: AppendTable
     ) -> "StreamJob":
-        """Run batch code on each batch of a stream; it writes ``tables`` under the batch's number."""
+        """Run batch code on each batch of a stream, to write ``tables`` under its number."""
         self._tables |= {name: table.read for name, table in tables.items()}
         return self._add("_".join(tables), rows.writeStream.foreachBatch(process))
 
@@ -133,7 +133,8 @@ class StreamJob:
         self._has_clock = True
         make_folder(self.spark, self.path(_END_MARKS))
         reader = self.spark.readStream.schema(StructType(list(schema)).add("moment", "timestamp"))
-        return derive(reader.parquet(self.path(_END_MARKS)), **{event_time: "moment"}).drop("moment")
+        marks = reader.parquet(self.path(_END_MARKS))
+        return derive(marks, **{event_time: "moment"}).drop("moment")
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return read_back(self.spark.read.schema(schema), self.path(name))

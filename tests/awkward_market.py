@@ -2,7 +2,7 @@
 
 A third of the bars are copies of one bar time, and a third of the trades are copies of one trade.
 Series are flat, one bar long, unnamed, or end in a crash; values are null, NaN and infinite; times
-tie, lie on period boundaries, come late, or lie in the future. The CSV lines are corrupted on purpose.
+tie, lie on period boundaries, come late, or lie in the future. CSV lines are corrupted on purpose.
 """
 
 import math
@@ -23,6 +23,7 @@ _NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 _SECOND, _TICK = timedelta(seconds=1), timedelta(microseconds=1)
 
 _BAD_VALUES = (None, math.nan, math.inf, -math.inf, 0.0, -3.0)
+_VERDICTS = (True, False, None)
 _BAD_EPOCHS = (None, math.nan, math.inf, -1.0, 4e9, 1.7e12)
 _DELAYS = (*[_SECOND] * 30, 10 * MINUTE, 10 * MINUTE + _TICK, 2 * DAY, 2 * DAY + _TICK, 250 * DAY)
 
@@ -53,7 +54,7 @@ def write_awkward_market(folder: Path) -> None:
         bar_csv_lines=_csv_lines(chance),
         instruments=[dict(zip(fields, instrument)) for instrument in _INSTRUMENTS],
         bar_reviews=[
-            {"review_id": index, "bar_id": row["bar_id"], "is_bad": chance.choice([True, False, None])}
+            {"review_id": index, "bar_id": row["bar_id"], "is_bad": chance.choice(_VERDICTS)}
             for index, row in enumerate(chance.choices(bars, k=400))
         ],
     )
@@ -83,6 +84,10 @@ def _values(chance: random.Random, close: float) -> dict:
     return values
 
 
+def _rarely_bad(chance: random.Random, value: float) -> float | None:
+    return chance.choice([*[value] * 80, *_BAD_VALUES])
+
+
 def _epoch(chance: random.Random, at: datetime) -> float | None:
     if chance.random() < 0.01:
         return chance.choice(_BAD_EPOCHS)
@@ -152,8 +157,8 @@ def _trades(chance: random.Random) -> list[dict]:
                 {
                     "symbol": symbol,
                     "traded_at": chance.choice([*[at] * 40, None, at + 900 * DAY]),
-                    "price": chance.choice([*[price * chance.uniform(0.9, 1.1)] * 80, *_BAD_VALUES]),
-                    "quantity": chance.choice([*[chance.uniform(0.1, 5)] * 80, *_BAD_VALUES]),
+                    "price": _rarely_bad(chance, price * chance.uniform(0.9, 1.1)),
+                    "quantity": _rarely_bad(chance, chance.uniform(0.1, 5)),
                     "taker_side": chance.choice(["buy", "sell", "BUY", None]),
                     "reported_at": at + chance.choice(_DELAYS),
                 }
@@ -176,7 +181,8 @@ def _csv_lines(chance: random.Random) -> list[dict]:
         numbers = [_epoch(chance, at), *_values(chance, close).values()]
         lines.append(",".join(layout.format(text(number)) for number in numbers))
     lines += ["1704067200,2000,2001,1999,2000,1"] * 450
-    lines += ["", "   ", "time,o,h,l,c,v", "1;2;3;4;5;6", "1704067260,2000", "сбой " * 4_000, ",,,,,"]
+    lines += ["", "   ", "time,o,h,l,c,v", "1;2;3;4;5;6", "1704067260,2000", "сбой " * 4_000]
+    lines += [",,,,,"]
     lines += ['1704067320,2e3,2.001E+3,"1,840.50",2000,1', "1704067380,2e3,2e3,2e3,2e3,1,note,7"]
     chance.shuffle(lines)
     files = {

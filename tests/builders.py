@@ -107,7 +107,8 @@ def trade(
 
 def revision(revision_id: int, at: datetime, issued_at: datetime, close: float | None) -> dict:
     """An upsert with the given close, or a delete if there is none."""
-    key = {"revision_id": revision_id, "symbol": "A", "epoch": at.timestamp(), "issued_at": issued_at}
+    key = {"revision_id": revision_id, "issued_at": issued_at}
+    key |= {"symbol": "A", "epoch": at.timestamp()}
     if close is None:
         return key | {"change_kind": "delete"}
     values = dict.fromkeys(("open", "high", "low", "close"), float(close))

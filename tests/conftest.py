@@ -13,6 +13,9 @@ from tests.builders import AS_IF_HUGE, settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Tests run thousands of tiny plans once each, so it never pays the JVM to optimise their code.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -25,8 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "3g",
-            # Tests run thousands of tiny plans once each, so optimising their code never pays.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILATION,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -52,7 +52,8 @@ def test_chart_tables_hold_the_latest_year_in_time_order(analysed, awkward_marke
     latest_year = f"""SELECT {", ".join(points.columns)} FROM ({history_sql.SERIES_INDICATORS})
         QUALIFY year(ts) = max(year(ts)) OVER ()"""
     assert_same_rows(points, run_sql(awkward_market, latest_year))
-    assert pq.read_table(data_files(folder / "charts" / chart)).to_pandas().ts.is_monotonic_increasing
+    written = pq.read_table(data_files(folder / "charts" / chart))
+    assert written.to_pandas().ts.is_monotonic_increasing
 
 
 def test_the_command_line_analyses_a_csv_file(spark, tmp_path, capsys):
@@ -89,7 +90,8 @@ def test_a_feed_without_valid_bars_fails_before_writing(spark, tmp_path):
 def test_resuming_rewrites_only_what_is_unfinished(spark, awkward_market, tmp_path):
     raw = read_table(spark, awkward_market, "bars")
     export.write_datasets(raw, str(tmp_path), ["yearly_stats", "monthly_stats"])
-    finished, interrupted = (data_files(tmp_path / name) for name in ("yearly_stats", "monthly_stats"))
+    finished = data_files(tmp_path / "yearly_stats")
+    interrupted = data_files(tmp_path / "monthly_stats")
     (tmp_path / "monthly_stats" / "_SUCCESS").unlink()
     (tmp_path / "daily_stats" / "_temporary").mkdir(parents=True)
 
@@ -103,5 +105,7 @@ def test_resuming_rewrites_only_what_is_unfinished(spark, awkward_market, tmp_pa
         written = pq.read_table(data_files(tmp_path / name))
         assert_same_rows(written, run_sql(awkward_market, statement))
         assert (audits[name].status_after, audits[name].rows_after) == ("ok", len(written))
-        order = [(column, "ascending") for column in ("symbol", *DATASETS[name])]
-        assert written.equals(written.sort_by(order, null_placement="at_start"))
+        if order := [(column, "ascending") for column in DATASETS[name]]:
+            assert written.equals(written.sort_by(order, null_placement="at_start"))
+    latest = pq.read_table(data_files(tmp_path / LATEST_BARS)).to_pandas()
+    assert latest.groupby("symbol", dropna=False).recency.is_monotonic_increasing.all()

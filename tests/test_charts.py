@@ -1,34 +1,41 @@
-"""SVG drawings of the charts."""
+"""Chart data comes in time order, and drawings trace it."""
 
 from xml.etree import ElementTree
 
 import numpy as np
 import pytest
 
-from candlemill.operators import charts
-from candlemill.queries import reports_sql
-from candlemill.queries.reports import chart_images
+from candlemill.operators.charts import CHARTS, WIDTH, Chart
+from candlemill.operators.drawing import HEIGHT, draw
+from candlemill.queries import reports, reports_sql
 from tests.comparison import as_pandas, run_sql
 
 
 def polylines(svg: str) -> list[np.ndarray]:
-    """The points of each line, in the chart's order."""
-    lines = reversed(ElementTree.fromstring(svg).findall("{*}polyline"))
+    """The points of each line."""
+    lines = ElementTree.fromstring(svg).findall("{*}polyline")
     return [np.array([p.split(",") for p in line.get("points").split()], float) for line in lines]
 
 
+def test_each_series_comes_in_time_order(spark, awkward_market, any_size):
+    points = as_pandas(reports.rsi_chart_series(spark, awkward_market))
+    assert points.groupby("symbol", dropna=False).ts.is_monotonic_increasing.all()
+
+
 def test_every_series_gets_three_charts_that_trace_its_values(spark, awkward_market):
-    images = {(row.symbol, row.chart): row.svg for row in chart_images(spark, awkward_market).collect()}
-    points = as_pandas(run_sql(awkward_market, f"{reports_sql.RSI_CHART} ORDER BY ts, bar_id"))
-    assert set(images) == {(symbol, chart) for symbol in points.symbol for chart in charts.CHARTS}
+    images = as_pandas(reports.chart_images(spark, awkward_market)).itertuples()
+    lines = {(image.symbol, image.chart): polylines(image.svg) for image in images}
+    points = as_pandas(run_sql(awkward_market, reports_sql.RSI_CHART))
+    assert set(lines) == {(symbol, chart) for symbol in points.symbol for chart in CHARTS}
     for symbol in set(points.symbol):
-        values = points.rsi_14[points.symbol.isin([symbol])].to_numpy()
-        top, bottom = max(*values, 70), min(*values, 30)
-        heights = charts.HEIGHT * (top - values) / (top - bottom)
-        drawn = polylines(images[symbol, "rsi"])[0][:, 1]
-        outline = [drawn[0], drawn[-1], drawn.min(), drawn.max()]
-        expected = [heights[0], heights[-1], heights.min(), heights.max()]
-        assert outline == pytest.approx(expected, abs=0.06)
+        own = points[points.symbol.isin([symbol])]
+        seconds = (own.ts - own.ts.min()).dt.total_seconds()
+        top, bottom = max(own.rsi_14.max(), 70), min(own.rsi_14.min(), 30)
+        heights = HEIGHT * (top - own.rsi_14) / (top - bottom)
+        (drawn,) = lines[symbol, "rsi"]
+        for pixel, expected in heights.groupby(WIDTH * seconds // (seconds.max() + 1)):
+            ends = drawn[drawn[:, 0] == pixel, 1][[0, -1]]
+            assert ends == pytest.approx([expected.max(), expected.min()], abs=0.501)
 
 
 def test_a_dense_series_is_thinned_without_losing_a_spike(spark):
@@ -38,8 +45,8 @@ def test_a_dense_series_is_thinned_without_losing_a_spike(spark):
         "timestamp_seconds(id) AS ts",
         "IF(id = 100000, 50, 10 + sin(id)) AS close",
     )
-    (image,) = charts.draw(charts.with_pixel(points), charts.Chart("Close", ("close",))).collect()
+    (image,) = draw(points, {"price": Chart("Close", ("close",))}).collect()
     (line,) = polylines(image.svg)
-    assert len(line) <= 4 * charts.WIDTH
-    assert line[line[:, 1].argmin()].tolist() == [charts.WIDTH / 2, 0]
+    assert len(line) == 2 * WIDTH
+    assert line[line[:, 1].argmin()].tolist() == [WIDTH / 2, 0]
     assert ElementTree.fromstring(image.svg).find("{*}text").text == "<A&B>: Close"

@@ -19,6 +19,12 @@ def test_only_low_prices_far_from_the_maximum_are_outliers(spark):
     assert {(row.symbol, row.close) for row in dropped.collect()} == {("crash", 1), (None, 1)}
 
 
+def test_a_value_that_overflows_the_variance_does_not_make_outliers_of_the_rest(spark):
+    values = [100, 1e200, 101, 1.7e308, 1.7e308, 99]
+    bars = bars_of(spark, series(values, volumes=values))
+    assert cleaning.volume_inliers(cleaning.drop_low_outliers(bars)).count() == len(values)
+
+
 def test_the_validation_report_shows_both_bounds(spark):
     bars = bars_of(spark, market({"crash": [100] * 29 + [1], "spike": [100] * 29 + [1000]}))
     crash, spike = cleaning.price_validation_report(bars).orderBy("symbol").collect()
@@ -32,7 +38,8 @@ def test_volume_bounds_are_clamped_at_zero(spark):
     bars = bars_of(spark, series([1] * 20, volumes=[10] * 19 + [1000]))
     inliers = cleaning.volume_inliers(bars).collect()
     assert [row.volume for row in inliers] == [10] * 19
-    assert (inliers[0].lower_bound, inliers[0].upper_bound) == pytest.approx((0, 723.6122), abs=1e-4)
+    bounds = inliers[0].lower_bound, inliers[0].upper_bound
+    assert bounds == pytest.approx((0, 723.6122), abs=1e-4)
 
 
 def test_a_single_bar_is_an_inlier_without_bounds(spark):
@@ -49,7 +56,8 @@ def test_the_first_reason_that_applies_is_given(spark):
         {"volume": -1.0},
         {"high": 1.0, "low": 9.0},
     ]
-    raw = table(spark, "bars", [bar(index, MONDAY, 5) | fault for index, fault in enumerate(faults)])
+    rows = [bar(index, MONDAY, 5) | fault for index, fault in enumerate(faults)]
+    raw = table(spark, "bars", rows)
     reasons = column(cleaning.with_rejection_reason(raw), "reason")
     assert reasons == ["bad_time", "missing_value", "not_finite", "bad_price", "no_volume", None]
 

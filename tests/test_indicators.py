@@ -87,7 +87,10 @@ def test_the_hour_that_daylight_saving_repeats_stays_two_hours(spark):
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(strategies.lists(strategies.floats(1e-6, 1e6), min_size=2, max_size=60), strategies.randoms())
+@given(
+    closes=strategies.lists(strategies.floats(1e-6, 1e6), min_size=2, max_size=60),
+    chance=strategies.randoms(),
+)
 def test_indicators_stay_in_range_and_ignore_row_order_and_price_unit(spark, closes, chance):
     rows = market({"A": closes, "B": [close * 1024 for close in closes]})
     result = enriched(spark, chance.sample(rows, len(rows)))

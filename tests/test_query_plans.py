@@ -18,7 +18,11 @@ def long_series_are_cut(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [history.single_series_indicators, indicators.technical_indicators, signals.bollinger_breakouts],
+    [
+        history.single_series_indicators,
+        indicators.technical_indicators,
+        signals.bollinger_breakouts,
+    ],
 )
 def test_all_indicators_share_one_shuffle_and_one_sort_by_block(spark, sample_market, query):
     plan = physical_plan(query(spark, sample_market))

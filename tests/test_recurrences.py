@@ -46,7 +46,8 @@ def test_exponential_macd(bars, any_size):
             slow += (row.close - slow) * 2 / 27
             signal += (fast - slow - signal) * 2 / 10
             macd = {"macd": fast - slow, "macd_signal": signal, "macd_hist": fast - slow - signal}
-            expected.append({"bar_id": row.bar_id, "ts": row.ts, "ema_12": fast, "ema_26": slow} | macd)
+            averages = {"ema_12": fast, "ema_26": slow}
+            expected.append({"bar_id": row.bar_id, "ts": row.ts} | averages | macd)
     assert_matches(exponential_macd(bars), expected, rtol=1e-10, atol=1e-11)
 
 
@@ -74,8 +75,10 @@ def test_swing_points(bars, any_size):
             ratio = candidate.close / row.close if kind == "peak" else row.close / candidate.close
             if math.log(ratio) > 0.05:
                 swing = {"bar_id": candidate.bar_id, "ts": candidate.ts, "close": candidate.close}
-                expected.append(swing | {"swing_no": swing_no, "kind": kind, "confirmed_ts": row.ts})
-                candidate, kind, swing_no = row, "trough" if kind == "peak" else "peak", swing_no + 1
+                swing |= {"swing_no": swing_no, "kind": kind, "confirmed_ts": row.ts}
+                expected.append(swing)
+                candidate, swing_no = row, swing_no + 1
+                kind = "trough" if kind == "peak" else "peak"
             elif ratio < 1:
                 candidate = row
     assert_matches(swing_points(bars), expected, check_exact=True)

@@ -54,7 +54,9 @@ def crash_before_last_commit(folder: Path) -> None:
 
 
 @pytest.mark.parametrize(
-    ("define", "source", "arrival", "output", "statement"), JOBS, ids=[job[0].__name__ for job in JOBS]
+    ("define", "source", "arrival", "output", "statement"),
+    JOBS,
+    ids=[job[0].__name__ for job in JOBS],
 )
 def test_a_job_that_crashes_and_is_defined_again_ends_with_the_same_table(
     spark, awkward_market, tmp_path, define, source, arrival, output, statement
@@ -133,7 +135,8 @@ def test_an_older_revision_that_comes_later_changes_nothing(spark, tmp_path):
     feed = table_feed(table(spark, "bar_revisions", []), "issued_at")
     job = bars.live_corrections(feed.stream, str(tmp_path))
     for day, close in [(2, None), (1, 6)]:
-        feed.deliver(table(spark, "bar_revisions", [revision(day, MONDAY, MONDAY + day * DAY, close)]))
+        issued = revision(day, MONDAY, MONDAY + day * DAY, close)
+        feed.deliver(table(spark, "bar_revisions", [issued]))
         job.catch_up()
         crash_before_last_commit(tmp_path)
     (correction,) = job.table("corrections").collect()

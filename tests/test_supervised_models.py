@@ -60,8 +60,8 @@ def test_the_volume_forecast_beats_repeating_the_last_volume(spark, sample_marke
     scored = as_pandas(result).set_index("bar_id").sort_index()
     actual = np.log1p(steps.volume_next[steps.ts >= CUTOFF])
     np.testing.assert_allclose(scored.next_log_volume, actual)
-    error, naive_error = (np.linalg.norm(scored[name] - actual) for name in ("forecast", "log_volume"))
-    assert error < 0.9 * naive_error
+    naive_error = np.linalg.norm(scored.log_volume - actual)
+    assert np.linalg.norm(scored.forecast - actual) < 0.9 * naive_error
     assert PipelineModel.load(str(tmp_path / "volume_model")).stages
 
 

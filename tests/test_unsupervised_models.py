@@ -1,4 +1,4 @@
-"""Market states, GARCH, volatility regimes and pattern search, against brute force or known truth."""
+"""Market states, GARCH, regimes and pattern search, against brute force or a known truth."""
 
 from itertools import product
 
@@ -33,7 +33,8 @@ def test_market_state_coordinates_follow_their_definitions(spark, awkward_market
     states = as_pandas(market_states(bars, starts=1)).set_index("bar_id")
     for rows in each_series(bars):
         change, closes = rows.close.diff().fillna(0), rows.close.rolling(20, 1)
-        rises, falls = (side.clip(lower=0).rolling(14, 1).apply(np.sum) for side in (change, -change))
+        moves = change.clip(lower=0), -change.clip(upper=0)
+        rises, falls = (side.rolling(14, 1).apply(np.sum) for side in moves)
         expected = [
             (rises / (rises + falls)).fillna(1),
             ((rows.close - closes.min()) / (closes.max() - closes.min())).fillna(0.5),

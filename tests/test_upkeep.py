@@ -91,8 +91,9 @@ class TestBarStore:
 
 def test_versions_open_on_a_change_and_close_on_a_delete(spark):
     closes = [5, 6, None, None, 6]
-    issued = [revision(day, MONDAY, MONDAY + day * DAY, close) for day, close in enumerate(closes, 1)]
-    history = version_history(bars_of(spark, series([5])), table(spark, "bar_revisions", issued * 2))
+    issued = [revision(n, MONDAY, MONDAY + n * DAY, close) for n, close in enumerate(closes, 1)]
+    revisions = table(spark, "bar_revisions", issued * 2)
+    history = version_history(bars_of(spark, series([5])), revisions)
     versions = as_pandas(history).sort_values("version")
     assert list(versions.close) == [5, 6, 6]
     assert list(versions.valid_from.dt.day) == [1, 3, 6]
