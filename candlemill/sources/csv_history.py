@@ -1,7 +1,7 @@
 """Price history in headed CSV files, either as files or as an archive table of their lines.
 
 The six fields bind by position, whatever the header calls them, and further fields are ignored.
-A missing or unparsable field becomes null and spoils no other, so no line ever stops a read.
+A missing or unparsable field becomes null and spoils no other, so bad lines don't stop a read.
 Every reader gives ``file_name`` and the six fields.
 """
 
@@ -21,6 +21,8 @@ _PARSE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
+    # Even a permissive read fails on a line with more fields than this; by default 20,480.
+    "maxColumns": "1000000",
 }
 
 # A delivery is a single file, or a folder "file_name=<name>" of parts that each have a header.

@@ -13,8 +13,7 @@ from tests.builders import AS_IF_HUGE, settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# Tests run thousands of tiny plans once each, so it never pays the JVM to optimise their code.
-QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -26,9 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILATION,
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -62,6 +62,13 @@ def test_numbers_may_be_quoted_padded_or_infinite(spark):
     ]
 
 
+def test_broken_quotes_and_countless_fields_affect_no_other_line(spark, tmp_path):
+    lines = ["header", '"1,2,3', '2,2"x,3', "\x00", "3,2,3,4,5,6" + "," * 30_000, "4,2,3,4,5,6\r"]
+    (tmp_path / "prices.csv").write_text("\n".join(lines))
+    rows = csv_history.read_history(spark, str(tmp_path)).collect()
+    assert [(row.epoch, row.high) for row in rows if row.epoch] == [(2, 3), (3, 3), (4, 3)]
+
+
 def test_an_archive_reads_like_the_files_that_it_unpacks_to(spark, awkward_market, tmp_path):
     csv_history.unpack_archive(read_table(spark, awkward_market, "bar_csv_lines"), str(tmp_path))
     archived = csv_history.read_history(spark, table_path(awkward_market, "bar_csv_lines"))

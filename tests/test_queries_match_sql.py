@@ -24,7 +24,9 @@ from candlemill.queries import (
     upkeep,
     upkeep_sql,
 )
+from tests.builders import AS_IF_HUGE, settings
 from tests.comparison import assert_same_rows, run_sql
+from tests.concurrency import started_together
 
 STATEMENTS = {
     history.run_analysis: history_sql.HISTORY_REPORT,
@@ -105,17 +107,34 @@ STATEMENTS = {
     streams.stream_off_range_trades: streams_sql.OFF_RANGE_TRADES,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+class TestOnARealisticMarket:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, sample_market):
+        def run(query):
+            return query(spark, sample_market).toArrow()
 
-@each_query
-def test_on_a_realistic_market(spark, sample_market, query):
-    assert_same_rows(query(spark, sample_market), run_sql(sample_market, STATEMENTS[query]))
+        with started_together(request, "query", run) as results:
+            yield results
 
+    def test_query_matches_its_sql(self, results, sample_market, query):
+        assert_same_rows(results[query].result(), run_sql(sample_market, STATEMENTS[query]))
 
-@each_query
-@pytest.mark.usefixtures("as_if_huge")
-def test_on_an_awkward_market_split_across_tasks(spark, awkward_market, query):
-    expected = run_sql(awkward_market, STATEMENTS[query])
-    assert len(expected) > 0
-    assert_same_rows(query(spark, awkward_market), expected)
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+class TestOnAnAwkwardMarketSplitAcrossTasks:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, awkward_market):
+        def run(query):
+            return query(spark, awkward_market).toArrow()
+
+        with settings(spark, AS_IF_HUGE), started_together(request, "query", run) as results:
+            yield results
+
+    def test_query_matches_its_sql(self, results, awkward_market, query):
+        expected = run_sql(awkward_market, STATEMENTS[query])
+        assert len(expected) > 0
+        assert_same_rows(results[query].result(), expected)

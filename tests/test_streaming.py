@@ -25,21 +25,22 @@ from tests.builders import (
     trade,
 )
 from tests.comparison import assert_same_rows, run_sql
+from tests.concurrency import started_together
 
 TICK = timedelta(microseconds=1)
 
-# The job, its input table and arrival time, its output table, and what that should hold.
-JOBS = [
-    (indicators.live_indicators, "bars", "received_at", "indicators", streams_sql.LIVE_INDICATORS),
-    (indicators.live_snapshot, "bars", "received_at", "snapshot", streams_sql.LIVE_SNAPSHOT),
-    (bars.live_yearly_stats, "bars", "received_at", "yearly_stats", streams_sql.LIVE_YEARLY_STATS),
-    (bars.day_ticker, "bars", "received_at", "ticker", streams_sql.DAY_TICKER),
-    (trades.live_trade_bars, "trades", "reported_at", "bars", streams_sql.FIVE_MINUTE_BARS),
-    (trades.trading_bursts, "trades", "reported_at", "bursts", streams_sql.TRADING_BURSTS),
-]
+# For each job: its input table and arrival time, its output table, and what that should hold.
+JOBS = {
+    indicators.live_indicators: ("bars", "received_at", "indicators", streams_sql.LIVE_INDICATORS),
+    indicators.live_snapshot: ("bars", "received_at", "snapshot", streams_sql.LIVE_SNAPSHOT),
+    bars.live_yearly_stats: ("bars", "received_at", "yearly_stats", streams_sql.LIVE_YEARLY_STATS),
+    bars.day_ticker: ("bars", "received_at", "ticker", streams_sql.DAY_TICKER),
+    trades.live_trade_bars: ("trades", "reported_at", "bars", streams_sql.FIVE_MINUTE_BARS),
+    trades.trading_bursts: ("trades", "reported_at", "bursts", streams_sql.TRADING_BURSTS),
+}
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture(scope="module", autouse=True)
 def few_state_stores(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
@@ -53,24 +54,31 @@ def crash_before_last_commit(folder: Path) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
-    ("define", "source", "arrival", "output", "statement"),
-    JOBS,
-    ids=[job[0].__name__ for job in JOBS],
-)
+@pytest.fixture(scope="module")
+def tables_after_a_crash(request, spark, awkward_market, tmp_path_factory):
+    folders = tmp_path_factory.mktemp("jobs")
+
+    def run(define):
+        source, arrival, output, _ = JOBS[define]
+        feed = table_feed(read_table(spark, awkward_market, source), arrival)
+        folder = folders / define.__name__
+        is_early = f"{arrival} < TIMESTAMP '2023-12-31 22:30:00Z'"
+        feed.deliver(feed.rows.where(is_early))
+        define(feed.stream, str(folder)).catch_up()
+        crash_before_last_commit(folder)
+        rest = replace(feed, rows=feed.rows.where(f"NOT {is_early}"))
+        return replay(define(feed.stream, str(folder)), [rest], deliveries=3).table(output)
+
+    with started_together(request, "define", run) as tables:
+        yield tables
+
+
+@pytest.mark.parametrize("define", JOBS, ids=lambda define: define.__name__)
 def test_a_job_that_crashes_and_is_defined_again_ends_with_the_same_table(
-    spark, awkward_market, tmp_path, define, source, arrival, output, statement
+    tables_after_a_crash, awkward_market, define
 ):
-    feed = table_feed(read_table(spark, awkward_market, source), arrival)
-    is_early = f"{arrival} < TIMESTAMP '2023-12-31 22:30:00Z'"
-    feed.deliver(feed.rows.where(is_early))
-    define(feed.stream, str(tmp_path)).catch_up()
-    crash_before_last_commit(tmp_path)
-
-    rest = replace(feed, rows=feed.rows.where(f"NOT {is_early}"))
-    job = replay(define(feed.stream, str(tmp_path)), [rest], deliveries=3)
-    expected = run_sql(awkward_market, statement)
-    assert_same_rows(job.table(output).select(*expected.column_names), expected)
+    expected = run_sql(awkward_market, JOBS[define][-1])
+    assert_same_rows(tables_after_a_crash[define].result().select(*expected.column_names), expected)
 
 
 def test_a_bar_is_written_when_no_more_trades_can_come_and_late_ones_go_aside(spark, tmp_path):
