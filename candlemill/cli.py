@@ -10,7 +10,6 @@ from candlemill.plans import export, history
 from candlemill.plans.analysis import NothingToAnalyse
 from candlemill.queries.catalog import QUERIES
 from candlemill.session import start_session
-from candlemill.sources.datasets import write_dataset
 from candlemill.sources.tables import read_table
 
 
@@ -39,7 +38,10 @@ def _export(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     rows = QUERIES[options.name](start_session(), options.data_dir)
-    (write_dataset(rows, options.save) if options.save else rows).show()
+    if options.save:
+        rows.write.parquet(options.save)
+    else:
+        rows.show()
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -66,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a query and show its first rows")
     query.add_argument("name", choices=list(QUERIES), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder that holds the input tables")
-    query.add_argument("--save", metavar="PATH", help="overwrite a Parquet dataset with the result")
+    query.add_argument("--save", metavar="PATH", help="write all rows to a new Parquet folder")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the queries").set_defaults(run=_list)

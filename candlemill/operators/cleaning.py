@@ -62,20 +62,23 @@ def price_bounds(
 
 
 def drop_low_outliers(
-    bars: DataFrame, sigmas: float = PRICE_SIGMAS, near_max: float = NEAR_MAX_SHARE
+    bars: DataFrame,
+    sigmas: float = PRICE_SIGMAS,
+    near_max: float = NEAR_MAX_SHARE,
+    read_often: bool = False,
 ) -> DataFrame:
     """Drop the bars that close below both their series' lower bound and its near-maximum.
 
-    There is no upper cut, so that historic highs always stay.
+    There is no upper cut, so that historic highs always stay. ``read_often`` is as in ``attach``.
     """
     floors = _price_floors(price_bounds(bars, sigmas, near_max))
-    bars = attach(bars, floors, how="left")
+    bars = attach(bars, floors, how="left", read_often=read_often)
     return bars.where("price_floor IS NULL OR close >= price_floor").drop("price_floor")
 
 
-def clean_bars(raw: DataFrame) -> DataFrame:
+def clean_bars(raw: DataFrame, read_often: bool = False) -> DataFrame:
     """The valid bars of a raw feed, without low price outliers."""
-    return drop_low_outliers(valid_bars(raw))
+    return drop_low_outliers(valid_bars(raw), read_often=read_often)
 
 
 def with_rejection_reason(raw: DataFrame) -> DataFrame:

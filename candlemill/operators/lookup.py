@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import derive, summarise
 from candlemill.session import block_rows, broadcast_limit
-from candlemill.sources.workspace import freeze
+from candlemill.sources.workspace import freeze, stage
 
-# Only this many keys are salted. Any other key holds less than this fraction of the rows.
+# Only the largest keys are salted, which bounds the broadcast list of them. A key that isn't
+# among the largest 10,000 holds less than a 10,000th of the rows.
 _MOST_SALTED_KEYS = 10_000
 _MOST_SALTS = 10_000
 _SAMPLES_PER_SALT = 16
@@ -34,16 +35,19 @@ def attach(
     keys: Sequence[str] = ("symbol",),
     how: str = "inner",
     spread_by: str = "bar_id",
+    read_often: bool = False,
 ) -> DataFrame:
     """Give each row the columns of its key's row in ``table``; ``how`` is inner or left.
 
     The table is computed once and measured. Within the session's broadcast threshold it is
-    broadcast and ``rows`` stays where it is. Beyond that the join is ``join_spread``.
+    broadcast and ``rows`` stays where it is. Beyond that the join is ``join_spread``, and a result
+    that will be ``read_often`` is staged, so that no later pass repeats the shuffle.
     """
     table = freeze(table)
     if _size_in_bytes(table) <= broadcast_limit(rows.sparkSession):
         return join_on(rows, F.broadcast(table), keys, how)
-    return join_spread(rows, table, keys, how, spread_by)
+    joined = join_spread(rows, table, keys, how, spread_by)
+    return stage(joined) if read_often else joined
 
 
 def join_spread(

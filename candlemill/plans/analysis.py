@@ -46,6 +46,11 @@ class Analysis:
         # A median costs far more than the other measures, so it is taken only where it is shown.
         self.profile = freeze(profile.drop("median_volume"))
 
+    @classmethod
+    def of_feed(cls, raw: DataFrame) -> "Analysis":
+        """Clean a raw feed and analyse it."""
+        return cls(cleaning.clean_bars(raw, read_often=True))
+
     def require_bars(self) -> "Analysis":
         """Fail if there is no bar to analyse."""
         if self.profile.isEmpty():

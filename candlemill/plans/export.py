@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators.cleaning import clean_bars
 from candlemill.plans.analysis import DATASETS, Analysis
 from candlemill.session import run_together
 from candlemill.sources.datasets import audit_datasets, write_dataset
@@ -19,7 +18,7 @@ def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def write_datasets(raw: DataFrame, folder: str, names: Iterable[str] = DATASETS) -> None:
     """Clean a raw feed and overwrite the named datasets; fail first if no bar is left."""
-    analysis = Analysis(clean_bars(raw)).require_bars()
+    analysis = Analysis.of_feed(raw).require_bars()
 
     def write(name: str) -> None:
         publish(analysis.dataset(name), folder, name)

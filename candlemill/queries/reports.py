@@ -11,7 +11,7 @@ from candlemill.sources.tables import read_table
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing report: trends, volatility, volume and latest indicators per instrument."""
-    return Analysis(read_clean_bars(spark, data_dir)).report()
+    return Analysis.of_feed(read_table(spark, data_dir, "bars")).report()
 
 
 def export_bi_datasets(

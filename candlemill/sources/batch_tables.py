@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill.functions.formulas import struct_of, summarise
+from candlemill.operators.lookup import join_on
 from candlemill.sources.filesystem import committed_folders, is_committed, read_back
 
 
@@ -84,16 +85,26 @@ class UpsertTable(AppendTable):
         return written
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The newest row of each key, now or before a batch."""
+        """The newest row of each key, now or before a batch.
+
+        The oldest part is usually most of the table. It is only checked against the keys of the
+        later batches, and so stays where it is as long as those are few.
+        """
         snapshot, batches = self._live_parts(before)
-        rows = self._load("batches", batches)
         if snapshot:
-            rows = rows.union(self._load("snapshots", snapshot))
-        if len(snapshot) + len(batches) > 1:
-            values = struct_of(*(name for name in self.schema.names if name not in self.keys))
-            newest = summarise(rows, self.keys, newest=f"max_by({values}, batch)")
-            rows = newest.select(*self.keys, "newest.*")
-        return rows.select(*self.schema.names)
+            oldest, later = self._load("snapshots", snapshot), batches
+        else:
+            oldest, later = self._load("batches", batches[:1]), batches[1:]
+        if not later:
+            return oldest.drop("batch")
+
+        changes = self._load("batches", later)
+        unchanged = join_on(oldest, changes.select(*self.keys), self.keys, "anti")
+        if len(later) > 1:
+            values = struct_of(*(name for name in changes.columns if name not in self.keys))
+            newest = summarise(changes, self.keys, newest=f"max_by({values}, batch)")
+            changes = newest.select(*self.keys, "newest.*")
+        return unchanged.unionByName(changes).drop("batch")
 
     def _live_parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches after it."""

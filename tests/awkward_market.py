@@ -44,7 +44,7 @@ _INSTRUMENTS = (
 def write_awkward_market(folder: Path) -> None:
     """Write all input tables to a folder."""
     chance = random.Random(7)
-    bars = _bars(chance)
+    bars = awkward_bars(chance)
     fields = ("symbol", "peer_group_id", "bar_seconds", "time_zone")
     write_tables(
         folder,
@@ -94,7 +94,8 @@ def _epoch(chance: random.Random, at: datetime) -> float | None:
     return at.timestamp() + chance.choice([0, 0, 0, 0.75])
 
 
-def _bars(chance: random.Random) -> list[dict]:
+def awkward_bars(chance: random.Random) -> list[dict]:
+    """The market's raw bars, with ids below 10,000."""
     leader = _walk(chance, 330, 100, 0.03)
     daily = {
         LEADER: leader,

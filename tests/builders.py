@@ -74,21 +74,24 @@ def series(
     volumes: Sequence[float] | None = None,
     step: timedelta = MINUTE,
     first_id: int = 0,
+    start: datetime = MONDAY,
 ) -> list[dict]:
-    """Raw bars at even steps from a Monday's midnight."""
+    """Raw bars at even steps."""
     volumes = [1] * len(closes) if volumes is None else volumes
     return [
-        bar(first_id + index, MONDAY + index * step, close, symbol, volume=float(volume))
+        bar(first_id + index, start + index * step, close, symbol, volume=float(volume))
         for index, (close, volume) in enumerate(zip(closes, volumes, strict=True))
     ]
 
 
-def market(closes: Mapping[str | None, Sequence[float]], step: timedelta = MINUTE) -> list[dict]:
+def market(
+    closes: Mapping[str | None, Sequence[float]], step: timedelta = MINUTE, first_id: int = 0
+) -> list[dict]:
     """Raw bars of several series."""
     return [
         row
         for index, (symbol, prices) in enumerate(closes.items())
-        for row in series(prices, symbol, step=step, first_id=index * 1_000_000)
+        for row in series(prices, symbol, step=step, first_id=first_id + index * 1_000_000)
     ]
 
 

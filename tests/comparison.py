@@ -1,6 +1,5 @@
 """Compare Spark results with expected tables, whatever the order of their rows."""
 
-from collections.abc import Sequence
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -48,14 +47,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def assert_same_rows(
-    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignore: Sequence[str] = ()
-) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows; doubles may differ in the last digits."""
     actual, expected = _plain(actual), _plain(expected)
     assert _columns(actual) == _columns(expected)
     assert len(actual) == len(expected)
-    actual, expected = (_sorted(table.drop_columns(list(ignore))) for table in (actual, expected))
+    actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
         if pa.types.is_floating(got.type):

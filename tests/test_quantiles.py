@@ -5,29 +5,36 @@ import math
 import numpy as np
 import pytest
 
-from candlemill.operators import quantiles, summaries
+from candlemill.functions.bars import PRICES
+from candlemill.operators import quantiles
+from candlemill.operators.summaries import period_profile, volume_profile
 from candlemill.queries.inputs import read_valid_bars
-from candlemill.queries.summaries import volume_quantile_rollup
-from tests.comparison import as_pandas, assert_same_rows
+from candlemill.queries.summaries import return_quantiles, volume_quantile_rollup
+from candlemill.sources.tables import read_table, table_path
+from tests.comparison import as_pandas
 
 
 @pytest.fixture(scope="module")
-def bars(spark, awkward_market):
-    """The awkward market, and a long series with heavy-tailed volumes in many partitions."""
-    long_series = spark.range(0, 300_000, numPartitions=16).selectExpr(
+def data_dir(spark, awkward_market, tmp_path_factory):
+    """The awkward market, and a long series with heavy-tailed volumes in many files."""
+    long_series = spark.range(10_000, 310_000, numPartitions=16).selectExpr(
+        "id AS bar_id",
         "'long' AS symbol",
-        "timestamp_seconds(1700000000 + id * 60) AS ts",
-        "100D AS open",
-        "100 + randn(1) AS close",
-        "exp(2 * randn(2)) AS volume",
+        "1.7e9 + id * 60 AS epoch",
+        *(f"100 + randn({seed}) AS {price}" for seed, price in enumerate(PRICES)),
+        "exp(2 * randn(9)) AS volume",
+        "timestamp_seconds(epoch) AS received_at",
     )
-    return read_valid_bars(spark, awkward_market).select(*long_series.columns).union(long_series)
+    folder = str(tmp_path_factory.mktemp("long-market"))
+    raw = read_table(spark, awkward_market, "bars").union(long_series)
+    raw.write.parquet(table_path(folder, "bars"))
+    return folder
 
 
 @pytest.fixture(scope="module")
-def values_of(bars):
+def values_of(spark, data_dir):
     """The sorted values of a column within the series and year that a result row is about."""
-    frame = as_pandas(bars).eval("bar_return = (close - open) / open")
+    frame = as_pandas(read_valid_bars(spark, data_dir)).eval("bar_return = (close - open) / open")
 
     def values(result, column):
         rows = frame[frame.symbol.isin([result.symbol])]
@@ -42,15 +49,16 @@ def assert_ranked(value, values, lowest_rank, highest_rank):
     assert values[max(lowest_rank, 1) - 1] <= value <= values[min(highest_rank, len(values)) - 1]
 
 
-def test_the_median_volume_is_exact_in_small_groups_and_close_in_large_ones(bars, values_of):
-    for row in summaries.volume_profile(summaries.period_profile(bars, "all")).collect():
+def test_medians_are_exact_in_small_groups_and_close_in_large_ones(spark, data_dir, values_of):
+    profile = period_profile(read_valid_bars(spark, data_dir), "all")
+    for row in volume_profile(profile).collect():
         middle = math.ceil(row.bar_count / 2)
         slack = 0 if row.bar_count < 1_000 else math.ceil(row.bar_count / 10_000)
         assert_ranked(row.median_volume, values_of(row, "volume"), middle - slack, middle + slack)
 
 
-def test_return_quantiles_are_within_a_thousandth_of_their_ranks(bars, values_of):
-    for row in quantiles.return_quantiles(bars).collect():
+def test_return_quantiles_are_within_a_thousandth_of_their_ranks(spark, data_dir, values_of):
+    for row in return_quantiles(spark, data_dir).collect():
         returns = values_of(row, "bar_return")
         assert row.bar_count == len(returns)
         for name, level in quantiles.RETURN_QUANTILES.items():
@@ -58,20 +66,19 @@ def test_return_quantiles_are_within_a_thousandth_of_their_ranks(bars, values_of
             assert_ranked(row[name], returns, rank - slack, rank + slack)
 
 
-def test_small_monthly_sketches_merge_into_yearly_and_all_time_quantiles(bars, values_of):
-    sketches = quantiles.monthly_volume_sketches(bars)
-    assert sketches.selectExpr("max(length(sketch))").first()[0] < 12_000
-    for row in quantiles.volume_quantiles(sketches).collect():
+def test_small_stored_sketches_give_yearly_and_all_time_quantiles(
+    spark, data_dir, values_of, tmp_path
+):
+    rollup = volume_quantile_rollup(spark, data_dir, str(tmp_path))
+    assert all("volume_sketches" in file for file in rollup.inputFiles())
+    sketches = as_pandas(spark.read.parquet(str(tmp_path / "volume_sketches")))
+    assert sketches.sketch.map(len).max() < 12_000
+
+    rows = rollup.collect()
+    assert sum(row.bar_count for row in rows) == 2 * read_valid_bars(spark, data_dir).count()
+    for row in rows:
         volumes, count = values_of(row, "volume"), row.bar_count
         assert count == len(volumes)
         for name, level in quantiles.VOLUME_QUANTILES.items():
             ranks = math.floor((level - 0.02) * count), math.ceil((level + 0.02) * count) + 1
             assert_ranked(row[name], volumes, *ranks)
-
-
-def test_the_stored_sketches_alone_give_the_rollup(spark, awkward_market, tmp_path):
-    rollup = volume_quantile_rollup(spark, awkward_market, str(tmp_path))
-    again = quantiles.volume_quantiles(spark.read.parquet(str(tmp_path / "volume_sketches")))
-    assert_same_rows(*(rows.where("bar_count < 400") for rows in (rollup, again)))
-    series = read_valid_bars(spark, awkward_market).select("symbol").distinct()
-    assert rollup.where("year IS NULL").count() == series.count()

@@ -6,15 +6,16 @@ import random
 import pandas as pd
 import pytest
 
-from candlemill.operators.smoothing import exponential_macd, smoothed_rsi
-from candlemill.operators.swings import swing_points
+from candlemill.queries.indicators import exponential_macd, smoothed_rsi
 from candlemill.queries.inputs import read_valid_bars
-from tests.builders import bars_of, market
+from candlemill.queries.signals import swing_points
+from tests.awkward_market import awkward_bars, write_tables
+from tests.builders import market
 from tests.comparison import as_pandas, each_series
 
 
 @pytest.fixture(scope="module")
-def bars(spark, awkward_market):
+def data_dir(tmp_path_factory):
     """The awkward market, and series whose state has to survive many quiet blocks."""
     chance = random.Random(3)
     pegged = [chance.choice([0.99, 1.0, 1.01]) for _ in range(700)]
@@ -26,8 +27,9 @@ def bars(spark, awkward_market):
         "halted": [5, 7, 6, *[6] * 900, 4],
         "drifting": drifting,
     }
-    quiet = [row | {"bar_id": row["bar_id"] + 10_000} for row in market(closes)]
-    return read_valid_bars(spark, awkward_market).union(bars_of(spark, quiet))
+    folder = tmp_path_factory.mktemp("quiet-market")
+    write_tables(folder, bars=awkward_bars(chance) + market(closes, first_id=10_000))
+    return str(folder)
 
 
 def assert_matches(result, expected, **tolerance):
@@ -36,9 +38,9 @@ def assert_matches(result, expected, **tolerance):
     pd.testing.assert_frame_equal(result, expected, check_dtype=False, **tolerance)
 
 
-def test_exponential_macd(bars, any_size):
+def test_exponential_macd(spark, data_dir, any_size):
     expected = []
-    for rows in each_series(bars):
+    for rows in each_series(read_valid_bars(spark, data_dir)):
         fast = slow = rows.close.iloc[0]
         signal = 0.0
         for row in rows.itertuples():
@@ -48,12 +50,12 @@ def test_exponential_macd(bars, any_size):
             macd = {"macd": fast - slow, "macd_signal": signal, "macd_hist": fast - slow - signal}
             averages = {"ema_12": fast, "ema_26": slow}
             expected.append({"bar_id": row.bar_id, "ts": row.ts} | averages | macd)
-    assert_matches(exponential_macd(bars), expected, rtol=1e-10, atol=1e-11)
+    assert_matches(exponential_macd(spark, data_dir), expected, rtol=1e-10, atol=1e-11)
 
 
-def test_smoothed_rsi(bars, any_size):
+def test_smoothed_rsi(spark, data_dir, any_size):
     expected = []
-    for rows in each_series(bars):
+    for rows in each_series(read_valid_bars(spark, data_dir)):
         gains, losses = {14: 0.0, 30: 0.0}, {14: 0.0, 30: 0.0}
         changes = rows.close.diff().fillna(0)
         for count, (bar_id, change) in enumerate(zip(rows.bar_id, changes), start=1):
@@ -63,12 +65,12 @@ def test_smoothed_rsi(bars, any_size):
                 losses[n] += (max(-change, 0) - losses[n]) / min(count, n)
                 rsi = 100 * gains[n] / (gains[n] + losses[n]) if losses[n] else 100
                 expected[-1][f"rsi_{n}"] = rsi
-    assert_matches(smoothed_rsi(bars), expected, rtol=0, atol=1e-9)
+    assert_matches(smoothed_rsi(spark, data_dir), expected, rtol=0, atol=1e-9)
 
 
-def test_swing_points(bars, any_size):
+def test_swing_points(spark, data_dir, any_size):
     expected = []
-    for rows in each_series(bars):
+    for rows in each_series(read_valid_bars(spark, data_dir)):
         candidate, *later = rows.itertuples()
         kind, swing_no = "peak", 1
         for row in later:
@@ -81,4 +83,4 @@ def test_swing_points(bars, any_size):
                 kind = "trough" if kind == "peak" else "peak"
             elif ratio < 1:
                 candidate = row
-    assert_matches(swing_points(bars), expected, check_exact=True)
+    assert_matches(swing_points(spark, data_dir), expected, check_exact=True)

@@ -1,5 +1,6 @@
 """The supervised models: accuracy on held-out bars, no look ahead, and saved models."""
 
+import random
 from datetime import UTC, datetime
 
 import numpy as np
@@ -12,7 +13,8 @@ from candlemill.functions.formulas import derive
 from candlemill.models import features, linear
 from candlemill.queries import models
 from candlemill.queries.inputs import read_valid_bars
-from tests.builders import bars_of, column, series, table
+from tests.awkward_market import awkward_bars, write_tables
+from tests.builders import DAY, bars_of, column, series, table
 from tests.comparison import as_pandas, assert_same_rows, each_series
 
 CUTOFF = models.CUTOFF.replace(tzinfo=None)
@@ -28,20 +30,46 @@ def log_loss(labels, chances):
     return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
 
+@pytest.fixture(scope="module", params=["planted_market", "sample_market"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def planted_market(tmp_path_factory):
+    """Awkward bars, and made-up series whose moves reverse, volumes persist and ticks go bad."""
+    chance = np.random.default_rng(8)
+    bars, reviews = awkward_bars(random.Random(8)), []
+    for index in range(1, 9):
+        shocks = chance.normal(0, 0.01, 1_001)
+        closes = 10.0 ** (index - 4) * np.exp((shocks[1:] - 0.4 * shocks[:-1]).cumsum())
+        volumes = np.exp(index + chance.normal(0, 0.05, 1_000).cumsum() + chance.normal(size=1_000))
+        start = models.CUTOFF - 500 * DAY
+        for row in series(closes, f"S{index}", volumes, DAY, first_id=index * 10_000, start=start):
+            is_bad = chance.random() < 0.02
+            row["close"] *= chance.choice([0.5, 1.3]) if is_bad else 1
+            bars.append(row)
+            if is_bad or chance.random() < 0.05:
+                reviews.append({"review_id": len(bars), "bar_id": row["bar_id"], "is_bad": is_bad})
+    folder = tmp_path_factory.mktemp("planted-market")
+    write_tables(folder, bars=bars, bar_reviews=reviews)
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
-def steps(spark, sample_market):
+def steps(spark, data_dir):
     """Each bar that has a next one, side by side with it."""
     pairs = (
         rows.join(rows.shift(-1), rsuffix="_next")[:-1]
-        for rows in each_series(read_valid_bars(spark, sample_market))
+        for rows in each_series(read_valid_bars(spark, data_dir))
     )
     return pd.concat(pairs).set_index("bar_id").sort_index().eval("went_up = close_next > close")
 
 
 def test_direction_beats_the_base_rate_and_the_saved_model_repeats_it(
-    spark, sample_market, steps, tmp_path
+    spark, data_dir, steps, tmp_path
 ):
-    result = models.next_bar_direction(spark, sample_market, str(tmp_path))
+    result = models.next_bar_direction(spark, data_dir, str(tmp_path))
     scored = as_pandas(result).set_index("bar_id").sort_index()
     assert scored.went_up.equals(steps.went_up[steps.ts >= CUTOFF])
     assert scored.p_up.between(0, 1, inclusive="neither").all()
@@ -50,13 +78,13 @@ def test_direction_beats_the_base_rate_and_the_saved_model_repeats_it(
     assert log_loss(scored.went_up, scored.p_up) < log_loss(scored.went_up, base_rate)
 
     saved = PipelineModel.load(str(tmp_path / "direction_model"))
-    examples = features.direction_examples(read_valid_bars(spark, sample_market))
+    examples = features.direction_examples(read_valid_bars(spark, data_dir))
     again = linear.with_chance(saved, examples.since(models.CUTOFF), "p_up")
     assert_same_rows(again.select(*result.columns), result)
 
 
-def test_the_volume_forecast_beats_repeating_the_last_volume(spark, sample_market, steps, tmp_path):
-    result = models.next_bar_volume_forecast(spark, sample_market, str(tmp_path))
+def test_the_volume_forecast_beats_repeating_the_last_volume(spark, data_dir, steps, tmp_path):
+    result = models.next_bar_volume_forecast(spark, data_dir, str(tmp_path))
     scored = as_pandas(result).set_index("bar_id").sort_index()
     actual = np.log1p(steps.volume_next[steps.ts >= CUTOFF])
     np.testing.assert_allclose(scored.next_log_volume, actual)
@@ -65,9 +93,9 @@ def test_the_volume_forecast_beats_repeating_the_last_volume(spark, sample_marke
     assert PipelineModel.load(str(tmp_path / "volume_model")).stages
 
 
-def test_bad_ticks_score_higher_than_good_ones(spark, sample_market, tmp_path):
-    scored = as_pandas(models.bad_tick_classifier(spark, sample_market, str(tmp_path)))
-    recent = read_valid_bars(spark, sample_market).where(f"ts >= {instant(models.CUTOFF)}")
+def test_bad_ticks_score_higher_than_good_ones(spark, data_dir, tmp_path):
+    scored = as_pandas(models.bad_tick_classifier(spark, data_dir, str(tmp_path)))
+    recent = read_valid_bars(spark, data_dir).where(f"ts >= {instant(models.CUTOFF)}")
     assert len(scored) == recent.count()
     assert scored.score.between(0, 1).all()
     labelled = scored.dropna(subset="is_bad")
