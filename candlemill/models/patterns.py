@@ -1,32 +1,30 @@
 """Find stretches of other instruments' prices that look like an instrument's latest bars.
 
-Shapes are sorted into cells by a residual vector quantiser (Chen et al., 2010), and each probe is
-compared with the patterns of its nearest cells. The number of cells grows with the number of
-probes, so a pattern meets about as many probes at any scale. With few probes the search is exact.
+Shapes are sorted into cells, and each probe is compared with the patterns of its nearest cells.
+The number of cells grows with the number of probes, so a pattern meets about as many probes at any
+scale. With few probes the search is exact.
 """
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from candlemill.functions.formulas import derive, summarise
 from candlemill.functions.rolling import trailing
+from candlemill.models.quantiser import Quantiser
 from candlemill.operators.blocks import newest_rows
-from candlemill.operators.kernels import matrix_of, ship_with_tasks
+from candlemill.operators.kernels import matrix_of, ship_with_tasks, smallest_columns
 from candlemill.operators.lookup import attach
 from candlemill.operators.windows import with_rolling
-from candlemill.session import block_rows
 from candlemill.sources.workspace import freeze, stage
 
 ship_with_tasks(__name__)
 
-_CODEBOOK_SIZE = 16
 _MOST_TRAINING_SHAPES = 20_000
-_TRAINING_ITERATIONS = 10
 _PROBES_PER_PRODUCT = 64
 
 
@@ -36,6 +34,7 @@ def similar_patterns(
     matches: int = 5,
     cells_per_probe: int = 32,
     probes_per_pattern: int = 512,
+    tile_rows: int = 16_384,
 ) -> DataFrame:
     """For each symbol's last ``length`` closes, the nearest patterns in other symbols.
 
@@ -51,68 +50,74 @@ def similar_patterns(
     probes = summarise(newest_rows(bars, length), ["symbol"], closes=oldest_first)
     probes = freeze(probes.where(is_pattern))
 
+    exact = _Search(length, matches, tile_rows)
     probe_count = probes.count()
     if probe_count <= probes_per_pattern:
-        return _search(probes, patterns, [], 1, length, matches)
+        return exact.run(probes, patterns)
 
-    levels = math.ceil(math.log(probe_count * cells_per_probe / probes_per_pattern, _CODEBOOK_SIZE))
     sample = probes.sample(min(1.0, _MOST_TRAINING_SHAPES / probe_count), seed=0)
-    codebooks = _train_codebooks(_shapes(sample.select("closes").toArrow()[0], length), levels)
-    found = freeze(_search(probes, patterns, codebooks, cells_per_probe, length, matches))
+    shapes = _shapes(sample.select("closes").toArrow()["closes"], length)
+    quantiser = Quantiser.train(shapes, cells=probe_count * cells_per_probe / probes_per_pattern)
+    nearby = _Search(length, matches, tile_rows, quantiser, cells_per_probe)
+    found = freeze(nearby.run(probes, patterns))
     unserved = freeze(probes.join(found.where(f"place = {matches}"), "symbol", "anti"))
     if unserved.isEmpty():
         return found
-    exact = _search(unserved, patterns, [], 1, length, matches)
-    return found.join(unserved, "symbol", "anti").union(exact)
-
-
-def _search(
-    probes: DataFrame,
-    patterns: DataFrame,
-    codebooks: list[np.ndarray],
-    cells_per_probe: int,
-    length: int,
-    matches: int,
-) -> DataFrame:
-    """Compare probes and patterns cell by cell. A crowded cell is tiled on both sides."""
-    visits = freeze(_in_cells(probes, codebooks, cells_per_probe, length))
-    stored = stage(_in_cells(patterns, codebooks, 1, length))
-    parts = f"int(ceil(count(*) / {block_rows(probes.sparkSession)}))"
-    cells = summarise(visits, ["cell"], probe_parts=parts)
-    cells = freeze(cells.join(summarise(stored, ["cell"], pattern_parts=parts), "cell"))
-
-    def tiled(rows: DataFrame, side: str, other: str, identity: str):
-        rows = attach(rows, cells, ["cell"], spread_by=identity)
-        return rows.selectExpr(
-            "*",
-            f"pmod(hash({identity}), {side}_parts) AS {side}_part",
-            f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
-        ).groupBy("cell", "probe_part", "pattern_part")
-
-    def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        return _nearest(visitors, members, length, matches)
-
-    tiles = tiled(visits, "probe", "pattern", "symbol").cogroup(
-        tiled(stored, "pattern", "probe", "bar_id")
+    return found.join(unserved, "symbol", "anti").union(exact.run(unserved, patterns))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Compares probes and patterns cell by cell. Without a quantiser, all are in one cell."""
+
+    length: int
+    matches: int
+    tile_rows: int
+    quantiser: Quantiser | None = None
+    cells_per_probe: int = 1
+
+    def run(self, probes: DataFrame, patterns: DataFrame) -> DataFrame:
+        """Each probe's best matches. A crowded cell is split into tiles on both sides."""
+        visits = freeze(self._in_cells(probes, self.cells_per_probe))
+        stored = stage(self._in_cells(patterns, 1))
+        parts = f"int(ceil(count(*) / {self.tile_rows}))"
+        cells = summarise(visits, ["cell"], probe_parts=parts)
+        cells = freeze(cells.join(summarise(stored, ["cell"], pattern_parts=parts), "cell"))
+
+        def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
+            return _nearest(visitors, members, self.length, self.matches)
+
+        tiles = _tiles(visits, cells, "probe", "pattern", spread_by="symbol").cogroup(
+            _tiles(stored, cells, "pattern", "probe", spread_by="bar_id")
+        )
+        schema = "symbol string, match_symbol string, match_bar_id bigint, distance double"
+        place = "row_number() OVER (PARTITION BY symbol ORDER BY distance, match_bar_id)"
+        ranked = derive(tiles.applyInArrow(compare, schema), place=place)
+        best = ranked.where(f"place <= {self.matches}")
+        return best.select("symbol", "place", "match_symbol", "match_bar_id", "distance")
+
+    def _in_cells(self, rows: DataFrame, count: int) -> DataFrame:
+        """Repeat each row for its ``count`` nearest cells."""
+        if self.quantiser is None:
+            return derive(rows, cell="0L")
+
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells = self.quantiser.nearest_cells(_shapes(batch["closes"], self.length), count)
+                repeated = batch.take(np.arange(len(cells)).repeat(cells.shape[1]))
+                yield repeated.append_column("cell", pa.array(cells.ravel()))
+
+        return rows.mapInArrow(assign, derive(rows, cell="bigint(NULL)").schema)
+
+
+def _tiles(rows: DataFrame, cells: DataFrame, side: str, other: str, spread_by: str) -> GroupedData:
+    """Put each row in one part of its own side, and repeat it for all parts of the other."""
+    parted = attach(rows, cells, ["cell"], spread_by=spread_by).selectExpr(
+        "*",
+        f"pmod(hash({spread_by}), {side}_parts) AS {side}_part",
+        f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
     )
-    schema = "symbol string, match_symbol string, match_bar_id bigint, distance double"
-    place = "row_number() OVER (PARTITION BY symbol ORDER BY distance, match_bar_id)"
-    ranked = derive(tiles.applyInArrow(compare, schema), place=place).where(f"place <= {matches}")
-    return ranked.select("symbol", "place", "match_symbol", "match_bar_id", "distance")
-
-
-def _in_cells(rows: DataFrame, codebooks: list[np.ndarray], count: int, length: int) -> DataFrame:
-    """Repeat each row for its ``count`` nearest cells."""
-    if not codebooks:
-        return derive(rows, cell="0L")
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = _nearest_cells(_shapes(batch["closes"], length), codebooks, count)
-            repeated = batch.take(np.arange(len(cells)).repeat(cells.shape[1]))
-            yield repeated.append_column("cell", pa.array(cells.ravel()))
-
-    return rows.mapInArrow(assign, derive(rows, cell="bigint(NULL)").schema)
+    return parted.groupBy("cell", "probe_part", "pattern_part")
 
 
 def _shapes(closes: pa.ChunkedArray | pa.Array, length: int) -> np.ndarray:
@@ -121,42 +126,6 @@ def _shapes(closes: pa.ChunkedArray | pa.Array, length: int) -> np.ndarray:
     return centred / centred.std(axis=1, ddof=1, keepdims=True)
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return (points**2).sum(axis=-1, keepdims=True) - 2 * points @ others.T + (others**2).sum(axis=1)
-
-
-def _train_codebooks(shapes: np.ndarray, levels: int) -> list[np.ndarray]:
-    """K-means at each level, on what the levels before it leave unexplained."""
-    codebooks, random = [], np.random.default_rng(0)
-    for _ in range(levels):
-        words = random.permutation(shapes)[:_CODEBOOK_SIZE]
-        for _ in range(_TRAINING_ITERATIONS):
-            nearest = _squared_distances(shapes, words).argmin(axis=1)
-            for word in np.unique(nearest):
-                words[word] = shapes[nearest == word].mean(axis=0)
-        codebooks.append(words)
-        shapes = shapes - words[nearest]
-    return codebooks
-
-
-def _nearest_cells(shapes: np.ndarray, codebooks: list[np.ndarray], count: int) -> np.ndarray:
-    """A beam search for each shape's cells; a cell is a choice of one word from every codebook."""
-    rows = np.arange(len(shapes))[:, None]
-    cells, residuals = np.zeros((len(shapes), 1), np.int64), shapes[:, None, :]
-    for words in codebooks:
-        distances = _squared_distances(residuals, words).reshape(len(shapes), -1)
-        path, word = np.divmod(_smallest(distances, count), len(words))
-        cells = cells[rows, path] * len(words) + word
-        residuals = residuals[rows, path] - words[word]
-    return cells
-
-
-def _smallest(values: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's ``count`` smallest values."""
-    count = min(count, values.shape[1])
-    return np.argpartition(values, count - 1, axis=1)[:, :count]
-
-
 def _nearest(probes: pa.Table, patterns: pa.Table, length: int, matches: int) -> pa.Table:
     """Each probe's nearest patterns, within one tile, that aren't from its own series."""
     wanted, offered = _shapes(probes["closes"], length), _shapes(patterns["closes"], length)
@@ -168,7 +137,7 @@ def _nearest(probes: pa.Table, patterns: pa.Table, length: int, matches: int) ->
         # All shapes are equally long, so the nearest have the greatest dot product.
         remoteness = -wanted[chosen] @ offered.T
         remoteness[chosen[:, None] == owner] = np.inf
-        best = _smallest(remoteness, matches)
+        best = smallest_columns(remoteness, matches)
         pairs.append([chosen.repeat(best.shape[1]), best.ravel()])
     probe, pattern = np.concatenate(pairs, axis=1)
     probe, pattern = (side[owner[pattern] != probe] for side in (probe, pattern))

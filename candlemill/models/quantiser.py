@@ -1,0 +1,54 @@
+"""A residual vector quantiser (Chen et al., 2010), which gives nearby vectors the same join key.
+
+A cell is a choice of one word from each of several small codebooks. Every further codebook
+multiplies the number of cells, so the model stays tiny however many cells the data calls for.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from candlemill.operators.kernels import ship_with_tasks, smallest_columns
+
+ship_with_tasks(__name__)
+
+_CODEBOOK_SIZE = 16
+_ITERATIONS = 10
+
+
+@dataclass(frozen=True)
+class Quantiser:
+    """Codebooks, each fitted to what the ones before it leave unexplained."""
+
+    codebooks: tuple[np.ndarray, ...]
+
+    @classmethod
+    def train(cls, vectors: np.ndarray, cells: float) -> "Quantiser":
+        """Fit enough codebooks for about ``cells`` cells or more, each by k-means."""
+        codebooks, chance = [], np.random.default_rng(0)
+        for _ in range(math.ceil(math.log(cells, _CODEBOOK_SIZE))):
+            words = chance.permutation(np.unique(vectors, axis=0))[:_CODEBOOK_SIZE]
+            for _ in range(_ITERATIONS):
+                nearest = _squared_distances(vectors, words).argmin(axis=1)
+                for word in np.unique(nearest):
+                    words[word] = vectors[nearest == word].mean(axis=0)
+            codebooks.append(words)
+            vectors = vectors - words[nearest]
+        return cls(tuple(codebooks))
+
+    def nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """The numbers of up to ``count`` cells near each vector, by beam search."""
+        rows = np.arange(len(vectors))[:, None]
+        cells, residuals = np.zeros((len(vectors), 1), np.int64), vectors[:, None, :]
+        for words in self.codebooks:
+            distances = _squared_distances(residuals, words).reshape(len(vectors), -1)
+            path, word = np.divmod(smallest_columns(distances, count), len(words))
+            cells = cells[rows, path] * len(words) + word
+            residuals = residuals[rows, path] - words[word]
+        return cells
+
+
+def _squared_distances(vectors: np.ndarray, words: np.ndarray) -> np.ndarray:
+    products = np.tensordot(vectors, words.T, axes=1)
+    return (vectors**2).sum(axis=-1, keepdims=True) - 2 * products + (words**2).sum(axis=1)

@@ -80,6 +80,7 @@ def market_breadth(bars: DataFrame, period: int = 20) -> DataFrame:
         declining=f"count_if({change} < 0)",
         **{f"above_{average}": f"count_if(close - {average} > {PRICE_NOISE} * close)"},
     )
+    # The market has one row per day, so the calendar bounds this unpartitioned window.
     balance = "sum(advancing - declining) OVER (ORDER BY bar_date)"
     return derive(market, advance_decline_line=balance)
 
@@ -114,5 +115,6 @@ def active_symbol_counts(bars: DataFrame, spans: Sequence[int] = (1, 30, 365)) -
         for span in spans
     }
     market = summarise(events, ["bar_date"], bar_count="sum(bars)", **changes)
+    # The market has one row per day, so the calendar bounds this unpartitioned window.
     totals = {name: f"sum({name}) OVER (ORDER BY bar_date)" for name in changes}
     return derive(market, **totals).where("bar_count > 0")

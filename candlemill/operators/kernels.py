@@ -18,6 +18,12 @@ def matrix_of(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(-1, width)
 
 
+def smallest_columns(matrix: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's ``count`` smallest values, or all if there are fewer."""
+    count = min(count, matrix.shape[1])
+    return np.argpartition(matrix, count - 1, axis=1)[:, :count]
+
+
 def with_utc_timestamps(table: pa.Table) -> pa.Table:
     """Relabel timestamps: Spark hands them over in the session's zone but takes back only UTC."""
     utc = pa.timestamp("us", "UTC")

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlemill.functions.bars import VALUES
 from candlemill.functions.indicators import STANDARD_INDICATORS, rsi_zone
@@ -18,14 +17,13 @@ from candlemill.plans.analysis import CORRELATIONS, DATASETS, LATEST_BARS, Analy
 from candlemill.plans.export import audit_export
 from candlemill.session import run_together
 from candlemill.sources.csv_history import read_history
-from candlemill.sources.datasets import write_dataset
+from candlemill.sources.datasets import in_one_file, write_dataset
 from candlemill.sources.filesystem import write_text
 from candlemill.sources.workspace import freeze, stage
 
 # Bars of one second are ordered by their values, so the order of files and lines plays no part.
 # The id then only separates equal bars, which can take each other's place.
-_VALUE_ORDER = ("ts", *VALUES)
-HISTORY_ORDER = (*_VALUE_ORDER, "bar_id")
+HISTORY_ORDER = ("ts", *VALUES, "bar_id")
 
 
 @dataclass(frozen=True)
@@ -40,11 +38,10 @@ class HistoryResults:
 
 
 def clean_history(spark: SparkSession, input_path: str) -> DataFrame:
-    """The history's clean bars as a one-series feed, in ``HISTORY_ORDER``. Text is parsed once."""
+    """The history's clean bars as one series, ordered by ``HISTORY_ORDER``. Text is parsed once."""
     bars = valid_bars(read_history(spark, input_path))
     identity = ("'' AS symbol", "monotonically_increasing_id() AS bar_id")
-    series = bars.selectExpr(*identity, *_VALUE_ORDER)
-    return drop_low_outliers(stage(series))
+    return drop_low_outliers(stage(bars.selectExpr(*identity, "ts", *VALUES)))
 
 
 def export_latest_bars(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -63,26 +60,22 @@ def analyse_history(spark: SparkSession, input_path: str, output_dir: str) -> Hi
     any point. ``NothingToAnalyse`` is raised before anything is written.
     """
     analysis = Analysis(clean_history(spark, input_path)).require_bars()
-    checks = [partial(analysis.dataset, CORRELATIONS), partial(_recent_bars, analysis.bars)]
-    correlations, (recent, latest) = run_together(spark, checks)
-    latest_year = recent.where("in_latest_year")
-
-    def write_small(name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
-        return write_dataset(rows.drop("symbol"), f"{output_dir}/{name}", sort_by, single_file=True)
+    shared = [partial(analysis.dataset, CORRELATIONS), partial(_recent_bars, analysis.bars)]
+    correlations, (latest_year, latest) = run_together(spark, shared)
 
     def write_bi_dataset(name: str) -> DataFrame:
         if name == LATEST_BARS:
             return _write_latest_bars(latest, output_dir)
         rows = correlations if name == CORRELATIONS else analysis.dataset(name)
-        return write_small(name, rows, DATASETS[name][1:])
+        return _write_summary(rows, f"{output_dir}/{name}", DATASETS[name])
 
     def write_chart(name: str) -> DataFrame:
         points = latest_year.orderBy(*HISTORY_ORDER).select("ts", *charts.CHARTS[name].columns)
         return write_dataset(points, f"{output_dir}/charts/{name}")
 
     def write_report() -> DataFrame:
-        last_bar = latest.where("recency = 1")
-        return write_small("report", analysis.report_from(correlations, last_bar))
+        report = analysis.report_from(correlations, latest.where("recency = 1"))
+        return _write_summary(report, f"{output_dir}/report")
 
     writes = {name: partial(write_bi_dataset, name) for name in DATASETS}
     writes |= {name: partial(write_chart, name) for name in charts.CHARTS}
@@ -105,14 +98,18 @@ def draw_charts(results: HistoryResults, output_dir: str) -> None:
 
 
 def _recent_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compute indicators once, for a stretch that covers the charts; also give its newest bars."""
+    """The latest year and the newest bars, with indicators that are computed once for both."""
     columns = (*STANDARD_INDICATORS, rsi_zone())
     needed = charts.latest_year_with_history(bars, reports.LATEST_BAR_COUNT + lookback(columns))
     recent = stage(with_rolling(needed, columns, HISTORY_ORDER))
-    return recent, freeze(newest_rows(recent, reports.LATEST_BAR_COUNT, HISTORY_ORDER))
+    newest = freeze(newest_rows(recent, reports.LATEST_BAR_COUNT, HISTORY_ORDER))
+    return recent.where("in_latest_year"), newest
+
+
+def _write_summary(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    return write_dataset(in_one_file(rows, sort_by).drop("symbol"), path)
 
 
 def _write_latest_bars(latest: DataFrame, output_dir: str) -> DataFrame:
-    rows = prepare(latest).selectExpr(*ENRICHED_COLUMNS)
-    newest_first = [F.desc(column) for column in _VALUE_ORDER]
-    return write_dataset(rows, f"{output_dir}/{LATEST_BARS}", newest_first, single_file=True)
+    rows = prepare(in_one_file(latest, ["recency"])).selectExpr(*ENRICHED_COLUMNS)
+    return write_dataset(rows, f"{output_dir}/{LATEST_BARS}")

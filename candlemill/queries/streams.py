@@ -15,12 +15,14 @@ from candlemill.streaming.replay import Feed, csv_feed, replay, table_feed
 
 ALERTS_FROM = datetime(2024, 1, 1, tzinfo=UTC)
 
-_ARRIVAL_TIMES = {"bars": "received_at", "bar_revisions": "issued_at", "trades": "reported_at"}
+# Revision ids don't follow time, so revisions are replayed out of order.
+_ARRIVAL_ORDER = {"bars": "received_at", "bar_revisions": "revision_id", "trades": "reported_at"}
+
 _INDICATORS = ("ts", "close", "sma_20", "bb_upper", "bb_lower", "macd", "macd_signal", "rsi_14")
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    return table_feed(read_table(spark, data_dir, table), _ARRIVAL_TIMES[table])
+    return table_feed(read_table(spark, data_dir, table), _ARRIVAL_ORDER[table])
 
 
 def _replayed(define: Callable[[DataFrame, str], StreamJob], feed: Feed) -> StreamJob:

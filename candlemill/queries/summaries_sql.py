@@ -102,6 +102,7 @@ SELECT symbol,
     max(close) AS max_price, {_VOLATILITY} AS volatility, sum(volume) AS total_volume
 FROM {_CLEAN} GROUP BY symbol, ROLLUP (year, month, day)"""
 
+# The lists are the Russian month names from January and weekday names from Sunday.
 LABELLED_BAR_COUNTS = f"""
 WITH dated AS (
     SELECT *, {sql.CALENDAR}

@@ -13,6 +13,9 @@ Result = TypeVar("Result")
 BLOCK_ROWS_SETTING = "spark.candlemill.blockRows"
 DEFAULT_BLOCK_ROWS = 16_384
 
+_COMFORTABLE_ROWS = 1_000_000
+_PIECES_PER_CORE = 8
+
 # None of these changes a result. They suit the library's jobs better than Spark's defaults.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,10 +42,9 @@ def block_rows(spark: SparkSession) -> int:
 
 
 def rows_per_task(spark: SparkSession, total_rows: float) -> int:
-    """Size the pieces of a large group: several per core, and from 1 to 64 times the minimum."""
-    smallest = block_rows(spark)
-    fair_share = total_rows / (8 * spark.sparkContext.defaultParallelism)
-    return int(min(max(fair_share, smallest), 64 * smallest))
+    """Size the pieces of a large group: several for each core, but neither tiny nor huge."""
+    fair_share = total_rows / (_PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return max(int(min(fair_share, _COMFORTABLE_ROWS)), block_rows(spark))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -54,6 +56,6 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once, so that one's last tasks don't idle the cluster."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=12) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in started]

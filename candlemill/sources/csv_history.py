@@ -5,8 +5,9 @@ A missing or unparsable field becomes null and spoils no other, so bad lines don
 Every reader gives ``file_name`` and the six fields.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from candlemill.functions.bars import VALUES
 from candlemill.functions.formulas import derive, summarise
@@ -45,12 +46,14 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read one CSV file, or all those in a folder."""
-    return _read_files(spark.read, path)
+    return _read_files(spark.read.schema(CSV_SCHEMA), path)
 
 
 def stream_csv_files(spark: SparkSession, folder: str, **source_options: str) -> DataFrame:
-    """Read the CSV files of a folder as they arrive."""
-    return _read_files(spark.readStream.options(**source_options), folder)
+    """Read the CSV files of a folder as they arrive, with the text of any ``malformed_line``."""
+    reader = spark.readStream.schema(f"{CSV_SCHEMA}, malformed_line string")
+    reader = reader.options(columnNameOfCorruptRecord="malformed_line", **source_options)
+    return _read_files(reader, folder)
 
 
 def mark_data_lines(lines: DataFrame) -> DataFrame:
@@ -77,7 +80,6 @@ def unpack_archive(lines: DataFrame, folder: str) -> None:
     )
 
 
-def _read_files(reader, path: str) -> DataFrame:
-    reader = reader.schema(CSV_SCHEMA).options(header="true", recursiveFileLookup="true")
-    files = reader.options(**_PARSE_OPTIONS).csv(path)
-    return files.selectExpr(f"{_DELIVERY_NAME} AS file_name", *CSV_FIELDS)
+def _read_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    files = reader.options(header="true", recursiveFileLookup="true", **_PARSE_OPTIONS).csv(path)
+    return files.selectExpr(f"{_DELIVERY_NAME} AS file_name", "*")

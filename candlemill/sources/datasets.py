@@ -13,17 +13,16 @@ from candlemill.sources.workspace import freeze
 _STATUS = "CASE WHEN row_count > 0 THEN 'ok' WHEN row_count = 0 THEN 'empty' ELSE 'missing' END"
 
 
-def write_dataset(
-    rows: DataFrame, path: str, sort_by: Sequence[str] = (), single_file: bool = False
-) -> DataFrame:
-    """Overwrite a Snappy Parquet dataset and return its rows as read back.
-
-    ``single_file`` sends every row through one task, so it is for results of bounded size.
-    """
-    if single_file:
-        rows = rows.repartition(1)
+def in_one_file(rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows to be written as one sorted file. One task does that, so they must be few."""
+    rows = rows.repartition(1)
+    return rows.sortWithinPartitions(*sort_by) if sort_by else rows
+
+
+def write_dataset(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Overwrite a Snappy Parquet dataset and return its rows as read back."""
     if sort_by:
-        rows = rows.sortWithinPartitions(*sort_by) if single_file else rows.orderBy(*sort_by)
+        rows = rows.orderBy(*sort_by)
     rows.write.parquet(path, mode="overwrite", compression="snappy")
     return read_back(rows.sparkSession.read.schema(rows.schema), path)
 

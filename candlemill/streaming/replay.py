@@ -25,11 +25,11 @@ class Feed:
     deliver: Callable[[DataFrame], None]
 
 
-def table_feed(rows: DataFrame, arrival_time: str) -> Feed:
-    """A feed of Parquet files, in order of a timestamp column without nulls."""
+def table_feed(rows: DataFrame, order_by: str) -> Feed:
+    """A feed of Parquet files, in order of a timestamp or whole-number column without nulls."""
     inbox = _new_inbox(rows)
     stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
-    position = f"unix_micros({arrival_time})"
+    position = f"bigint({order_by})"
     return Feed(rows, position, stream, lambda part: part.write.parquet(inbox, mode="append"))
 
 

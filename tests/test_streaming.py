@@ -172,4 +172,5 @@ def test_csv_files_are_ingested_once_and_bad_lines_are_quarantined(spark, tmp_pa
         job.catch_up()
         crash_before_last_commit(folder)
     assert column(job.table("bars"), "file_name", order="file_name") == ["a.csv", "b.csv"]
-    assert column(job.table("quarantine"), "reason", order="file_name") == ["bad_time", "no_volume"]
+    rejected = job.table("quarantine").select("reason", "malformed_line", "volume").collect()
+    assert sorted(map(tuple, rejected)) == [("bad_time", "oops", None), ("no_volume", None, 0)]

@@ -12,8 +12,7 @@ from candlemill.models.patterns import similar_patterns
 from candlemill.models.volatility_regimes import volatility_regimes
 from candlemill.queries import inputs_sql, models
 from candlemill.queries.inputs import read_valid_bars
-from candlemill.session import BLOCK_ROWS_SETTING
-from tests.builders import DAY, MONDAY, bars_of, market, series, settings
+from tests.builders import DAY, MONDAY, bars_of, market, series
 from tests.comparison import as_pandas, each_series, run_sql
 
 
@@ -139,8 +138,7 @@ def test_the_search_is_exact_for_few_probes(spark, awkward_market):
 def test_tiles_of_a_crowded_cell_lose_no_match(spark):
     walks = np.exp(np.random.default_rng(4).normal(0, 0.01, (30, 24)).cumsum(axis=1))
     bars = bars_of(spark, market({f"S{index}": walk for index, walk in enumerate(walks)}))
-    with settings(spark, {BLOCK_ROWS_SETTING: "8"}):
-        assert search_quality(bars, similar_patterns(bars)) == pytest.approx(1)
+    assert search_quality(bars, similar_patterns(bars, tile_rows=8)) == pytest.approx(1)
 
 
 def test_searching_a_few_cells_comes_close_to_the_best(many_walks):
