@@ -15,6 +15,7 @@ that runs again after losing its executor puts every row in the same block as be
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ _SAMPLES_PER_SMALLEST_BLOCK = 256
 _MOST_SAMPLES = 20_000_000
 MOST_BLOCKS = 200_000
 
+_MOST_TASKS = 100_000
+
 # A block is at least this many times as long as its padding.
 _ROWS_PER_PADDING_ROW = 4
 
@@ -44,12 +47,14 @@ class Blocks:
     """Rows with their ``block``: 0 in a series that is whole, 1, 2, ... along one that is cut.
 
     ``is_padding`` marks the copies that only give a block its surroundings. ``any_cut`` is false
-    if all series are whole, and then nothing has to be carried from block to block.
+    if all series are whole, and then nothing has to be carried from block to block. ``tasks`` is
+    how many the rows are still to be spread over; without it, that is left to Spark.
     """
 
     rows: DataFrame
     order: tuple[str, ...]
     any_cut: bool
+    tasks: int | None = None
 
     @property
     def window(self) -> str:
@@ -60,6 +65,16 @@ class Blocks:
         """The same blocks with other columns or fewer rows."""
         return replace(self, rows=rows)
 
+    def gathered(self) -> "Blocks":
+        """Bring each block's rows together.
+
+        Ordered work costs by the row, so tasks are sized by rows rather than by shuffled bytes.
+        """
+        if self.tasks is None:
+            return self
+        keys = ["symbol", "block"] if self.any_cut else ["symbol"]
+        return replace(self, rows=self.rows.repartition(self.tasks, *keys), tasks=None)
+
     def unblocked(self) -> DataFrame:
         """Each row once, without the block columns."""
         return self.rows.where("NOT is_padding").drop("block", "is_padding")
@@ -83,14 +98,15 @@ def cut_series(
     ``order`` must be unique within a series. Choosing the cuts takes one pass over ``rows``.
     """
     fewest_rows = _ROWS_PER_PADDING_ROW * (before + after)
-    ranges, most_blocks = _block_ranges(rows, order, fewest_rows, before, after)
-    if ranges is None:
-        return whole_series(rows, order)
+    cuts = _choose_cuts(rows, order, fewest_rows, before, after)
+    if cuts.ranges is None:
+        return replace(whole_series(rows, order), tasks=cuts.tasks)
 
-    placed = _place(derive(rows, sort_key=struct_of(*order)), ranges, most_blocks, order[0])
+    keyed = derive(rows, sort_key=struct_of(*order))
+    placed = _place(keyed, cuts.ranges, cuts.most_blocks, leading=order[0])
     is_padding = f"NOT ({_within('own_from', 'own_to')}) AS is_padding"
     placed = placed.selectExpr(*rows.columns, "coalesce(node + 1, 0) AS block", is_padding)
-    return Blocks(placed, tuple(order), any_cut=True)
+    return Blocks(placed, tuple(order), any_cut=True, tasks=cuts.tasks)
 
 
 def newest_rows(rows: DataFrame, count: int, order: Sequence[str] = BAR_ORDER) -> DataFrame:
@@ -98,7 +114,7 @@ def newest_rows(rows: DataFrame, count: int, order: Sequence[str] = BAR_ORDER) -
 
     Of a long series only the last block is shuffled.
     """
-    ranges, _ = _block_ranges(rows, order, fewest_rows=count)
+    ranges = _choose_cuts(rows, order, fewest_rows=count).ranges
     if ranges is not None:
         last_blocks = F.broadcast(ranges.where("own_to IS NULL").select("symbol", "own_from"))
         rows = join_on(rows, last_blocks, ["symbol"], "left")
@@ -115,10 +131,17 @@ def newest_rows_of_short_series(
     return ranked.where(f"recency <= {count}")
 
 
-def _block_ranges(
+class _Cuts(NamedTuple):
+    """The key ranges of the long series' blocks, the most in one series, and the tasks for all."""
+
+    ranges: DataFrame | None
+    most_blocks: int
+    tasks: int
+
+
+def _choose_cuts(
     rows: DataFrame, order: Sequence[str], fewest_rows: int, before: int = 0, after: int = 0
-) -> tuple[DataFrame | None, int]:
-    """The key ranges of the long series' blocks, if any, and the most blocks in one series."""
+) -> _Cuts:
     spark = rows.sparkSession
     rate = min(1.0, _SAMPLES_PER_SMALLEST_BLOCK / block_rows(spark))
     sample = _sample(rows.select("symbol", *order), order, rate)
@@ -128,11 +151,13 @@ def _block_ranges(
         sample = _sample(sample, order, rate)
         sampled, longest = _sample_sizes(sample)
 
-    samples_per_task = int(rows_per_task(spark, sampled / rate) * rate)
-    stride = max(samples_per_task, fewest_rows, sampled // MOST_BLOCKS + 1)
+    task_rows = rows_per_task(spark, sampled / rate)
+    tasks = min(int(sampled / rate / task_rows) + 1, _MOST_TASKS)
+    stride = max(int(task_rows * rate), fewest_rows, sampled // MOST_BLOCKS + 1)
     if longest < 2 * stride:
-        return None, 1
-    return freeze(_ranges_from_sample(sample, order, stride, before, after)), longest // stride
+        return _Cuts(None, 1, tasks)
+    ranges = freeze(_ranges_from_sample(sample, order, stride, before, after))
+    return _Cuts(ranges, longest // stride, tasks)
 
 
 def _sample(keys: DataFrame, order: Sequence[str], rate: float) -> DataFrame:

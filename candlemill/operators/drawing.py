@@ -35,8 +35,7 @@ _DOCUMENT = (
 def draw(points: DataFrame, charts: Mapping[str, Chart] = CHARTS) -> DataFrame:
     """An ``svg`` for each series and ``chart``, from bars with the values that the charts plot."""
     lines = dict.fromkeys(str(line) for chart in charts.values() for line in chart.lines)
-    extremes = "array_distinct(array_compact(array(min({0}), max({0}))))"
-    spans = {line: extremes.format(line) for line in lines}
+    spans = {line: _extremes(line) for line in lines}
     columns = summarise(
         with_pixel(points), ["symbol", "pixel"], first_ts="min(ts)", last_ts="max(ts)", **spans
     )
@@ -55,6 +54,13 @@ def draw(points: DataFrame, charts: Mapping[str, Chart] = CHARTS) -> DataFrame:
     return series.select("symbol", F.inline(F.array(*images)))
 
 
+def _extremes(line: str) -> str:
+    """A pixel column's lowest and highest value, in the direction that the line takes there."""
+    falls = f"covar_pop({line}, unix_seconds(ts)) < 0"
+    rising = f"array(min({line}), max({line}))"
+    return f"array_distinct(array_compact(IF({falls}, reverse({rising}), {rising})))"
+
+
 def _value_axis(chart: Chart) -> str:
     guides = [f"{guide}D" for guide in chart.guides]
     lows = ", ".join([*(f"min(array_min({line}))" for line in chart.lines), *guides])

@@ -45,11 +45,12 @@ def run_recurrence(blocks: Blocks, recurrence: Recurrence, schema: str) -> DataF
         output, _ = recurrence.run(block.drop_columns("state").sort_by(order), state)
         return with_utc_timestamps(output)
 
+    rows = blocks.gathered().rows
     if blocks.any_cut:
         states = F.broadcast(_starting_states(blocks.rows, recurrence, order))
-        rows = join_on(blocks.rows, states, ["symbol", "block"], "left")
+        rows = join_on(rows, states, ["symbol", "block"], "left")
     else:
-        rows = derive(blocks.rows, state="CAST(NULL AS array<double>)")
+        rows = derive(rows, state="CAST(NULL AS array<double>)")
     return rows.groupBy("symbol", "block").applyInArrow(run, schema)
 
 

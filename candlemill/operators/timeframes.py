@@ -52,8 +52,10 @@ def with_elapsed_averages(bars: DataFrame, spans: Sequence[int] = (7, 30, 90)) -
     seconds = derive(
         seconds, day=f"unix_seconds(ts) DIV {SECONDS_PER_DAY}", second=second_of_day()
     ).drop("ts")
-    # Span 0 is a second on its own day. Its copy n days later is what span n still holds there.
+    # Span 0 is a second on its own day. Its copy n days later is what span n still holds there,
+    # up to that time of day; so a second at midnight needs no copies.
     copies = derive(seconds, span=f"explode(array(0, {', '.join(map(str, spans))}))")
+    copies = copies.where("span = 0 OR second > 0")
     pieces = derive(copies, day="day + span").unionByName(_whole_days(seconds, spans))
 
     so_far = "OVER (PARTITION BY symbol, day ORDER BY second ROWS UNBOUNDED PRECEDING)"

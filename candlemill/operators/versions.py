@@ -7,12 +7,14 @@ from candlemill.functions.calendar import calendar_fields
 from candlemill.functions.formulas import derive, struct_of, summarise
 from candlemill.functions.rolling import combine, following, previous
 from candlemill.operators.lookup import join_on
-from candlemill.operators.windows import rolling_blocks, running_sum, with_rolling, with_running
-from candlemill.sources.workspace import stage
+from candlemill.operators.windows import last_known, rolling_blocks, running_sum, with_running
 
 BAR_KEY = ("symbol", "ts")
 _VALUES = struct_of(*VALUES)
 
+# At the same moment, deliveries (source 0) come before revisions (source 1).
+_EVENT_ORDER = ("ts", "moment", "source", "event_id")
+
 
 def current_bars(bars: DataFrame) -> DataFrame:
     """The last bar received for each series and time, with how many came and if they differ."""
@@ -71,24 +73,35 @@ def version_history(bars: DataFrame, revisions: DataFrame) -> DataFrame:
     Events are ordered along the whole series rather than grouped by bar, so that even one bar that
     was delivered countless times is spread over many tasks.
     """
-    deliveries = bars.selectExpr(
-        *BAR_KEY, "received_at AS moment", "0 AS source", "bar_id AS event_id", f"{_VALUES} AS bar"
+    last_ts, last_bar, next_ts = previous("ts"), previous("bar"), following("ts")
+    replaced = combine("replaced", f"IF({last_ts} = ts, {last_bar}, NULL)", last_ts, last_bar)
+    changes = combine("changes", f"bar IS DISTINCT FROM {replaced}", replaced)
+    opens = combine("opens", f"int({changes} AND bar IS NOT NULL)", changes)
+    opened_at = combine("opened_at", f"IF({opens} = 1, moment, NULL)", opens)
+    is_last = combine("is_last", f"ts IS DISTINCT FROM {next_ts}", next_ts)
+    columns = [replaced, changes, opens, opened_at, is_last]
+    events = with_running(
+        rolling_blocks(_events(bars, revisions), columns, _EVENT_ORDER),
+        restart_by=["ts"],
+        opened=running_sum(opens.name),
+        opened_before=last_known(opened_at.name, include_current=False),
     )
-    corrections = usable_revisions(revisions).distinct()
-    corrections = corrections.selectExpr(
-        *BAR_KEY, "issued_at", "1", "revision_id", f"IF(deleted, NULL, {_VALUES})"
+    # An event reports the version that it closes. A bar's last event also reports the open one.
+    closed = "opened - opens, IF(changes, replaced, NULL), opened_before, moment"
+    still_open = "opened, IF(is_last, bar, NULL), coalesce(opened_at, opened_before), NULL"
+    versions = events.selectExpr(
+        *BAR_KEY, f"stack(2, {closed}, {still_open}) AS (version, held, valid_from, valid_to)"
+    )
+    return versions.where("held IS NOT NULL").selectExpr(
+        *BAR_KEY, "int(version) AS version", "held.*", "valid_from", "valid_to"
     )
-    order = ("ts", "moment", "source", "event_id")
 
-    last_ts, last_bar = previous("ts"), previous("bar")
-    replaced = combine("replaced", f"IF({last_ts} = ts, {last_bar}, NULL)", last_ts, last_bar)
-    events = with_rolling(deliveries.union(corrections), [replaced], order)
-    changes = stage(events.where("bar IS DISTINCT FROM replaced").drop("replaced"))
-
-    next_ts, next_moment = following("ts"), following("moment")
-    valid_to = combine("valid_to", f"IF({next_ts} = ts, {next_moment}, NULL)", next_ts, next_moment)
-    blocks = rolling_blocks(derive(changes, opens="int(bar IS NOT NULL)"), [valid_to], order)
-    versions = with_running(blocks, restart_by=["ts"], version=running_sum("opens"))
-    return versions.where("opens = 1").selectExpr(
-        *BAR_KEY, "int(version) AS version", "bar.*", "moment AS valid_from", "valid_to"
+
+def _events(bars: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Deliveries and revisions, each with the values that it sets as ``bar``; null for a delete."""
+    deliveries = bars.selectExpr(
+        *BAR_KEY, "received_at AS moment", "0 AS source", "bar_id AS event_id", f"{_VALUES} AS bar"
     )
+    corrections = usable_revisions(revisions).distinct()
+    fields = ("issued_at", "1 AS source", "revision_id", f"IF(deleted, NULL, {_VALUES}) AS bar")
+    return deliveries.union(corrections.selectExpr(*BAR_KEY, *fields))

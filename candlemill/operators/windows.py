@@ -44,7 +44,7 @@ def rolling_blocks(
 
 def roll(blocks: Blocks, columns: Sequence[Rolling]) -> Blocks:
     """Add rolling columns to blocks that are padded enough for them, and drop the padding."""
-    steps = _with_inputs(columns, {})
+    blocks, steps = blocks.gathered(), _with_inputs(columns, {})
     rows = blocks.rows.drop(*steps.keys() & blocks.rows.columns)
     kept = [*rows.columns, *(column.name for column in columns)]
     passes = attrgetter("passes")
@@ -106,12 +106,13 @@ def with_running(
     a date does. In a cut series each block gets a summary of the blocks before it.
     """
     keys = ["symbol", "block", *restart_by]
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(blocks.order)}"
+    order = [column for column in blocks.order if column not in restart_by]
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
     within_block = {
         name: _so_far(running.along_window.format(running.column), window, running.include_current)
         for name, running in aggregates.items()
     }
-    rows = derive(blocks.rows, **within_block)
+    rows = derive(blocks.gathered().rows, **within_block)
     if blocks.any_cut:
         earlier = F.broadcast(_earlier_blocks(blocks, restart_by, aggregates))
         joined = {

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder with checkpoints and tables, and a clock."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,17 @@ def is_late(event_time: str, arrival_time: str, allowance: timedelta) -> str:
     return f"(unix_micros({arrival_time}) - unix_micros({event_time}) > {allowed})"
 
 
+@contextmanager
+def _fitting_state_stores(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, default to a state store per core; Spark would keep 200 of them."""
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    with ExitStack() as undo:
+        if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, context.defaultParallelism)
+            undo.callback(spark.conf.unset, setting)
+        yield
+
+
 class StreamJob:
     """Streaming queries that keep their progress and their tables in one folder.
 
@@ -44,7 +56,8 @@ class StreamJob:
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the queries; keywords are those of ``DataStreamWriter.trigger``."""
         trigger = trigger or {"processingTime": "0 seconds"}
-        return [writer.trigger(**trigger).start() for writer in self._writers]
+        with _fitting_state_stores(self.spark):
+            return [writer.trigger(**trigger).start() for writer in self._writers]
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""

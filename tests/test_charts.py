@@ -35,7 +35,16 @@ def test_every_series_gets_three_charts_that_trace_its_values(spark, awkward_mar
         (drawn,) = lines[symbol, "rsi"]
         for pixel, expected in heights.groupby(WIDTH * seconds // (seconds.max() + 1)):
             ends = drawn[drawn[:, 0] == pixel, 1][[0, -1]]
-            assert ends == pytest.approx([expected.max(), expected.min()], abs=0.501)
+            assert sorted(ends) == pytest.approx([expected.min(), expected.max()], abs=0.501)
+
+
+def test_a_line_keeps_its_direction_within_pixel_columns(spark):
+    points = spark.range(30_000).selectExpr(
+        "'V' AS symbol", "id AS bar_id", "timestamp_seconds(id) AS ts", "abs(id - 15e3) AS close"
+    )
+    (image,) = draw(points, {"price": Chart("Close", ("close",))}).collect()
+    down, up = np.split(polylines(image.svg)[0][:, 1], 2)
+    assert np.diff(down).min() >= 0 and np.diff(up).max() <= 0
 
 
 def test_a_dense_series_is_thinned_without_losing_a_spike(spark):
