@@ -83,9 +83,10 @@ class _Search:
         parts = f"int(ceil(count(*) / {self.tile_rows}))"
         cells = summarise(visits, ["cell"], probe_parts=parts)
         cells = freeze(cells.join(summarise(stored, ["cell"], pattern_parts=parts), "cell"))
+        length, matches = self.length, self.matches
 
         def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            return _nearest(visitors, members, self.length, self.matches)
+            return _nearest(visitors, members, length, matches)
 
         tiles = _tiles(visits, cells, "probe", "pattern", spread_by="symbol").cogroup(
             _tiles(stored, cells, "pattern", "probe", spread_by="bar_id")
@@ -93,17 +94,18 @@ class _Search:
         schema = "symbol string, match_symbol string, match_bar_id bigint, distance double"
         place = "row_number() OVER (PARTITION BY symbol ORDER BY distance, match_bar_id)"
         ranked = derive(tiles.applyInArrow(compare, schema), place=place)
-        best = ranked.where(f"place <= {self.matches}")
+        best = ranked.where(f"place <= {matches}")
         return best.select("symbol", "place", "match_symbol", "match_bar_id", "distance")
 
     def _in_cells(self, rows: DataFrame, count: int) -> DataFrame:
         """Repeat each row for its ``count`` nearest cells."""
-        if self.quantiser is None:
+        quantiser, length = self.quantiser, self.length
+        if quantiser is None:
             return derive(rows, cell="0L")
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cells = self.quantiser.nearest_cells(_shapes(batch["closes"], self.length), count)
+                cells = quantiser.nearest_cells(_shapes(batch["closes"], length), count)
                 repeated = batch.take(np.arange(len(cells)).repeat(cells.shape[1]))
                 yield repeated.append_column("cell", pa.array(cells.ravel()))
 

@@ -8,7 +8,10 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks, so executors needn't have the package."""
+    """Send a module's functions along with the tasks, so executors needn't have the package.
+
+    What a task's function refers to must all come from such modules.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 

@@ -49,9 +49,8 @@ def with_elapsed_averages(bars: DataFrame, spans: Sequence[int] = (7, 30, 90)) -
     close doesn't spoil the averages that no longer hold it.
     """
     seconds = stage(summarise(bars, ["symbol", "ts"], total="sum(close)", size="count(*)"))
-    seconds = derive(
-        seconds, day=f"unix_seconds(ts) DIV {SECONDS_PER_DAY}", second=second_of_day()
-    ).drop("ts")
+    day = f"unix_seconds(ts) DIV {SECONDS_PER_DAY}"
+    seconds = derive(seconds, day=day, second=second_of_day()).drop("ts")
     # Span 0 is a second on its own day. Its copy n days later is what span n still holds there,
     # up to that time of day; so a second at midnight needs no copies.
     copies = derive(seconds, span=f"explode(array(0, {', '.join(map(str, spans))}))")

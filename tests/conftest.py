@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -18,17 +19,16 @@ JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = start_session(
-        "candlemill-tests",
-        **{
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
-        },
-    )
+    local = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    }
+    # Started elsewhere, Spark's workers can't import the package, just as on a bare cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = start_session("candlemill-tests", **local)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -139,6 +139,19 @@ def test_trades_meet_their_bar_whichever_comes_first_and_are_then_forgotten(spar
     assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [0, 0, 0]
 
 
+def test_a_local_job_defaults_to_a_state_store_per_core_and_leaves_the_session(spark, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    session = spark.newSession()
+    session.conf.unset(setting)
+    feed = table_feed(table(session, "bars", series([1, 2])), "received_at")
+    feed.deliver(feed.rows)
+    (query,) = bars.live_yearly_stats(feed.stream, str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get(setting, None) is None
+
+
 def test_an_older_revision_that_comes_later_changes_nothing(spark, tmp_path):
     feed = table_feed(table(spark, "bar_revisions", []), "issued_at")
     job = bars.live_corrections(feed.stream, str(tmp_path))
