@@ -1,7 +1,8 @@
 """Files and folders through Hadoop's file system API, so that any path Spark can read works."""
 
 import re
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -43,15 +44,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that didn't exist, and have it removed when the application ends."""
+def make_new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that didn't exist, and return its full address."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that didn't exist, and have it removed when the application ends."""
+    system, location = _locate(spark, make_new_folder(spark, path))
     system.deleteOnExit(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a folder that didn't exist, and remove it when the block ends."""
+    system, location = _locate(spark, make_new_folder(spark, path))
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def _without_wildcards(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
