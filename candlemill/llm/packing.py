@@ -1,34 +1,41 @@
 """Packing of documents into training sequences by the Sum-of-Squares rule (Csirik et al., 2006).
 
 A level array counts the open sequences at each fill level. Each arriving piece goes to the level
-that leaves the least sum of squared counts, which keeps a gap of nearly every size on offer. The
-rule is online, so a shard of documents streams through its task and only open sequences are held.
+that leaves the least sum of squared counts, which keeps gaps of many sizes on offer. The rule is
+online, so a shard of documents streams through its task.
+
+Those gaps would be padding once the shard ends. Its last few documents are therefore cut to fit
+them; any other document is cut only where it is longer than a sequence.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from candlemill.llm.batches import Batches, binaries, by_size, flat, offsets_of, owners_of, ranges
-from candlemill.llm.tokenizing import ID_TYPE
+from candlemill.llm.batches import Batches, as_bytes, by_size
 
-DOCUMENTS_PER_SHARD = 20_000
+DOCUMENTS_PER_SHARD = 8_000
 
+_ID_BYTES = 4
 _NO_SEQUENCE = 1 << 30
+_PLACED = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
 class LevelArray:
     """The open sequences of one shard, by how many tokens they hold."""
 
     def __init__(self, capacity: int):
-        self._capacity = capacity
+        self.capacity = capacity
+        self.spare_tokens = 0
         self._opened = 0
         self._sequences: dict[int, list[int]] = defaultdict(list)
         # What the sum of squares gains if a sequence leaves or enters each level. Empty and full
@@ -38,7 +45,7 @@ class LevelArray:
 
     def place(self, length: int) -> tuple[int, int]:
         """Add a piece; return its sequence and offset. Of equal levels, the fullest is taken."""
-        gains = self._leaving[: self._capacity + 1 - length] + self._entering[length:]
+        gains = self._leaving[: self.capacity + 1 - length] + self._entering[length:]
         level = len(gains) - 1 - int(gains[::-1].argmin())
         if level:
             sequence = self._sequences[level].pop()
@@ -46,82 +53,98 @@ class LevelArray:
         else:
             sequence = self._opened
             self._opened += 1
-        if level + length < self._capacity:
+            self.spare_tokens += self.capacity
+        self.spare_tokens -= length
+        if level + length < self.capacity:
             self._sequences[level + length].append(sequence)
             self._recount(level + length)
         return sequence, level
 
+    def widest_gap(self) -> int:
+        """The most tokens that an open sequence can still take."""
+        levels = np.flatnonzero(self._leaving < 0)
+        return self.capacity - int(levels[0]) if len(levels) else 0
+
     def _recount(self, level: int) -> None:
         count = len(self._sequences[level])
         self._leaving[level] = 1 - 2 * count if count else _NO_SEQUENCE
         self._entering[level] = 1 + 2 * count
 
 
-def shards_for(docs: DataFrame) -> int:
-    """Enough shards for many tasks, but so few that their last, open sequences hardly matter."""
-    return max(1, math.ceil(docs.count() / DOCUMENTS_PER_SHARD))
-
+class _Piece(NamedTuple):
+    doc_id: int
+    start: int
+    length: int
+    doc_ids: bytes
 
-def cut_into_pieces(tokens: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Cut tokenized documents into full sequences and a rest; one that fits stays whole.
 
-    Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``ids`` and
-    ``doc_tokens``.
-    """
-    starts = f"sequence(0L, n_tokens - 1, {capacity})"
-    piece = f"""named_struct(
-        'start', start,
-        'length', least(n_tokens - start, {capacity}),
-        'ids', substring(ids, 4 * start + 1, {4 * capacity}))"""
-    pieces = f"inline(transform({starts}, start -> {piece}))"
-    return tokens.selectExpr("doc_id", pieces, "n_tokens AS doc_tokens")
+def shards_for(docs: DataFrame) -> int:
+    """How many shards give each task a modest number of documents."""
+    return max(1, math.ceil(docs.count() / DOCUMENTS_PER_SHARD))
 
 
-def pack(pieces: DataFrame, shards: int, capacity: int = 2048) -> DataFrame:
-    """Give each piece a ``sequence_id`` and its ``offset`` there; other columns are carried along.
+def pack(tokens: DataFrame, shards: int, capacity: int = 2048, least_gap: int = 16) -> DataFrame:
+    """Pack the result of ``tokenize``. No document is cut for a gap below ``least_gap``.
 
-    Pieces arrive in the order of a hash of their document's id, so the result doesn't depend on
-    how the input is partitioned. A repeated row is packed as often as it occurs.
+    Each piece has its ``doc_id``, its ``start`` among the document's ``doc_tokens``, its ``length``
+    and ``ids``, and its ``offset`` in the sequence ``sequence_id``. Documents arrive in the order of
+    a hash of their id, however the input is partitioned. A repeated row is packed each time.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     arrival = F.xxhash64("doc_id")
-    # A shard's sequences are numbered shard, shard + shards, shard + 2 * shards and so on.
-    dealt = pieces.withColumn("sequence_id", F.pmod(arrival, F.lit(shards)))
-    dealt = dealt.repartitionById(shards, F.col("sequence_id").cast("int"))
-    in_order = dealt.sortWithinPartitions("sequence_id", arrival, *pieces.columns)
-    return in_order.mapInArrow(partial(_place, shards, capacity), schema)
-
-
-def sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """Join packed pieces: ``sequence_id``, the pieces' ``offsets``, ``n_tokens`` and padded ``ids``."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    joined = (
-        packed.groupBy("sequence_id")
-        .agg(pieces)
-        .selectExpr("sequence_id", "pieces.offset", "reduce(pieces.ids, X'', (a, b) -> a || b) ids")
+    shard = F.pmod(arrival, F.lit(shards)).cast("int")
+    dealt = tokens.select("doc_id", "ids").repartitionById(shards, shard)
+    return dealt.sortWithinPartitions(arrival, "ids").mapInArrow(
+        partial(_pack_shard, shards, capacity, least_gap),
+        f"{' long, '.join(_PLACED)} long, ids binary",
     )
-    schema = "sequence_id long, offsets array<long>, n_tokens long, ids binary"
-    return joined.mapInArrow(partial(_pad, pad_id, capacity), schema)
-
-
-def _place(shards: int, capacity: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    levels = defaultdict(partial(LevelArray, capacity))
-    for batch in batches:
-        shard = batch["sequence_id"].to_numpy()
-        arrivals = zip(shard.tolist(), batch["length"].to_numpy().tolist())
-        places = np.array([levels[own].place(length) for own, length in arrivals]).reshape(-1, 2)
-        batch = batch.drop_columns("sequence_id")
-        batch = batch.append_column("sequence_id", pa.array(places[:, 0] * shards + shard))
-        yield batch.append_column("offset", pa.array(places[:, 1]))
-
-
-def _pad(pad_id: int, capacity: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in by_size(batches, "ids", 8 << 20):
-        ids, ends = flat(batch["ids"], ID_TYPE)
-        lengths = np.diff(ends)
-        padded = np.full((len(batch), capacity), pad_id, ID_TYPE)
-        padded[owners_of(lengths), ranges(0, lengths)] = ids
-        rows = binaries(padded.ravel(), offsets_of(np.full(len(batch), capacity)))
-        columns = [batch["sequence_id"], batch["offset"], lengths, rows]
-        yield pa.record_batch(columns, ["sequence_id", "offsets", "n_tokens", "ids"])
+
+
+def sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+    """Join pieces: ``sequence_id``, their ``offsets``, ``n_tokens``, and the padded ``ids``."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    joined = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
+    padding = f"unhex(repeat('{pad_id.to_bytes(_ID_BYTES, 'little').hex()}', {capacity} - n_tokens))"
+    ids = f"reduce(pieces.ids, X'', (before, next) -> before || next) || {padding} AS ids"
+    return joined.selectExpr("sequence_id", "pieces.offset AS offsets", "n_tokens", ids)
+
+
+def _pack_shard(
+    shards: int, capacity: int, least_gap: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    shard, levels = TaskContext.get().partitionId(), LevelArray(capacity)
+
+    def placed(piece: _Piece) -> tuple:
+        doc_id, start, length, doc_ids = piece
+        sequence, offset = levels.place(length)
+        ids = doc_ids[_ID_BYTES * start : _ID_BYTES * (start + length)]
+        return doc_id, start, length, len(doc_ids) // _ID_BYTES, sequence * shards + shard, offset, ids
+
+    pieces = _with_last_cut_to_fit(_arrivals(batches, capacity), levels, max(least_gap, 1))
+    for rows in batched(map(placed, pieces), 1_000):
+        yield pa.record_batch(list(map(pa.array, zip(*rows))), [*_PLACED, "ids"])
+
+
+def _arrivals(batches: Batches, capacity: int) -> Iterator[_Piece]:
+    for batch in by_size(batches, "ids", 4 << 20):
+        for doc_id, ids in zip(batch["doc_id"].to_numpy().tolist(), as_bytes(batch["ids"])):
+            n_tokens = len(ids) // _ID_BYTES
+            for start in range(0, n_tokens, capacity):
+                yield _Piece(doc_id, start, min(capacity, n_tokens - start), ids)
+
+
+def _with_last_cut_to_fit(
+    pieces: Iterable[_Piece], levels: LevelArray, least_gap: int
+) -> Iterator[_Piece]:
+    """Pass pieces on to be placed, but hold back enough of them to fill the gaps at the end."""
+    waiting, waiting_tokens = deque(), 0
+    for piece in pieces:
+        waiting.append(piece)
+        waiting_tokens += piece.length
+        while waiting and waiting_tokens - waiting[0].length >= levels.spare_tokens + levels.capacity:
+            waiting_tokens -= waiting[0].length
+            yield waiting.popleft()
+    for piece in waiting:
+        while least_gap <= (gap := levels.widest_gap()) < piece.length:
+            yield piece._replace(length=gap)
+            piece = piece._replace(start=piece.start + gap, length=piece.length - gap)
+        yield piece

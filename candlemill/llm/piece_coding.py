@@ -38,8 +38,8 @@ class PieceCodec:
         machine = self._transducer
         spaced = pc.replace_substring(texts, SPACE_MARK, " ")
         data, offsets = machine.normaliser.apply(*flat(spaced))
-        solve = partial(map, machine.shortest_path)
-        ids, ends = encode_in_segments(data, offsets, machine.returns_to_root(data), solve, self._solved)
+        cuts = machine.returns_to_root(data)
+        ids, ends = encode_in_segments(data, offsets, cuts, machine.shortest_path, self._solved)
         return pa.ListArray.from_arrays(ends, ids.view(np.int32))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:

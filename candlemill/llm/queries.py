@@ -55,9 +55,10 @@ def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     docs = read_corpus_table(spark, data_dir)
-    pieces = packing.cut_into_pieces(tokenize(docs, tokenizer_file(BYTE_TOKENIZER), end_id=1))
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens")
-    return packing.pack(digests, packing.shards_for(docs))
+    tokens = tokenize(docs, tokenizer_file(BYTE_TOKENIZER), end_id=1)
+    return packing.pack(tokens, packing.shards_for(docs)).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ uncut text.
 
 import json
 import os
+import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -25,7 +27,12 @@ ID_TYPE = "<u4"
 _BATCH_BYTES = 2 << 20
 _MOST_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 32
-_SEGMENTS_PER_CALL = 1_000
+
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# Byte-level vocabularies spell the bytes that aren't visible in Latin-1 as U+0100 onwards.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [0x100 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b for b in range(256)]
 
 
 def tokenizer_file(name: str) -> str:
@@ -48,7 +55,7 @@ def encode_in_segments(
     data: np.ndarray,
     offsets: np.ndarray,
     cuts: np.ndarray,
-    encode: Callable[[list[str]], list[list[int]]],
+    encode: Callable[[str], list[int]],
     memory: dict[bytes, bytes],
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of flat texts, and their offsets. ``cuts`` says after which bytes segments end."""
@@ -59,13 +66,12 @@ def encode_in_segments(
     segments = binaries(data, bounds).dictionary_encode()
     distinct = as_bytes(segments.dictionary)
     encoded = list(map(memory.get, distinct))
-    new = [index for index, ids in enumerate(encoded) if ids is None]
-    for first in range(0, len(new), _SEGMENTS_PER_CALL):
-        some = new[first : first + _SEGMENTS_PER_CALL]
-        for index, ids in zip(some, encode([distinct[i].decode(errors="replace") for i in some])):
-            encoded[index] = np.array(ids, ID_TYPE).tobytes()
-            if len(memory) < _MOST_REMEMBERED and len(distinct[index]) <= _LONGEST_REMEMBERED:
-                memory[distinct[index]] = encoded[index]
+    for index in [index for index, ids in enumerate(encoded) if ids is None]:
+        segment = distinct[index]
+        ids = encode(segment.decode(errors="replace"))
+        encoded[index] = struct.pack(f"<{len(ids)}I", *ids)
+        if len(memory) < _MOST_REMEMBERED and len(segment) <= _LONGEST_REMEMBERED:
+            memory[segment] = encoded[index]
     ids, ends = flat(pa.array(encoded, pa.large_binary()).take(segments.indices), ID_TYPE)
     return ids, ends[np.searchsorted(bounds, offsets)]
 
@@ -73,11 +79,15 @@ def encode_in_segments(
 def _tokenize(
     shared: Broadcast, by_words: bool, end_id: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer, memory = shared.value
+    merge = tokenizer.model.tokenize
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(segment: str) -> list[int]:
+        if by_words and _LATIN_WORD.fullmatch(segment):
+            # The pre-tokenizer would leave a plain word whole, and costs more than the merges do.
+            spelt = segment.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            return [token.id for token in merge(spelt)]
+        return tokenizer.encode(segment, add_special_tokens=False).ids
 
     for batch in by_size(batches, "text", _BATCH_BYTES):
         data, offsets = flat(batch["text"])
@@ -96,8 +106,8 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
     return (
         definition["normalizer"] is None
         and plain.items() <= (definition["pre_tokenizer"] or {}).items()
-        and not any(
-            token["rstrip"] or set(token["content"]) & set(",. \t\n\v\f\r")
+        and all(
+            re.fullmatch(r"<[^\s,.]+>", token["content"]) and not token["rstrip"]
             for token in definition["added_tokens"]
         )
     )

@@ -13,6 +13,7 @@ _LARGEST_INFLATED = 256 << 20
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+_OVERLONG_REFERENCE = re.compile(r"&#\d{20,}")
 
 # No pattern backtracks or looks past the next tag, so broken markup takes linear time too.
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+')?+)*+"""
@@ -92,12 +93,16 @@ def parse_html(html: str) -> Page:
 
 
 def _plain(text: str) -> str:
-    text = unescape(text).strip()
+    text = _unescaped(text).strip()
     return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
+def _unescaped(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text
+
+
 def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(text)}
+    return {name.lower(): _unescaped("".join(value)) for name, *value in _ATTRIBUTE.findall(text)}
 
 
 def _unchunked(body: bytes) -> bytes:
