@@ -41,8 +41,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' pieces, with their ids and their places in sequences of 2,048 tokens."""
-    pieces = packing.cut_into_pieces(tokenize(docs, tokenizer_file(BYTE_TOKENIZER), end_id=1))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), packing.shards_for(docs))
+    tokens = tokenize(docs, tokenizer_file(BYTE_TOKENIZER), end_id=1)
+    return packing.pack(tokens, packing.shards_for(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
