@@ -22,13 +22,13 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` whose writes ran to their end."""
-    system, pattern = _locate(spark, f"{_without_wildcards(parent)}/*/{SUCCESS_MARKER}")
+    system, pattern = _locate(spark, f"{without_wildcards(parent)}/*/{SUCCESS_MARKER}")
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()]
 
 
 def read_back(reader: DataFrameReader, *folders: str) -> DataFrame:
     """Read Parquet folders by their exact paths; Spark would take brackets for wildcards."""
-    return reader.parquet(*map(_without_wildcards, folders))
+    return reader.parquet(*map(without_wildcards, folders))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -69,7 +69,8 @@ def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-def _without_wildcards(path: str) -> str:
+def without_wildcards(path: str) -> str:
+    """The pattern that matches just this path."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
