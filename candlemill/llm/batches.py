@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 Batches = Iterable[pa.RecordBatch]
+Flat = tuple[np.ndarray, np.ndarray]
 
 _ROW_OVERHEAD = 256
 
@@ -32,7 +33,7 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def flat(column: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
+def flat(column: pa.Array, dtype: str = "u1") -> Flat:
     """The contents of a string or binary column end to end, and where each row starts and ends."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
@@ -48,6 +49,11 @@ def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def without(data: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> Flat:
+    """Flat rows less the elements at these ascending places."""
+    return np.delete(data, places), offsets - np.searchsorted(places, offsets)
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """The rows of a string or binary column."""
     return column.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()

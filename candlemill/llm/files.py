@@ -9,10 +9,13 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.sources.filesystem import without_wildcards
+
 
 def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The ``path`` of each visible file, dealt to tasks by size. No content is read."""
-    return spark.read.format("binaryFile").load(path, pathGlobFilter=pattern).select("path")
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+    return reader.load(without_wildcards(path)).select("path")
 
 
 def open_file(address: str) -> pa.NativeFile:

@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.llm.batches import Batches, as_bytes, binaries, by_size, flat, offsets_of
+from candlemill.llm.batches import Batches, as_bytes, binaries, by_size, flat, offsets_of, without
 from candlemill.llm.corpus import texts_of
-from candlemill.llm.piece_model import SPACE_MARK, PieceModel, load_piece_model
-from candlemill.llm.piece_transducer import PieceTransducer, without
+from candlemill.llm.piece_model import PieceModel, load_piece_model
+from candlemill.llm.piece_transducer import PieceTransducer
 from candlemill.llm.tokenizing import encode_in_segments
 
 _BATCH_BYTES = 2 << 20
@@ -36,8 +36,7 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         machine = self._transducer
-        spaced = pc.replace_substring(texts, SPACE_MARK, " ")
-        data, offsets = machine.normaliser.apply(*flat(spaced))
+        data, offsets = machine.normaliser.apply(texts)
         cuts = machine.returns_to_root(data)
         ids, ends = encode_in_segments(data, offsets, cuts, machine.shortest_path, self._solved)
         return pa.ListArray.from_arrays(ends, ids.view(np.int32))

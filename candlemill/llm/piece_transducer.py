@@ -13,39 +13,44 @@ from itertools import pairwise
 from math import inf
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from candlemill.llm.piece_model import PieceModel
+from candlemill.llm.batches import binaries, flat, without
+from candlemill.llm.piece_model import SPACE_MARK, PieceModel
 
 _SPACE = 0x20
 _NO_PIECE = -1
 _MOST_GRAMMAR_ARCS = 500_000
 
 # The normaliser's state is what it read last, and its input is a space or anything else.
-_AT_START, _AFTER_SPACE, _AFTER_OTHER = range(3)
+_AFTER_OTHER, _AFTER_SPACE, _AT_START = range(3)
 
 
 class Normaliser:
-    """A transducer of three states that adds the leading space and squeezes runs of spaces."""
+    """A transducer of three states that squeezes runs of spaces and adds the leading one.
+
+    It writes the model's space mark as a plain space, which is how the lexicon spells it.
+    """
 
     def __init__(self, model: PieceModel):
         self._writes_prefix = model.adds_prefix
-        self._copies_space = np.array([not model.squeezes_spaces] * 2 + [True])
-        self._ends_with_space = not model.squeezes_spaces
-
-    def apply(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Run over texts that lie end to end."""
-        if not self._copies_space.all():
-            spaces = np.flatnonzero(data == _SPACE)
-            states = np.where(data[spaces - 1] == _SPACE, _AFTER_SPACE, _AFTER_OTHER)
-            states[np.isin(spaces, offsets)] = _AT_START
-            data, offsets = without(data, offsets, spaces[~self._copies_space[states]])
-        if not self._ends_with_space:
-            lasts = offsets[1:][np.diff(offsets) > 0] - 1
-            data, offsets = without(data, offsets, lasts[data[lasts] == _SPACE])
-        if self._writes_prefix:
-            firsts = offsets[:-1][np.diff(offsets) > 0]
-            return np.insert(data, firsts, _SPACE), offsets + np.searchsorted(firsts, offsets)
-        return data, offsets
+        self._copies_space = np.full(3, True)
+        self._copies_space[[_AT_START, _AFTER_SPACE]] = not model.squeezes_spaces
+        self._dropped_at_end = " " if model.squeezes_spaces else ""
+
+    def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The outputs for all texts, end to end, and their offsets."""
+        data, offsets = flat(texts)
+        spaces = data == _SPACE
+        states = np.append(np.uint8(_AT_START), spaces.view(np.uint8))
+        states[offsets] = _AT_START
+        places = np.flatnonzero(spaces)
+        copied = binaries(*without(data, offsets, places[~self._copies_space[states[places]]]))
+        written = pc.replace_substring(copied.view(pa.string()), SPACE_MARK, " ")
+        data, offsets = flat(pc.ascii_rtrim(written, self._dropped_at_end))
+        firsts = offsets[:-1][(np.diff(offsets) > 0) & self._writes_prefix]
+        return np.insert(data, firsts, _SPACE), offsets + np.searchsorted(firsts, offsets)
 
 
 class MergeGrammar(dict):
@@ -151,8 +156,3 @@ class PieceTransducer:
             else:
                 ids.append(piece)
         return ids[::-1]
-
-
-def without(data: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts that lie end to end, less the bytes at these ascending places."""
-    return np.delete(data, places), offsets - np.searchsorted(places, offsets)
