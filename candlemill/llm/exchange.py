@@ -81,17 +81,18 @@ def move_gains(bigrams: np.ndarray, own: int, around: np.ndarray, doubled: float
     often it follows itself.
     """
     after, before = around.T
-    rest = bigrams.copy()
+    rest, sizes, size = bigrams.copy(), bigrams.sum(axis=1), after.sum() + doubled
+    sizes[own] -= size
     rest[own, :] -= after
     rest[:, own] -= before
     rest[own, own] -= doubled
-    present, inner, sizes = _x_log_x(rest), rest.diagonal(), rest.sum(axis=1)
+    present, inner = _x_log_x(rest), rest.diagonal()
     return (
         (_x_log_x(rest + after) - present).sum(axis=1)
         + (_x_log_x(rest + before[:, None]) - present).sum(axis=0)
         + _x_log_x(inner + after + before + doubled)
         - (_x_log_x(inner + after) + _x_log_x(inner + before) - present.diagonal())
-        - 2 * (_x_log_x(sizes + after.sum() + doubled) - _x_log_x(sizes))
+        - 2 * (_x_log_x(sizes + size) - _x_log_x(sizes))
     )
 
 
