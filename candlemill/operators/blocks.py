@@ -3,10 +3,10 @@
 A window partitioned by symbol sorts a whole series in one task. Here a sample of the rows picks
 cut points instead, and the work is partitioned by symbol and ``block``. Cut points are full sort
 keys rather than dates, so a crowded day or a heap of bars with one timestamp is split as well.
+A sample that is itself too long for one task is cut in the same way.
 
 A block can be padded with copies of the rows around it, for windows that reach over its edges.
-To pad with n rows it takes everything back to the n-th *sampled* row before its start. Sampled rows
-are real rows, so that is at least n of them, whatever the sample and whatever gaps the series has.
+One more pass over the keys of the cut series finds exactly how far that many rows reach.
 
 The sample decides only how evenly work is spread, never a result. It is checkpointed, so a task
 that runs again after losing its executor puts every row in the same block as before.
@@ -22,20 +22,21 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.bars import BAR_ORDER
 from candlemill.functions.formulas import derive, struct_of, summarise
-from candlemill.operators.lookup import join_on
-from candlemill.session import block_rows, rows_per_task
+from candlemill.operators.lookup import attach, join_on
+from candlemill.session import block_rows, rows_per_task, whole_group_rows
 from candlemill.sources.workspace import freeze
 
-_SAMPLES_PER_SMALLEST_BLOCK = 256
+# ``slot`` follows from the other two. It deals a series' blocks to tasks in turn.
+BLOCK_KEYS = ("symbol", "block", "slot")
 
-# Cut points are picked from at most _MOST_SAMPLES keys and number at most MOST_BLOCKS. A table with
-# a row per block of the cut series can therefore be broadcast at any data size.
-_MOST_SAMPLES = 20_000_000
-MOST_BLOCKS = 200_000
+# There are at most about this many blocks in cut series, so a table with a row for each can be
+# broadcast at any data size. Blocks outgrow a million rows only beyond a trillion in all.
+MOST_BLOCKS = 1_000_000
 
 _MOST_TASKS = 100_000
+_SAMPLES_PER_BLOCK = 48
 
-# A block is at least this many times as long as its padding.
+# A block is about this many times as long as its padding, or longer.
 _ROWS_PER_PADDING_ROW = 4
 
 # Rows find their block in steps, each of which compares them with at most this many ranges.
@@ -59,7 +60,7 @@ class Blocks:
     @property
     def window(self) -> str:
         """The window that runs along each block, without a frame."""
-        return f"PARTITION BY symbol, block ORDER BY {', '.join(self.order)}"
+        return f"PARTITION BY {', '.join(BLOCK_KEYS)} ORDER BY {', '.join(self.order)}"
 
     def holding(self, rows: DataFrame) -> "Blocks":
         """The same blocks with other columns or fewer rows."""
@@ -72,53 +73,72 @@ class Blocks:
         """
         if self.tasks is None:
             return self
-        keys = ["symbol", "block"] if self.any_cut else ["symbol"]
-        return replace(self, rows=self.rows.repartition(self.tasks, *keys), tasks=None)
+        return replace(self, rows=self.rows.repartitionById(self.tasks, "slot"), tasks=None)
+
+    def gathered_in_order(self) -> "Blocks":
+        """As ``gathered``, so that a window's output is sorted by symbol and ``order`` throughout."""
+        return replace(
+            self, rows=self.rows.repartitionByRange(self.tasks, "symbol", "block"), tasks=None
+        )
 
     def unblocked(self) -> DataFrame:
         """Each row once, without the block columns."""
-        return self.rows.where("NOT is_padding").drop("block", "is_padding")
-
-    def in_order(self) -> DataFrame:
-        """As ``unblocked``, with each series' rows in order. Only cut series need a shuffle."""
-        sort = DataFrame.orderBy if self.any_cut else DataFrame.sortWithinPartitions
-        return sort(self.unblocked(), "symbol", *self.order)
+        return self.rows.where("NOT is_padding").drop("block", "slot", "is_padding")
 
 
 def whole_series(rows: DataFrame, order: Sequence[str] = BAR_ORDER) -> Blocks:
     """One block per series, for series that are known to be short."""
-    return Blocks(derive(rows, block="0", is_padding="false"), tuple(order), any_cut=False)
+    rows = derive(rows, block="0", slot="hash(symbol)", is_padding="false")
+    return Blocks(rows, tuple(order), any_cut=False)
 
 
 def cut_series(
-    rows: DataFrame, order: Sequence[str] = BAR_ORDER, before: int = 0, after: int = 0
+    rows: DataFrame,
+    order: Sequence[str] = BAR_ORDER,
+    before: int = 0,
+    after: int = 0,
+    fewest_rows: int = 1,
 ) -> Blocks:
-    """Cut the long series into blocks, padded with at least ``before`` and ``after`` rows.
+    """Cut the long series into blocks of ``fewest_rows`` or more, padded ``before`` and ``after``.
 
-    ``order`` must be unique within a series. Choosing the cuts takes one pass over ``rows``.
+    ``order`` must be unique within a series.
     """
-    fewest_rows = _ROWS_PER_PADDING_ROW * (before + after)
-    cuts = _choose_cuts(rows, order, fewest_rows, before, after)
-    if cuts.ranges is None:
-        return replace(whole_series(rows, order), tasks=cuts.tasks)
-
-    keyed = derive(rows, sort_key=struct_of(*order))
-    placed = _place(keyed, cuts.ranges, cuts.most_blocks, leading=order[0])
-    is_padding = f"NOT ({_within('own_from', 'own_to')}) AS is_padding"
-    placed = placed.selectExpr(*rows.columns, "coalesce(node + 1, 0) AS block", is_padding)
-    return Blocks(placed, tuple(order), any_cut=True, tasks=cuts.tasks)
+    spark, keyed = rows.sparkSession, derive(rows, sort_key=struct_of(*order))
+    sample = _sample(keyed, _SAMPLES_PER_BLOCK / block_rows(spark))
+    task_rows = rows_per_task(spark, sample.size / sample.rate)
+    tasks = min(int(sample.size / sample.rate / task_rows) + 1, _MOST_TASKS)
+    block_size = max(task_rows, _ROWS_PER_PADDING_ROW * (before + after))
+    stride = max(int(block_size * sample.rate), fewest_rows, sample.size // MOST_BLOCKS + 1)
+    if sample.longest < 2 * stride:
+        return replace(whole_series(rows, order), tasks=tasks)
+
+    def in_ranges(ranges: DataFrame) -> DataFrame:
+        return _place(keyed, ranges, sample.longest // stride, leading=order[0])
+
+    ranges = freeze(_ranges_from_sample(sample, stride))
+    if before or after:
+        ranges = freeze(_padded(ranges, in_ranges(ranges), before, after))
+    placed = in_ranges(ranges).selectExpr(
+        *rows.columns,
+        "coalesce(node + 1, 0) AS block",
+        "(hash(symbol) >> 1) + block AS slot",
+        f"NOT ({_within('own_from', 'own_to')}) AS is_padding",
+    )
+    return Blocks(placed, tuple(order), any_cut=True, tasks=tasks)
 
 
 def newest_rows(rows: DataFrame, count: int, order: Sequence[str] = BAR_ORDER) -> DataFrame:
     """The last ``count`` rows of each series, with ``recency`` counting back from 1.
 
-    Of a long series only the last block is shuffled.
+    Of a long series, only the rows from its ``count``-th last sampled one are shuffled.
     """
-    ranges = _choose_cuts(rows, order, fewest_rows=count).ranges
-    if ranges is not None:
-        last_blocks = F.broadcast(ranges.where("own_to IS NULL").select("symbol", "own_from"))
-        rows = join_on(rows, last_blocks, ["symbol"], "left")
-        rows = rows.where(f"own_from IS NULL OR {struct_of(*order)} >= own_from").drop("own_from")
+    keyed = derive(rows, sort_key=struct_of(*order))
+    sample = _sample(keyed, min(_SAMPLES_PER_BLOCK / block_rows(rows.sparkSession), 1 / 8))
+    if sample.longest >= 4 * max(count, _SAMPLES_PER_BLOCK):
+        oldest = newest_rows(sample.keys, count, ["key"]).where(f"recency = {count}")
+        cutoffs = oldest.selectExpr("symbol", "key AS cutoff")
+        keyed = attach(keyed, cutoffs, how="left", spread_by="sort_key")
+        rows = keyed.where("cutoff IS NULL OR sort_key >= cutoff").select(*rows.columns)
     return newest_rows_of_short_series(rows, count, order)
 
 
@@ -131,71 +151,68 @@ def newest_rows_of_short_series(
     return ranked.where(f"recency <= {count}")
 
 
-class _Cuts(NamedTuple):
-    """The key ranges of the long series' blocks, the most in one series, and the tasks for all."""
-
-    ranges: DataFrame | None
-    most_blocks: int
-    tasks: int
-
-
-def _choose_cuts(
-    rows: DataFrame, order: Sequence[str], fewest_rows: int, before: int = 0, after: int = 0
-) -> _Cuts:
-    spark = rows.sparkSession
-    rate = min(1.0, _SAMPLES_PER_SMALLEST_BLOCK / block_rows(spark))
-    sample = _sample(rows.select("symbol", *order), order, rate)
-    sampled, longest = _sample_sizes(sample)
-    if sampled > _MOST_SAMPLES:
-        rate *= _MOST_SAMPLES / sampled
-        sample = _sample(sample, order, rate)
-        sampled, longest = _sample_sizes(sample)
+class _Sample(NamedTuple):
+    """Sampled ``symbol`` and ``key`` pairs, and how many there are in all and in one series."""
 
-    task_rows = rows_per_task(spark, sampled / rate)
-    tasks = min(int(sampled / rate / task_rows) + 1, _MOST_TASKS)
-    stride = max(int(task_rows * rate), fewest_rows, sampled // MOST_BLOCKS + 1)
-    if longest < 2 * stride:
-        return _Cuts(None, 1, tasks)
-    ranges = freeze(_ranges_from_sample(sample, order, stride, before, after))
-    return _Cuts(ranges, longest // stride, tasks)
+    keys: DataFrame
+    rate: float
+    size: int
+    longest: int
 
 
-def _sample(keys: DataFrame, order: Sequence[str], rate: float) -> DataFrame:
-    """Sample by hash. Unlike a random sample, Spark applies that at the scan, ahead of joins."""
-    return freeze(keys.where(f"pmod(xxhash64({', '.join(order)}), {2**48}) < {int(rate * 2**48)}"))
+def _sample(keyed: DataFrame, rate: float) -> _Sample:
+    """Sample by hash. Unlike a random sample, Spark applies that at the scan, ahead of joins.
 
-
-def _sample_sizes(sample: DataFrame) -> tuple[int, int]:
-    """The number of sampled rows, in all and in the longest series."""
-    sizes = sample.groupBy("symbol").count()
-    return sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-
-
-def _ranges_from_sample(
-    sample: DataFrame, order: Sequence[str], stride: int, before: int, after: int
-) -> DataFrame:
-    """Start a block at every ``stride``-th sampled key. A null end of a range is open."""
-    along = "OVER (PARTITION BY symbol ORDER BY sort_key)"
+    The keys of a sample's sample are nested more deeply, so hashing their type draws them afresh.
+    """
+    chance = F.pmod(F.xxhash64("sort_key", F.typeof("sort_key")), F.lit(2**48))
+    keys = freeze(keyed.where(chance < int(rate * 2**48)).selectExpr("symbol", "sort_key AS key"))
+    sizes = keys.groupBy("symbol").count()
+    totals = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    return _Sample(keys, min(rate, 1.0), *totals)
+
+
+def _ranges_from_sample(sample: _Sample, stride: int) -> DataFrame:
+    """Even ranges of at least ``stride`` sampled keys. A null end of a range is open."""
+    is_long = sample.rate < 1 and sample.longest > whole_group_rows(sample.keys.sparkSession)
+    if is_long:
+        parts = cut_series(sample.keys, ["key"], fewest_rows=stride).gathered()
+    else:
+        parts = whole_series(sample.keys, ["key"])
     ranked = derive(
-        sample.selectExpr("symbol", f"{struct_of(*order)} AS sort_key"),
-        place=f"row_number() {along} - 1",
-        block_count=f"count(*) OVER (PARTITION BY symbol) DIV {stride}",
-        key_before=f"lag(sort_key, {before}) {along}",
-        key_after=f"lead(sort_key, {after}) {along}",
-    )
-    starts = ranked.where(
-        f"block_count > 1 AND place % {stride} = 0 AND place DIV {stride} < block_count"
+        parts.rows,
+        place=f"row_number() OVER ({parts.window}) - 1",
+        size=f"count(*) OVER (PARTITION BY {', '.join(BLOCK_KEYS)})",
     )
+    shares = f"(size DIV {stride})"
+    starts = ranked.where(f"({shares} > 1 OR block > 0) AND place * {shares} % size < {shares}")
+    along = "OVER (PARTITION BY symbol ORDER BY key)"
+    starts = derive(starts, node=f"row_number() {along} - 1", own_to=f"lead(key) {along}")
     return starts.selectExpr(
         "symbol",
-        f"int(place DIV {stride}) AS node",
-        "IF(place > 0, sort_key, NULL) AS own_from",
-        f"lead(sort_key) {along} AS own_to",
-        "IF(place > 0, key_before, NULL) AS padded_from",
-        f"lead(key_after) {along} AS padded_to",
+        "node",
+        "IF(node > 0, key, NULL) AS own_from",
+        "own_to",
+        "own_from AS padded_from",
+        "own_to AS padded_to",
     )
 
 
+def _padded(ranges: DataFrame, placed: DataFrame, before: int, after: int) -> DataFrame:
+    """Widen each range by that many rows of its neighbour, or past one that has too few."""
+    keys = placed.where("node IS NOT NULL").select("symbol", "node", "sort_key")
+    sides = [("padded_from", before, "DESC", "ASC")] if before else []
+    sides += [("padded_to", after + 1, "ASC", "DESC")] if after else []
+    for end, rows, inwards, along in sides:
+        depth = f"row_number() OVER (PARTITION BY symbol, node ORDER BY sort_key {inwards})"
+        edges = derive(keys, depth=depth).where(f"depth = {rows}").drop("depth")
+        nearest = f"""last(sort_key, true) OVER (PARTITION BY symbol ORDER BY node {along}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        ranges = join_on(ranges, edges, ["symbol", "node"], "left")
+        ranges = derive(ranges, **{end: nearest}).drop("sort_key")
+    return ranges
+
+
 def _place(rows: DataFrame, ranges: DataFrame, most_ranges: int, leading: str) -> DataFrame:
     """Join each row with the padded ranges that hold it, narrowing down from groups of ranges."""
     keys = ["symbol"]

@@ -1,6 +1,7 @@
 """Support for the few NumPy steps, which run inside tasks on groups of bounded size."""
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,16 @@ def smallest_columns(matrix: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(matrix, count - 1, axis=1)[:, :count]
 
 
+def first_where(test: Callable[[np.ndarray], np.ndarray], values: np.ndarray) -> int | None:
+    """The first position that passes a test of prefixes, at a cost in proportion to it."""
+    length = 64
+    while not (passes := test(values[:length])).any():
+        if length >= len(values):
+            return None
+        length *= 4
+    return int(passes.argmax())
+
+
 def with_utc_timestamps(table: pa.Table) -> pa.Table:
     """Relabel timestamps: Spark hands them over in the session's zone but takes back only UTC."""
     utc = pa.timestamp("us", "UTC")

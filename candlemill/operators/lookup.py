@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from candlemill.functions.formulas import derive, summarise
 from candlemill.session import block_rows, broadcast_limit
@@ -43,8 +44,8 @@ def attach(
     broadcast and ``rows`` stays where it is. Beyond that the join is ``join_spread``, and a result
     that will be ``read_often`` is staged, so that no later pass repeats the shuffle.
     """
-    table = freeze(table)
-    if _size_in_bytes(table) <= broadcast_limit(rows.sparkSession):
+    table, size = _frozen_and_measured(table)
+    if size <= broadcast_limit(rows.sparkSession):
         return join_on(rows, F.broadcast(table), keys, how)
     joined = join_spread(rows, table, keys, how, spread_by)
     return stage(joined) if read_often else joined
@@ -68,12 +69,18 @@ def join_spread(
     return join_on(rows, table, [*keys, "salt"], how).drop("salt")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The size of a table of numbers, times and strings."""
-    strings = [name for name, kind in table.dtypes if kind == "string"]
-    widths = [str(8 * (len(table.columns) + 1))]
-    widths += [f"coalesce(octet_length({name}), 0)" for name in strings]
-    return table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+def _frozen_and_measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """Freeze a table of numbers, times, strings and structs, and add up its bytes on the way."""
+    widths = " + ".join(_width(field.name, field.dataType) for field in table.schema)
+    measured = Observation()
+    table = freeze(table.observe(measured, F.expr(f"sum(8L + {widths}) AS bytes")))
+    return table, measured.get.get("bytes") or 0
+
+
+def _width(column: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_width(f"{column}.{f.name}", f.dataType) for f in kind)])
+    return f"8 + coalesce(octet_length({column}), 0)" if isinstance(kind, StringType) else "8"
 
 
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

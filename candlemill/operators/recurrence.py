@@ -10,9 +10,10 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill.functions.formulas import derive
-from candlemill.operators.blocks import Blocks
+from candlemill.operators.blocks import BLOCK_KEYS, Blocks
 from candlemill.operators.kernels import ship_with_tasks, with_utc_timestamps
 from candlemill.operators.lookup import join_on
 
@@ -36,7 +37,7 @@ class Recurrence(Protocol):
         """The state that ``run`` would give after the digested block."""
 
 
-def run_recurrence(blocks: Blocks, recurrence: Recurrence, schema: str) -> DataFrame:
+def run_recurrence(blocks: Blocks, recurrence: Recurrence, schema: StructType | str) -> DataFrame:
     """Run a recurrence over blocks without padding; ``schema`` is that of its output."""
     order = [(column, "ascending") for column in blocks.order]
 
@@ -51,7 +52,7 @@ def run_recurrence(blocks: Blocks, recurrence: Recurrence, schema: str) -> DataF
         rows = join_on(rows, states, ["symbol", "block"], "left")
     else:
         rows = derive(rows, state="CAST(NULL AS array<double>)")
-    return rows.groupBy("symbol", "block").applyInArrow(run, schema)
+    return rows.groupBy(*BLOCK_KEYS).applyInArrow(run, schema)
 
 
 def _starting_states(rows: DataFrame, recurrence: Recurrence, order: list) -> DataFrame:

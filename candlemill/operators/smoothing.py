@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from candlemill.functions.indicators import GAIN, LOSS, RSI_PERIODS, strength_index
+from candlemill.functions.indicators import GAIN, LOSS, RSI_PERIODS
 from candlemill.operators.blocks import cut_series
 from candlemill.operators.kernels import ship_with_tasks
 from candlemill.operators.recurrence import State, run_recurrence
@@ -42,12 +42,9 @@ def exponential_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: in
 
 def smoothed_rsi(bars: DataFrame, periods: Sequence[int] = RSI_PERIODS) -> DataFrame:
     """Wilder's RSI: plain means over a series' first n rows, then steps of 1/n."""
-    # Padding of a period's length also makes the first block long enough for all the plain means.
-    blocks = roll(cut_series(bars.select(*_BAR_KEY, "close"), before=max(periods)), [GAIN, LOSS])
-    averages = tuple((move, period) for period in periods for move in (GAIN.name, LOSS.name))
-    schema = ", ".join([_BAR_KEY_SCHEMA, *(f"{move}_{period} double" for move, period in averages)])
-    indexes = (f"{strength_index(f'{GAIN}_{n}', f'{LOSS}_{n}')} AS rsi_{n}" for n in periods)
-    return run_recurrence(blocks, _WilderAverages(averages), schema).selectExpr(*_BAR_KEY, *indexes)
+    blocks = cut_series(bars.select(*_BAR_KEY, "close"), before=1, fewest_rows=max(periods))
+    schema = ", ".join([_BAR_KEY_SCHEMA, *(f"rsi_{period} double" for period in periods)])
+    return run_recurrence(roll(blocks, [GAIN, LOSS]), _WilderIndexes(tuple(periods)), schema)
 
 
 def _smooth(values: np.ndarray, step: float, start: float) -> np.ndarray:
@@ -89,25 +86,49 @@ class _Macd:
 
 
 @dataclass(frozen=True)
-class _WilderAverages:
-    """The state is one average for each pair of a column and a period."""
+class _WilderIndexes:
+    """The state is each period's average gain, average loss and index.
 
-    averages: tuple[tuple[str, int], ...]
+    A row without a move shrinks both averages alike. The index is carried over it, because on a
+    long flat stretch the averages underflow and their ratio is lost.
+    """
+
+    periods: tuple[int, ...]
 
     def run(self, block: pa.Table, state: State | None) -> tuple[pa.Table, State]:
-        averages = {}
-        for index, (column, period) in enumerate(self.averages):
-            values = block[column].to_numpy()
-            plain = values[:0] if state else values[:period]
-            means = plain.cumsum() / np.arange(1, len(plain) + 1)
-            start = state[index] if state else means[-1]
-            smoothed = _smooth(values[len(plain) :], 1 / period, start)
-            averages[f"{column}_{period}"] = np.append(means, smoothed)
-        return _output(block, _BAR_KEY, averages)
+        moves = [block[name].to_numpy() for name in ("gain", "loss")]
+        moved = np.maximum(*moves) > 0
+        indexes, ends = {}, []
+        for at, period in enumerate(self.periods):
+            *starts, last_index = state[3 * at : 3 * at + 3] if state else (None, None, 100.0)
+            gains, losses = (_wilder(each, period, start) for each, start in zip(moves, starts))
+            index = np.append(last_index, _index(gains[moved], losses[moved]))[moved.cumsum()]
+            indexes[f"rsi_{period}"] = index
+            ends += [gains[-1], losses[-1], index[-1]]
+        return _output(block, _BAR_KEY, indexes)[0], ends
 
     def digest(self, block: pa.Table) -> list[float]:
-        return [len(block), *self.run(block, [0.0] * len(self.averages))[1]]
+        """The rows through the last move, the flat rows after it, and the state at that move."""
+        moves = np.flatnonzero(np.maximum(block["gain"].to_numpy(), block["loss"].to_numpy()))
+        lively, zeros = int(moves.max(initial=-1)) + 1, [0.0] * 3 * len(self.periods)
+        at_move = self.run(block.slice(0, lively), zeros)[1] if lively else zeros
+        return [lively, len(block) - lively, *at_move]
 
     def advance(self, state: State, digest: list[float]) -> State:
-        left = np.array([1 - 1 / period for _, period in self.averages]) ** digest[0]
-        return (left * state + digest[1:]).tolist()
+        lively, flat, *at_move = digest
+        left, state = 1 - 1 / np.array(self.periods), np.reshape(state, (-1, 3)).T
+        averages = left**lively * state[:2] + np.reshape(at_move, (-1, 3)).T[:2]
+        indexes = _index(*averages) if lively else state[2]
+        return np.vstack([left**flat * averages, indexes]).T.ravel().tolist()
+
+
+def _wilder(values: np.ndarray, period: int, start: float | None) -> np.ndarray:
+    """An average in steps of 1/period. Without a start, its first values are plain means."""
+    if start is not None:
+        return _smooth(values, 1 / period, start)
+    means = values[:period].cumsum() / np.arange(1, len(values[:period]) + 1)
+    return np.append(means, _smooth(values[period:], 1 / period, means[-1]))
+
+
+def _index(gains: np.ndarray, losses: np.ndarray) -> np.ndarray:
+    return 100 * np.divide(gains, gains + losses, out=np.ones(len(gains)), where=losses > 0)

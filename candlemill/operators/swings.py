@@ -1,28 +1,23 @@
 """Peaks and troughs between price reversals (the zigzag indicator)."""
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candlemill.functions.formulas import derive
 from candlemill.operators.blocks import cut_series
-from candlemill.operators.kernels import ship_with_tasks
+from candlemill.operators.kernels import first_where, ship_with_tasks
 from candlemill.operators.recurrence import State, run_recurrence
 from candlemill.operators.windows import last_known, running_sum, with_running
 from candlemill.sources.workspace import stage
 
 ship_with_tasks(__name__)
 
-_PEAK, _TROUGH = 1.0, -1.0
-
-_EVENT_COLUMNS = ["symbol", "block", "is_padding", "bar_id", "ts", "close"]
-_EVENT_SCHEMA = (
-    "symbol string, block int, is_padding boolean, bar_id bigint, ts timestamp, close double, "
-    "confirms int"
-)
+# A trough is its negative.
+_PEAK = 1.0
 
 
 def swing_points(bars: DataFrame, reversal: float = 0.05) -> DataFrame:
@@ -32,7 +27,7 @@ def swing_points(bars: DataFrame, reversal: float = 0.05) -> DataFrame:
     the extreme, and the last extreme, which nothing has confirmed yet, is left out.
     """
     blocks = cut_series(bars.select("bar_id", "symbol", "ts", "close"))
-    events = run_recurrence(blocks, _Zigzag(reversal), _EVENT_SCHEMA)
+    events = run_recurrence(blocks, _Zigzag(reversal), derive(blocks.rows, confirms="0").schema)
     if blocks.any_cut:
         events = stage(events)
     # The event just before a confirmation is the extreme that it confirms, in whichever block.
@@ -63,9 +58,9 @@ class _Zigzag:
     reversal: float
 
     def run(self, block: pa.Table, state: State | None) -> tuple[pa.Table, State]:
-        closes = block["close"].to_numpy().tolist()
+        closes = block["close"].to_numpy()
         events, state = self._walk(closes, state or [_PEAK, 0.0])
-        table = block.select(_EVENT_COLUMNS).take(pa.array(events, pa.int64()))
+        table = block.take(pa.array(events, pa.int64()))
         return table.append_column("confirms", pa.array(events.values(), pa.int32())), state
 
     def digest(self, block: pa.Table) -> list[float]:
@@ -76,27 +71,28 @@ class _Zigzag:
         """
         closes = block["close"].to_numpy()
         lowest, highest = closes.min(), closes.max()
-        if math.log(highest / lowest) <= self.reversal:
+        if np.log(highest / lowest) <= self.reversal:
             return closes[sorted([closes.argmin(), closes.argmax()])].tolist()
-        seeking, candidate = self._walk(closes.tolist(), [_PEAK, 0.0])[1]
+        seeking, candidate = self._walk(closes, [_PEAK, 0.0])[1]
         return [lowest if seeking == _PEAK else highest, candidate]
 
     def advance(self, state: State, digest: list[float]) -> State:
-        return self._walk(digest, state)[1]
+        return self._walk(np.array(digest), state)[1]
 
-    def _walk(self, closes: Sequence[float], state: State) -> tuple[dict[int, int], State]:
+    def _walk(self, closes: np.ndarray, state: State) -> tuple[dict[int, int], State]:
         """The positions of the bars that matter, each with 1 if it confirms; and the end state."""
-        seeking, candidate = state
-        events, candidate_at = {}, None
-        for position, close in enumerate(closes):
-            higher, lower = (candidate, close) if seeking == _PEAK else (close, candidate)
-            if higher < lower:
-                candidate, candidate_at = close, position
-            elif math.log(higher / lower) > self.reversal:
-                events.setdefault(candidate_at, 0)
-                events[position] = 1
-                seeking = _TROUGH if seeking == _PEAK else _PEAK
-                candidate, candidate_at = close, position
-        events.setdefault(candidate_at, 0)
-        events.pop(None, None)
-        return events, [seeking, candidate]
+        seeking, closes = state[0], np.append(state[1], closes)
+        events, start = {}, 0
+        while (length := first_where(partial(self._reverses, seeking), closes[start:])) is not None:
+            events.setdefault(start + int((seeking * closes[start : start + length]).argmax()), 0)
+            start += length
+            events[start], seeking = 1, -seeking
+        candidate = start + int((seeking * closes[start:]).argmax())
+        events.setdefault(candidate, 0)
+        # Position 0 is the candidate that the block inherited.
+        return {at - 1: kind for at, kind in events.items() if at}, [seeking, closes[candidate]]
+
+    def _reverses(self, seeking: float, closes: np.ndarray) -> np.ndarray:
+        if seeking == _PEAK:
+            return np.log(np.maximum.accumulate(closes) / closes) > self.reversal
+        return np.log(closes / np.minimum.accumulate(closes)) > self.reversal

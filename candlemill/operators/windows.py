@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.bars import BAR_ORDER
 from candlemill.functions.formulas import derive, struct_of, summarise
 from candlemill.functions.rolling import WINDOW, Rolling
-from candlemill.operators.blocks import Blocks, cut_series, whole_series
+from candlemill.operators.blocks import BLOCK_KEYS, Blocks, cut_series, whole_series
 from candlemill.operators.lookup import join_on
 
 
@@ -105,7 +105,7 @@ def with_running(
     They start afresh with each value of ``restart_by``, which must follow the series' order, as
     a date does. In a cut series each block gets a summary of the blocks before it.
     """
-    keys = ["symbol", "block", *restart_by]
+    keys = [*BLOCK_KEYS, *restart_by]
     order = [column for column in blocks.order if column not in restart_by]
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
     within_block = {
@@ -119,7 +119,8 @@ def with_running(
             name: running.joined.format(earlier=f"earlier_{name}", within=name)
             for name, running in aggregates.items()
         }
-        rows = derive(join_on(rows, earlier, keys, "left"), **joined).selectExpr(*rows.columns)
+        inheriting = join_on(rows, earlier, ["symbol", "block", *restart_by], "left")
+        rows = derive(inheriting, **joined).selectExpr(*rows.columns)
     return blocks.holding(rows).unblocked()
 
 

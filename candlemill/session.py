@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 BLOCK_ROWS_SETTING = "spark.candlemill.blockRows"
-DEFAULT_BLOCK_ROWS = 16_384
+DEFAULT_BLOCK_ROWS = 12_000
 
 _COMFORTABLE_ROWS = 1_000_000
 _PIECES_PER_CORE = 8
+_BLOCKS_PER_WHOLE_GROUP = 32
 
 # None of these changes a result. They suit the library's jobs better than Spark's defaults.
 RECOMMENDED_SETTINGS = {
@@ -47,6 +48,11 @@ def rows_per_task(spark: SparkSession, total_rows: float) -> int:
     return max(int(min(fair_share, _COMFORTABLE_ROWS)), block_rows(spark))
 
 
+def whole_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a task is given to pick a few from."""
+    return _BLOCKS_PER_WHOLE_GROUP * block_rows(spark)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

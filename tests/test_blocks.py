@@ -25,12 +25,13 @@ def skewed(spark):
     )
 
 
-@pytest.fixture(params=["every row", "a sample", "a thinned sample"])
+@pytest.fixture(params=["every row", "a sample", "a sample that is cut itself"])
 def cut_from(request, spark, monkeypatch):
     """The ways of finding cut points, with rows finding their blocks in several steps."""
     monkeypatch.setattr(blocks, "_FAN_OUT", 3)
-    if request.param == "a thinned sample":
-        monkeypatch.setattr(blocks, "_MOST_SAMPLES", 6_000)
+    if request.param == "a sample that is cut itself":
+        monkeypatch.setattr(blocks, "_SAMPLES_PER_BLOCK", 250)
+        monkeypatch.setattr(blocks, "whole_group_rows", lambda _: 2_000)
     with settings(spark, {BLOCK_ROWS_SETTING: "4" if request.param == "every row" else "1000"}):
         yield
 
@@ -41,7 +42,8 @@ class TestCutSeries:
         rows = as_pandas(blocks.cut_series(skewed, before=10).rows)
         assert rows.groupby(["symbol", "block"], dropna=False).size().max() < ROW_COUNT / 20
         assert sorted(rows.bar_id[~rows.is_padding]) == list(range(ROW_COUNT))
-        assert rows.is_padding.sum() < ROW_COUNT / 4
+        padding = rows[rows.block > 1].groupby(["symbol", "block"], dropna=False).is_padding.sum()
+        assert set(padding) == {10}
 
     def test_rolling_columns_equal_plain_windows(self, skewed):
         columns = {
@@ -87,6 +89,13 @@ def test_short_series_stay_whole(skewed):
     assert not blocks.cut_series(skewed.where("symbol != 'hot'")).any_cut
 
 
+def test_one_series_is_dealt_evenly_to_several_tasks(skewed):
+    gathered = blocks.cut_series(derive(skewed, symbol="''"), before=89).gathered().rows
+    sizes = as_pandas(derive(gathered, task="spark_partition_id()")).task.value_counts()
+    assert len(sizes) >= 4 and sizes.max() < 1.4 * sizes.mean()
+    assert sizes.sum() == ROW_COUNT + 89 * (len(sizes) - 1)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_blocks_do_not_depend_on_how_the_input_is_partitioned(skewed):
     assert_same_rows(blocks.cut_series(skewed.repartition(3)).rows, blocks.cut_series(skewed).rows)

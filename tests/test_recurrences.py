@@ -6,11 +6,13 @@ import random
 import pandas as pd
 import pytest
 
+from candlemill.operators import smoothing
 from candlemill.queries.indicators import exponential_macd, smoothed_rsi
 from candlemill.queries.inputs import read_valid_bars
 from candlemill.queries.signals import swing_points
+from candlemill.session import BLOCK_ROWS_SETTING
 from tests.awkward_market import awkward_bars, write_tables
-from tests.builders import market
+from tests.builders import bars_of, market, series, settings
 from tests.comparison import as_pandas, each_series
 
 
@@ -68,6 +70,17 @@ def test_smoothed_rsi(spark, data_dir, any_size):
     assert_matches(smoothed_rsi(spark, data_dir), expected, rtol=0, atol=1e-9)
 
 
+@pytest.mark.parametrize("block_rows", ["1000000", "12000", "500"])
+def test_smoothed_rsi_outlasts_a_flat_stretch_of_any_length(spark, block_rows):
+    closes = [100 + index * 37 % 23 for index in range(100)]
+    bars = bars_of(spark, series([*closes, *closes[-1:] * 60_000, 1]))
+    with settings(spark, {BLOCK_ROWS_SETTING: block_rows}):
+        rows = as_pandas(smoothing.smoothed_rsi(bars)).sort_values("bar_id")
+    for index in (rows.rsi_14.to_numpy(), rows.rsi_30.to_numpy()):
+        assert 30 < index[99] < 70 and index[-1] == pytest.approx(0)
+        assert index[99:-1].min() == pytest.approx(index[99:-1].max(), abs=1e-9)
+
+
 def test_swing_points(spark, data_dir, any_size):
     expected = []
     for rows in each_series(read_valid_bars(spark, data_dir)):
