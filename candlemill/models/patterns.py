@@ -2,114 +2,112 @@
 
 Shapes are sorted into cells, and each probe is compared with the patterns of its nearest cells.
 The number of cells grows with the number of probes, so a pattern meets about as many probes at any
-scale. With few probes the search is exact.
+scale. Probes of one shape search as one, and a probe that finds too little tries wider cells.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from candlemill.functions.formulas import derive, summarise
-from candlemill.functions.rolling import trailing
-from candlemill.models.quantiser import Quantiser
-from candlemill.operators.blocks import newest_rows
-from candlemill.operators.kernels import matrix_of, ship_with_tasks, smallest_columns
+from candlemill.functions.rolling import following, trailing
+from candlemill.models.shape_cells import CODE_BITS, codes_of, nearest_cells
+from candlemill.operators.kernels import matrix_of, ship_with_tasks
 from candlemill.operators.lookup import attach
 from candlemill.operators.windows import with_rolling
 from candlemill.sources.workspace import freeze, stage
 
 ship_with_tasks(__name__)
 
-_MOST_TRAINING_SHAPES = 20_000
-_PROBES_PER_PRODUCT = 64
+_PATTERN_SCHEMA = (
+    "symbol string, bar_id bigint, is_probe boolean, shape array<double>, shape_id bigint, "
+    "code bigint"
+)
+_MATCH_SCHEMA = "shape_id bigint, match_symbol string, match_bar_id bigint, distance double"
+
+_PROBES_PER_PRODUCT = 32
+_BITS_PER_WIDENING = 3
+
+# Shapes that agree to this many decimals are taken for equal.
+_DECIMALS = 10
 
 
 def similar_patterns(
     bars: DataFrame,
     length: int = 20,
     matches: int = 5,
-    cells_per_probe: int = 32,
-    probes_per_pattern: int = 512,
+    cells_per_probe: int = 16,
+    probes_per_pattern: int = 32,
     tile_rows: int = 16_384,
 ) -> DataFrame:
-    """For each symbol's last ``length`` closes, the nearest patterns in other symbols.
+    """For each symbol's last ``length`` closes, the nearest patterns found in other symbols.
 
     A pattern is ``length`` consecutive closes, not all equal, scaled to mean 0 and deviation 1.
-    Distances are exact. More ``probes_per_pattern`` costs more and finds nearer matches. A probe
-    whose cells hold too few patterns is compared with all of them.
+    Distances are exact. More ``probes_per_pattern`` costs more and finds nearer matches.
     """
     bars = bars.where("symbol IS NOT NULL").select("symbol", "bar_id", "ts", "close")
+    closes, later = trailing("collect_list", "close", length).called("closes"), following("bar_id")
     is_pattern = f"size(closes) = {length} AND array_min(closes) < array_max(closes)"
-    windows = with_rolling(bars, [trailing("collect_list", "close", length).called("closes")])
-    patterns = windows.where(is_pattern).select("symbol", "bar_id", "closes")
-    oldest_first = "sort_array(collect_list(struct(recency, close)), false).close"
-    probes = summarise(newest_rows(bars, length), ["symbol"], closes=oldest_first)
-    probes = freeze(probes.where(is_pattern))
-
-    exact = _Search(length, matches, tile_rows)
-    probe_count = probes.count()
-    if probe_count <= probes_per_pattern:
-        return exact.run(probes, patterns)
-
-    sample = probes.sample(min(1.0, _MOST_TRAINING_SHAPES / probe_count), seed=0)
-    shapes = _shapes(sample.select("closes").toArrow()["closes"], length)
-    quantiser = Quantiser.train(shapes, cells=probe_count * cells_per_probe / probes_per_pattern)
-    nearby = _Search(length, matches, tile_rows, quantiser, cells_per_probe)
-    found = freeze(nearby.run(probes, patterns))
-    unserved = freeze(probes.join(found.where(f"place = {matches}"), "symbol", "anti"))
-    if unserved.isEmpty():
-        return found
-    return found.join(unserved, "symbol", "anti").union(exact.run(unserved, patterns))
+    windows = with_rolling(bars, [closes, later]).where(is_pattern)
+    windows = windows.selectExpr("symbol", "bar_id", f"{later} IS NULL AS is_probe", "closes")
+    patterns = stage(windows.mapInArrow(partial(_describe, length, matches), _PATTERN_SCHEMA))
+
+    waiting, served = freeze(patterns.where("is_probe")), []
+    cells = cells_per_probe * (1 + waiting.count() / probes_per_pattern)
+    search = _Search(length, matches, cells_per_probe, tile_rows)
+    for bits in [*range(min(math.ceil(math.log2(cells)), CODE_BITS), 0, -_BITS_PER_WIDENING), 0]:
+        found = freeze(search.run(waiting, patterns, bits))
+        complete = found.where(f"place = {matches if bits else 1}").select("symbol")
+        served.append(found.join(complete, "symbol", "semi"))
+        waiting = freeze(waiting.join(complete, "symbol", "anti"))
+        if waiting.isEmpty():
+            break
+    return reduce(DataFrame.union, served)
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Compares probes and patterns cell by cell. Without a quantiser, all are in one cell."""
+    """Compares probes and patterns cell by cell. A crowded cell is split into tiles."""
 
     length: int
     matches: int
+    cells_per_probe: int
     tile_rows: int
-    quantiser: Quantiser | None = None
-    cells_per_probe: int = 1
 
-    def run(self, probes: DataFrame, patterns: DataFrame) -> DataFrame:
-        """Each probe's best matches. A crowded cell is split into tiles on both sides."""
-        visits = freeze(self._in_cells(probes, self.cells_per_probe))
-        stored = stage(self._in_cells(patterns, 1))
+    def run(self, probes: DataFrame, patterns: DataFrame, bits: int) -> DataFrame:
+        """Each probe's best matches in its nearest cells of that many bits."""
+        shapes = summarise(probes, ["shape_id"], shape="min(shape)")
+        visit = partial(_visits, self.length, bits, self.cells_per_probe)
+        visits = freeze(shapes.mapInArrow(visit, derive(shapes, cell="bigint(NULL)").schema))
+        stored = derive(patterns, cell=f"code >> {CODE_BITS - bits}")
+        stored = stored.select("cell", "symbol", "bar_id", "shape")
         parts = f"int(ceil(count(*) / {self.tile_rows}))"
         cells = summarise(visits, ["cell"], probe_parts=parts)
         cells = freeze(cells.join(summarise(stored, ["cell"], pattern_parts=parts), "cell"))
         length, matches = self.length, self.matches
 
         def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            return _nearest(visitors, members, length, matches)
+            return _nearest(visitors, members.sort_by("bar_id"), length, matches)
 
-        tiles = _tiles(visits, cells, "probe", "pattern", spread_by="symbol").cogroup(
+        tiles = _tiles(visits, cells, "probe", "pattern", spread_by="shape_id").cogroup(
             _tiles(stored, cells, "pattern", "probe", spread_by="bar_id")
         )
-        schema = "symbol string, match_symbol string, match_bar_id bigint, distance double"
-        place = "row_number() OVER (PARTITION BY symbol ORDER BY distance, match_bar_id)"
-        ranked = derive(tiles.applyInArrow(compare, schema), place=place)
-        best = ranked.where(f"place <= {matches}")
-        return best.select("symbol", "place", "match_symbol", "match_bar_id", "distance")
-
-    def _in_cells(self, rows: DataFrame, count: int) -> DataFrame:
-        """Repeat each row for its ``count`` nearest cells."""
-        quantiser, length = self.quantiser, self.length
-        if quantiser is None:
-            return derive(rows, cell="0L")
+        near = _best(tiles.applyInArrow(compare, _MATCH_SCHEMA), "shape_id, match_symbol", matches)
+        offers = freeze(_best(near, "shape_id", 2 * matches))
+        foreign = probes.join(offers, "shape_id").where("match_symbol != symbol")
+        ranked = _best(foreign, "symbol", matches)
+        return ranked.select("symbol", "place", "match_symbol", "match_bar_id", "distance")
 
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = quantiser.nearest_cells(_shapes(batch["closes"], length), count)
-                repeated = batch.take(np.arange(len(cells)).repeat(cells.shape[1]))
-                yield repeated.append_column("cell", pa.array(cells.ravel()))
 
-        return rows.mapInArrow(assign, derive(rows, cell="bigint(NULL)").schema)
+def _best(found: DataFrame, within: str, count: int) -> DataFrame:
+    place = f"row_number() OVER (PARTITION BY {within} ORDER BY distance, match_bar_id)"
+    return derive(found, place=place).where(f"place <= {count}")
 
 
 def _tiles(rows: DataFrame, cells: DataFrame, side: str, other: str, spread_by: str) -> GroupedData:
@@ -122,30 +120,53 @@ def _tiles(rows: DataFrame, cells: DataFrame, side: str, other: str, spread_by:
     return parted.groupBy("cell", "probe_part", "pattern_part")
 
 
-def _shapes(closes: pa.ChunkedArray | pa.Array, length: int) -> np.ndarray:
-    centred = matrix_of(closes, length)
-    centred = centred - centred.mean(axis=1, keepdims=True)
-    return centred / centred.std(axis=1, ddof=1, keepdims=True)
+def _describe(
+    length: int, matches: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn closes into shapes, and drop the copies of a shape that no probe could need."""
+    for batch in batches:
+        shapes = matrix_of(batch["closes"], length)
+        shapes = shapes - shapes.mean(axis=1, keepdims=True)
+        shapes /= shapes.std(axis=1, ddof=1, keepdims=True)
+        rounded = pd.DataFrame(shapes.round(_DECIMALS) + 0.0)
+        ids = pd.util.hash_pandas_object(rounded, index=False).astype(np.int64)
+        needed = ids.groupby([ids, batch["symbol"].to_pandas()]).cumcount() < matches
+        needed &= needed.groupby(ids).cumsum() <= 2 * matches
+        lists = pa.ListArray.from_arrays(length * np.arange(len(batch) + 1), shapes.ravel())
+        columns = [*batch.columns[:3], lists, ids.to_numpy(), codes_of(shapes)]
+        described = pa.record_batch(columns, [*batch.column_names[:3], "shape", "shape_id", "code"])
+        yield described.filter((needed | batch["is_probe"].to_pandas()).to_numpy())
+
+
+def _visits(
+    length: int, bits: int, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells = nearest_cells(matrix_of(batch["shape"], length), bits, count)
+        repeated = batch.take(np.arange(len(cells)).repeat(cells.shape[1]))
+        yield repeated.append_column("cell", pa.array(cells.ravel()))
 
 
 def _nearest(probes: pa.Table, patterns: pa.Table, length: int, matches: int) -> pa.Table:
-    """Each probe's nearest patterns, within one tile, that aren't from its own series."""
-    wanted, offered = _shapes(probes["closes"], length), _shapes(patterns["closes"], length)
-    owner = pc.index_in(patterns["symbol"], probes["symbol"].combine_chunks()).fill_null(-1)
-    owner = owner.to_numpy()
+    """Each shape's nearest patterns in a tile: enough of them whichever series is left out."""
+    wanted, offered = matrix_of(probes["shape"], length), matrix_of(patterns["shape"], length)
+    owners = pd.factorize(patterns["symbol"].to_numpy())[0]
     pairs = [np.empty((2, 0), np.int64)]
     for start in range(0, len(wanted) if len(offered) else 0, _PROBES_PER_PRODUCT):
-        chosen = np.arange(start, min(start + _PROBES_PER_PRODUCT, len(wanted)))
         # All shapes are equally long, so the nearest have the greatest dot product.
-        remoteness = -wanted[chosen] @ offered.T
-        remoteness[chosen[:, None] == owner] = np.inf
-        best = smallest_columns(remoteness, matches)
-        pairs.append([chosen.repeat(best.shape[1]), best.ravel()])
+        likeness = wanted[start : start + _PROBES_PER_PRODUCT] @ offered.T
+        rows, taken_from = np.arange(len(likeness)), []
+        for _ in range(2 * matches):
+            best = likeness.argmax(axis=1)
+            pairs.append(np.stack([start + rows, best])[:, likeness[rows, best] > -np.inf])
+            likeness[rows, best] = -np.inf
+            taken_from.append(owners[best])
+            for row in np.flatnonzero(np.equal(taken_from, owners[best]).sum(axis=0) == matches):
+                likeness[row, owners == owners[best[row]]] = -np.inf
     probe, pattern = np.concatenate(pairs, axis=1)
-    probe, pattern = (side[owner[pattern] != probe] for side in (probe, pattern))
     return pa.table(
         {
-            "symbol": probes["symbol"].take(probe),
+            "shape_id": probes["shape_id"].take(probe),
             "match_symbol": patterns["symbol"].take(pattern),
             "match_bar_id": patterns["bar_id"].take(pattern),
             "distance": np.linalg.norm(wanted[probe] - offered[pattern], axis=1),

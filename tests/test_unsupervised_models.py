@@ -130,15 +130,25 @@ def many_walks(spark):
     return bars_of(spark, market({f"S{index}": walk for index, walk in enumerate(walks)}))
 
 
-def test_the_search_is_exact_for_few_probes(spark, awkward_market):
-    matches = models.similar_price_patterns(spark, awkward_market)
-    assert search_quality(read_valid_bars(spark, awkward_market), matches) == pytest.approx(1)
+@pytest.mark.parametrize("data", ["awkward_market", "sample_market"])
+def test_the_search_comes_close_to_the_best(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    matches = models.similar_price_patterns(spark, data_dir)
+    assert search_quality(read_valid_bars(spark, data_dir), matches) < 1.02
+
+
+def test_many_probes_of_which_a_third_have_one_shape(spark):
+    walks = np.exp(np.random.default_rng(3).normal(0, 0.01, (900, 40)).cumsum(axis=1))
+    walks[::3] = np.arange(1, 41)
+    bars = bars_of(spark, market({f"S{index}": walk for index, walk in enumerate(walks)}))
+    assert search_quality(bars, similar_patterns(bars)) < 1.02
 
 
 def test_tiles_of_a_crowded_cell_lose_no_match(spark):
     walks = np.exp(np.random.default_rng(4).normal(0, 0.01, (30, 24)).cumsum(axis=1))
     bars = bars_of(spark, market({f"S{index}": walk for index, walk in enumerate(walks)}))
-    assert search_quality(bars, similar_patterns(bars, tile_rows=8)) == pytest.approx(1)
+    whole_cells = search_quality(bars, similar_patterns(bars))
+    assert search_quality(bars, similar_patterns(bars, tile_rows=8)) == pytest.approx(whole_cells)
 
 
 def test_searching_a_few_cells_comes_close_to_the_best(many_walks):
