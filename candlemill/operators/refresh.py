@@ -12,43 +12,50 @@ from candlemill.operators.windows import lookback, with_rolling
 from candlemill.sources.workspace import stage
 
 INPUT_COLUMNS = ("bar_id", "symbol", "ts", "close")
+DAY = ("symbol", "bar_date")
 
 
-def indicator_changes(stored: DataFrame, load: DataFrame, columns: Sequence[Rolling]) -> DataFrame:
-    """Indicators of close for the load's bars (``insert``) and those they reach (``update``).
-
-    Bars that are stored already don't count as new. Only the days around new bars are sorted.
-    """
-    reach = lookback(columns)
-    stored = stored.selectExpr(*INPUT_COLUMNS, "0D AS is_new")
-    offered = stored.union(load.selectExpr(*INPUT_COLUMNS, "1D AS is_new"))
-    nearby = _near_new_bars(derive(offered, bar_date=utc_date()), reach)
-    bars = stage(summarise(nearby, INPUT_COLUMNS, is_new="min(is_new)"))
-
-    new_within_reach = trailing_sum("is_new", reach + 1)
-    changed = with_rolling(bars, [*columns, new_within_reach]).where(f"{new_within_reach} > 0")
-    return changed.selectExpr(
-        *INPUT_COLUMNS,
-        "IF(is_new = 1, 'insert', 'update') AS change_kind",
-        *(column.name for column in columns),
-    )
+def day_counts(bars: DataFrame) -> DataFrame:
+    """The ``size`` of each series' days."""
+    return summarise(derive(bars, bar_date=utc_date()), DAY, size="count(*)")
 
 
-def _near_new_bars(bars: DataFrame, reach: int) -> DataFrame:
-    """Keep the days with new bars, and enough days on both sides to hold ``reach`` rows.
+def days_within_reach(stored_days: DataFrame, load: DataFrame, reach: int) -> DataFrame:
+    """The days with loaded bars, and enough days on both sides to hold ``reach`` stored rows.
 
     Whatever is left out lies more than ``reach`` rows from any new bar, so the windows of the
     changed rows are complete and no window joins two stretches across a hole.
     """
-    keys = ["symbol", "bar_date"]
     forwards = "OVER (PARTITION BY symbol ORDER BY bar_date)"
     backwards = "OVER (PARTITION BY symbol ORDER BY bar_date DESC)"
-    days = summarise(bars, keys, size="count(*)", has_new="max(is_new) = 1")
+    both = stored_days.select(*DAY, "size").union(load.selectExpr("symbol", utc_date(), "0L"))
+    days = summarise(both, DAY, has_new="min(size) = 0", size="sum(size)")
     days = derive(days, end_row=f"sum(size) {forwards}", start_row="end_row - size")
     days = derive(
         days,
         rows_since_new=f"start_row - max(IF(has_new, end_row, NULL)) {forwards}",
         rows_until_new=f"min(IF(has_new, start_row, NULL)) {backwards} - end_row",
     )
-    needed = days.where(f"least(rows_since_new, rows_until_new) < {reach}")
-    return attach(bars, needed.select(*keys), keys)
+    return days.where(f"has_new OR least(rows_since_new, rows_until_new) < {reach}").select(*DAY)
+
+
+def indicator_changes(
+    stored: DataFrame, load: DataFrame, days: DataFrame, columns: Sequence[Rolling]
+) -> DataFrame:
+    """Indicators of close for the load's bars (``insert``) and those they reach (``update``).
+
+    Bars that are stored already don't count as new. Only the ``days_within_reach`` are sorted.
+    """
+    nearby = attach(stored.selectExpr(*INPUT_COLUMNS, f"{utc_date()} AS bar_date"), days, DAY)
+    offered = nearby.selectExpr(*INPUT_COLUMNS, "0D AS is_new").union(
+        load.selectExpr(*INPUT_COLUMNS, "1D")
+    )
+    bars = stage(summarise(offered, INPUT_COLUMNS, is_new="min(is_new)"))
+
+    new_within_reach = trailing_sum("is_new", lookback(columns) + 1)
+    changed = with_rolling(bars, [*columns, new_within_reach]).where(f"{new_within_reach} > 0")
+    return changed.selectExpr(
+        *INPUT_COLUMNS,
+        "IF(is_new = 1, 'insert', 'update') AS change_kind",
+        *(column.name for column in columns),
+    )

@@ -6,8 +6,9 @@ from candlemill.functions.bars import EPOCH_AS_TIMESTAMP, HAS_VALID_EPOCH, HAS_V
 from candlemill.functions.calendar import calendar_fields
 from candlemill.functions.formulas import derive, struct_of, summarise
 from candlemill.functions.rolling import combine, following, previous
-from candlemill.operators.lookup import join_on
+from candlemill.operators.lookup import attach, join_on
 from candlemill.operators.windows import last_known, rolling_blocks, running_sum, with_running
+from candlemill.sources.workspace import freeze
 
 BAR_KEY = ("symbol", "ts")
 _VALUES = struct_of(*VALUES)
@@ -48,7 +49,7 @@ def usable_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def deciding_revisions(revisions: DataFrame) -> DataFrame:
-    """The usable revision issued last for each series and time. Works on a stream too."""
+    """The usable revision issued last for each series and time."""
     last = f"max({struct_of('issued_at', 'revision_id', 'deleted', *VALUES)})"
     decided = summarise(usable_revisions(revisions), BAR_KEY, last=last)
     fields = ("revision_id", "issued_at", "deleted", *VALUES)
@@ -58,11 +59,14 @@ def deciding_revisions(revisions: DataFrame) -> DataFrame:
 def revision_changes(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """The deciding revisions that are newer than what a stored table reflects, with ``origin``.
 
-    ``stored`` has the columns of ``deciding_revisions``, with null ids for unrevised bars.
+    ``stored`` has the columns of ``deciding_revisions``, with null ids for unrevised bars. It is
+    shuffled only if the revised keys are too many to broadcast.
     """
     precedence = "struct(issued_at, revision_id)"
+    decided = freeze(deciding_revisions(revisions))
     known = stored.selectExpr(*BAR_KEY, f"{precedence} AS applied", "NOT deleted AS is_stored")
-    matched = join_on(deciding_revisions(revisions), known, BAR_KEY, "left")
+    known = attach(known, decided.select(*BAR_KEY), BAR_KEY, spread_by="ts")
+    matched = join_on(decided, known, BAR_KEY, "left")
     newer = matched.where(f"applied IS NULL OR {precedence} > applied")
     return derive(newer, origin="IF(is_stored, 'updated', 'inserted')").drop("applied", "is_stored")
 

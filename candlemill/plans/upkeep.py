@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions import indicators
 from candlemill.functions.bars import VALUES
+from candlemill.functions.calendar import utc_date
 from candlemill.functions.formulas import derive
 from candlemill.functions.rolling import Rolling
 from candlemill.operators import refresh, versions
 from candlemill.operators.cleaning import with_rejection_reason
-from candlemill.operators.windows import with_rolling
+from candlemill.operators.windows import lookback, with_rolling
 from candlemill.session import run_together
-from candlemill.sources.batch_tables import UpsertTable
-from candlemill.sources.datasets import write_dataset
+from candlemill.sources.batch_tables import AppendTable, UpsertTable
+from candlemill.sources.datasets import fingerprint, write_dataset
+from candlemill.sources.workspace import freeze
 
 
 def quarantine_feed(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -51,7 +53,7 @@ class BarStore:
         self._table = UpsertTable(spark, path, self._SCHEMA, versions.BAR_KEY)
 
     def create(self, bars: DataFrame) -> None:
-        """Fill the store with the last delivery of each valid bar, unless that has been done."""
+        """Fill the store with the last delivery of each bar; a filled one must have the same."""
         unrevised = derive(
             versions.current_bars(bars),
             revision_id="bigint(NULL)",
@@ -59,7 +61,8 @@ class BarStore:
             deleted="false",
             origin="'kept'",
         )
-        self._table.write(unrevised, batch=0)
+        if not _is_filled_with(self._table, unrevised.select(*versions.BAR_KEY, *VALUES)):
+            self._table.write(unrevised, batch=0)
 
     def merge(self, revisions: DataFrame) -> DataFrame:
         """Apply raw revisions and return the changes; there are none for revisions seen before."""
@@ -72,7 +75,13 @@ class BarStore:
 
 
 class IndicatorStore:
-    """A stored table of indicators of the close, kept equal to a full recomputation."""
+    """A stored table of indicators of the close, kept equal to a full recomputation.
+
+    It is partitioned by month and knows how many bars each day has, so a load reads only the
+    months that it reaches.
+    """
+
+    _MONTH = "trunc({}, 'month')"
 
     def __init__(
         self,
@@ -82,18 +91,44 @@ class IndicatorStore:
     ):
         stored = ", ".join(f"{column} double" for column in columns)
         schema = f"bar_id bigint, symbol string, ts timestamp, close double, {stored}"
-        self._table = UpsertTable(spark, path, f"{schema}, change_kind string", ["bar_id"])
+        schema += ", change_kind string, month date"
+        self._table = UpsertTable(spark, path, schema, ["bar_id"], partition_by="month")
+        self._days = AppendTable(spark, f"{path}/days", "symbol string, bar_date date, size bigint")
         self._columns = columns
 
     def create(self, bars: DataFrame) -> None:
-        """Fill the store with the indicators of valid bars, unless that has been done."""
-        rows = with_rolling(bars, self._columns)
-        self._table.write(derive(rows, change_kind="'insert'"), batch=0)
+        """Fill the store with the indicators of valid bars; a filled one must have the same."""
+        if not _is_filled_with(self._table, bars.select(*refresh.INPUT_COLUMNS)):
+            self._write(derive(with_rolling(bars, self._columns), change_kind="'insert'"))
 
     def load(self, bars: DataFrame) -> DataFrame:
         """Add new and late bars, rewriting only the rows they affect, and return those rows."""
-        return self._table.write(refresh.indicator_changes(self.read(), bars, self._columns))
+        days = freeze(refresh.days_within_reach(self._stored_days(), bars, lookback(self._columns)))
+        # The calendar bounds this list.
+        months = days.selectExpr(self._MONTH.format("bar_date")).distinct().collect()
+        listed = ", ".join(f"DATE '{month}'" for (month,) in months) or "NULL"
+        stored = self._table.read(where=f"month IN ({listed})")
+        return self._write(refresh.indicator_changes(stored, bars, days, self._columns))
 
     def read(self) -> DataFrame:
         """Every bar with its current indicators."""
-        return self._table.read().drop("change_kind")
+        return self._table.read().drop("change_kind", "month")
+
+    def _write(self, rows: DataFrame) -> DataFrame:
+        return self._table.write(derive(rows, month=self._MONTH.format(utc_date()))).drop("month")
+
+    def _stored_days(self) -> DataFrame:
+        """Each batch is counted once, when it is complete, so no stop leaves the counts wrong."""
+        for batch in set(self._table.batches()) - set(self._days.batches()):
+            added = self._table.read_batches([batch]).where("change_kind = 'insert'")
+            self._days.write(refresh.day_counts(added), batch)
+        return self._days.read()
+
+
+def _is_filled_with(table: AppendTable, rows: DataFrame) -> bool:
+    """Whether a table has its first batch. It is an error if that came from other rows."""
+    if not table.has(0):
+        return False
+    if fingerprint(table.read_batches([0]).select(*rows.columns)) != fingerprint(rows):
+        raise ValueError(f"{table.path} was built from other bars; use a new folder for these")
+    return True

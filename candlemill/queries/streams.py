@@ -1,4 +1,7 @@
-"""Queries that replay stored tables through a streaming job and return its final table."""
+"""Queries that replay stored tables through a streaming job and return its final table.
+
+Each job has a folder of its own in ``output_dir``, where a second call goes on from the first.
+"""
 
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -9,7 +12,7 @@ from candlemill.functions.calendar import instant
 from candlemill.operators.cleaning import valid_bars
 from candlemill.queries.inputs import output_folder
 from candlemill.sources.tables import read_table
-from candlemill.streaming import bars, indicators, trades
+from candlemill.streaming import bars, indicators, off_range, trades
 from candlemill.streaming.job import StreamJob
 from candlemill.streaming.replay import Feed, csv_feed, replay, table_feed
 
@@ -21,72 +24,111 @@ _ARRIVAL_ORDER = {"bars": "received_at", "bar_revisions": "revision_id", "trades
 _INDICATORS = ("ts", "close", "sma_20", "bb_upper", "bb_lower", "macd", "macd_signal", "rsi_14")
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    return table_feed(read_table(spark, data_dir, table), _ARRIVAL_ORDER[table])
+def _feed(spark: SparkSession, data_dir: str, table: str, folder: str) -> Feed:
+    rows, inbox = read_table(spark, data_dir, table), f"{folder}/inbox/{table}"
+    if table == "bar_csv_lines":
+        return csv_feed(rows, inbox)
+    return table_feed(rows, _ARRIVAL_ORDER[table], inbox)
 
 
-def _replayed(define: Callable[[DataFrame, str], StreamJob], feed: Feed) -> StreamJob:
-    return replay(define(feed.stream, output_folder(feed.rows.sparkSession, None)), [feed])
+def _replayed(
+    define: Callable[[DataFrame, str], StreamJob],
+    table: str,
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+) -> StreamJob:
+    folder = f"{output_folder(spark, output_dir)}/{define.__name__}"
+    feed = _feed(spark, data_dir, table, folder)
+    return replay(define(feed.stream, folder), [feed])
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The valid, enriched bars of CSV files that are ingested as they arrive."""
-    feed = csv_feed(read_table(spark, data_dir, "bar_csv_lines"))
-    return _replayed(bars.ingest_csv, feed).table("bars")
+    job = _replayed(bars.ingest_csv, "bar_csv_lines", spark, data_dir, output_dir)
+    return job.table("bars")
 
 
-def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The indicators that were emitted for each bar as it arrived."""
-    job = _replayed(indicators.live_indicators, _feed(spark, data_dir, "bars"))
+    job = _replayed(indicators.live_indicators, "bars", spark, data_dir, output_dir)
     return job.table("indicators").select("bar_id", "symbol", *_INDICATORS)
 
 
-def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The live table of each instrument's newest bar and indicators."""
-    job = _replayed(indicators.live_snapshot, _feed(spark, data_dir, "bars"))
+    job = _replayed(indicators.live_snapshot, "bars", spark, data_dir, output_dir)
     return job.table("snapshot").select("symbol", "bar_id", *_INDICATORS)
 
 
-def stream_yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_yearly_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The yearly trend and volatility table, kept current without rereading history."""
-    return _replayed(bars.live_yearly_stats, _feed(spark, data_dir, "bars")).table("yearly_stats")
+    job = _replayed(bars.live_yearly_stats, "bars", spark, data_dir, output_dir)
+    return job.table("yearly_stats")
 
 
-def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_apply_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each bar's current correction, from revisions that come repeated and out of order."""
-    job = _replayed(bars.live_corrections, _feed(spark, data_dir, "bar_revisions"))
+    job = _replayed(bars.live_corrections, "bar_revisions", spark, data_dir, output_dir)
     return job.table("corrections")
 
 
-def stream_day_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_day_ticker(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each instrument's trailing 24-hour high, low and volume, every six hours."""
-    return _replayed(bars.day_ticker, _feed(spark, data_dir, "bars")).table("ticker")
+    job = _replayed(bars.day_ticker, "bars", spark, data_dir, output_dir)
+    return job.table("ticker")
 
 
 def stream_volume_alerts(
-    spark: SparkSession, data_dir: str, alerts_from: datetime = ALERTS_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    alerts_from: datetime = ALERTS_FROM,
 ) -> DataFrame:
     """Alerts for arriving bars that break the volume bounds of the bars received earlier."""
     raw = read_table(spark, data_dir, "bars")
     history = valid_bars(raw.where(f"received_at < {instant(alerts_from)}"))
-    feed = table_feed(raw.where(f"received_at >= {instant(alerts_from)}"), "received_at")
-    job = bars.volume_alerts(feed.stream, history, output_folder(spark, None))
+    arriving = raw.where(f"received_at >= {instant(alerts_from)}")
+    folder = f"{output_folder(spark, output_dir)}/volume_alerts"
+    feed = table_feed(arriving, "received_at", f"{folder}/inbox/bars")
+    job = bars.volume_alerts(feed.stream, history, folder)
     return replay(job, [feed]).table("alerts")
 
 
-def stream_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trade_bars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Five-minute bars from the trade stream, without repeated and late trades."""
-    return _replayed(trades.live_trade_bars, _feed(spark, data_dir, "trades")).table("bars")
+    job = _replayed(trades.live_trade_bars, "trades", spark, data_dir, output_dir)
+    return job.table("bars")
 
 
-def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trading_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bursts of trading, each closed by five quiet minutes."""
-    return _replayed(trades.trading_bursts, _feed(spark, data_dir, "trades")).table("bursts")
+    job = _replayed(trades.trading_bursts, "trades", spark, data_dir, output_dir)
+    return job.table("bursts")
 
 
-def stream_off_range_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_off_range_trades(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The trades priced outside the range of their bar, from a join of the two streams."""
-    feed, tape = _feed(spark, data_dir, "bars"), _feed(spark, data_dir, "trades")
+    folder = f"{output_folder(spark, output_dir)}/off_range_trades"
+    feed, tape = (_feed(spark, data_dir, table, folder) for table in ("bars", "trades"))
     instruments = read_table(spark, data_dir, "instruments")
-    job = trades.off_range_trades(tape.stream, feed.stream, instruments, output_folder(spark, None))
+    job = off_range.off_range_trades(tape.stream, feed.stream, instruments, folder)
     return replay(job, [feed, tape]).table("off_range")

@@ -11,13 +11,20 @@ from pyspark.sql.types import StructType
 
 from candlemill.functions.formulas import struct_of, summarise
 from candlemill.operators.lookup import join_on
-from candlemill.sources.filesystem import committed_folders, is_committed, read_back
+from candlemill.sources.filesystem import commit, committed_folders, is_committed, read_back
 
 
 class AppendTable:
-    """A table that holds the rows of all its batches."""
+    """A table that holds the rows of all its batches, in folders by ``partition_by`` if given."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+    ):
+        self.partition_by = partition_by
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -29,14 +36,22 @@ class AppendTable:
     def write(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Store a batch, by default the next one, unless it is there already; return its rows."""
         if batch is None:
-            batch = max(self._numbers("batches"), default=-1) + 1
+            batch = max(self.batches(), default=-1) + 1
         if not self.has(batch):
             self._store(rows, "batches", batch)
         return self._load("batches", [batch]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch."""
-        return self._load("batches", self._numbers("batches", before)).drop("batch")
+        return self.read_batches(self.batches(before)).drop("batch")
+
+    def batches(self, before: int | None = None) -> list[int]:
+        """The numbers of the complete batches."""
+        return self._numbers("batches", before)
+
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows that these batches wrote, with their ``batch``."""
+        return self._load("batches", batches)
 
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}/batch={batch}"
@@ -47,14 +62,19 @@ class AppendTable:
         return [number for number in numbers if before is None or number < before]
 
     def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
-        rows.select(*self.schema.names).write.parquet(self._folder(kind, batch), mode="overwrite")
+        rows, folder = rows.select(*self.schema.names), self._folder(kind, batch)
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(folder, mode="overwrite", partitionBy=self.partition_by)
+        commit(self.spark, folder)
 
     def _load(self, kind: str, batches: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch", "long")
         if not batches:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return read_back(reader, *(self._folder(kind, batch) for batch in batches))
+        folders = (self._folder(kind, batch) for batch in batches)
+        return read_back(reader, *folders).select(*schema.names)
 
 
 class UpsertTable(AppendTable):
@@ -71,8 +91,9 @@ class UpsertTable(AppendTable):
         schema: StructType | str,
         keys: Sequence[str],
         snapshot_every: int = 32,
+        partition_by: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by)
         self.keys = tuple(keys)
         self.snapshot_every = snapshot_every
 
@@ -84,8 +105,8 @@ class UpsertTable(AppendTable):
             self._store(self.read(), "snapshots", batches[-1])
         return written
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest row of each key, now or before a batch.
+    def read(self, before: int | None = None, where: str = "true") -> DataFrame:
+        """The newest row of each key, now or before a batch; ``where`` may pick partitions.
 
         The oldest part is usually most of the table. It is only checked against the keys of the
         later batches, and so stays where it is as long as those are few.
@@ -95,10 +116,11 @@ class UpsertTable(AppendTable):
             oldest, later = self._load("snapshots", snapshot), batches
         else:
             oldest, later = self._load("batches", batches[:1]), batches[1:]
+        oldest = oldest.where(where)
         if not later:
             return oldest.drop("batch")
 
-        changes = self._load("batches", later)
+        changes = self._load("batches", later).where(where)
         unchanged = join_on(oldest, changes.select(*self.keys), self.keys, "anti")
         if len(later) > 1:
             values = struct_of(*(name for name in changes.columns if name not in self.keys))

@@ -71,12 +71,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def unpack_archive(lines: DataFrame, folder: str) -> None:
-    """Add archived files to a folder as CSV; a large file becomes several parts."""
+    """Write archived files to a folder as CSV; a large file becomes several parts."""
     data = mark_data_lines(lines).where("is_data")
     header = ",".join(CSV_FIELDS)
     # Each line goes out verbatim as one field, so the separator is one that text never holds.
     data.select("file_name", F.col("line_text").alias(header)).write.partitionBy("file_name").csv(
-        folder, mode="append", header=True, sep="\x1f", quote=""
+        folder, mode="overwrite", header=True, sep="\x1f", quote=""
     )
 
 

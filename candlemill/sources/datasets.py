@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import derive
-from candlemill.sources.filesystem import exists, read_back
+from candlemill.sources.filesystem import commit, exists, read_back
 from candlemill.sources.workspace import freeze
 
 _STATUS = "CASE WHEN row_count > 0 THEN 'ok' WHEN row_count = 0 THEN 'empty' ELSE 'missing' END"
@@ -24,16 +24,22 @@ def write_dataset(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> Da
     if sort_by:
         rows = rows.orderBy(*sort_by)
     rows.write.parquet(path, mode="overwrite", compression="snappy")
+    commit(rows.sparkSession, path)
     return read_back(rows.sparkSession.read.schema(rows.schema), path)
 
 
 def write_years(rows: DataFrame, path: str) -> DataFrame:
     """Replace the years that ``rows`` holds in a table partitioned by year; return the table."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer = rows.hint("rebalance", "year").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy="year", compression="snappy")
     return read_back(rows.sparkSession.read.schema(rows.schema), path).select(*rows.columns)
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that is the same for tables with the same rows, in whatever order."""
+    return rows.selectExpr("count(*) || ':' || coalesce(sum(hash(*)), 0)").first()[0]
+
+
 def audit_datasets(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
     """Count each dataset's rows as they are now, and call it ``ok``, ``empty`` or ``missing``."""
     counts = (

@@ -6,7 +6,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
+# The library writes the first itself. Hadoop's can be switched off, but means the same.
+COMMIT_MARKERS = ("_COMMITTED", "_SUCCESS")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -15,15 +16,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def commit(spark: SparkSession, folder: str) -> None:
+    """Record that a write to the folder has returned."""
+    write_text(spark, f"{folder}/{COMMIT_MARKERS[0]}", "")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+    return any(exists(spark, f"{folder}/{marker}") for marker in COMMIT_MARKERS)
 
 
-def committed_folders(spark: SparkSession, parent: str) -> list[str]:
+def committed_folders(spark: SparkSession, parent: str) -> set[str]:
     """The names of the folders in ``parent`` whose writes ran to their end."""
-    system, pattern = _locate(spark, f"{without_wildcards(parent)}/*/{SUCCESS_MARKER}")
-    return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()]
+    markers = "{" + ",".join(COMMIT_MARKERS) + "}"
+    system, pattern = _locate(spark, f"{without_wildcards(parent)}/*/{markers}")
+    return {marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()}
 
 
 def read_back(reader: DataFrameReader, *folders: str) -> DataFrame:

@@ -13,14 +13,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that ends with it.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="candlemill-"))
+        if folder is None:
+            folder = f"{tempfile.gettempdir()}/candlemill-{uuid.uuid4().hex}"
+            make_transient_folder(spark, folder)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -11,7 +11,8 @@ from candlemill.operators.cleaning import valid_bars, volume_bounds
 from candlemill.operators.enrichment import prepare
 from candlemill.operators.lookup import attach
 from candlemill.operators.summaries import period_profile
-from candlemill.operators.versions import BAR_KEY, deciding_revisions
+from candlemill.operators.versions import BAR_KEY, deciding_revisions, revision_changes
+from candlemill.sources.batch_tables import UpsertTable
 from candlemill.streaming.job import StreamJob
 
 
@@ -32,9 +33,18 @@ def live_yearly_stats(raw: DataFrame, folder: str) -> StreamJob:
 
 
 def live_corrections(revisions: DataFrame, folder: str) -> StreamJob:
-    """Keep each bar's last-issued revision in ``corrections``, in whatever order they come."""
+    """Keep each bar's last-issued revision in ``corrections``, in whatever order they come.
+
+    Each batch is merged against the stored table, so the stream itself holds no state.
+    """
     job = StreamJob(revisions.sparkSession, folder)
-    return job.upsert("corrections", deciding_revisions(revisions), BAR_KEY)
+    schema = deciding_revisions(revisions).schema
+    corrections = UpsertTable(job.spark, job.path("corrections"), schema, BAR_KEY)
+
+    def merge(arrived: DataFrame, batch: int) -> None:
+        corrections.write(revision_changes(corrections.read(before=batch), arrived), batch)
+
+    return job.for_each_batch(revisions, merge, corrections=corrections)
 
 
 def day_ticker(

@@ -1,20 +1,24 @@
 """Replay stored tables through a streaming job, to backfill its tables or to rehearse it."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.sources.csv_history import stream_csv_files, unpack_archive
-from candlemill.sources.filesystem import make_transient_folder
+from candlemill.sources.datasets import fingerprint, write_dataset
+from candlemill.sources.filesystem import commit, is_committed, make_folder, make_transient_folder
 from candlemill.sources.workspace import new_folder
 from candlemill.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A stored table, the stream that it is replayed into, and how a part of it is delivered.
+    """A stored table, the stream that reads its ``inbox``, and how to ``write`` a part there.
 
     ``position`` is a whole-number formula; rows with a lower one are never delivered later.
     """
@@ -22,50 +26,80 @@ class Feed:
     rows: DataFrame
     position: str
     stream: DataFrame
-    deliver: Callable[[DataFrame], None]
+    inbox: str
+    write: Callable[[DataFrame, str], object]
 
+    def deliver(self, part: DataFrame, name: str | None = None) -> None:
+        """Put rows in the inbox, unless a delivery of that name is complete."""
+        folder = f"{self.inbox}/{name or uuid.uuid4().hex}"
+        if not is_committed(part.sparkSession, folder):
+            self.write(part, folder)
+            commit(part.sparkSession, folder)
 
-def table_feed(rows: DataFrame, order_by: str) -> Feed:
+
+def table_feed(rows: DataFrame, order_by: str, inbox: str | None = None) -> Feed:
     """A feed of Parquet files, in order of a timestamp or whole-number column without nulls."""
-    inbox = _new_inbox(rows)
-    stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
-    position = f"bigint({order_by})"
-    return Feed(rows, position, stream, lambda part: part.write.parquet(inbox, mode="append"))
+    inbox = _ready_inbox(rows, inbox)
+    stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    return Feed(rows, f"bigint({order_by})", stream, inbox, write_dataset)
 
 
-def csv_feed(lines: DataFrame) -> Feed:
+def csv_feed(lines: DataFrame, inbox: str | None = None) -> Feed:
     """A feed of the CSV files in a line archive, each delivered whole."""
-    inbox = _new_inbox(lines)
+    inbox = _ready_inbox(lines, inbox)
     stream = stream_csv_files(lines.sparkSession, inbox)
-    return Feed(lines, "hash(file_name)", stream, lambda part: unpack_archive(part, inbox))
+    return Feed(lines, "hash(file_name)", stream, inbox, unpack_archive)
 
 
 def replay(job: StreamJob, feeds: Sequence[Feed], deliveries: int = 2) -> StreamJob:
     """Deliver the feeds in parts of about equal size, and end them with the last part.
 
     The job is started afresh from its checkpoints for each part, as a scheduled job would be.
+    With lasting inboxes, a second replay into one folder does only what the first left undone.
+    It must have the same rows.
     """
-    ends = [None, *_cut_positions(feeds[0], deliveries), None]
-    for start, end in pairwise(ends):
+    ends = [None, *_planned_cuts(job, feeds, deliveries), None]
+    for number, (start, end) in enumerate(pairwise(ends)):
+        name = f"part-{number}"
+        if is_committed(job.spark, job.path(f"replayed/{name}")):
+            continue
         for feed in feeds:
             after_start = "true" if start is None else f"{feed.position} > {start}"
             up_to_end = "true" if end is None else f"{feed.position} <= {end}"
-            feed.deliver(feed.rows.where(f"{after_start} AND {up_to_end}"))
+            feed.deliver(feed.rows.where(f"{after_start} AND {up_to_end}"), name)
         if end is None:
             job.end_feed()
-        job.catch_up()
+        with _fitting_state_stores(job.spark):
+            job.catch_up()
+        commit(job.spark, job.path(f"replayed/{name}"))
     return job
 
 
-def _cut_positions(feed: Feed, parts: int) -> list[int]:
-    if parts == 1:
-        return []
-    shares = ", ".join(str(part / parts) for part in range(1, parts))
-    cuts = feed.rows.selectExpr(f"percentile_approx({feed.position}, array({shares}), 100)").first()
-    return sorted(set(cuts[0] or ()))
-
-
-def _new_inbox(rows: DataFrame) -> str:
-    inbox = new_folder(rows.sparkSession, "inbox")
-    make_transient_folder(rows.sparkSession, inbox)
+def _planned_cuts(job: StreamJob, feeds: Sequence[Feed], parts: int) -> list[int]:
+    """The positions between the parts, as the folder's first replay chose them."""
+    given = " ".join(fingerprint(feed.rows) for feed in feeds)
+    shares = ", ".join(str(part / parts) for part in range(parts))
+    cuts = F.expr(f"percentile_approx({feeds[0].position}, array({shares}), 100) AS cuts")
+    plan = job.pinned("replay_plan", feeds[0].rows.select(cuts, F.lit(given).alias("of"))).first()
+    if plan.of != given:
+        raise ValueError(f"{job.folder} holds a replay of other rows; use a new folder for these")
+    return sorted(set((plan.cuts or [])[1:]))
+
+
+@contextmanager
+def _fitting_state_stores(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, default to a state store per core; Spark would keep 200 of them."""
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    with ExitStack() as undo:
+        if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, context.defaultParallelism)
+            undo.callback(spark.conf.unset, setting)
+        yield
+
+
+def _ready_inbox(rows: DataFrame, inbox: str | None) -> str:
+    """The folder that was named, or else one that ends with the application."""
+    make = make_folder if inbox else make_transient_folder
+    inbox = inbox or new_folder(rows.sparkSession, "inbox")
+    make(rows.sparkSession, inbox)
     return inbox

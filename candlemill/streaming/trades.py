@@ -5,10 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.calendar import SECONDS_PER_DAY
 from candlemill.functions.formulas import derive, named
-from candlemill.operators.cleaning import valid_bars
-from candlemill.operators.trades import BAR_OF_TRADES, IS_VALID_TRADE, with_bar_length
+from candlemill.operators.trades import BAR_OF_TRADES, IS_VALID_TRADE
 from candlemill.streaming.job import StreamJob, is_late
 
 _TRADE = ("trade_id", "symbol", "traded_at", "price", "quantity")
@@ -78,65 +76,3 @@ def _periods(
 def _each_once(rows: DataFrame) -> DataFrame:
     """Drop repeats. Unlike a stream's dropDuplicates, this merges copies before the shuffle."""
     return rows.groupBy(*rows.columns).count().drop("count")
-
-
-def off_range_trades(
-    tape: DataFrame,
-    raw_bars: DataFrame,
-    instruments: DataFrame,
-    folder: str,
-    allowance: timedelta = timedelta(hours=48),
-    spread: int = 2,
-) -> StreamJob:
-    """Append to ``off_range`` each trade priced outside the range of a bar that it falls in.
-
-    The streams are joined on symbol and a time slot as long as the bars, so a trade meets only the
-    bars around it. A slot's trades and its bars are each split into ``spread`` parts, and every two
-    parts meet in a task of their own. Raise that for feeds in which single slots get crowded.
-    """
-    job = StreamJob(tape.sparkSession, folder)
-    listed = instruments.where(f"bar_seconds <= {SECONDS_PER_DAY}").select("symbol", "bar_seconds")
-    lengths = job.pinned("bar_lengths", listed)
-    trades = job.on_time(tape.where(IS_VALID_TRADE), "traded_at", "reported_at", allowance)
-    bars = job.on_time(valid_bars(raw_bars), "ts", "received_at", allowance)
-    trades = _in_parts(_slotted_trades(trades, lengths), "trade", "bar", spread)
-    bars = _in_parts(_slotted_bars(bars, lengths), "bar", "trade", spread)
-    pairs = trades.join(bars, ["symbol", "slot", "trade_part", "bar_part"])
-    # The constant bound adds nothing to the match, but it tells Spark when to forget a bar.
-    within = "traded_at >= ts AND traded_at < bar_end AND traded_at < ts + INTERVAL 2 DAYS"
-    flagged = pairs.where(f"{within} AND (price > high OR price < low)").selectExpr(
-        "trade_id",
-        "bar_id",
-        "symbol",
-        "traded_at",
-        "price",
-        "high",
-        "low",
-        "IF(price > high, 'above', 'below') AS side",
-    )
-    return job.append("off_range", flagged)
-
-
-def _slotted_trades(trades: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Each trade once and without delay, with its slot."""
-    # Copies are dropped within each input split first, so no task gets all copies of a trade.
-    identity = ["trade_id", "traded_at"]
-    trades = derive(trades.select(*_TRADE), split="spark_partition_id()")
-    trades = trades.dropDuplicates([*identity, "split"]).dropDuplicates(identity)
-    slot = "unix_seconds(traded_at) DIV bar_seconds AS slot"
-    return with_bar_length(trades, lengths, "trade_id").selectExpr(*_TRADE, slot)
-
-
-def _slotted_bars(bars: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Each bar in the one or two slots that it overlaps."""
-    bars = with_bar_length(bars, lengths, "bar_id")
-    bars = derive(bars, start="unix_seconds(ts)", bar_end="timestamp_seconds(start + bar_seconds)")
-    slots = "sequence(start DIV bar_seconds, (start + bar_seconds - 1) DIV bar_seconds)"
-    bars = derive(bars, slot=f"explode({slots})")
-    return bars.select("bar_id", "symbol", "ts", "bar_end", "high", "low", "slot")
-
-
-def _in_parts(rows: DataFrame, side: str, other: str, parts: int) -> DataFrame:
-    """Put each row in one part of its own side, and repeat it for all parts of the other."""
-    own_part = f"pmod(hash({side}_id), {parts}) AS {side}_part"
-    return rows.selectExpr("*", own_part, f"explode(sequence(0, {parts - 1})) AS {other}_part")

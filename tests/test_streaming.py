@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from candlemill.queries import streams_sql
+from candlemill.queries import streams, streams_sql
 from candlemill.sources.csv_history import stream_csv_files
 from candlemill.sources.tables import read_table
-from candlemill.streaming import bars, indicators, trades
+from candlemill.streaming import bars, indicators, off_range, trades
 from candlemill.streaming.replay import replay, table_feed
 from tests.builders import (
     DAY,
@@ -121,7 +121,7 @@ def test_trades_meet_their_bar_whichever_comes_first_and_are_then_forgotten(spar
     tape = table_feed(table(spark, "trades", []), "reported_at")
     feed = table_feed(table(spark, "bars", []), "received_at")
     instruments = table(spark, "instruments", [{"symbol": "A", "bar_seconds": 86_400}])
-    job = trades.off_range_trades(tape.stream, feed.stream, instruments, str(tmp_path))
+    job = off_range.off_range_trades(tape.stream, feed.stream, instruments, str(tmp_path))
     noon = MONDAY + DAY / 2
 
     tape.deliver(table(spark, "trades", [trade(0, noon, 11), trade(1, noon - TICK, 11)]))
@@ -130,25 +130,45 @@ def test_trades_meet_their_bar_whichever_comes_first_and_are_then_forgotten(spar
     tape.deliver(table(spark, "trades", [trade(2, noon + 2.9 * DAY, 10)]))
     job.catch_up()
     tape.deliver(table(spark, "trades", [trade(3, noon + DAY - TICK, 9, delay=2 * DAY)] * 2))
-    job.end_feed()
-    (query,) = job.start(availableNow=True)
-    query.awaitTermination()
+    job.catch_up()
+    crash_before_last_commit(tmp_path)
+    job.catch_up()
+    tape.deliver(table(spark, "trades", [trade(3, noon + DAY - TICK, 9, delay=2 * DAY)]))
+    tape.deliver(table(spark, "trades", [trade(4, noon + 6 * DAY)]))
+    feed.deliver(table(spark, "bars", [bar(2, noon + 6 * DAY, 10)]))
+    job.catch_up()
 
     flagged = job.table("off_range").collect()
     assert sorted((row.trade_id, row.side) for row in flagged) == [(0, "above"), (3, "below")]
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [0, 0, 0]
+    still_needed = spark.read.parquet(job.path("live_batches/batches/batch=3"))
+    assert {row.logged_in for row in still_needed.collect()} == {3}
+
+
+def test_the_tiles_of_a_crowded_slot_flag_each_pair_once(spark, tmp_path):
+    tape = table_feed(table(spark, "trades", [trade(n, MONDAY, 1 + n % 2) for n in range(30)]), "0")
+    feed = table_feed(table(spark, "bars", [bar(n, MONDAY, 1 + n % 2) for n in range(20)]), "0")
+    listed = table(spark, "instruments", [{"symbol": "A", "bar_seconds": 60}])
+    job = off_range.off_range_trades(tape.stream, feed.stream, listed, str(tmp_path), tile_rows=4)
+    pairs = replay(job, [feed, tape], deliveries=1).table("off_range").select("trade_id", "bar_id")
+    assert sorted(pairs.collect()) == [(a, b) for a in range(30) for b in range(20) if (a + b) % 2]
+
+
+def test_a_second_call_on_one_folder_doubles_no_row(spark, awkward_market, sample_market, tmp_path):
+    for _ in range(2):
+        years = streams.stream_yearly_stats(spark, awkward_market, str(tmp_path))
+        assert_same_rows(years, run_sql(awkward_market, streams_sql.LIVE_YEARLY_STATS))
+    with pytest.raises(ValueError, match="other rows"):
+        streams.stream_yearly_stats(spark, sample_market, str(tmp_path))
 
 
-def test_a_local_job_defaults_to_a_state_store_per_core_and_leaves_the_session(spark, tmp_path):
+def test_a_local_replay_defaults_to_a_state_store_per_core_and_leaves_the_session(spark, tmp_path):
     setting = "spark.sql.shuffle.partitions"
     session = spark.newSession()
     session.conf.unset(setting)
     feed = table_feed(table(session, "bars", series([1, 2])), "received_at")
-    feed.deliver(feed.rows)
-    (query,) = bars.live_yearly_stats(feed.stream, str(tmp_path)).start(availableNow=True)
-    query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    replay(bars.live_yearly_stats(feed.stream, str(tmp_path)), [feed], deliveries=1)
+    stores = list(tmp_path.glob("checkpoints/*/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
     assert session.conf.get(setting, None) is None
 
 

@@ -7,12 +7,24 @@ from candlemill.functions.formulas import derive
 from candlemill.operators.enrichment import with_indicators
 from candlemill.operators.versions import current_bars, version_history
 from candlemill.plans.upkeep import BarStore, IndicatorStore, quarantine_feed
-from candlemill.queries import upkeep_sql
+from candlemill.queries import upkeep, upkeep_sql
 from candlemill.queries.inputs import read_valid_bars
 from candlemill.sources.batch_tables import UpsertTable
 from candlemill.sources.datasets import write_years
+from candlemill.sources.filesystem import COMMIT_MARKERS
 from candlemill.sources.tables import read_table
-from tests.builders import DAY, MINUTE, MONDAY, bars_of, column, market, revision, series, table
+from tests.builders import (
+    DAY,
+    MINUTE,
+    MONDAY,
+    bars_of,
+    column,
+    market,
+    revision,
+    series,
+    settings,
+    table,
+)
 from tests.comparison import as_pandas, assert_same_rows, run_sql
 
 
@@ -29,6 +41,31 @@ def test_rewriting_one_year_leaves_the_others(spark, tmp_path):
     assert column(table_now, "close") == [1, 9, 3]
 
 
+def test_a_small_year_is_one_file_however_many_tasks_hold_it(spark, tmp_path):
+    write_years(spark.range(900, numPartitions=8).selectExpr("id", "id % 3 AS year"), str(tmp_path))
+    assert len(list(tmp_path.glob("year=*/*.parquet"))) == 3
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (upkeep.merge_bar_revisions, upkeep_sql.REVISED_BARS),
+        (upkeep.incremental_indicator_refresh, upkeep_sql.REFRESHED_INDICATORS),
+    ],
+    ids=["bars", "indicators"],
+)
+def test_a_store_needs_no_success_files_and_refuses_another_feed(
+    spark, awkward_market, sample_market, tmp_path, query, statement
+):
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        stored = query(spark, awkward_market, str(tmp_path))
+        with pytest.raises(ValueError, match="built from other bars"):
+            query(spark, sample_market, str(tmp_path))
+        query(spark, awkward_market, str(tmp_path))
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert_same_rows(stored, run_sql(awkward_market, statement))
+
+
 class TestUpsertTable:
     @pytest.fixture
     def prices(self, spark, tmp_path):
@@ -54,7 +91,8 @@ class TestUpsertTable:
     def test_a_half_written_batch_is_ignored_and_then_replaced(self, prices, tmp_path):
         self.put(prices, 0, ("a", 1))
         self.put(prices, 1, ("a", 2))
-        (tmp_path / "a [b]" / "batches" / "batch=1" / "_SUCCESS").unlink()
+        for marker in COMMIT_MARKERS:
+            (tmp_path / "a [b]" / "batches" / "batch=1" / marker).unlink()
         assert dict(prices.read().collect()) == {"a": 1}
         self.put(prices, None, ("b", 3))
         assert dict(prices.read().collect()) == {"a": 1, "b": 3}
@@ -113,3 +151,17 @@ def test_a_load_rewrites_only_what_it_reaches_and_equals_a_recomputation(spark,
     assert column(changes.where("change_kind = 'insert'"), "bar_id") == [100, 600, 999]
     assert store.load(bars.where(is_late)).isEmpty()
     assert_same_rows(store.read(), with_indicators(bars).select(*store.read().columns))
+
+
+def test_a_small_load_reads_only_the_months_that_it_reaches(spark, tmp_path):
+    bars = bars_of(spark, series(range(1, 367), step=DAY))
+    store = IndicatorStore(spark, str(tmp_path))
+    store.create(bars.where("bar_id < 364"))
+    store.load(bars.where("bar_id = 364"))
+    # The files of January to September are corrupted on purpose, so reading one would fail.
+    early_files = list(tmp_path.glob("batches/*/month=2024-0*/*.parquet"))
+    for file in early_files:
+        file.write_bytes(b"unreadable")
+
+    (change,) = store.load(bars.where("bar_id = 365")).collect()
+    assert len(early_files) == 9 and change.sma_90 == 366 - 44.5
