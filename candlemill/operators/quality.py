@@ -71,6 +71,12 @@ def local_median(reach: int = 5) -> Rolling:
     return combine("local_median", middle, ranked)
 
 
+def without_price_spikes(bars: DataFrame, reach: int = 5, threshold: float = 0.1) -> DataFrame:
+    """All bars but the ``local_price_spikes``."""
+    compared = with_rolling(bars, [local_median(reach)])
+    return compared.where(f"abs(ln(close / local_median)) <= {threshold}").drop("local_median")
+
+
 def local_price_spikes(bars: DataFrame, reach: int = 5, threshold: float = 0.1) -> DataFrame:
     """The bars whose log close is more than ``threshold`` from that of the median around them."""
     compared = derive(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import daily, peers, risk
+from candlemill.operators import daily, indices, peers, quality, risk
 from candlemill.queries.inputs import read_clean_bars, read_valid_bars
 from candlemill.sources.tables import read_table
 
@@ -19,6 +19,12 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.market_breadth(read_valid_bars(spark, data_dir))
 
 
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily indices of the market and each peer group, weighted by last month's turnover."""
+    bars = quality.without_price_spikes(read_valid_bars(spark, data_dir))
+    return indices.turnover_indices(bars, read_table(spark, data_dir, "instruments"))
+
+
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten biggest gainers and ten biggest losers."""
     return daily.top_movers(read_valid_bars(spark, data_dir))

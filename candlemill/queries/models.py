@@ -5,8 +5,17 @@ from datetime import UTC, datetime
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.models import features, garch, linear, market_states, patterns, volatility_regimes
+from candlemill.models import (
+    factors,
+    features,
+    garch,
+    linear,
+    market_states,
+    patterns,
+    volatility_regimes,
+)
 from candlemill.queries.inputs import output_folder, read_valid_bars
+from candlemill.sources.datasets import write_dataset
 from candlemill.sources.tables import read_table
 
 CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
@@ -68,6 +77,17 @@ def hidden_volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility_regimes.volatility_regimes(read_valid_bars(spark, data_dir))
 
 
+def return_factor_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Daily returns split into three shared factors. The model is saved as ``factor_model``."""
+    folder = f"{output_folder(spark, output_dir)}/factor_model"
+    returns = factors.scaled_returns(read_valid_bars(spark, data_dir))
+    tables = factors.fit_factors(returns)._asdict()
+    saved = (write_dataset(rows, f"{folder}/{name}") for name, rows in tables.items())
+    return factors.with_residuals(returns, factors.FactorModel(*saved))
+
+
 def similar_price_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each instrument's latest 20 bars, five stretches of others with nearly the same shape."""
     return patterns.similar_patterns(read_valid_bars(spark, data_dir))

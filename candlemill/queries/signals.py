@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import signals, swings
+from candlemill.operators import backtest, signals, swings, versions
 from candlemill.queries.inputs import read_valid_bars
 
 
@@ -31,6 +31,11 @@ def sma_crossover_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.sma_crossover_sweep(read_valid_bars(spark, data_dir))
 
 
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of buying oversold and selling overbought, with a stop loss and fees."""
+    return backtest.rsi_backtest(versions.current_bars(read_valid_bars(spark, data_dir)))
+
+
 def volume_range_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether volume leads or follows price swings, at shifts of up to five bars."""
     return signals.volume_range_lead_lag(read_valid_bars(spark, data_dir))
