@@ -26,6 +26,7 @@ def _analyse(options: argparse.Namespace) -> None:
     results = history.analyse_history(start_session(), options.input, options.output)
     history.draw_charts(results, options.output)
     results.report.show(vertical=True, truncate=False)
+    results.profile.show(vertical=True, truncate=False)
     with_day_names(results.datasets["volume_by_day"], options.locale).show()
     results.audit.show(truncate=False)
 
@@ -37,7 +38,10 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    rows = QUERIES[options.name](start_session(), options.data_dir)
+    query, folders = QUERIES[options.name], {"output_dir": options.output} if options.output else {}
+    if not folders.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"candlemill: {options.name} writes nothing itself; use --save")
+    rows = query(start_session(), options.data_dir, **folders)
     if options.save:
         rows.write.parquet(options.save)
     else:
@@ -69,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=list(QUERIES), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder that holds the input tables")
     query.add_argument("--save", metavar="PATH", help="write all rows to a new Parquet folder")
+    query.add_argument("--output", metavar="PATH", help="for the query's own tables and models")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the queries").set_defaults(run=_list)

@@ -4,9 +4,6 @@ Merging partial moments leaves a constant column with a variance of almost, but
 Constancy is therefore decided by comparing the minimum with the maximum.
 """
 
-# An approximate quantile's rank is off by at most the row count over this number.
-QUANTILE_ACCURACY = 20_000
-
 
 def varies(column: str) -> str:
     """True if the group holds two different values."""
@@ -28,8 +25,3 @@ def correlation(x: str, y: str) -> str:
     """Pearson's correlation, null if a side is constant. ``x`` and ``y`` must be null together."""
     pearson = f"try_divide(covar_samp({x}, {y}), stddev({x}) * stddev({y}))"
     return f"CASE WHEN {varies(x)} AND {varies(y)} THEN {pearson} END"
-
-
-def approximate_median(column: str) -> str:
-    """One of the group's values, never an average of two; exact in small groups."""
-    return f"percentile_approx({column}, 0.5, {QUANTILE_ACCURACY})"

@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame
 from candlemill.functions import indicators
 from candlemill.functions.formulas import derive, summarise
 from candlemill.functions.rolling import Rolling, Source
+from candlemill.operators.blocks import Blocks, cut_series
 from candlemill.operators.enrichment import with_calendar
 from candlemill.operators.lookup import attach
-from candlemill.operators.windows import lookback, rolling_blocks
+from candlemill.operators.windows import lookback, roll
+from candlemill.sources.workspace import stage
 
 WIDTH = 1_500
 
 
 @dataclass(frozen=True)
 class Chart:
-    """The ``lines`` that a chart plots against time, further ``labels``, and fixed ``guides``."""
+    """The ``lines`` that a chart plots against time, further ``labels``, and fixed ``guides``.
+
+    The lines named in ``as_bars`` are drawn as bars from zero.
+    """
 
     title: str
     lines: tuple[Source, ...]
     labels: tuple[Rolling, ...] = ()
     guides: tuple[float, ...] = ()
+    as_bars: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -36,7 +42,7 @@ class Chart:
 
 CHARTS = {
     "bollinger": Chart("Bollinger Bands", ("close", *indicators.bollinger_bands())),
-    "macd": Chart("MACD", indicators.macd(), guides=(0,)),
+    "macd": Chart("MACD", indicators.macd(), guides=(0,), as_bars=("macd_hist",)),
     "rsi": Chart(
         "RSI",
         (indicators.rsi(),),
@@ -49,11 +55,10 @@ CHARTS = {
 def latest_year_with_history(bars: DataFrame, earlier_rows: int = 0) -> DataFrame:
     """Each series' highest calendar year, and enough months before it to hold ``earlier_rows``.
 
-    ``in_latest_year`` tells the two apart.
+    ``in_latest_year`` tells the two apart, and the year's rows have their chart's ``pixel`` column.
     """
-    months = summarise(
-        with_calendar(bars), ["symbol", "year", "month"], size="count(*)", first_ts="min(ts)"
-    )
+    extent = {"size": "count(*)", "first_ts": "min(ts)", "last_ts": "max(ts)"}
+    months = summarise(with_calendar(bars), ["symbol", "year", "month"], **extent)
     months = derive(months, is_earlier="year < max(year) OVER (PARTITION BY symbol)")
     backwards = "OVER (PARTITION BY symbol ORDER BY first_ts DESC)"
     months = derive(months, rows_between=f"sum(IF(is_earlier, size, 0)) {backwards} - size")
@@ -61,20 +66,31 @@ def latest_year_with_history(bars: DataFrame, earlier_rows: int = 0) -> DataFram
         months.where(f"rows_between < {earlier_rows}"),
         ["symbol"],
         history_from="min(first_ts)",
-        year_from="min(first_ts) FILTER (WHERE NOT is_earlier)",
+        origin="unix_seconds(min(first_ts) FILTER (WHERE NOT is_earlier))",
+        end="unix_seconds(max(last_ts))",
     )
-    recent = attach(bars, spans).where("ts >= history_from")
-    return derive(recent, in_latest_year="ts >= year_from").drop("history_from", "year_from")
+    recent = attach(bars, spans).where("ts >= history_from").drop("history_from")
+    return _on_axis(derive(recent, in_latest_year="unix_seconds(ts) >= origin"), WIDTH)
+
+
+def chart_series(bars: DataFrame, chart: Chart) -> DataFrame:
+    """A chart's values over each series' latest year, sorted by symbol and time."""
+    blocks = _recent_blocks(bars, chart.indicators).gathered_in_order()
+    points = roll(blocks, chart.indicators).unblocked().where("in_latest_year")
+    return points.select("bar_id", "symbol", "ts", *chart.columns)
 
 
-def chart_series(bars: DataFrame, *charts: Chart, ordered: bool = True) -> DataFrame:
-    """The charts' values over each series' latest year. Their windows reach into earlier years."""
+def chart_points(bars: DataFrame, *charts: Chart) -> DataFrame:
+    """The values of several charts in no order, with the ``pixel`` columns to draw them in."""
     computed = [column for chart in charts for column in chart.indicators]
-    recent = rolling_blocks(latest_year_with_history(bars, lookback(computed)), computed)
-    shown = recent.holding(recent.rows.where("in_latest_year"))
-    points = shown.in_order() if ordered else shown.unblocked()
-    plotted = (column for chart in charts for column in chart.columns)
-    return points.select("bar_id", "symbol", "ts", *plotted)
+    return roll(_recent_blocks(bars, computed), computed).unblocked().where("in_latest_year")
+
+
+def _recent_blocks(bars: DataFrame, computed: list[Rolling]) -> Blocks:
+    """The latest year, and what its windows reach of earlier ones."""
+    recent = latest_year_with_history(bars, lookback(computed))
+    recent = stage(recent.select("bar_id", "symbol", "ts", "close", "in_latest_year", "pixel"))
+    return cut_series(recent, before=lookback(computed))
 
 
 def with_pixel(rows: DataFrame, pixels: int = WIDTH) -> DataFrame:
@@ -83,10 +99,13 @@ def with_pixel(rows: DataFrame, pixels: int = WIDTH) -> DataFrame:
     years = summarise(
         with_calendar(rows), ["symbol", "year"], first=f"min({seconds})", last=f"max({seconds})"
     )
-    axes = summarise(years, ["symbol"], origin="max(first)", width="max(last) - max(first) + 1")
-    shown = attach(rows, axes).where(f"{seconds} >= origin")
-    pixel = f"int({pixels} * ({seconds} - origin) DIV width)"
-    return derive(shown, pixel=pixel).drop("origin", "width")
+    axes = summarise(years, ["symbol"], origin="max(first)", end="max(last)")
+    return _on_axis(attach(rows, axes).where(f"{seconds} >= origin"), pixels)
+
+
+def _on_axis(rows: DataFrame, pixels: int) -> DataFrame:
+    pixel = f"int({pixels} * greatest(unix_seconds(ts) - origin, 0) DIV (end - origin + 1))"
+    return derive(rows, pixel=pixel).drop("origin", "end")
 
 
 def downsample_latest_year(bars: DataFrame, pixels: int = WIDTH) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.calendar import utc_date
 from candlemill.functions.formulas import summarise
-from candlemill.operators.charts import CHARTS, WIDTH, Chart, with_pixel
+from candlemill.operators.charts import CHARTS, WIDTH, Chart
 
 HEIGHT = 600
 
@@ -33,12 +33,10 @@ _DOCUMENT = (
 
 
 def draw(points: DataFrame, charts: Mapping[str, Chart] = CHARTS) -> DataFrame:
-    """An ``svg`` for each series and ``chart``, from bars with the values that the charts plot."""
+    """An ``svg`` for each series and ``chart``, from points with their ``pixel`` columns."""
     lines = dict.fromkeys(str(line) for chart in charts.values() for line in chart.lines)
     spans = {line: _extremes(line) for line in lines}
-    columns = summarise(
-        with_pixel(points), ["symbol", "pixel"], first_ts="min(ts)", last_ts="max(ts)", **spans
-    )
+    columns = summarise(points, ["symbol", "pixel"], first_ts="min(ts)", last_ts="max(ts)", **spans)
     series = summarise(
         columns,
         ["symbol"],
@@ -79,10 +77,13 @@ def _document(chart: Chart, axis: str) -> Column:
 
 def _line(chart: Chart, index: int, axis: str) -> Column:
     name, colour = chart.lines[index], _COLOURS[index % len(_COLOURS)]
-    corners = f"transform(p.{name}, y -> concat(p.pixel, ',', {_height('y', axis)}))"
+    shape, start = "polyline points", "p.pixel, ','"
+    if str(name) in chart.as_bars:
+        shape, start = "path d", f"'M', p.pixel, ',', {_height('0D', axis)}, 'V'"
+    corners = f"transform(p.{name}, y -> concat({start}, {_height('y', axis)}))"
     legend_x = WIDTH - _LEGEND_STEP * (len(chart.lines) - index)
     return F.format_string(
-        f'<polyline fill="none" stroke="{colour}" points="%s"/>'
+        f'<{shape}="%s" fill="none" stroke="{colour}"/>'
         f'<text x="{legend_x}" y="-12" fill="{colour}">{name}</text>',
         F.expr(f"array_join(flatten(transform(pixels, p -> {corners})), ' ')"),
     )

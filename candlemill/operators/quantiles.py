@@ -1,26 +1,25 @@
-"""Quantiles from mergeable sketches, so that no group's values are ever sorted in one place."""
+"""Quantiles of returns and volumes: exact ones, and sketches that can be stored and merged."""
 
 from pyspark.sql import DataFrame
 
 from candlemill.functions.bars import BAR_METRICS
 from candlemill.functions.formulas import derive, named, summarise
 from candlemill.operators.enrichment import with_calendar
+from candlemill.operators.lookup import attach
+from candlemill.operators.selection import extent_of, quantiles_in, with_brackets
+from candlemill.sources.workspace import freeze
 
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 VOLUME_QUANTILES = {"median_volume": 0.5, "p90_volume": 0.9, "p99_volume": 0.99}
 
 
-def return_quantiles(bars: DataFrame, accuracy: int = 4_000) -> DataFrame:
-    """Tails and median of bar returns per series and year, to a rank error of n / ``accuracy``."""
-    levels = ", ".join(str(level) for level in RETURN_QUANTILES.values())
-    years = summarise(
-        derive(with_calendar(bars), bar_return=BAR_METRICS["bar_return"]),
-        ["symbol", "year"],
-        bar_count="count(*)",
-        quantiles=f"percentile_approx(bar_return, array({levels}), {accuracy})",
-    )
-    quantiles = (f"quantiles[{index}] AS {name}" for index, name in enumerate(RETURN_QUANTILES))
-    return years.selectExpr("symbol", "year", "bar_count", *quantiles)
+def return_quantiles(bars: DataFrame) -> DataFrame:
+    """The exact tails and median of bar returns per series and year."""
+    keys, value = ["symbol", "year"], "bar_return"
+    returns = derive(with_calendar(bars), bar_return=BAR_METRICS[value])
+    years = freeze(summarise(returns, keys, **extent_of(value)))
+    bracketed = attach(returns, with_brackets(years, returns, keys, value, RETURN_QUANTILES), keys)
+    return summarise(bracketed, keys, bar_count="count(*)", **quantiles_in(RETURN_QUANTILES, value))
 
 
 def monthly_volume_sketches(bars: DataFrame, size: int = 400) -> DataFrame:

@@ -12,7 +12,7 @@ from candlemill.functions import indicators
 from candlemill.functions.bars import BAR_ORDER
 from candlemill.functions.rolling import Rolling
 from candlemill.operators import summaries
-from candlemill.operators.blocks import newest_rows
+from candlemill.operators.blocks import newest_rows, newest_rows_of_short_series
 from candlemill.operators.enrichment import ENRICHED_COLUMNS, prepare
 from candlemill.operators.lookup import join_on
 from candlemill.operators.windows import lookback, with_rolling_on_short_series
@@ -46,38 +46,46 @@ _REPORT_COLUMNS = (
 
 
 def latest_with_indicators(
-    bars: DataFrame, count: int, columns: Sequence[Rolling], order: Sequence[str] = BAR_ORDER
+    bars: DataFrame,
+    count: int,
+    columns: Sequence[Rolling],
+    order: Sequence[str] = BAR_ORDER,
+    all_short: bool = False,
 ) -> DataFrame:
-    """Each series' last ``count`` bars, with their ``recency`` and the given indicators."""
-    recent = newest_rows(bars, count + lookback(columns), order)
+    """Each series' last ``count`` bars, with their ``recency`` and the given indicators.
+
+    Knowing that the series are ``all_short`` spares the pass that looks for long ones.
+    """
+    newest = newest_rows_of_short_series if all_short else newest_rows
+    recent = newest(bars, count + lookback(columns), order)
     return with_rolling_on_short_series(recent, columns, order).where(f"recency <= {count}")
 
 
-def latest_enriched_bars(bars: DataFrame, count: int = LATEST_BAR_COUNT) -> DataFrame:
+def latest_enriched_bars(
+    bars: DataFrame, count: int = LATEST_BAR_COUNT, all_short: bool = False
+) -> DataFrame:
     """Each series' last ``count`` bars, newest first, with all enriched columns."""
-    latest = prepare(latest_with_indicators(bars, count, indicators.STANDARD_INDICATORS))
+    columns = indicators.STANDARD_INDICATORS
+    latest = prepare(latest_with_indicators(bars, count, columns, all_short=all_short))
     latest = latest.selectExpr("bar_id", "symbol", "recency", *ENRICHED_COLUMNS)
     return latest.sortWithinPartitions("symbol", "recency")
 
 
-def latest_snapshot(bars: DataFrame) -> DataFrame:
+def latest_snapshot(bars: DataFrame, all_short: bool = False) -> DataFrame:
     """Each series' last bar with its RSI, MACD and Bollinger Bands."""
-    latest = latest_with_indicators(bars, 1, indicators.SNAPSHOT_INDICATORS)
+    latest = latest_with_indicators(bars, 1, indicators.SNAPSHOT_INDICATORS, all_short=all_short)
     return latest.select("symbol", "bar_id", "ts", "close", *SNAPSHOT_COLUMNS)
 
 
-def summary_report(
-    profile: DataFrame, volumes: DataFrame, correlations: DataFrame, snapshot: DataFrame
-) -> DataFrame:
+def summary_report(profile: DataFrame, volumes: DataFrame, snapshot: DataFrame) -> DataFrame:
     """One row per series: trends, volatility, volume, correlation and the latest indicators.
 
-    The profile needs the grains ``year`` and ``month_of_year``.
+    The profile needs the grains ``year`` and ``month_of_year``; ``volumes`` are its details.
     """
     sections = (
-        volumes,
+        volumes.where("grain = 'all'"),
         summaries.price_highlights(profile),
         summaries.volatility_summary(profile),
-        correlations.select("symbol", "correlation"),
         snapshot.select("symbol", "ts", "close", *SNAPSHOT_COLUMNS),
     )
     report = reduce(lambda left, right: join_on(left, right, ["symbol"]), sections)

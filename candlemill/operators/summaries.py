@@ -7,19 +7,20 @@ percent; ``operators.risk`` measures it from returns instead.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.functions.bars import EPOCH_AS_TIMESTAMP, HAS_VALID_EPOCH
 from candlemill.functions.calendar import MONTH_NAMES, day_name, month_name
 from candlemill.functions.formulas import derive, named, summarise
-from candlemill.functions.statistics import (
-    approximate_median,
-    correlation,
-    deviation,
-    variation_percent,
+from candlemill.functions.statistics import correlation, deviation, variation_percent
+from candlemill.operators.cleaning import (
+    IS_VOLUME_INLIER,
+    volume_bounds,
+    volume_bounds_from_moments,
 )
-from candlemill.operators.cleaning import IS_VOLUME_INLIER, volume_bounds
 from candlemill.operators.enrichment import prepare, with_calendar
-from candlemill.operators.lookup import attach
+from candlemill.operators.lookup import attach, join_on
+from candlemill.operators.selection import quantiles_in, with_brackets
 
 _MEASURES = {
     "bar_count": "count(*)",
@@ -31,10 +32,19 @@ _MEASURES = {
     "max_volume": "max(volume)",
     "avg_volume": "avg(volume)",
     "std_volume": deviation("volume"),
-    "median_volume": approximate_median("volume"),
     "total_volume": "sum(volume)",
 }
 
+_VOLUME_MEASURES = ("bar_count", *(name for name in _MEASURES if "volume" in name))
+
+_INLIERS = [f"IF({IS_VOLUME_INLIER}, {column}, NULL)" for column in ("volume", "close")]
+_AMONG_INLIERS = {
+    "lower_bound": "max(lower_bound)",
+    "upper_bound": "max(upper_bound)",
+    "inlier_count": f"count({_INLIERS[0]})",
+    "correlation": correlation(*_INLIERS),
+}
+
 # The calendar fields that tell a grain's periods apart.
 _GRAINS = {
     "all": (),
@@ -92,9 +102,41 @@ def weekday_stats(profile: DataFrame) -> DataFrame:
     return _view(profile, "weekday", "avg_price", "avg_volume")
 
 
-def weekday_volumes(profile: DataFrame) -> DataFrame:
-    """Median, total and mean volume and the bar count, from a profile by ``weekday``."""
-    return _view(profile, "weekday", "median_volume", "total_volume", "avg_volume", "bar_count")
+def volume_details(
+    bars: DataFrame, profile: DataFrame, medians: Sequence[str], correlated: bool = False
+) -> DataFrame:
+    """The volume measures that take a second pass, added to those of a frozen profile.
+
+    ``medians`` names the grains, ``all`` or ``weekday``, that get their exact ``median_volume``.
+    If ``correlated``, the grain ``all`` also gets the columns of ``volume_price_correlation``.
+    """
+    keys = ["symbol", "day_of_week"]
+    days = {"all": "int(NULL)", "weekday": "day_of_week"}
+    grains = sorted({*medians, "all"} if correlated else medians)
+    copies = f"explode(array({', '.join(days[grain] for grain in grains)})) AS day_of_week"
+    rows = with_calendar(bars).selectExpr("bar_id", "symbol", "close", "volume", copies)
+    groups = profile.where(F.col("grain").isin(grains)).selectExpr(
+        "symbol",
+        f"{days[grains[-1]]} AS day_of_week",
+        *_VOLUME_MEASURES,
+        "grain",
+        "bar_count AS size",
+        "min_volume AS low",
+        f"IF(grain IN ({', '.join(map(repr, medians))}), max_volume, NULL) AS high",
+    )
+    table = with_brackets(groups, rows, keys, "volume", {"median_volume": 0.5})
+    measures = {name: f"first({name})" for name in ("grain", *_VOLUME_MEASURES)}
+    measures |= quantiles_in(["median_volume"], "volume")
+    if correlated:
+        bounds = derive(volume_bounds_from_moments(profile.where("grain = 'all'")), grain="'all'")
+        table = join_on(table, bounds, ["symbol", "grain"], "left")
+        measures |= _AMONG_INLIERS
+    return summarise(attach(rows, table, keys), keys, **measures)
+
+
+def weekday_volumes(details: DataFrame) -> DataFrame:
+    """Median, total and mean volume and the bar count, from volume details by ``weekday``."""
+    return _view(details, "weekday", "median_volume", "total_volume", "avg_volume", "bar_count")
 
 
 def with_day_names(weekdays: DataFrame, locale: str = "en") -> DataFrame:
@@ -102,9 +144,14 @@ def with_day_names(weekdays: DataFrame, locale: str = "en") -> DataFrame:
     return derive(weekdays, day_name=day_name("day_of_week", locale))
 
 
-def volume_profile(profile: DataFrame) -> DataFrame:
-    """The bar count and every volume measure, from a profile with the grain ``all``."""
-    return _view(profile, "all", "bar_count", *(name for name in _MEASURES if "volume" in name))
+def volume_profile(details: DataFrame) -> DataFrame:
+    """The bar count and every volume measure, from volume details with the grain ``all``."""
+    return _view(details, "all", *_VOLUME_MEASURES[:-1], "median_volume", "total_volume")
+
+
+def volume_correlations(details: DataFrame) -> DataFrame:
+    """As ``volume_price_correlation``, from correlated volume details."""
+    return _view(details, "all", *_AMONG_INLIERS)
 
 
 def volatility_summary(profile: DataFrame) -> DataFrame:
@@ -157,21 +204,9 @@ def calendar_rollup(bars: DataFrame) -> DataFrame:
     return profile.select("symbol", "grain", *_GRAINS["day"], *measures)
 
 
-def volume_price_correlation(bars: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def volume_price_correlation(bars: DataFrame) -> DataFrame:
     """Per series: how volume and price correlate among the bars within its volume bounds."""
-    judged = derive(
-        attach(bars, volume_bounds(bars) if bounds is None else bounds),
-        inlier_volume=f"IF({IS_VOLUME_INLIER}, volume, NULL)",
-        inlier_close=f"IF({IS_VOLUME_INLIER}, close, NULL)",
-    )
-    return summarise(
-        judged,
-        ["symbol"],
-        lower_bound="max(lower_bound)",
-        upper_bound="max(upper_bound)",
-        inlier_count="count(inlier_volume)",
-        correlation=correlation("inlier_volume", "inlier_close"),
-    )
+    return summarise(attach(bars, volume_bounds(bars)), ["symbol"], **_AMONG_INLIERS)
 
 
 def hour_weekday_seasonality(bars: DataFrame) -> DataFrame:

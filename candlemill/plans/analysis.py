@@ -1,9 +1,13 @@
 """The market analysis: from clean bars to the seven BI datasets and the closing report."""
 
+from collections.abc import Sequence
+from threading import Lock
+
 from pyspark.sql import DataFrame
 
 from candlemill.operators import cleaning, reports, summaries
-from candlemill.session import run_together
+from candlemill.operators.lookup import join_on
+from candlemill.session import whole_group_rows
 from candlemill.sources.workspace import freeze
 
 LATEST_BARS = "latest_data_with_indicators"
@@ -21,6 +25,8 @@ DATASETS = {
     LATEST_BARS: (),
 }
 
+_GRAINS = ("all", "year", "month_of_year", "weekday")
+
 
 class NothingToAnalyse(ValueError):
     """Validation left no bar to work with."""
@@ -35,25 +41,30 @@ def require_inliers(correlations: DataFrame) -> DataFrame:
 
 
 class Analysis:
-    """The results for a table of clean bars.
+    """The results for a table of clean bars, from three passes over them.
 
-    One pass, made at once, profiles every calendar period. Most results are views of that profile.
+    The first, made at once, profiles every calendar period, and most results are views of that.
+    The second finds the correlation, and the ``medians`` by ``weekday`` for the datasets and over
+    ``all`` bars for the report. The third fetches the newest bars.
     """
 
-    def __init__(self, bars: DataFrame):
-        profile = summaries.period_profile(bars, "all", "year", "month_of_year", "weekday")
+    def __init__(self, bars: DataFrame, medians: Sequence[str] = ("all", "weekday")):
         self.bars = bars
-        # A median costs far more than the other measures, so it is taken only where it is shown.
-        self.profile = freeze(profile.drop("median_volume"))
+        self.profile = freeze(summaries.period_profile(bars, *_GRAINS))
+        self._longest = self.profile.selectExpr("coalesce(max(bar_count), 0)").first()[0]
+        self._all_short = self._longest <= whole_group_rows(bars.sparkSession)
+        self._medians = medians
+        self._volumes: DataFrame | None = None
+        self._finding_volumes = Lock()
 
     @classmethod
-    def of_feed(cls, raw: DataFrame) -> "Analysis":
+    def of_feed(cls, raw: DataFrame, medians: Sequence[str] = ("all", "weekday")) -> "Analysis":
         """Clean a raw feed and analyse it."""
-        return cls(cleaning.clean_bars(raw, read_often=True))
+        return cls(cleaning.clean_bars(raw, read_often=True), medians)
 
     def require_bars(self) -> "Analysis":
         """Fail if there is no bar to analyse."""
-        if self.profile.isEmpty():
+        if not self._longest:
             raise NothingToAnalyse("No valid bar is left to analyse")
         return self
 
@@ -64,27 +75,36 @@ class Analysis:
             "monthly_stats": lambda: summaries.monthly_stats(self.profile),
             "daily_stats": lambda: summaries.weekday_stats(self.profile),
             "yearly_volatility": lambda: summaries.yearly_volatility(self.profile),
-            "volume_by_day": self.weekday_volumes,
-            CORRELATIONS: lambda: require_inliers(self.correlations()),
-            LATEST_BARS: lambda: reports.latest_enriched_bars(self.bars),
+            "volume_by_day": lambda: summaries.weekday_volumes(self.volumes()),
+            CORRELATIONS: lambda: require_inliers(summaries.volume_correlations(self.volumes())),
+            LATEST_BARS: lambda: reports.latest_enriched_bars(self.bars, all_short=self._all_short),
         }
         return builders[name]()
 
-    def weekday_volumes(self) -> DataFrame:
-        """Volume by weekday, outliers included."""
-        return summaries.weekday_volumes(summaries.period_profile(self.bars, "weekday"))
-
-    def correlations(self) -> DataFrame:
-        """The correlation of volume and price, outliers excluded."""
-        bounds = cleaning.volume_bounds_from_moments(self.profile.where("grain = 'all'"))
-        return summaries.volume_price_correlation(self.bars, bounds)
-
-    def report(self) -> DataFrame:
-        """The closing report, with a row per series."""
-        parts = [self.correlations, lambda: reports.latest_snapshot(self.bars)]
-        return self.report_from(*run_together(self.bars.sparkSession, parts))
-
-    def report_from(self, correlations: DataFrame, snapshot: DataFrame) -> DataFrame:
-        """The closing report, given the correlations and each series' last enriched bar."""
-        volumes = summaries.volume_profile(summaries.period_profile(self.bars, "all"))
-        return reports.summary_report(self.profile, volumes, correlations, snapshot)
+    def volumes(self) -> DataFrame:
+        """The result of the second pass, which is made once however many threads ask."""
+        with self._finding_volumes:
+            if self._volumes is None:
+                details = summaries.volume_details(self.bars, self.profile, self._medians, True)
+                self._volumes = freeze(details)
+        return self._volumes
+
+    def overview(self) -> DataFrame:
+        """Per series, what the report lacks: mean price, overall volatility and volume's spread."""
+        whole = self.profile.where("grain = 'all'")
+        bounds = cleaning.volume_bounds_from_moments(whole)
+        return join_on(whole, bounds, ["symbol"]).selectExpr(
+            "symbol",
+            "bar_count",
+            "avg_price",
+            "volatility AS overall_volatility",
+            "std_volume",
+            "lower_bound",
+            "upper_bound",
+        )
+
+    def report(self, snapshot: DataFrame | None = None) -> DataFrame:
+        """The closing report per series. Pass each one's last enriched bar if that is at hand."""
+        if snapshot is None:
+            snapshot = reports.latest_snapshot(self.bars, self._all_short)
+        return reports.summary_report(self.profile, self.volumes(), snapshot)

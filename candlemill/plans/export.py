@@ -18,7 +18,7 @@ def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def write_datasets(raw: DataFrame, folder: str, names: Iterable[str] = DATASETS) -> None:
     """Clean a raw feed and overwrite the named datasets; fail first if no bar is left."""
-    analysis = Analysis.of_feed(raw).require_bars()
+    analysis = Analysis.of_feed(raw, medians=["weekday"]).require_bars()
 
     def write(name: str) -> None:
         publish(analysis.dataset(name), folder, name)

@@ -1,4 +1,4 @@
-"""The analysis of one instrument's CSV price history, which has neither symbols nor ids."""
+"""The analysis of one instrument's price history, which has neither symbols nor ids."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.bars import VALUES
+from candlemill.functions.formulas import derive
 from candlemill.functions.indicators import STANDARD_INDICATORS, rsi_zone
 from candlemill.operators import charts, drawing, reports
-from candlemill.operators.blocks import newest_rows
+from candlemill.operators.blocks import cut_series, newest_rows
 from candlemill.operators.cleaning import drop_low_outliers, valid_bars
 from candlemill.operators.enrichment import ENRICHED_COLUMNS, prepare
-from candlemill.operators.windows import lookback, with_rolling
+from candlemill.operators.windows import lookback, roll
 from candlemill.plans.analysis import CORRELATIONS, DATASETS, LATEST_BARS, Analysis
 from candlemill.plans.export import audit_export
 from candlemill.session import run_together
@@ -28,20 +29,41 @@ HISTORY_ORDER = ("ts", *VALUES, "bar_id")
 
 @dataclass(frozen=True)
 class HistoryResults:
-    """What ``analyse_history`` wrote, as read back, and the latest year's bars with indicators."""
+    """What ``analyse_series`` wrote, as read back, and the latest year's bars with indicators."""
 
     report: DataFrame
+    profile: DataFrame
     audit: DataFrame
     datasets: dict[str, DataFrame]
     charts: dict[str, DataFrame]
     latest_year: DataFrame
 
 
-def clean_history(spark: SparkSession, input_path: str) -> DataFrame:
-    """The history's clean bars as one series, ordered by ``HISTORY_ORDER``. Text is parsed once."""
-    bars = valid_bars(read_history(spark, input_path))
+def as_series(raw: DataFrame) -> DataFrame:
+    """The valid bars of a table without symbols or ids, in the form that every operator takes.
+
+    ``raw`` has the five values and ``epoch`` or a timestamp ``ts``. It is read once. Pass
+    ``HISTORY_ORDER`` to operators that take an order, to make ties independent of the row order.
+    """
+    timed = raw if "epoch" in raw.columns else derive(raw, epoch="unix_seconds(timestamp(ts))")
     identity = ("'' AS symbol", "monotonically_increasing_id() AS bar_id")
-    return drop_low_outliers(stage(bars.selectExpr(*identity, "ts", *VALUES)))
+    values = (f"double({value}) AS {value}" for value in VALUES)
+    return stage(valid_bars(timed).selectExpr(*identity, "ts", *values))
+
+
+def clean_series(raw: DataFrame) -> DataFrame:
+    """As ``as_series``, without low price outliers."""
+    return drop_low_outliers(as_series(raw))
+
+
+def clean_history(spark: SparkSession, input_path: str) -> DataFrame:
+    """The ``clean_series`` of a CSV history."""
+    return clean_series(read_history(spark, input_path))
+
+
+def profile_series(raw: DataFrame, output_dir: str) -> DataFrame:
+    """Write only the ``profile`` table of ``analyse_series``, and return it as read back."""
+    return _write_profile(Analysis(clean_series(raw)).require_bars(), output_dir)
 
 
 def export_latest_bars(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -53,13 +75,18 @@ def export_latest_bars(spark: SparkSession, input_path: str, output_dir: str) ->
 
 
 def analyse_history(spark: SparkSession, input_path: str, output_dir: str) -> HistoryResults:
-    """Run the whole analysis on a CSV file, a folder of them, or an archive of their lines.
+    """Run ``analyse_series`` on a CSV file, a folder of them, or an archive of their lines."""
+    return analyse_series(read_history(spark, input_path), output_dir)
+
+
+def analyse_series(raw: DataFrame, output_dir: str) -> HistoryResults:
+    """Run the whole analysis on a table of bars without symbols or ids.
 
     ``output_dir`` gets the seven BI datasets as one file each, the tables of three charts under
-    ``charts``, and a one-row ``report``. Every output is overwritten, so a run can be repeated at
-    any point. ``NothingToAnalyse`` is raised before anything is written.
+    ``charts``, and a ``report`` and a ``profile`` of one row each. Every output is overwritten, so
+    a run can be repeated at any point. ``NothingToAnalyse`` is raised before anything is written.
     """
-    analysis = Analysis(clean_history(spark, input_path)).require_bars()
+    spark, analysis = raw.sparkSession, Analysis(clean_series(raw)).require_bars()
     shared = [partial(analysis.dataset, CORRELATIONS), partial(_recent_bars, analysis.bars)]
     correlations, (latest_year, latest) = run_together(spark, shared)
 
@@ -70,19 +97,20 @@ def analyse_history(spark: SparkSession, input_path: str, output_dir: str) -> Hi
         return _write_summary(rows, f"{output_dir}/{name}", DATASETS[name])
 
     def write_chart(name: str) -> DataFrame:
-        points = latest_year.orderBy(*HISTORY_ORDER).select("ts", *charts.CHARTS[name].columns)
+        points = latest_year.select("ts", *charts.CHARTS[name].columns)
         return write_dataset(points, f"{output_dir}/charts/{name}")
 
     def write_report() -> DataFrame:
-        report = analysis.report_from(correlations, latest.where("recency = 1"))
+        report = analysis.report(latest.where("recency = 1"))
         return _write_summary(report, f"{output_dir}/report")
 
     writes = {name: partial(write_bi_dataset, name) for name in DATASETS}
     writes |= {name: partial(write_chart, name) for name in charts.CHARTS}
-    report, *tables = run_together(spark, [write_report, *writes.values()])
-    written = dict(zip(writes, tables))
+    writes |= {"report": write_report, "profile": partial(_write_profile, analysis, output_dir)}
+    written = dict(zip(writes, run_together(spark, writes.values())))
     return HistoryResults(
-        report,
+        written["report"],
+        written["profile"],
         audit_export(spark, output_dir),
         datasets={name: written[name] for name in DATASETS},
         charts={name: written[name] for name in charts.CHARTS},
@@ -98,10 +126,11 @@ def draw_charts(results: HistoryResults, output_dir: str) -> None:
 
 
 def _recent_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The latest year and the newest bars, with indicators that are computed once for both."""
+    """The latest year in order and the newest bars, from one sort and one pass of indicators."""
     columns = (*STANDARD_INDICATORS, rsi_zone())
     needed = charts.latest_year_with_history(bars, reports.LATEST_BAR_COUNT + lookback(columns))
-    recent = stage(with_rolling(needed, columns, HISTORY_ORDER))
+    blocks = cut_series(needed, HISTORY_ORDER, lookback(columns)).gathered_in_order()
+    recent = freeze(roll(blocks, columns).unblocked())
     newest = freeze(newest_rows(recent, reports.LATEST_BAR_COUNT, HISTORY_ORDER))
     return recent.where("in_latest_year"), newest
 
@@ -110,6 +139,10 @@ def _write_summary(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> D
     return write_dataset(in_one_file(rows, sort_by).drop("symbol"), path)
 
 
+def _write_profile(analysis: Analysis, output_dir: str) -> DataFrame:
+    return _write_summary(analysis.overview(), f"{output_dir}/profile")
+
+
 def _write_latest_bars(latest: DataFrame, output_dir: str) -> DataFrame:
     rows = prepare(in_one_file(latest, ["recency"])).selectExpr(*ENRICHED_COLUMNS)
     return write_dataset(rows, f"{output_dir}/{LATEST_BARS}")

@@ -36,6 +36,13 @@ def single_series_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.selectExpr("ts", *VALUES, *enrichment.INDICATOR_COLUMNS)
 
 
+def single_series_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the history's mean close, overall volatility, and volume deviation and bounds."""
+    return history.profile_series(read_bars_csv(spark, data_dir), output_folder(spark, output_dir))
+
+
 def export_latest_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

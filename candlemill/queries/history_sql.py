@@ -22,6 +22,13 @@ HISTORY_REPORT = f"""
 SELECT * EXCLUDE (symbol)
 FROM ({closing_report(_CLEAN, f"SELECT * FROM {_ENRICHED} ORDER BY {_NEWEST_FIRST} LIMIT 1")})"""
 
+SERIES_PROFILE = f"""
+SELECT count(*) AS bar_count, avg(close) AS avg_price,
+    100 * stddev_samp(close) / avg(close) AS overall_volatility, stddev_samp(volume) AS std_volume,
+    CASE WHEN bar_count > 1 THEN greatest(avg(volume) - 3 * std_volume, 0) END AS lower_bound,
+    avg(volume) + 3 * std_volume AS upper_bound
+FROM {_CLEAN}"""
+
 FILE_QUALITY = f"""
 WITH lines AS (
     SELECT file_name, count(*) AS data_lines,

@@ -11,7 +11,7 @@ from candlemill.sources.tables import read_table
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing report: trends, volatility, volume and latest indicators per instrument."""
-    return Analysis.of_feed(read_table(spark, data_dir, "bars")).report()
+    return Analysis.of_feed(read_table(spark, data_dir, "bars"), medians=["all"]).report()
 
 
 def export_bi_datasets(
@@ -54,4 +54,4 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bollinger, MACD and RSI chart of each instrument's latest year, drawn as SVG."""
     bars = read_clean_bars(spark, data_dir)
-    return drawing.draw(charts.chart_series(bars, *charts.CHARTS.values(), ordered=False))
+    return drawing.draw(charts.chart_points(bars, *charts.CHARTS.values()))

@@ -10,12 +10,18 @@ from candlemill.plans.export import publish
 from candlemill.queries.inputs import output_folder, read_clean_bars, read_valid_bars
 from candlemill.sources.datasets import write_dataset
 from candlemill.sources.tables import read_table
+from candlemill.sources.workspace import freeze
 
 
 def _profile(spark: SparkSession, data_dir: str, *grains: str) -> DataFrame:
     return summaries.period_profile(read_clean_bars(spark, data_dir), *grains)
 
 
+def _with_medians(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+    bars = read_clean_bars(spark, data_dir)
+    return summaries.volume_details(bars, freeze(summaries.period_profile(bars, grain)), [grain])
+
+
 def yearly_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the mean, highest and lowest close and the mean volume per year."""
     rows = summaries.yearly_stats(_profile(spark, data_dir, "year"))
@@ -44,7 +50,7 @@ def yearly_volatility(
 
 def volume_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the median, total and mean volume per day of the week, outliers included."""
-    rows = summaries.weekday_volumes(_profile(spark, data_dir, "weekday"))
+    rows = summaries.weekday_volumes(_with_medians(spark, data_dir, "weekday"))
     return publish(rows, output_folder(spark, output_dir), "volume_by_day")
 
 
@@ -58,7 +64,7 @@ def volume_price_correlation(
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extremes, mean, deviation, median and total of volume."""
-    return summaries.volume_profile(_profile(spark, data_dir, "all"))
+    return summaries.volume_profile(_with_medians(spark, data_dir, "all"))
 
 
 def volatility_summary(spark: SparkSession, data_dir: str) -> DataFrame:

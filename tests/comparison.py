@@ -1,5 +1,7 @@
 """Compare Spark results with expected tables, whatever the order of their rows."""
 
+import re
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -9,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.sources.tables import SCHEMAS, table_path
 
@@ -47,6 +49,22 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def executed_steps(spark: SparkSession, query: Callable[[], DataFrame]) -> list[str]:
+    """Run a query, and describe each operator of all the final plans that it ran."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> dict[int, object]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return {each.executionId(): each for each in map(listed.apply, range(listed.size()))}
+
+    earlier = max(executions(), default=-1)
+    query().write.format("noop").mode("overwrite").save()
+    graphs = [store.planGraph(number).allNodes() for number in executions() if number > earlier]
+    nodes = (graph.apply(index) for graph in graphs for index in range(graph.size()))
+    return [re.sub(r"#\d+L?", "", node.desc()) for node in nodes]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows; doubles may differ in the last digits."""
     actual, expected = _plain(actual), _plain(expected)

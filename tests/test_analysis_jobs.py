@@ -7,11 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill.cli import main
+from candlemill.operators.enrichment import with_indicators
+from candlemill.operators.summaries import volume_price_correlation
 from candlemill.plans import export, history
-from candlemill.plans.analysis import DATASETS, LATEST_BARS, NothingToAnalyse
+from candlemill.plans.analysis import DATASETS, LATEST_BARS, NothingToAnalyse, require_inliers
 from candlemill.queries import history_sql, reports_sql
+from candlemill.queries.cleaning import validate_prices
+from candlemill.sources.filesystem import COMMIT_MARKERS
 from candlemill.sources.tables import read_table, table_path
-from tests.builders import MONDAY, bar, table
+from tests.awkward_market import write_tables
+from tests.builders import DAY, MONDAY, bar, bars_of, column, series, table
 from tests.comparison import as_pandas, assert_same_rows, run_sql
 
 
@@ -81,6 +86,47 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_market, tmp_path
     assert "month_name" in spark.read.parquet(str(tmp_path / "labels")).columns
 
 
+def test_the_command_line_gives_a_query_its_output_folder(spark, awkward_market, tmp_path):
+    main(["query", "yearly_stats", awkward_market, "--output", str(tmp_path)])
+    assert data_files(tmp_path / "yearly_stats")
+    with pytest.raises(SystemExit, match="writes nothing"):
+        main(["query", "calendar_labels", awkward_market, "--output", str(tmp_path)])
+
+
+def test_a_table_without_symbols_or_ids_can_be_analysed(spark, tmp_path):
+    rows = [(MONDAY + day * DAY, 9, 40, 5, 10 * day, 2 * day) for day in (3, 1, 2, 0)]
+    plain = spark.createDataFrame(rows, ["ts", "open", "high", "low", "close", "volume"])
+    assert column(with_indicators(history.clean_series(plain)), "sma_7", "ts") == [10, 15, 20]
+    assert history.profile_series(plain, str(tmp_path)).first() == (3, 20, 50, 2, 0, 10)
+    lone = history.profile_series(plain.where("close = 10"), str(tmp_path))
+    assert lone.first() == (1, 10, None, None, None, None)
+    with pytest.raises(NothingToAnalyse):
+        history.profile_series(plain.where("close = 0"), str(tmp_path))
+
+
+def test_the_history_job_also_stores_the_profile(analysed, awkward_market):
+    stored = pq.read_table(data_files(analysed[0] / "profile"))
+    assert_same_rows(stored, run_sql(awkward_market, history_sql.SERIES_PROFILE))
+
+
+def test_validation_reports_the_prices_that_it_keeps(spark, tmp_path):
+    write_tables(tmp_path, bars=series([99, 101] * 30 + [1]))
+    assert validate_prices(spark, str(tmp_path), str(tmp_path)).count() == 60
+    assert spark.read.parquet(str(tmp_path / "clean_prices")).collect() == [("A", 99, 101, 100)]
+
+
+def test_no_volume_inlier_at_all_is_an_error(spark):
+    with pytest.raises(NothingToAnalyse, match="volume outliers"):
+        require_inliers(volume_price_correlation(bars_of(spark, series([5], volumes=[0]))))
+
+
+def test_a_second_export_replaces_the_first(spark, tmp_path):
+    for symbol in ("first", "second"):
+        export.export_feed(table(spark, "bars", series([1, 2], symbol)), str(tmp_path))
+    for name in DATASETS:
+        assert set(pq.read_table(data_files(tmp_path / name))["symbol"].to_pylist()) == {"second"}
+
+
 def test_a_feed_without_valid_bars_fails_before_writing(spark, tmp_path):
     with pytest.raises(NothingToAnalyse):
         export.export_feed(table(spark, "bars", [bar(0, MONDAY, -1)]), str(tmp_path))
@@ -92,7 +138,8 @@ def test_resuming_rewrites_only_what_is_unfinished(spark, awkward_market, tmp_pa
     export.write_datasets(raw, str(tmp_path), ["yearly_stats", "monthly_stats"])
     finished = data_files(tmp_path / "yearly_stats")
     interrupted = data_files(tmp_path / "monthly_stats")
-    (tmp_path / "monthly_stats" / "_SUCCESS").unlink()
+    for marker in COMMIT_MARKERS:
+        (tmp_path / "monthly_stats" / marker).unlink()
     (tmp_path / "daily_stats" / "_temporary").mkdir(parents=True)
 
     audits = {row.dataset: row for row in export.resume_export(raw, str(tmp_path)).collect()}

@@ -5,7 +5,7 @@ from xml.etree import ElementTree
 import numpy as np
 import pytest
 
-from candlemill.operators.charts import CHARTS, WIDTH, Chart
+from candlemill.operators.charts import CHARTS, WIDTH, Chart, with_pixel
 from candlemill.operators.drawing import HEIGHT, draw
 from candlemill.queries import reports, reports_sql
 from tests.comparison import as_pandas, run_sql
@@ -17,9 +17,18 @@ def polylines(svg: str) -> list[np.ndarray]:
     return [np.array([p.split(",") for p in line.get("points").split()], float) for line in lines]
 
 
-def test_each_series_comes_in_time_order(spark, awkward_market, any_size):
+def test_points_come_in_one_order_whether_series_are_cut_or_not(spark, awkward_market, any_size):
     points = as_pandas(reports.rsi_chart_series(spark, awkward_market))
-    assert points.groupby("symbol", dropna=False).ts.is_monotonic_increasing.all()
+    assert points.equals(points.sort_values(["symbol", "ts", "bar_id"], na_position="first"))
+
+
+def test_the_macd_histogram_is_drawn_as_bars_from_zero(spark):
+    points = spark.range(2).selectExpr(
+        "'A' symbol", "timestamp_seconds(id) ts", "0D macd", "0D macd_signal", "2D - 3 * id macd_hist"
+    )
+    (image,) = draw(with_pixel(points), {"macd": CHARTS["macd"]}).collect()
+    paths = [path.get("d") for path in ElementTree.fromstring(image.svg).findall("{*}path")]
+    assert len(polylines(image.svg)) == 2 and "M0,400V0 M750,400V600" in paths
 
 
 def test_every_series_gets_three_charts_that_trace_its_values(spark, awkward_market):
@@ -42,7 +51,7 @@ def test_a_line_keeps_its_direction_within_pixel_columns(spark):
     points = spark.range(30_000).selectExpr(
         "'V' AS symbol", "id AS bar_id", "timestamp_seconds(id) AS ts", "abs(id - 15e3) AS close"
     )
-    (image,) = draw(points, {"price": Chart("Close", ("close",))}).collect()
+    (image,) = draw(with_pixel(points), {"price": Chart("Close", ("close",))}).collect()
     down, up = np.split(polylines(image.svg)[0][:, 1], 2)
     assert np.diff(down).min() >= 0 and np.diff(up).max() <= 0
 
@@ -54,7 +63,7 @@ def test_a_dense_series_is_thinned_without_losing_a_spike(spark):
         "timestamp_seconds(id) AS ts",
         "IF(id = 100000, 50, 10 + sin(id)) AS close",
     )
-    (image,) = draw(points, {"price": Chart("Close", ("close",))}).collect()
+    (image,) = draw(with_pixel(points), {"price": Chart("Close", ("close",))}).collect()
     (line,) = polylines(image.svg)
     assert len(line) == 2 * WIDTH
     assert line[line[:, 1].argmin()].tolist() == [WIDTH / 2, 0]

@@ -1,4 +1,4 @@
-"""Sketched quantiles stay within their rank errors, also for groups that outgrow a sketch."""
+"""Quantiles are exact, and sketched ones stay within their rank errors, in groups of any size."""
 
 import math
 
@@ -6,11 +6,15 @@ import numpy as np
 import pytest
 
 from candlemill.functions.bars import PRICES
+from candlemill.functions.formulas import summarise
 from candlemill.operators import quantiles
-from candlemill.operators.summaries import period_profile, volume_profile
+from candlemill.operators.selection import extent_of, with_brackets
+from candlemill.operators.summaries import period_profile, volume_details, volume_profile
 from candlemill.queries.inputs import read_valid_bars
 from candlemill.queries.summaries import return_quantiles, volume_quantile_rollup
+from candlemill.session import whole_group_rows
 from candlemill.sources.tables import read_table, table_path
+from candlemill.sources.workspace import freeze
 from tests.comparison import as_pandas
 
 
@@ -49,21 +53,34 @@ def assert_ranked(value, values, lowest_rank, highest_rank):
     assert values[max(lowest_rank, 1) - 1] <= value <= values[min(highest_rank, len(values)) - 1]
 
 
-def test_medians_are_exact_in_small_groups_and_close_in_large_ones(spark, data_dir, values_of):
-    profile = period_profile(read_valid_bars(spark, data_dir), "all")
-    for row in volume_profile(profile).collect():
-        middle = math.ceil(row.bar_count / 2)
-        slack = 0 if row.bar_count < 1_000 else math.ceil(row.bar_count / 10_000)
-        assert_ranked(row.median_volume, values_of(row, "volume"), middle - slack, middle + slack)
+def test_medians_are_exact(spark, data_dir, values_of, any_size):
+    bars = read_valid_bars(spark, data_dir)
+    details = volume_details(bars, freeze(period_profile(bars, "all")), ["all"])
+    for row in volume_profile(details).collect():
+        assert row.median_volume == values_of(row, "volume")[(row.bar_count - 1) // 2]
 
 
-def test_return_quantiles_are_within_a_thousandth_of_their_ranks(spark, data_dir, values_of):
+def test_brackets_get_small_despite_ties_outliers_and_narrow_ranges(spark, as_if_huge):
+    values = {
+        "tied": "double(id % 3)",
+        "spiky": "IF(id % 50 = 0, pow(-10, id / 50), id)",
+        "narrow": "1 + id * 3e-16",
+    }
+    stacked = ", ".join(f"'{name}', {formula}" for name, formula in values.items())
+    rows = spark.range(20_000).selectExpr("id AS bar_id", f"stack(3, {stacked}) AS (symbol, x)")
+    groups = freeze(summarise(rows, ["symbol"], **extent_of("x")))
+    for symbol, bracket in with_brackets(groups, rows, ["symbol"], "x", {"median": 0.5}).collect():
+        own = np.sort(as_pandas(rows.where(f"symbol = '{symbol}'")).x)
+        assert bracket.size <= whole_group_rows(spark) or bracket.low == bracket.high
+        assert own[(own >= bracket.low) & (own <= bracket.high)][bracket.rank - 1] == own[9_999]
+
+
+def test_return_quantiles_are_exact(spark, data_dir, values_of, any_size):
     for row in return_quantiles(spark, data_dir).collect():
         returns = values_of(row, "bar_return")
         assert row.bar_count == len(returns)
         for name, level in quantiles.RETURN_QUANTILES.items():
-            rank, slack = math.ceil(level * len(returns)), math.ceil(len(returns) / 1_000)
-            assert_ranked(row[name], returns, rank - slack, rank + slack)
+            assert row[name] == returns[math.ceil(round(level * len(returns), 6)) - 1]
 
 
 def test_small_stored_sketches_give_yearly_and_all_time_quantiles(

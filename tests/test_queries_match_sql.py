@@ -34,6 +34,7 @@ STATEMENTS = {
     history.load_and_preprocess: history_sql.PREPARED_BARS,
     history.single_series_indicators: history_sql.SERIES_INDICATORS,
     history.export_latest_indicators: history_sql.LATEST_ENRICHED_BARS,
+    history.single_series_profile: history_sql.SERIES_PROFILE,
     history.csv_file_quality: history_sql.FILE_QUALITY,
     cleaning.positive_bars: cleaning_sql.POSITIVE_BARS,
     cleaning.validate_prices: cleaning_sql.CLEAN_BARS,

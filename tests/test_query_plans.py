@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from candlemill.queries import history, indicators, market, signals, summaries, trades
+from candlemill.queries import history, indicators, market, reports, signals, summaries, trades
 from candlemill.session import BLOCK_ROWS_SETTING
 from tests.builders import settings
-from tests.comparison import physical_plan
+from tests.comparison import executed_steps, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -27,7 +27,7 @@ def long_series_are_cut(spark):
 def test_all_indicators_share_one_shuffle_and_one_sort_by_block(spark, sample_market, query):
     plan = physical_plan(query(spark, sample_market))
     (shuffle,) = re.findall(r" Exchange (.*)", plan)
-    assert shuffle.startswith("hashpartitioning") and "block" in shuffle
+    assert "slot" in shuffle and "block" in plan
     assert plan.count(" Sort [") == 1
 
 
@@ -44,7 +44,7 @@ def test_validity_checks_reach_the_scan_and_unused_work_is_pruned(spark, sample_
         plan = physical_plan(summaries.volatility_summary(spark, sample_market))
     (scan,) = re.findall("FileScan .*", plan)
     assert "GreaterThan(close,0.0)" in scan and "received_at" not in scan
-    assert "percentile_approx" not in plan
+    assert "sum(volume" not in plan
 
 
 def test_each_csv_line_is_parsed_once(spark, sample_market):
@@ -54,3 +54,22 @@ def test_each_csv_line_is_parsed_once(spark, sample_market):
 def test_top_movers_are_cut_down_before_the_shuffle(spark, sample_market):
     plan = physical_plan(market.daily_top_movers(spark, sample_market))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (reports.summary_report, 4),
+        (reports.export_bi_datasets, 4),
+        (reports.bollinger_chart_series, 3),
+        (reports.chart_images, 3),
+        (history.run_analysis, 0),
+    ],
+)
+def test_reports_scan_the_feed_few_times_and_compute_indicators_once(
+    spark, sample_market, query, scans
+):
+    steps = executed_steps(spark, lambda: query(spark, sample_market))
+    assert sum(step.startswith("FileScan") and "epoch" in step for step in steps) == scans
+    assert sum(step.startswith("Window") and "stddev(close)" in step for step in steps) == 1
+    assert not any(re.match(r"Exchange rangepartitioning\(.*\bts ASC", step) for step in steps)
