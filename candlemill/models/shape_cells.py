@@ -1,8 +1,8 @@
 """Cells for price shapes, which give similar shapes the same join key and need no training.
 
-Prices are close to random walks, whose principal components are cosines of known variance. A shape's
-code is a string of bits, each of which halves the component with the most spread left, as in iSAX
-(Shieh and Keogh, 2008). A cell is a prefix of the code, so shorter prefixes are wider cells.
+Prices are close to random walks, whose principal components are cosines of known variance. Each bit
+of a shape's code halves the component with the most spread left, as in iSAX (Shieh and Keogh,
+2008). A cell is a prefix of the code, so shorter prefixes are wider cells.
 """
 
 import numpy as np

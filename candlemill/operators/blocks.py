@@ -76,7 +76,7 @@ class Blocks:
         return replace(self, rows=self.rows.repartitionById(self.tasks, "slot"), tasks=None)
 
     def gathered_in_order(self) -> "Blocks":
-        """As ``gathered``, so that a window's output is sorted by symbol and ``order`` throughout."""
+        """As ``gathered``, so that a window's whole output is sorted by symbol and ``order``."""
         return replace(
             self, rows=self.rows.repartitionByRange(self.tasks, "symbol", "block"), tasks=None
         )

@@ -23,7 +23,11 @@ def extent_of(column: str) -> dict[str, str]:
 
 
 def with_brackets(
-    groups: DataFrame, rows: DataFrame, keys: Sequence[str], column: str, levels: Mapping[str, float]
+    groups: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    levels: Mapping[str, float],
 ) -> DataFrame:
     """Give frozen groups, which have their ``extent_of`` a column, a bracket for each level."""
     limit = whole_group_rows(rows.sparkSession)

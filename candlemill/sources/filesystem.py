@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root, as other libraries need it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def commit(spark: SparkSession, folder: str) -> None:
     """Record that a write to the folder has returned."""
     write_text(spark, f"{folder}/{COMMIT_MARKERS[0]}", "")
@@ -57,7 +63,7 @@ def make_new_folder(spark: SparkSession, path: str) -> str:
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
-    return system.makeQualified(location).toString()
+    return full_address(spark, path)
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:

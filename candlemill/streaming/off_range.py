@@ -60,7 +60,7 @@ class ArrivalLog:
         self._reach = int(allowance.total_seconds()) + SECONDS_PER_DAY + 1
 
     def add(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """Log a batch. Return the events of the slots that it touches, each with its first batch."""
+        """Log a batch. Return the events of the slots it touches, each with its first batch."""
         new = self._events.write(arrived, batch)
         extents = summarise(
             derive(new, logged_in=f"{batch}L"),

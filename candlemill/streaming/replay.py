@@ -40,7 +40,8 @@ class Feed:
 def table_feed(rows: DataFrame, order_by: str, inbox: str | None = None) -> Feed:
     """A feed of Parquet files, in order of a timestamp or whole-number column without nulls."""
     inbox = _ready_inbox(rows, inbox)
-    stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    reader = rows.sparkSession.readStream.schema(rows.schema)
+    stream = reader.parquet(inbox, recursiveFileLookup=True)
     return Feed(rows, f"bigint({order_by})", stream, inbox, write_dataset)
 
 

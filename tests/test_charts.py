@@ -24,7 +24,7 @@ def test_points_come_in_one_order_whether_series_are_cut_or_not(spark, awkward_m
 
 def test_the_macd_histogram_is_drawn_as_bars_from_zero(spark):
     points = spark.range(2).selectExpr(
-        "'A' symbol", "timestamp_seconds(id) ts", "0D macd", "0D macd_signal", "2D - 3 * id macd_hist"
+        "'A' symbol", "timestamp(id) ts", "0D macd", "0D macd_signal", "2D - 3 * id macd_hist"
     )
     (image,) = draw(with_pixel(points), {"macd": CHARTS["macd"]}).collect()
     paths = [path.get("d") for path in ElementTree.fromstring(image.svg).findall("{*}path")]

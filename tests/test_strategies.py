@@ -51,7 +51,7 @@ def test_a_stop_a_new_purchase_and_the_end_by_hand(spark, tmp_path):
 
 def test_the_ledger_equals_a_plain_loop(spark, any_size):
     chance = np.random.default_rng(0)
-    steps = {"calm": (0, 0.003), "falling": (-0.003, 0.002), "sinking": (-3e-4, 0), "wild": (0, 0.04)}
+    steps = {"calm": (0, 0.003), "down": (-0.003, 0.002), "sinking": (-3e-4, 0), "wild": (0, 0.04)}
     closes = {name: np.exp(chance.normal(*step, 1_500).cumsum()) for name, step in steps.items()}
     rows = [row | {"open": row["close"] * chance.uniform(0.99, 1.01)} for row in market(closes)]
     bars = bars_of(spark, random.Random(0).sample(rows, len(rows)))
@@ -67,7 +67,8 @@ def test_the_ledger_equals_a_plain_loop(spark, any_size):
 
 
 def test_an_index_by_hand(spark):
-    trading = [("A", 29, 10, 3), ("B", 30, 5, 2), ("A", 32, 20, 1), ("A", 125, 1, 1), ("C", 0, 1, 1)]
+    trading = [("A", 29, 10, 3), ("B", 30, 5, 2), ("A", 32, 20, 1), ("A", 125, 1, 1)]
+    trading.append(("unlisted", 0, 1, 1))
     rows = [
         bar(day, MONDAY + day * DAY, close, symbol, volume=float(volume))
         for symbol, day, close, volume in trading
@@ -91,7 +92,8 @@ def plain_index(bars):
 
 
 def test_indices_equal_a_plain_calculation(spark, sample_market):
-    valid, listed = read_valid_bars(spark, sample_market), read_table(spark, sample_market, "instruments")
+    valid = read_valid_bars(spark, sample_market)
+    listed = read_table(spark, sample_market, "instruments")
     bars = as_pandas(valid.join(local_price_spikes(valid), "bar_id", "anti").join(listed, "symbol"))
     bars = bars.sort_values(["ts", "bar_id"]).eval("turnover = close * volume")
     bars["day"] = bars.ts.dt.floor("D")

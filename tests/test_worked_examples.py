@@ -78,7 +78,8 @@ def test_ten_movers_at_most_and_near_ties_go_by_symbol(run):
     closes = {symbol: [1, 2 + n * 1e-12] for n, symbol in enumerate("ABCDEFGHIJK")}
     closes |= {"down": [2, 1], "flat": [1, 1], None: [1, 9]}
     found = run(markets.daily_top_movers, "side place symbol", market(closes, DAY))
-    assert found == [*(("gainer", *mover) for mover in enumerate("ABCDEFGHIJ", 1)), ("loser", 1, "down")]
+    gainers = [("gainer", *mover) for mover in enumerate("ABCDEFGHIJ", 1)]
+    assert found == [*gainers, ("loser", 1, "down")]
 
 
 def test_beta_starts_with_the_twentieth_paired_day(run):
@@ -90,7 +91,8 @@ def test_beta_starts_with_the_twentieth_paired_day(run):
 
 
 def test_returns_need_the_day_or_month_just_before(run):
-    bars = [bar(day, MONDAY + day * DAY, close) for day, close in [(30, 1), (31, 2), (32, 2), (99, 3)]]
+    closes = {30: 1, 31: 2, 32: 2, 99: 3}
+    bars = [bar(day, MONDAY + day * DAY, close) for day, close in closes.items()]
     columns = "month(month_start) return_days annual_volatility month_return"
     found = run(markets.monthly_return_volatility, columns, bars)
     assert found == [(1, 0, None, None), (2, 2, approx(sqrt(365 / 2)), 1), (4, 0, None, None)]
@@ -104,7 +106,7 @@ def test_a_trend_needs_two_times_and_a_fit_needs_two_prices(run):
 
 def test_each_kind_of_line_is_counted_and_overlap_is_between_files(run):
     files = {
-        "a": ["header", "1.5,1,1,1,1,1", "2,1,1,1,1,1", "2,1,1,1,1,1", "  ", "3,1", "4,NaN,1,1,1,1"],
+        "a": ["header", "1.5,1,1,1,1,1", *["2,1,1,1,1,1"] * 2, "  ", "3,1", "4,NaN,1,1,1,1"],
         "b": ["header", '"1", 2,2,2,2,2,extra', "2,0,1,1,1,1"],
         "c": ["header"],
     }
@@ -135,7 +137,8 @@ def test_spikes_beyond_a_tenth_and_the_median_of_an_even_count(run):
 def test_true_range_spans_a_jump_and_a_flat_channel_has_no_stochastic(run):
     bars = [bar(0, MONDAY, 10), bar(1, MONDAY + MINUTE, 15, high=14.0, low=13.0)]
     columns = "true_range atr_14 channel_high channel_low stochastic_14"
-    assert run(indicators.range_indicators, columns, bars) == [(0, 0, 10, 10, None), (4, 2, 14, 10, 125)]
+    found = run(indicators.range_indicators, columns, bars)
+    assert found == [(0, 0, 10, 10, None), (4, 2, 14, 10, 125)]
 
 
 def test_on_balance_volume_skips_flat_bars_and_runs_across_years(run):
