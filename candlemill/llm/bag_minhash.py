@@ -4,7 +4,7 @@ Weights are whole numbers. Each unit of an element's weight runs a Poisson proce
 element and the unit alone, whose points fall into random slots. A slot keeps its earliest point.
 
 Units aren't visited one by one. One process stands for a whole range of them, and is split in two
-only if it has a point early enough to matter, so a heavy element costs little more than a light one.
+only if it has a point early enough to matter, so a heavy element costs little extra.
 """
 
 import math
@@ -37,7 +37,9 @@ class _Processes(NamedTuple):
         return _Processes(*(column[chosen] for column in self))
 
 
-def signatures(elements: np.ndarray, weights: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarray:
+def signatures(
+    elements: np.ndarray, weights: np.ndarray, sizes: np.ndarray, slots: int
+) -> np.ndarray:
     """A row of ``slots`` times for each bag; bags of ``sizes`` 64-bit elements lie end to end.
 
     Only points before a horizon are drawn. It is pushed back for the bags that it leaves with an
@@ -92,8 +94,8 @@ def _draw_points(units: _Processes, horizon: np.ndarray, earliest: np.ndarray) -
         random = mix(states)
         waited = offsets_of(_wait(random))
         origin = units.time - waited[offsets[:-1]]
-        slot = ((random & 0xFFFF) * slots >> 16).view(np.int64)
-        np.minimum.at(earliest.ravel(), (units.bag * slots)[unit] + slot, origin[unit] + waited[:-1])
+        cells = (units.bag * slots)[unit] + ((random & 0xFFFF) * slots >> 16).view(np.int64)
+        np.minimum.at(earliest.ravel(), cells, origin[unit] + waited[:-1])
         units = units._replace(seed=states[offsets[1:] - 1], time=origin + waited[offsets[1:]])
         units = units.only(units.time <= horizon[units.bag])
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Batches, by_size, flat, mix, offsets_of, words_of
-from candlemill.llm.corpus import texts_of
+from candlemill.llm.corpus import most_frequent, texts_of
 from candlemill.llm.exchange import (
     CONTEXT_SCHEMA,
     MOST_WORDS,
@@ -88,7 +88,7 @@ def fit_class_model(
         counts = texts.mapInArrow(_count_words, "word binary, n long")
         vocabulary = stage(counts.groupBy("word").agg(F.sum("n").alias("n")))
         short = vocabulary.where(F.length("word") <= _LONGEST_BROADCAST_WORD)
-        top = short.orderBy(F.desc("n"), "word").limit(broadcast_words).toArrow()
+        top = most_frequent(short, "word", broadcast_words)
         lexicon = spark.sparkContext.broadcast(
             (top["word"].combine_chunks(), top["n"].to_numpy(), clustered_words)
         )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +39,24 @@ def as_documents(rows: DataFrame, like: DataFrame) -> DataFrame:
     columns["text"] = F.col("new_text")
     if "n_chars" in columns:
         length = F.length("new_text").cast(like.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.expr("new_text != text"), length).otherwise(columns["n_chars"])
+        changed = F.col("new_text") != F.col("text")
+        columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def most_frequent(counts: DataFrame, key: str, limit: int) -> pa.Table:
+    """The ``limit`` rows of greatest ``n``, then least ``key``, from a stored table of any size.
+
+    A count by powers of two comes first, so that each task needn't offer ``limit`` rows.
+    """
+    octave, least, above = F.floor(F.log2("n")), 0, 0
+    for least, size in sorted(counts.groupBy(octave).count().collect(), reverse=True):
+        above += size
+        if above >= limit:
+            break
+    return counts.where(octave >= least).orderBy(F.desc("n"), key).limit(limit).toArrow()
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``; Catalyst would copy it into each pass of a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

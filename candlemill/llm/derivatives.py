@@ -68,7 +68,7 @@ def _derived_from(source: Record) -> Iterator[Record]:
     stated = {name.lower(): value for name, value in source.headers}
     if stated.get("warc-type") != "response":
         return
-    source_id = stated.get("warc-record-id") or _record_id(f"{source.headers} {digest(source.block)}")
+    source_id = stated.get("warc-record-id") or _record_id(repr(tuple(source)))
     inherited = [(name, stated[name.lower()]) for name in _INHERITED if name.lower() in stated]
 
     def record(kind: str, content_type: str, content: str) -> Record:
@@ -91,7 +91,9 @@ def _derived_from(source: Record) -> Iterator[Record]:
         yield record("conversion", "text/plain; charset=utf-8", page.text)
 
 
-def _envelope(source: Record, stated: dict[str, str], response: Response, page: Page | None) -> dict:
+def _envelope(
+    source: Record, stated: dict[str, str], response: Response, page: Page | None
+) -> dict:
     digests = {"block": digest(source.block), "payload": digest(response.payload)}
     claims = [(stated.get(f"warc-{part}-digest", ""), value) for part, value in digests.items()]
     # Digests of another algorithm or alphabet have another length, and can't be checked.

@@ -51,7 +51,8 @@ def count_contexts(cycles: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 def merge_contexts(partial_counts: DataFrame) -> DataFrame:
     """Add up the rows of ``count_contexts`` to one for each word."""
-    return partial_counts.repartition("word").sortWithinPartitions("word").mapInArrow(_merge, CONTEXT_SCHEMA)
+    by_word = partial_counts.repartition("word").sortWithinPartitions("word")
+    return by_word.mapInArrow(_merge, CONTEXT_SCHEMA)
 
 
 def cluster(contexts: DataFrame, n_words: int, n_classes: int, rounds: int) -> Clustering:
@@ -113,7 +114,7 @@ def _rows(batches: Batches, count_type: str) -> Iterator[tuple[int, np.ndarray,
     for batch in batches:
         contexts, offsets = flat(batch["contexts"], "<u2")
         counts, _ = flat(batch["counts"], count_type)
-        for word, (start, end) in zip(batch["word"].to_numpy().tolist(), pairwise(offsets.tolist())):
+        for word, (start, end) in zip(batch["word"].to_pylist(), pairwise(offsets.tolist())):
             yield word, contexts[start:end], counts[start:end]
 
 
@@ -132,7 +133,9 @@ def _merge(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(merged, schema)
 
 
-def _by_class(classes: np.ndarray, size: int, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _by_class(
+    classes: np.ndarray, size: int, contexts: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     """For each class, how often it follows the word and how often it precedes it."""
     return np.bincount(2 * classes[contexts >> 1] + (contexts & 1), counts, 2 * size).reshape(-1, 2)
 

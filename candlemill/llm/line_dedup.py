@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -53,15 +53,18 @@ def keep_bitmaps(
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Each row with its bitmap's columns and ``new_text``, its kept lines."""
-    kept = let(
-        F.split("text", "\n"),
-        lambda lines: F.transform("keep_runs", lambda run: F.slice(lines, run.start + 1, run.length)),
-    )
+
+    def kept(lines: Column) -> Column:
+        runs = F.transform("keep_runs", lambda run: F.slice(lines, run.start + 1, run.length))
+        return F.array_join(F.flatten(runs), "\n")
+
     rows = keyed_texts(docs, other_columns(docs)).join(bitmaps.hint("shuffle_hash"), DOCUMENT_KEY)
-    return rows.withColumn("new_text", F.array_join(F.flatten(kept), "\n"))
+    return rows.withColumn("new_text", let(F.split("text", "\n"), kept))
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 2, keep_first: bool = True) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_documents: int = 2, keep_first: bool = True
+) -> DataFrame:
     """The documents without the lines that ``keep_bitmaps`` drops; an emptied document stays."""
     return as_documents(apply_bitmaps(docs, keep_bitmaps(docs, min_documents, keep_first)), docs)
 

@@ -38,7 +38,8 @@ class MultiIndex:
         substrings = codes.view("<u2")
         self._tables = _KEYS * np.arange(substrings.shape[1])
         self._rows = np.argsort(substrings.T, kind="stable").ravel()
-        sizes = np.bincount((substrings + self._tables).ravel(), minlength=_KEYS * len(self._tables))
+        keys = (substrings + self._tables).ravel()
+        sizes = np.bincount(keys, minlength=_KEYS * len(self._tables))
         self._filled, self._offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
         flipped = np.bitwise_count(np.arange(_KEYS))
         self._flips = [np.flatnonzero(flipped == count) for count in range(SUBSTRING_BITS + 1)]

@@ -6,7 +6,7 @@ the original vectors, until a better vector is unlikely to lie further out. The
 the data: small among close neighbours, large where there are none.
 
 Vectors that are null, zero, or hold a null or non-finite component take no part, nor do rows
-without an id or vectors of another length than most. Of rows that share an id, the least counts.
+without an id or vectors of another length than most. Of rows with one id, the least counts.
 """
 
 import math
@@ -46,7 +46,8 @@ def build_index(vectors: DataFrame, bits: int = 128, sample_size: int = 10_000)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == dimensions)
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+    lot = F.pmod(F.xxhash64("vec_id"), F.lit(size + 1))
+    sample = usable.where(lot < sample_size).orderBy(lot, "vec_id").limit(sample_size).toArrow()
     rotation = learn_rotation(_matrix(sample, dimensions), bits)
     return VectorIndex(stage(_coded(usable, rotation)), rotation, size)
 
@@ -83,7 +84,8 @@ def nearest(
         "query_id long, vec_id long, score double",
     )
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
-    return derive(found, rank=rank).where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
+    best = derive(found, rank=rank).where(f"rank <= {k}")
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

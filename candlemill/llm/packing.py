@@ -75,7 +75,7 @@ class _Piece(NamedTuple):
     doc_id: int
     start: int
     length: int
-    doc_ids: bytes
+    all_ids: bytes
 
 
 def shards_for(docs: DataFrame) -> int:
@@ -87,7 +87,7 @@ def pack(tokens: DataFrame, shards: int, capacity: int = 2048, least_gap: int =
     """Pack the result of ``tokenize``. No document is cut for a gap below ``least_gap``.
 
     Each piece has its ``doc_id``, its ``start`` among the document's ``doc_tokens``, its ``length``
-    and ``ids``, and its ``offset`` in the sequence ``sequence_id``. Documents arrive in the order of
+    and ``ids``, and its ``offset`` in the sequence ``sequence_id``. Documents arrive in order of
     a hash of their id, however the input is partitioned. A repeated row is packed each time.
     """
     arrival = F.xxhash64("doc_id")
@@ -103,7 +103,8 @@ def sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame
     """Join pieces: ``sequence_id``, their ``offsets``, ``n_tokens``, and the padded ``ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     joined = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
-    padding = f"unhex(repeat('{pad_id.to_bytes(_ID_BYTES, 'little').hex()}', {capacity} - n_tokens))"
+    pad = pad_id.to_bytes(_ID_BYTES, "little").hex()
+    padding = f"unhex(repeat('{pad}', {capacity} - n_tokens))"
     ids = f"reduce(pieces.ids, X'', (before, next) -> before || next) || {padding} AS ids"
     return joined.selectExpr("sequence_id", "pieces.offset AS offsets", "n_tokens", ids)
 
@@ -114,10 +115,11 @@ def _pack_shard(
     shard, levels = TaskContext.get().partitionId(), LevelArray(capacity)
 
     def placed(piece: _Piece) -> tuple:
-        doc_id, start, length, doc_ids = piece
+        doc_id, start, length, all_ids = piece
         sequence, offset = levels.place(length)
-        ids = doc_ids[_ID_BYTES * start : _ID_BYTES * (start + length)]
-        return doc_id, start, length, len(doc_ids) // _ID_BYTES, sequence * shards + shard, offset, ids
+        ids = all_ids[_ID_BYTES * start : _ID_BYTES * (start + length)]
+        doc_tokens, sequence_id = len(all_ids) // _ID_BYTES, sequence * shards + shard
+        return doc_id, start, length, doc_tokens, sequence_id, offset, ids
 
     pieces = _with_last_cut_to_fit(_arrivals(batches, capacity), levels, max(least_gap, 1))
     for rows in batched(map(placed, pieces), 1_000):
@@ -136,12 +138,12 @@ def _with_last_cut_to_fit(
     pieces: Iterable[_Piece], levels: LevelArray, least_gap: int
 ) -> Iterator[_Piece]:
     """Pass pieces on to be placed, but hold back enough of them to fill the gaps at the end."""
-    waiting, waiting_tokens = deque(), 0
+    waiting, in_hand = deque(), 0
     for piece in pieces:
         waiting.append(piece)
-        waiting_tokens += piece.length
-        while waiting and waiting_tokens - waiting[0].length >= levels.spare_tokens + levels.capacity:
-            waiting_tokens -= waiting[0].length
+        in_hand += piece.length
+        while waiting and in_hand - waiting[0].length >= levels.spare_tokens + levels.capacity:
+            in_hand -= waiting[0].length
             yield waiting.popleft()
     for piece in waiting:
         while least_gap <= (gap := levels.widest_gap()) < piece.length:

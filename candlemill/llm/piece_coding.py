@@ -100,4 +100,4 @@ def _encode(shared: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _decode(shared: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"doc_id": batch["doc_id"], "text": _codec(shared).decode(batch["ids"])})
+        yield batch.set_column(1, "text", _codec(shared).decode(batch["ids"]))

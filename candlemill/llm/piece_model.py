@@ -68,4 +68,5 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
     while stream.tell() < len(message):
         number, wire_type = divmod(varint(), 8)
-        yield number, stream.read({1: 8, 5: 4}.get(wire_type) or varint()) if wire_type else varint()
+        fixed_size = {1: 8, 5: 4}.get(wire_type)
+        yield number, stream.read(fixed_size or varint()) if wire_type else varint()

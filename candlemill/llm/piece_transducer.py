@@ -4,9 +4,9 @@
 
 The ids are the output of the shortest path in the tropical semiring, where weights add along a path
 and the least total wins. A unigram model puts its costs on the lexicon and needs no grammar. A BPE
-model's scores are merge priorities, which no sum reproduces. Its result is the one sequence in which
-no two neighbours would have merged otherwise (Berglund and van der Merwe, 2023), so its grammar has
-a state for each piece and gives all other pairs an infinite weight.
+model's scores are merge priorities, which no sum reproduces. Its result is the one sequence in
+which no two neighbours would have merged otherwise (Berglund and van der Merwe, 2023), so its
+grammar has a state for each piece and gives all other pairs an infinite weight.
 """
 
 from itertools import pairwise
@@ -21,6 +21,9 @@ from candlemill.llm.piece_model import SPACE_MARK, PieceModel
 
 _SPACE = 0x20
 _NO_PIECE = -1
+
+# The empty input, on which a state of the lexicon writes its piece.
+_PIECE = ""
 _MOST_GRAMMAR_ARCS = 500_000
 
 # The normaliser's state is what it read last, and its input is a space or anything else.
@@ -68,7 +71,7 @@ class MergeGrammar(dict):
         return weight
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Replay both pieces' merges in their order, and see whether one across them comes first."""
+        """Replay both pieces' merges in order, and see whether one across them comes first."""
         lefts, rights = iter(self._history(left)), iter(self._history(right))
         (left_cost, _, last), (right_cost, first, _) = next(lefts), next(rights)
         while True:
@@ -100,7 +103,7 @@ class MergeGrammar(dict):
 
 
 class PieceTransducer:
-    """The lexicon, a trie whose final states write a piece and return to its root, and the grammar."""
+    """The lexicon, a trie that writes a piece on each return to its root, and the grammar."""
 
     def __init__(self, model: PieceModel):
         self.normaliser = Normaliser(model)
@@ -117,7 +120,7 @@ class PieceTransducer:
             state = self._root
             for character in piece:
                 state = state.setdefault(character, {})
-            state[""] = number, weights[-1]
+            state[_PIECE] = number, weights[-1]
             for pair in pairwise(piece.encode()):
                 self._inside_piece[pair] = True
         self._fallback_weight = max(weights) + 10
@@ -133,15 +136,15 @@ class PieceTransducer:
         """
         distances = [0.0] + [inf] * len(text)
         arrivals = [(0, _NO_PIECE)] * len(distances)
-        root, grammar = self._root, self._grammar
+        root, grammar, fallback = self._root, self._grammar, self._fallback_weight
         for start, character in enumerate(text):
             distance, previous = distances[start], arrivals[start][1]
             state, end = root.get(character), start + 1
-            if (state is None or "" not in state) and distance + self._fallback_weight < distances[end]:
-                distances[end], arrivals[end] = distance + self._fallback_weight, (start, _NO_PIECE)
+            if (state is None or _PIECE not in state) and distance + fallback < distances[end]:
+                distances[end], arrivals[end] = distance + fallback, (start, _NO_PIECE)
             while state is not None:
-                if "" in state:
-                    piece, weight = state[""]
+                if _PIECE in state:
+                    piece, weight = state[_PIECE]
                     total = distance + weight
                     if total < distances[end] and (grammar is None or not grammar[previous, piece]):
                         distances[end], arrivals[end] = total, (start, piece)

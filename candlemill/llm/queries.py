@@ -63,10 +63,13 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return piece_coding.encode_pieces(read_corpus_table(spark, data_dir), tokenizer_file(PIECE_MODEL))
+    docs = read_corpus_table(spark, data_dir)
+    return piece_coding.encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
-def token_file_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_file_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents' token ids as binary files, and report what those hold."""
     folder = output_dir or new_folder(spark, "tokens")
     tokens = tokenize(read_corpus_table(spark, data_dir), tokenizer_file(BYTE_TOKENIZER), end_id=2)
@@ -99,4 +102,5 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others of largest inner product."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return neighbours.nearest(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+    index = neighbours.build_index(vectors)
+    return neighbours.nearest(index, vectors.where("vec_id % 20 = 0"), k=20)

@@ -7,8 +7,9 @@
 4. The repeats go back to every copy of their stretch and are merged per document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,21 @@ from candlemill.llm.batches import (
     run_starts,
     whole_groups,
 )
-from candlemill.llm.corpus import DOCUMENT_KEY, as_documents, keyed_texts, let, other_columns
-from candlemill.llm.scratch import scratch
+from candlemill.llm.corpus import (
+    DOCUMENT_KEY,
+    as_documents,
+    keyed_texts,
+    let,
+    most_frequent,
+    other_columns,
+)
+from candlemill.llm.scratch import Hold, scratch
 from candlemill.llm.stretches import Dealer
 from candlemill.llm.suffix_sort import suffix_ranks
 from candlemill.sources.workspace import stage
 
+SpanTest = Callable[[Column], Column]
+
 _STRETCH = ["bucket", "content"]
 _OCCURRENCE = [*_STRETCH, *DOCUMENT_KEY, "start", "suffixes", "lead", "copies"]
 
@@ -44,17 +54,17 @@ _SORTED_BYTES = 1 << 20
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """The key of each document that has repeats, and the ``starts`` and ``ends`` of their spans.
+    """The key of each document that has repeats, and its ``spans`` from ``start`` to ``end``.
 
     A byte of a text's UTF-8 form is in a span if it lies in a string of ``min_bytes`` that also
-    starts at another place, in any document. Spans are as long as they can be, and end before their
-    ``ends``. Repeated rows are one document, and no repeat of each other.
+    starts at another place, in any document. Spans are as long as they can be, and exclude their
+    ``end``. Repeated rows are one document, and no repeat of each other.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = keyed_texts(docs)
     with scratch(docs.sparkSession) as hold:
-        deal = partial(_deal, min_bytes, _crowded_buckets(texts, min_bytes))
+        deal = partial(_deal, min_bytes, _crowded_buckets(texts, min_bytes, hold))
         dealt = hold(texts.mapInArrow(deal, ", ".join(f"{name} long" for name in _OCCURRENCE)))
         sizes = dealt.groupBy("bucket").agg(F.sum("copies").alias("size"))
         shared = hold(dealt.join(hold(sizes.where("size > 1")), "bucket", "semi"))
@@ -70,62 +80,86 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         return stage(_merged(spans))
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each row with ``n_spans`` and what is left outside them.
+def cut_spans(docs: DataFrame, spans: DataFrame, only: SpanTest | None = None) -> DataFrame:
+    """Each row with ``n_spans`` and what is left outside them; ``only`` picks spans by their text.
 
     ``kept_bytes`` is exactly that. ``new_text`` also lacks the rest of any character that was cut.
     """
     rows = keyed_texts(docs, other_columns(docs))
     rows = rows.join(spans.hint("shuffle_hash"), DOCUMENT_KEY, "left")
-    starts, ends = (F.coalesce(name, F.array()) for name in ("starts", "ends"))
+    encoded, own = F.col("text").cast("binary"), F.coalesce("spans", F.array())
+
+    def chosen(data: Column) -> Column:
+        if only is None:
+            return own
+        return F.filter(own, lambda span: only(_between(data, span.start, span.end)))
+
+    def exactly(data: Column) -> Column:
+        return _outside(data, chosen(data).start, chosen(data).end).cast("binary")
 
     def in_whole_characters(data: Column) -> Column:
-        wider_starts = F.transform(starts, lambda at: _character_bound(data, at, -1))
-        return _outside(data, wider_starts, F.transform(ends, lambda at: _character_bound(data, at, 1)))
+        starts = F.transform(chosen(data).start, lambda at: _character_bound(data, at, -1))
+        ends = F.transform(chosen(data).end, lambda at: _character_bound(data, at, 1))
+        return _outside(data, starts, ends)
 
-    encoded = F.col("text").cast("binary")
     return rows.withColumns(
         {
-            "n_spans": F.size(starts).cast("long"),
-            "kept_bytes": let(encoded, lambda data: _outside(data, starts, ends)).cast("binary"),
+            "n_spans": F.size(let(encoded, chosen)).cast("long"),
+            "kept_bytes": let(encoded, exactly),
             "new_text": let(encoded, in_whole_characters),
         }
     )
 
 
-def drop_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """The documents without any of their ``repeated_spans``; an emptied document stays."""
-    return as_documents(cut_spans(docs, repeated_spans(docs, min_bytes)), docs)
+def drop_repeated_spans(
+    docs: DataFrame, min_bytes: int = 400, only: SpanTest | None = None
+) -> DataFrame:
+    """The documents without their ``repeated_spans``; an emptied document stays."""
+    return as_documents(cut_spans(docs, repeated_spans(docs, min_bytes), only), docs)
 
 
-def _crowded_buckets(texts: DataFrame, window: int) -> np.ndarray:
+def _crowded_buckets(texts: DataFrame, window: int, hold: Hold) -> np.ndarray:
     """The buckets with the most different stretches."""
 
     def survey(batches: Batches) -> Iterator[pa.RecordBatch]:
         dealer = Dealer(window)
-        for batch in by_size(batches, "text", _DEALT_BYTES):
-            for columns in dealer.at_every_level(*flat(batch["text"])):
+        for _, data, offsets in _segments(batches, window):
+            for columns in dealer.at_every_level(data, offsets.clip(0, len(data))):
                 yield pa.record_batch(list(columns), _STRETCH)
 
     sample = texts.where(F.col("text_hash") % _SAMPLED_ONE_IN == 0).select("text")
     stretches = sample.mapInArrow(survey, "bucket long, content long").distinct()
-    sizes = stretches.groupBy("bucket").count().where(F.col("count") >= _CROWDED_IN_SAMPLE)
-    largest = sizes.orderBy(F.desc("count"), "bucket").limit(_MOST_CROWDED)
-    return np.array([row.bucket for row in largest.collect()], np.int64)
+    sizes = stretches.groupBy("bucket").agg(F.count("*").alias("n"))
+    crowded = hold(sizes.where(F.col("n") >= _CROWDED_IN_SAMPLE))
+    return np.sort(most_frequent(crowded, "bucket", _MOST_CROWDED)["bucket"])
+
+
+def _segments(batches: Batches, window: int) -> Iterator[tuple]:
+    """Batches with their flat texts, in parts of bounded size that hold each window once."""
+    for batch in by_size(batches, "text", _DEALT_BYTES):
+        data, offsets = flat(batch["text"])
+        for first in range(0, max(len(data), 1), 2 * _DEALT_BYTES):
+            yield batch, data[first : first + 2 * _DEALT_BYTES + window - 1], offsets - first
 
 
 def _deal(window: int, crowded: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
     dealer = Dealer(window)
     for large in by_size(batches, "text", 64 * _DEALT_BYTES):
-        small = by_size([large], "text", _DEALT_BYTES)
-        yield pa.concat_batches([b for batch in small for b in _occurrences(dealer, batch, crowded)])
+        parts = (_occurrences(dealer, crowded, *part) for part in _segments([large], window))
+        yield pa.concat_batches(list(chain.from_iterable(parts)))
 
 
-def _occurrences(dealer: Dealer, batch: pa.RecordBatch, crowded: np.ndarray) -> Batches:
+def _occurrences(
+    dealer: Dealer,
+    crowded: np.ndarray,
+    batch: pa.RecordBatch,
+    data: np.ndarray,
+    offsets: np.ndarray,
+) -> Iterator[pa.RecordBatch]:
     """A row for each stretch. In periodic text, one row stands for ``copies`` in succession."""
-    data, offsets = flat(batch["text"])
     keys = [batch[name].to_numpy() for name in DOCUMENT_KEY]
-    for (start, count, anchor), buckets, contents in dealer.deal(data, offsets, crowded):
+    dealt = dealer.deal(data, offsets.clip(0, len(data)), crowded)
+    for (start, count, anchor), buckets, contents in dealt:
         row = np.searchsorted(offsets, start, "right") - 1
         skipped = start + count - np.cumsum(count)
         bounds = run_bounds(buckets, contents, row, skipped)
@@ -165,7 +199,8 @@ def _sort_buckets(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         counts = np.diff(offsets) - window + 1
         stretch, step = owners_of(counts), ranges(0, counts)
         # Equal windows have their anchor at the same lead, so each lead is a bucket of its own.
-        leads = np.cumsum(run_starts(batch["bucket"].to_numpy())) * window + batch["lead"].to_numpy()
+        buckets = np.cumsum(run_starts(batch["bucket"].to_numpy()))
+        leads = buckets * window + batch["lead"].to_numpy()
         ranks = suffix_ranks(text, offsets[stretch] + step, leads[stretch] - step, window)
         weights = 1 + batch["copied"].to_numpy(zero_copy_only=False)
         ties = np.bincount(ranks, weights[stretch])[ranks] > 1
@@ -180,11 +215,15 @@ def _merged(spans: DataFrame) -> DataFrame:
     documents = spans.groupBy(*DOCUMENT_KEY).agg(
         *(F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end"))
     )
-    return documents.selectExpr(
-        *DOCUMENT_KEY,
-        "filter(starts, (at, i) -> i = 0 OR at > get(ends, i - 1)) AS starts",
-        "filter(ends, (at, i) -> i = size(ends) - 1 OR at < get(starts, i + 1)) AS ends",
-    )
+    merged = """zip_with(
+        filter(starts, (at, i) -> i = 0 OR at > get(ends, i - 1)),
+        filter(ends, (at, i) -> i = size(ends) - 1 OR at < get(starts, i + 1)),
+        (start, stop) -> named_struct('start', start, 'end', stop))"""
+    return documents.selectExpr(*DOCUMENT_KEY, f"{merged} AS spans")
+
+
+def _between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, end - start).cast("string")
 
 
 def _outside(data: Column, starts: Column, ends: Column) -> Column:
@@ -192,7 +231,7 @@ def _outside(data: Column, starts: Column, ends: Column) -> Column:
     pieces = F.zip_with(
         F.array_prepend(ends, F.lit(0).cast("long")),
         F.array_append(starts, F.length(data).cast("long")),
-        lambda first, end: F.substring(data, first + 1, end - first).cast("string"),
+        lambda start, end: _between(data, start, end),
     )
     return F.array_join(pieces, "")
 

@@ -53,16 +53,22 @@ class Dealer:
             yield buckets, self._contents(stretches)
 
     def deal(self, data: np.ndarray, offsets: np.ndarray, crowded: np.ndarray) -> Iterator[tuple]:
-        """Stretches that cover all suffixes, with buckets that aren't crowded and content hashes."""
+        """Stretches that cover all suffixes, with their buckets and content hashes.
+
+        ``crowded`` lists in ascending order the buckets to split.
+        """
         stretches = self._anchored(data, offsets)
         for width in self._widths:
             stretches, buckets = self._split(stretches, width)
             contents = self._contents(stretches)
-            stays = ~np.isin(buckets, crowded) | (width == 1)
+            is_crowded = crowded.searchsorted(buckets) < crowded.searchsorted(buckets, "right")
+            stays = ~is_crowded | (width == 1)
             yield stretches.only(stays), buckets[stays], contents[stays]
+            if stays.all():
+                return
             stretches, contents = stretches.only(~stays), contents[~stays]
             # Copies find each other by content, so only one of them need be split.
-            _, one, kind, copies = np.unique(contents, True, True, True)
+            _, one, kind, copies = np.unique_all(contents)
             copied = copies[kind] > 1
             yield stretches.only(copied), contents[copied], contents[copied]
             stretches = stretches.only(one)
@@ -99,7 +105,7 @@ class Dealer:
         np.cumsum(data * self._powers[: len(data)], out=self._sums[1:])
 
     def _split(self, stretches: Stretches, width: int) -> tuple[Stretches, np.ndarray]:
-        """Cut stretches where the lead passes a multiple of ``width``, and hash the parts' cores."""
+        """Cut stretches where the lead passes a multiple of ``width``, and hash their cores."""
         longest = stretches.anchor - stretches.start
         lowest = (longest - stretches.count + 1) // width
         parts = longest // width - lowest + 1

@@ -19,7 +19,9 @@ _COMPARED_AT_ONCE = 1 << 18
 _LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
 
 
-def suffix_ranks(text: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int) -> np.ndarray:
+def suffix_ranks(
+    text: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int
+) -> np.ndarray:
     """Each suffix's place in the order of bucket and first ``depth`` bytes, which it must have.
 
     Equal suffixes share the first of their places, so sorting by rank gives the suffix array.

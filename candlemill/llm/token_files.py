@@ -28,7 +28,7 @@ from candlemill.llm.files import open_file, publish
 from candlemill.llm.scratch import scratch
 from candlemill.llm.stream_vbyte import GROUP
 from candlemill.llm.tokenizing import ID_TYPE
-from candlemill.sources.filesystem import make_new_folder, read_back
+from candlemill.sources.filesystem import full_address, make_new_folder, read_back
 
 MAGIC = b"TOKSVB1\n"
 
@@ -60,13 +60,12 @@ def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 16_
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` again, with ``start``: how many ids come before."""
     manifest = read_back(spark.read.schema(_MANIFEST), f"{folder}/_manifest")
-    files = manifest.selectExpr(
-        "regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), "
-        "'_manifest/[^/]*$', file) AS path",
-        "sum(n_tokens) OVER (ORDER BY first_doc_id) - n_tokens AS start",
+    # This window has a row for each file only.
+    files = manifest.selectExpr("file", "sum(n_tokens) OVER (ORDER BY file) - n_tokens AS start")
+    return files.repartition(max(1, manifest.count())).mapInArrow(
+        partial(_read_files, full_address(spark, folder)),
+        "doc_id long, start long, n_tokens long, ids binary",
     )
-    dealt = files.repartition(max(1, manifest.count()))
-    return dealt.mapInArrow(_read_files, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def read_blocks(path: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -107,7 +106,8 @@ def _encode(ranked: np.ndarray, last_ids: np.ndarray, batches: Batches) -> Itera
         ids, offsets = flat(batch["ids"], ID_TYPE)
         lengths = np.diff(offsets)
         fill = -lengths % GROUP
-        control, data = stream_vbyte.encode(np.insert(rank_of_id.take(ids), offsets[1:].repeat(fill), 0))
+        ranks = np.insert(rank_of_id.take(ids), offsets[1:].repeat(fill), 0)
+        control, data = stream_vbyte.encode(ranks)
         groups = offsets_of((lengths + fill) // GROUP)
         yield pa.record_batch(
             {
@@ -125,23 +125,24 @@ def _write_file(folder: str, ranked: np.ndarray, batches: Batches) -> Iterator[p
     if (first := next(blocks, None)) is None:
         return
     name = f"part-{TaskContext.get().partitionId():08d}.tokens"
-    entry = {"file": name, "first_doc_id": first["doc_id"][0].as_py(), "n_documents": 0, "n_tokens": 0}
+    n_documents = n_tokens = 0
     with publish(folder, name) as stream:
         stream.write(MAGIC + len(ranked).to_bytes(8, "little") + ranked.astype(ID_TYPE).tobytes())
         for block in chain([first], blocks):
-            doc_ids, lengths = (block[key].to_numpy().astype("<i8") for key in ("doc_id", "n_tokens"))
+            doc_ids, lengths = (np.asarray(block[key], "<i8") for key in ("doc_id", "n_tokens"))
             control, data = flat(block["control"])[0], flat(block["data"])[0]
             header = np.array([len(block), len(control), len(data)], "<u8")
             stream.writelines([header, doc_ids, lengths, control, data])
-            entry["n_documents"] += len(block)
-            entry["n_tokens"] += int(lengths.sum())
-    yield pa.RecordBatch.from_pylist([entry])
+            n_documents += len(block)
+            n_tokens += lengths.sum()
+    entry = [[name], first["doc_id"][:1], [n_documents], [n_tokens]]
+    yield pa.record_batch(entry, ["file", "first_doc_id", "n_documents", "n_tokens"])
 
 
-def _read_files(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _read_files(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
         start = file["start"]
-        for doc_ids, lengths, ids in read_blocks(file["path"]):
+        for doc_ids, lengths, ids in read_blocks(f"{folder}/{file['file']}"):
             offsets = offsets_of(lengths)
             columns = [doc_ids, start + offsets[:-1], lengths, binaries(ids, offsets)]
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])

@@ -31,8 +31,8 @@ _LONGEST_REMEMBERED = 32
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 # Byte-level vocabularies spell the bytes that aren't visible in Latin-1 as U+0100 onwards.
-_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = [0x100 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b for b in range(256)]
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [0x100 + _INVISIBLE.index(b) if b in _INVISIBLE else b for b in range(256)]
 
 
 def tokenizer_file(name: str) -> str:

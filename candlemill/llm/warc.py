@@ -1,6 +1,6 @@
 """WARC files (ISO 28500) as tables of records.
 
-A record has ``headers``, a list of ``name`` and ``value`` in their order, and its content ``block``.
+A record has ``headers``, a list of ``name`` and ``value`` in their order, and a ``block``.
 Files are streamed, so a task never holds more than a few megabytes or one record.
 """
 
@@ -28,6 +28,7 @@ RECORD_SCHEMA = "headers array<struct<name: string, value: string>>, block binar
 Headers = list[tuple[str, str]]
 
 _BATCH_BYTES = 4 << 20
+_LENGTH = "content-length"
 
 
 class Record(NamedTuple):
@@ -43,14 +44,15 @@ def read_warc(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, suffix: Column | str = "warc") -> None:
-    """Write ``part-<task>.<suffix>.gz`` to a new folder, then a ``_manifest`` table that lists them.
+    """Write ``part-<task>.<suffix>.gz`` to a new folder, then a ``_manifest`` table of them.
 
     Each record is a gzip member of its own, so that an index can point into the file. Its length
     is set from its block; a null block is empty.
     """
     folder = make_new_folder(records.sparkSession, folder)
     rows = records.select("headers", "block", F.lit(suffix).alias("suffix"))
-    rows.mapInArrow(partial(_write_files, folder), "file string").write.parquet(f"{folder}/_manifest")
+    written = rows.mapInArrow(partial(_write_files, folder), "file string")
+    written.write.parquet(f"{folder}/_manifest")
 
 
 def header(name: str) -> Column:
@@ -114,7 +116,7 @@ def _parse(stream: BinaryIO, path: str) -> Iterator[Record]:
         while (line := stream.readline()).strip():
             lines.append(line.decode(errors="replace"))
         headers = parse_headers(lines)
-        length = next((value for name, value in headers if name.lower() == "content-length"), "")
+        length = next((value for name, value in headers if name.lower() == _LENGTH), "")
         if not (opening.startswith(b"WARC/") and length.isdecimal()):
             raise ValueError(f"{path} has no WARC record at {opening[:40]!r}")
         block = stream.read(int(length))
@@ -136,7 +138,7 @@ def _write_files(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _serialised(record: Record) -> bytes:
-    lines = [f"{name}: {value}" for name, value in record.headers if name.lower() != "content-length"]
+    lines = [f"{name}: {value}" for name, value in record.headers if name.lower() != _LENGTH]
     # A line break in a value would start a header of its own.
     lines = [line.replace("\r", " ").replace("\n", " ") for line in lines]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(record.block)}"])

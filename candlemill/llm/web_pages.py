@@ -18,7 +18,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{20,}")
 # No pattern backtracks or looks past the next tag, so broken markup takes linear time too.
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+')?+)*+"""
 _HIDDEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|template|noscript)(?=[\s>]).*?(?:</\1\s*>|\Z))", re.I | re.S
+    r"<(?:!--.*?(?:-->|\Z)|(script|style|template|noscript)(?=[\s>]).*?(?:</\1\s*>|\Z))",
+    re.I | re.S,
 )
 _TAG = re.compile(rf"<(/?[a-zA-Z!?][^\s/<>]*+)({_ATTRIBUTES})>")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
@@ -82,8 +83,8 @@ def parse_html(html: str) -> Page:
         pieces += ("\0", text) if tag in _BREAKS else (text,)
         if tag in _LINKING:
             if target := _attributes(attributes).get(_LINKING[tag]):
-                path = f"{tag.upper()}@/{_LINKING[tag]}"
-                links.append({"path": path, "url": target, "text": _plain(text) if tag == "a" else ""})
+                path, label = f"{tag.upper()}@/{_LINKING[tag]}", _plain(text) if tag == "a" else ""
+                links.append({"path": path, "url": target, "text": label})
         elif tag == "meta":
             metas.append(_attributes(attributes))
         elif tag == "title" and title is None:

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,13 +15,13 @@ ODD_TEXTS = (
     "\n\n",
     "one",
     "  two  words  ",
-    "Ünï ÇÖDÉ,  no break\u0085 漢字。 🙂🙂 ​",
+    "Ünï ÇÖDÉ,\u00a0 no\u2003break\u0085 漢字。 🙂🙂 \u200b",
     "it's  they'll\r\n\r\nend <|endoftext|> 12,345.6\0",
 )
 
 # Names that operators use for columns of their own, and one that needs quoting.
 CLASHING_COLUMNS = (
-    *("text_hash", "others", "new_text", "kept", "n_words", "n_lines", "starts", "start", "ids"),
+    *("text_hash", "others", "new_text", "kept", "n_words", "n_lines", "spans", "start", "ids"),
     *("class_id", "copy", "bucket", "offset", "row", "word", "score", "code", "shard", "a.b c"),
 )
 
@@ -37,7 +38,7 @@ def prose(seed: int, words: int, line_words: int = 20) -> str:
     chance = random.Random(seed)
     syllables = ["ka", "lo", "mi", "ne", "tu", "ra", "sé", "vo", "shi", "ban", "dor", "ël"]
     made = ["".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words)]
-    return "\n".join(" ".join(made[at : at + line_words]) + "." for at in range(0, words, line_words))
+    return "\n".join(" ".join(line) + "." for line in batched(made, line_words))
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

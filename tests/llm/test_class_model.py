@@ -1,6 +1,5 @@
 """Exchange clustering and the class model, against plain arithmetic and on held-out text."""
 
-import math
 import random
 import zlib
 from collections import Counter
@@ -92,7 +91,8 @@ def test_classes_beat_the_unigram_model_on_held_out_documents(spark, sample_corp
     rows = in_id_order(queries.class_model_scores(spark, sample_corpus))
     for row, text, held in zip(rows, texts, held_out, strict=True):
         assert row[1:5] == (held, len(text), sum(t in counts for t in text), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.5) / weight) for t in text))
+        chances = [(counts[token] + 0.5) / weight for token in text]
+        assert row.base_score == pytest.approx(np.log10(chances).sum(), rel=1e-12)
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.9
 
 

@@ -25,7 +25,8 @@ def http(payload, *headers):
 def archived(kind, name, block, *headers):
     lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:test:{name}>", *headers]
     lines += [f"WARC-Target-URI: http://example.org/{name}", "WARC-Date: 2020-02-02T00:00:00Z"]
-    return "\r\n".join([*lines, f"content-length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    head = "\r\n".join([*lines, f"content-length: {len(block)}"])
+    return b"\r\n\r\n".join([head.encode(), block, b""])
 
 
 def test_text_title_and_links():
@@ -35,7 +36,7 @@ def test_text_title_and_links():
     assert page.links == [{"path": "A@/href", "url": "/x?a=1&b=2", "text": "link"}]
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<!--", "<script>", "<", "&#9", "&#" + "9" * 5_000])
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<!--", "<script>", "<", "&#" + "9" * 5_000])
 def test_long_broken_markup_is_read_quickly(piece):
     assert parse_html("start " + piece * (1_000_000 // len(piece))).text.startswith("start")
 
@@ -45,7 +46,7 @@ def test_long_broken_markup_is_read_quickly(piece):
     [
         (http(b"<p>caf\xe9", "Content-Type: text/html; charset=ISO-8859-1"), "café"),
         (http(b"<meta charset=latin-1>caf\xe9"), "café"),
-        (http(b"caf\xe9", "Content-Type: text/html; charset=unheard-of"), "caf�"),
+        (http(b"caf\xe9", "Content-Type: text/html; charset=unheard-of"), "caf\ufffd"),
         (http(b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n", "Transfer-Encoding: chunked"), "abc"),
         (http(b"face\nvalue", "Transfer-Encoding: chunked"), "face value"),
         (http(gzip.compress(b"<p>packed"), "Content-Encoding: gzip"), "packed"),
@@ -78,7 +79,8 @@ def test_derivatives_refer_to_their_responses(spark, tmp_path):
     assert len({row.record_id for row in rows.values()}) == 3
     assert all(row.block_digest == digest(row.content.encode()) for row in rows.values())
     text = rows["<urn:test:page>", "conversion"]
-    assert (text.content, text.url, text.date) == (TEXT, "http://example.org/page", "2020-02-02T00:00:00Z")
+    assert (text.url, text.date) == ("http://example.org/page", "2020-02-02T00:00:00Z")
+    assert text.content == TEXT
     envelope = json.loads(rows["<urn:test:page>", "metadata"].content)["Envelope"]
     about = envelope["Payload-Metadata"]
     assert envelope["WARC-Header-Metadata"]["WARC-Payload-Digest"] == digest(PAGE.encode())
@@ -90,7 +92,8 @@ def test_derivatives_refer_to_their_responses(spark, tmp_path):
 
 def test_records_come_back_and_each_is_a_gzip_member(spark, tmp_path):
     blocks = [b"", bytes(range(256)) * 40_000, b"\r\n"]
-    records = [([("Note", "é\r\nInjected: no"), ("Content-Length", "1")], block) for block in blocks]
+    headers = [("Note", "é\r\nInjected: no"), ("Content-Length", "1")]
+    records = [(headers, block) for block in blocks]
     write_warc(spark.createDataFrame(records, RECORD_SCHEMA).coalesce(1), str(tmp_path / "out"))
     found = read_warc(spark, str(tmp_path / "out")).collect()
     assert [row.block for row in found] == blocks

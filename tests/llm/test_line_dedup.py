@@ -25,10 +25,12 @@ def plain_dedup(texts, min_documents, keep_first):
     ]
 
 
-@pytest.mark.parametrize("min_documents, keep_first", [(10, False), (2, True), (1, True), (60, False)])
+@pytest.mark.parametrize(
+    "min_documents, keep_first", [(10, False), (2, True), (1, True), (60, False)]
+)
 def test_equal_to_a_plain_count(spark, in_small_pieces, min_documents, keep_first):
     chance = random.Random(0)
-    pool = [f"line {n}" for n in range(15)] + ["", " LINE 1\r", "É", "é", " line 2"]
+    pool = [f"line {n}" for n in range(15)] + ["", " LINE 1\r", "É", "é", "\u00a0line 2"]
     texts = ["\n".join([*chance.choices(pool, k=3), *["everywhere"] * 4]) for _ in range(60)]
     texts += [*ODD_TEXTS, "alone\n" * 30, "long " * 100_000]
     rows = in_id_order(drop_common_lines(numbered(spark, texts), min_documents, keep_first))

@@ -21,7 +21,8 @@ def plain_classes(texts):
         for shingle in bag:
             holders[shingle].append(doc_id)
     classes = np.arange(len(texts))
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in groups for pair in combinations(ids, 2)}:
         common = sum(min(bags[a][each], bags[b][each]) for each in bags[a].keys() & bags[b].keys())
         if 5 * common >= 4 * (bags[a].total() + bags[b].total() - common):
             classes[classes == classes[[a, b]].max()] = classes[[a, b]].min()
@@ -78,7 +79,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark, in_small_pieces):
 def test_odd_texts_weights_and_the_threshold(spark):
     words, long = prose(1, 104).split(), prose(2, 60_000)
     at_threshold = [" ".join(words), " ".join(words[:84]), " ".join(words[-83:])]
-    texts = [*at_threshold, "la " * 100, "LA " * 90, "la " * 50, long, edited(long, 0, 9), *ODD_TEXTS]
+    texts = [*at_threshold, "la " * 100, "LA " * 90, "la " * 50]
+    texts += [long, edited(long, 0, 9), *ODD_TEXTS]
     found = [row.class_id for row in in_id_order(duplicate_classes(numbered(spark, texts)))]
     assert found == plain_classes(texts)
     assert found[:12] == [0, 0, 2, 3, 3, 5, 6, 6, 8, 8, 8, 8]

@@ -39,7 +39,8 @@ def jumbles(count):
 
 @pytest.mark.parametrize("change", [b"", SQUEEZE_SPACES, NO_PREFIX])
 def test_merging_models_give_the_librarys_ids(model_path, tmp_path, change):
-    path, texts = variant(model_path, tmp_path, change), [*jumbles(3_000), *(" " * n for n in range(70))]
+    path = variant(model_path, tmp_path, change)
+    texts = [*jumbles(3_000), *(" " * n for n in range(70))]
     library, codec = SentencePieceProcessor(model_file=path), PieceCodec(load_piece_model(path))
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
@@ -76,8 +77,9 @@ def test_the_space_mark_is_lost_in_each_repeated_row(spark, model_path):
 
 def test_odd_ids_are_decoded(spark, model_path):
     lists = [None, [], [1, None, -5, 10**6, 3 + ord("A"), 2], [3 + 0xC3]]
-    rows = decode_pieces(spark.createDataFrame(enumerate(lists), "doc_id int, ids array<int>"), model_path)
-    assert [row.text for row in in_id_order(rows)] == ["", "", "A", "�"]
+    encoded = spark.createDataFrame(enumerate(lists), "doc_id int, ids array<int>")
+    rows = decode_pieces(encoded, model_path)
+    assert [row.text for row in in_id_order(rows)] == ["", "", "A", "\ufffd"]
 
 
 def test_an_empty_table(spark, model_path):

@@ -17,6 +17,7 @@ def packed_ids(spark, tmp_path, rows):
 
 def test_planted_faults_go_and_clean_text_stays(spark, tmp_path, library_ids):
     clean = {doc_id: prose(doc_id, 150) for doc_id in range(20)} | {20: prose(20, 30_000)}
+    clean |= {doc_id: f"{clean[doc_id]} {prose(97, 40, line_words=40)}" for doc_id in (16, 17)}
     passage = prose(99, 51, line_words=51)
     planted = {
         **{doc_id: f"{clean[doc_id]}\nA line that ten documents share." for doc_id in range(10)},
@@ -29,7 +30,7 @@ def test_planted_faults_go_and_clean_text_stays(spark, tmp_path, library_ids):
         33: prose(33, 100).replace(" ", " | "),
     }
     rows = [*(clean | planted).items(), (15, clean[15]), (None, prose(98, 80))]
-    expected = clean | {11: f"{clean[11]} ().", 12: f"{clean[12]} []."}
+    expected = clean | {0: planted[0], 11: f"{clean[11]} ().", 12: f"{clean[12]} []."}
     found = packed_ids(spark, tmp_path, [*rows, *enumerate(ODD_TEXTS, 40)])
     assert found == {doc_id: library_ids(text) + [1] for doc_id, text in expected.items()}
 

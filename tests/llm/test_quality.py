@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from candlemill.llm.quality import assess, clean_documents
+from tests.comparison import physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, numbered, prose, sample_texts
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -41,8 +42,8 @@ def test_measures_equal_a_plain_count(spark, sample_corpus):
     babble = ["".join(chance.choices("ab#🙂  \n\r", k=300)) for _ in range(50)]
     long = [prose(1, 100_000), "again " * 50_000]
     texts = [*ODD_TEXTS, *babble, *long, *sample_texts(sample_corpus)[:300]]
-    found = [tuple(row[name] for name in MEASURES) for row in in_id_order(assess(numbered(spark, texts)))]
-    assert found == [plain_measures(text) for text in texts]
+    found = in_id_order(assess(numbered(spark, texts)).select("doc_id", *MEASURES))
+    assert [row[1:] for row in found] == [plain_measures(text) for text in texts]
 
 
 def test_each_rule_removes_its_lines_and_nothing_else(spark):
@@ -68,7 +69,7 @@ def test_cleaning_keeps_other_columns_and_repeated_rows(spark):
 
 
 def test_no_python_and_no_shuffle(spark):
-    plan = clean_documents(numbered(spark, ["text"]))._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(clean_documents(numbered(spark, ["text"])))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
 
 

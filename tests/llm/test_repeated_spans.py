@@ -56,6 +56,7 @@ def test_repeats_of_just_400_bytes_go_and_never_cross_documents(spark):
     long, short, split = ("".join(chance.choices("abcdef", k=n)) for n in (400, 399, 500))
     texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", split[:250], split[250:], split]
     texts += ["x" * 400, "y" * 401, "z" * 300_000, "tick tock " * 500, prose(1, 40_000), *ODD_TEXTS]
+    texts += [f"{prose(2, 35_000)} and more", f"more and {prose(2, 35_000)}"]
     found = cut(spark, texts, 400)
     assert found == list(plain_cut(texts, 400))
     assert [spans for _, spans in found[:9]] == [1, 1, 0, 0, 0, 0, 0, 0, 1]
@@ -85,7 +86,7 @@ def test_a_passage_in_every_document_crowds_no_bucket():
 
 
 def test_texts_lose_whole_characters_and_repeated_rows_are_no_repeats(spark):
-    rows = [(1, "aé repeat éb"), (2, "cĩ repeat èd"), (3, "only in one row"), (3, "only in one row")]
+    rows = [(1, "aé repeat éb"), (2, "cĩ repeat èd"), *[(3, "only in one row")] * 2]
     expected = documents(spark, [(1, "ab"), (2, "cd"), *rows[2:]])
     assert in_id_order(drop_repeated_spans(documents(spark, rows), 8)) == in_id_order(expected)
 

@@ -28,7 +28,7 @@ def crc(ids):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cutting_texts_into_segments_changes_no_id(spark, name):
     chance = random.Random(0)
-    parts = [*"aZ ,.'\n\r\t1éÿ×漢🙂 \u0085　\x1c\0", "  ", "the", "'s", "<|endoftext|>"]
+    parts = [*"aZ ,.'\n\r\t1éÿ×漢🙂\u00a0\u0085\u3000\x1c\0", "  ", "the", "'s", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(2_000)]
     texts += [*ODD_TEXTS, prose(0, 50_000), "x" * 20_000]
     library = Tokenizer.from_file(tokenizer_file(name))
@@ -70,7 +70,8 @@ def test_sequences_hold_every_id_once(spark, in_small_pieces, tokenizer_path, li
     expected = [(key, *token) for key, text in rows for token in enumerate(library_ids(text) + [1])]
     assert sorted(found) == sorted(expected)
     assert sum(row.n_tokens for row in sequences.values()) == len(expected)
-    assert all(ids_of(row)[row.n_tokens :] == [9] * (64 - row.n_tokens) for row in sequences.values())
+    for row in sequences.values():
+        assert ids_of(row)[row.n_tokens :] == [9] * (64 - row.n_tokens)
 
 
 def test_the_sample_corpus_is_packed_without_gaps_and_with_little_padding(
