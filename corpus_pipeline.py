@@ -4,7 +4,7 @@ Each stage's result is written as Parquet and read again by the next one, so a l
 at most a part of one stage. All stages but the last return documents.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm import line_dedup, near_duplicates, packing, quality, repeated_spans
@@ -15,8 +15,9 @@ from candlemill.sources.workspace import stage
 
 COMMON_LINE_DOCUMENTS = 10
 
-# Fifty words, even if they are short ones.
-REPEATED_PASSAGE_BYTES = 250
+# A repeat is a passage if it has either size. The search finds even fifty short words.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 400
+SHORTEST_REPEAT_BYTES = 200
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,8 +26,8 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove everywhere the lines that many documents share. No document goes."""
-    return line_dedup.drop_common_lines(docs, COMMON_LINE_DOCUMENTS, keep_first=False)
+    """Keep a line that many documents share only where it first occurs. No document goes."""
+    return line_dedup.drop_common_lines(docs, COMMON_LINE_DOCUMENTS, keep_first=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the long passages that still occur twice. No document goes."""
-    return repeated_spans.drop_repeated_spans(docs, REPEATED_PASSAGE_BYTES)
+    return repeated_spans.drop_repeated_spans(docs, SHORTEST_REPEAT_BYTES, only=_is_passage)
+
+
+def _is_passage(repeat: Column) -> Column:
+    words = F.regexp_count(repeat, F.lit(r"\S+"))
+    return (F.octet_length(repeat) >= PASSAGE_BYTES) | (words >= PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
