@@ -1,11 +1,11 @@
 """Classes of near-duplicate documents, by BagMinHash over the multisets of their word shingles.
 
-Equal bags are merged first. Bands of the signatures then put similar ones into a bucket. Buckets
-are settled in two rounds, neither of which lists pairs:
+Equal bags are merged first. Bands of the signatures then put similar ones into a bucket. Near copies
+share many buckets, so those with the same most central member, their pivot, are merged to a family.
+Families are settled in two rounds, neither of which lists pairs:
 
-1. Each member is compared with the bucket's most central member, which unites a group of near
-   copies of any size in linear time.
-2. Members that are left outside that class are compared with the whole bucket, so no link is lost.
+1. Each member is compared with the pivot, which unites any number of near copies in linear time.
+2. Members left outside the main class are compared with the whole family, so no link is lost.
 
 Both rounds work on tiles of bounded size. Signatures screen a tile, the exact overlap of the bags
 decides, and only the links that join two classes are kept.
@@ -88,13 +88,13 @@ def duplicate_classes(
         signed = hold(texts.mapInArrow(partial(_sign, similarity), schema))
         one_each = {"doc_id": "min(doc_id)", "sketch": "min(sketch)", "buckets": "min(buckets)"}
         distinct = hold(summarise(signed, bag, **one_each))
-        members = _bucket_members(distinct, hold)
-        sketches = distinct.select("doc_id", "sketch").join(members, "doc_id", "semi")
+        families = _families(distinct, hold)
+        sketches = distinct.select("doc_id", "sketch").join(families, "doc_id", "semi")
         candidates = hold(texts.join(sketches.hint("shuffle_hash"), "doc_id"))
 
-        links = hold(_links(_star_tiles(members, tile_side), candidates, similarity))
+        links = hold(_links(_star_tiles(families, tile_side), candidates, similarity))
         roots = connected_components(links)
-        more = _links(_outsider_tiles(members, roots, tile_side, hold), candidates, similarity)
+        more = _links(_outsider_tiles(families, roots, tile_side, hold), candidates, similarity)
         roots = connected_components(hold(more.union(roots)))
 
         copies = signed.select("doc_id", *bag).join(distinct.selectExpr("doc_id node", *bag), bag)
@@ -145,50 +145,52 @@ def _sign(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _bucket_members(distinct: DataFrame, hold: Hold) -> DataFrame:
-    """The members of shared buckets, with the bucket's ``size`` and its most central member.
+def _families(distinct: DataFrame, hold: Hold) -> DataFrame:
+    """Each ``pivot`` with every document of the buckets in which it is the most central.
 
-    That ``pivot`` is the one of greatest ``reach``, the total size of a document's buckets.
+    That is the member of greatest ``reach``, the total size of a document's shared buckets.
     """
     banded = distinct.selectExpr("doc_id", "explode(buckets) AS bucket")
     sizes = hold(summarise(banded, ["bucket"], size="count(*)").where("size > 1"))
     reach = F.sum("size").over(Window.partitionBy("doc_id"))
     members = hold(banded.join(sizes.hint("shuffle_hash"), "bucket").withColumn("reach", reach))
-    pivots = summarise(members, ["bucket"], pivot="max(struct(reach, doc_id))")
-    return hold(members.drop("reach").join(hold(pivots), "bucket"))
+    centres = hold(summarise(members, ["bucket"], centre="max(struct(reach, doc_id))"))
+    families = members.join(centres, "bucket")
+    return hold(families.selectExpr("centre.doc_id AS pivot", "centre.reach", "doc_id").distinct())
 
 
-def _star_tiles(members: DataFrame, side: int) -> DataFrame:
-    """Tiles in which a pivot probes a block of the documents that it shares buckets with."""
-    tiles = members.where("doc_id != pivot.doc_id").selectExpr(
-        f"xxhash64(pivot.doc_id, pmod(hash(doc_id), ceil(pivot.reach / {side}))) AS tile",
-        "stack(2, pivot.doc_id, true, doc_id, false) AS (doc_id, probes)",
+def _star_tiles(families: DataFrame, side: int) -> DataFrame:
+    """Tiles in which a pivot probes a block of its family."""
+    tiles = families.where("doc_id != pivot").selectExpr(
+        f"xxhash64(pivot, pmod(hash(doc_id), ceil(reach / {side}))) AS tile",
+        "stack(2, pivot, true, doc_id, false) AS (doc_id, probes)",
     )
     return derive(tiles.distinct(), class_id="doc_id")
 
 
-def _outsider_tiles(members: DataFrame, roots: DataFrame, side: int, hold: Hold) -> DataFrame:
-    """Tiles in which a block of a bucket's outsiders probes itself or a later block."""
-    labelled = members.where("size > 2").join(roots, F.expr("doc_id = node"), "left")
-    labelled = hold(labelled.selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS class_id"))
+def _outsider_tiles(families: DataFrame, roots: DataFrame, side: int, hold: Hold) -> DataFrame:
+    """Tiles in which a block of a family's outsiders probes itself or a later block."""
+    labelled = families.join(roots, F.expr("doc_id = node"), "left")
+    labelled = hold(labelled.selectExpr("pivot", "doc_id", "coalesce(root, doc_id) AS class_id"))
     layouts = summarise(
-        labelled.groupBy("bucket", "class_id").count(),
-        ["bucket"],
+        labelled.groupBy("pivot", "class_id").count(),
+        ["pivot"],
+        size="sum(count)",
         main_class="max(struct(count, class_id)).class_id",
         outer_blocks=f"ceil((sum(count) - max(count)) / {side})",
         inner_blocks=f"ceil(max(count) / {side})",
     )
     placed = derive(
-        labelled.join(hold(layouts.where("outer_blocks > 0")), "bucket"),
+        labelled.join(hold(layouts.where("size > 2 AND outer_blocks > 0")), "pivot"),
         block="IF(class_id = main_class, outer_blocks + pmod(hash(doc_id), inner_blocks), "
         "pmod(hash(doc_id), outer_blocks))",
     )
     probing = """transform(sequence(block, outer_blocks + inner_blocks - 1),
-        later -> named_struct('tile', xxhash64(bucket, block, later), 'probes', true))"""
+        later -> named_struct('tile', xxhash64(pivot, block, later), 'probes', true))"""
     probed = """transform(sequence(0L, least(block, outer_blocks - 1)),
-        earlier -> named_struct('tile', xxhash64(bucket, earlier, block), 'probes', false))"""
+        earlier -> named_struct('tile', xxhash64(pivot, earlier, block), 'probes', false))"""
     roles = f"IF(class_id = main_class, {probed}, {probing} || {probed})"
-    return placed.selectExpr("doc_id", "class_id", f"inline({roles})")
+    return placed.where("doc_id != pivot").selectExpr("doc_id", "class_id", f"inline({roles})")
 
 
 def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
