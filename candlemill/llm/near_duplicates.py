@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents, by BagMinHash over the multisets of their word shingles.
 
-Equal bags are merged first. Bands of the signatures then put similar ones into a bucket. Near copies
-share many buckets, so those with the same most central member, their pivot, are merged to a family.
+Equal bags are merged first. Bands of the signatures then put similar ones into a bucket. Near
+copies share many buckets, so those with the same most central member, their pivot, form a family.
 Families are settled in two rounds, neither of which lists pairs:
 
 1. Each member is compared with the pivot, which unites any number of near copies in linear time.
@@ -123,7 +123,8 @@ def _bags(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     starts = offsets[:-1] + length * np.arange(len(texts))
     ordered = np.concatenate([np.sort(shingles[at : at + n]) for at, n in zip(starts, counts)])
     bounds = run_bounds(owners_of(counts), ordered)
-    return ordered[bounds[:-1]], np.diff(bounds), np.diff(np.searchsorted(bounds, offsets_of(counts)))
+    sizes = np.diff(np.searchsorted(bounds, offsets_of(counts)))
+    return ordered[bounds[:-1]], np.diff(bounds), sizes
 
 
 def _sign(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -202,7 +203,8 @@ def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
 
     tiles = tiles.select("doc_id", "class_id", "tile", "probes")
     screened = in_tiles(tiles, "sketch").mapInArrow(partial(_screen, similarity), tiles.schema)
-    return in_tiles(screened, "text").mapInArrow(partial(_verify, similarity), "node long, other long")
+    with_texts = in_tiles(screened, "text")
+    return with_texts.mapInArrow(partial(_verify, similarity), "node long, other long")
 
 
 def _tile_sides(batch: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
