@@ -48,7 +48,7 @@ def as_series(raw: DataFrame) -> DataFrame:
     timed = raw if "epoch" in raw.columns else derive(raw, epoch="unix_seconds(timestamp(ts))")
     identity = ("'' AS symbol", "monotonically_increasing_id() AS bar_id")
     values = (f"double({value}) AS {value}" for value in VALUES)
-    return stage(valid_bars(timed).selectExpr(*identity, "ts", *values))
+    return stage(valid_bars(timed.drop("ts")).selectExpr(*identity, "ts", *values))
 
 
 def clean_series(raw: DataFrame) -> DataFrame:
