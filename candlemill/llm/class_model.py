@@ -87,13 +87,14 @@ def fit_class_model(
     with scratch(spark) as hold:
         counts = texts.mapInArrow(_count_words, "word binary, n long")
         vocabulary = stage(counts.groupBy("word").agg(F.sum("n").alias("n")))
+        n_tokens, n_words = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
         short = vocabulary.where(F.length("word") <= _LONGEST_BROADCAST_WORD)
         top = most_frequent(short, "word", broadcast_words)
         lexicon = spark.sparkContext.broadcast(
             (top["word"].combine_chunks(), top["n"].to_numpy(), clustered_words)
         )
         contexts = texts.mapInArrow(partial(_count_contexts, lexicon), CONTEXT_SCHEMA)
-        contexts = hold(merge_contexts(contexts))
+        contexts = hold(merge_contexts(contexts, n_tokens))
         classes, bigrams = cluster(contexts, n_units, n_classes, rounds)
 
     words_in_unit = _words_in_units(vocabulary, lexicon, n_units)
@@ -102,8 +103,7 @@ def fit_class_model(
     weights = bigrams.sum(axis=1) + ADDED_COUNT * np.bincount(classes, outcomes, n_classes)
     smoothed = bigrams + n_classes * weights / weights.sum()
     transitions = smoothed / smoothed.sum(axis=1, keepdims=True)
-    totals = int(bigrams.sum()), int(words_in_unit.sum())
-    return ClassModel(vocabulary, lexicon, classes, transitions, weights, *totals)
+    return ClassModel(vocabulary, lexicon, classes, transitions, weights, n_tokens, n_words)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:

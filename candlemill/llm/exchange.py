@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Batches, binaries, flat, run_bounds
 
@@ -22,6 +23,7 @@ MOST_WORDS = 1 << 15
 CONTEXT_SCHEMA = "word int, contexts binary, counts binary"
 
 _COUNTED_AT_ONCE = 3_000_000
+_TOKENS_PER_SHARE = 1_000 * _COUNTED_AT_ONCE
 _FIRST_MOVING_SHARE = 0.7
 
 
@@ -49,10 +51,17 @@ def count_contexts(cycles: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield _counted(pending)
 
 
-def merge_contexts(partial_counts: DataFrame) -> DataFrame:
-    """Add up the rows of ``count_contexts`` to one for each word."""
-    by_word = partial_counts.repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(_merge, CONTEXT_SCHEMA)
+def merge_contexts(counts: DataFrame, n_tokens: int) -> DataFrame:
+    """Add up the rows of ``count_contexts`` to one for each word.
+
+    A common word has a row from every task, so the rows of many tokens are added up in shares.
+    """
+    shares, count_type = n_tokens // _TOKENS_PER_SHARE + 1, "<u4"
+    for ways in sorted({shares, 1}, reverse=True):
+        shared = counts.withColumn("share", F.spark_partition_id() % ways)
+        by_word = shared.repartition("word", "share").sortWithinPartitions("word")
+        counts, count_type = by_word.mapInArrow(partial(_merge, count_type), CONTEXT_SCHEMA), "<i8"
+    return counts
 
 
 def cluster(contexts: DataFrame, n_words: int, n_classes: int, rounds: int) -> Clustering:
@@ -87,14 +96,15 @@ def move_gains(bigrams: np.ndarray, own: int, around: np.ndarray, doubled: float
     rest[own, :] -= after
     rest[:, own] -= before
     rest[own, own] -= doubled
-    present, inner = _x_log_x(rest), rest.diagonal()
-    return (
-        (_x_log_x(rest + after) - present).sum(axis=1)
-        + (_x_log_x(rest + before[:, None]) - present).sum(axis=0)
-        + _x_log_x(inner + after + before + doubled)
-        - (_x_log_x(inner + after) + _x_log_x(inner + before) - present.diagonal())
-        - 2 * (_x_log_x(sizes + size) - _x_log_x(sizes))
-    )
+    cells, added = np.hstack([rest[:, after > 0], rest.T[:, before > 0]]), around.T[around.T > 0]
+    inner = rest.diagonal()
+    # A class's own cell takes all three counts at once, rather than each on its own.
+    at_once = _growth(inner + after, before + doubled) - _growth(inner, before)
+    return _growth(cells, added).sum(axis=1) + at_once - 2 * _growth(sizes, size)
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _counted(pending: list[np.ndarray]) -> pa.RecordBatch:
@@ -118,10 +128,10 @@ def _rows(batches: Batches, count_type: str) -> Iterator[tuple[int, np.ndarray,
             yield word, contexts[start:end], counts[start:end]
 
 
-def _merge(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _merge(count_type: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"word": pa.int32(), "contexts": pa.binary(), "counts": pa.binary()})
     merged = []
-    for word, parts in groupby(_rows(batches, "<u4"), itemgetter(0)):
+    for word, parts in groupby(_rows(batches, count_type), itemgetter(0)):
         totals = np.zeros(2 * MOST_WORDS, "<i8")
         for _, contexts, counts in parts:
             totals[contexts] += counts

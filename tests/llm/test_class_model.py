@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ def training_texts():
 @pytest.fixture(scope="module")
 def model(spark, training_texts):
     docs = numbered(spark, training_texts)
-    return fit_class_model(docs, n_classes=5, rounds=6, clustered_words=12, broadcast_words=15)
+    with patch("candlemill.llm.exchange._TOKENS_PER_SHARE", 1_000):
+        return fit_class_model(docs, n_classes=5, rounds=6, clustered_words=12, broadcast_words=15)
 
 
 def classes_of(model, words):
