@@ -56,7 +56,7 @@ def nearest(
     index: VectorIndex,
     queries: DataFrame,
     k: int = 20,
-    slack: float = 1.5,
+    slack: float = 0.5,
     shard_rows: int = 32_768,
     block_queries: int = 512,
 ) -> DataFrame:
