@@ -17,7 +17,7 @@ LINE_RULES = ("boilerplate", "navigation", "punctuation")
 _SPACES = " \t\n\v\f\r"
 _SYMBOL = "[#*$%&|<>]"
 _LOUD_MARK = "[#*$%&|<>!?]"
-_SENTENCE_END = "[.!?:…。！？؟।][\"'”’“»)\\]]*$"
+_SENTENCE_END = "[.!?…؟।][\"'”’“»)\\]]*( |$)|[。！？]|:$"
 _MENU_SEPARATOR = " [|>»›•·/] "
 
 # Labels of site navigation, as whole lines.
@@ -34,7 +34,7 @@ _NOTICE = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The thresholds of the rules."""
+    """The thresholds of the rules. A trailer, such as a credit, follows a line's last sentence."""
 
     min_words: int = 50
     max_repeated_percent: int = 50
@@ -42,6 +42,7 @@ class QualityRules:
     max_mark_percent: int = 10
     longest_notice: int = 160
     longest_menu_item: int = 30
+    longest_trailer: int = 60
 
 
 def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -98,11 +99,12 @@ def _verdict(line: Column, rules: QualityRules) -> Column:
         F.regexp_count(line, F.lit(_LOUD_MARK)).cast("long"),
         lambda marks: (marks >= 4) & (100 * marks > rules.max_mark_percent * length),
     )
+    ending = F.substring(line, -rules.longest_trailer, rules.longest_trailer)
     return (
         F.when(line == "", "blank")
         .when(short & line.rlike(_NOTICE), "boilerplate")
         .when(is_menu | (short & line.rlike(_MENU_LABEL)), "navigation")
-        .when(is_loud | ~F.substring(line, -4, 4).rlike(_SENTENCE_END), "punctuation")
+        .when(is_loud | ~ending.rlike(_SENTENCE_END), "punctuation")
         .otherwise("prose")
     )
 

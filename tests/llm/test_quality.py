@@ -16,6 +16,7 @@ JUNK_LINES = {
     "News | Sport | Weather | Contact.": "navigation",
     "  Back to top ": "navigation",
     "a heading without a stop": "punctuation",
+    f"It starts well. {'and then goes on ' * 4}": "punctuation",
     "BUY!! NOW!! CHEAP!!": "punctuation",
 }
 
@@ -47,7 +48,7 @@ def test_measures_equal_a_plain_count(spark, sample_corpus):
 
 
 def test_each_rule_removes_its_lines_and_nothing_else(spark):
-    body = prose(1, 100) + '\n\nShe asked: "Is 5% & more enough?"\r'
+    body = prose(1, 100) + ' [3]\n\nShe asked: "Is 5% & more enough?"\r'
     rows = in_id_order(assess(numbered(spark, [f"{line}\n{body}" for line in JUNK_LINES])))
     for row, (line, rule) in zip(rows, JUNK_LINES.items(), strict=True):
         assert (row[f"n_{rule}_lines"], row.lost_chars) == (1, len(line))
