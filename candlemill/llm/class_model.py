@@ -110,7 +110,11 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``score`` and ``perplexity``.
 
     The score is the text's log10 probability. ``base_score`` is that of a unigram model with the
-    same smoothing, for comparison. An empty text is its end alone.
+    same smoothing, for comparison. An empty text is its end alone, and a repeated row is scored
+    each time.
+
+    Null texts are empty, rows without an id are left out, other columns don't interfere, and an
+    empty table gives no rows.
     """
     schema = "doc_id long, n_tokens long, n_known long, of_classes double, of_words double"
     steps = model.transitions / np.maximum(model.class_weights, ADDED_COUNT)

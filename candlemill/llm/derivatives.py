@@ -35,7 +35,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     The metadata is JSON with all the source's WARC and HTTP headers, its digests as computed here
     and whether it states the same, and the page's title and links. Other types of record give
     nothing. A null block is an empty page, a response without an id gets one from its content, and
-    a repeated response gives its records again.
+    a repeated response gives its records again. Other columns are ignored, and no rows give none.
     """
     return records.select("headers", "block").mapInArrow(_derive, RECORD_SCHEMA)
 

@@ -37,6 +37,9 @@ def keep_bitmaps(
 
     The bitmap is run-length coded: ``keep_runs`` has the ``start`` and ``length`` of each run of
     kept lines.
+
+    Null texts are empty, rows without an id are left out, other columns don't interfere, and an
+    empty table gives no rows.
     """
     hash_lines = partial(_hash_lines, min_length)
     with scratch(docs.sparkSession) as hold:

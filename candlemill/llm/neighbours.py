@@ -7,6 +7,7 @@ the data: small among close neighbours, large where there are none.
 
 Vectors that are null, zero, or hold a null or non-finite component take no part, nor do rows
 without an id or vectors of another length than most. Of rows with one id, the least counts.
+Other columns are ignored, and an empty table gives no rows.
 """
 
 import math

@@ -88,7 +88,8 @@ def pack(tokens: DataFrame, shards: int, capacity: int = 2048, least_gap: int =
 
     Each piece has its ``doc_id``, its ``start`` among the document's ``doc_tokens``, its ``length``
     and ``ids``, and its ``offset`` in the sequence ``sequence_id``. Documents arrive in order of
-    a hash of their id, however the input is partitioned. A repeated row is packed each time.
+    a hash of their id, however the input is partitioned. A repeated row is packed each time, an
+    empty text is a piece of its end id alone, other columns are ignored, and no rows give none.
     """
     arrival = F.xxhash64("doc_id")
     shard = F.pmod(arrival, F.lit(shards)).cast("int")

@@ -58,6 +58,9 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens``, and whether decoding gives the text back (``lossless``).
 
     An empty text has no ids. The model's space mark in a text comes back as a space.
+
+    Null texts are empty, rows without an id are left out, other columns don't interfere, and an
+    empty table gives no rows.
     """
     encode = partial(_encode, _shared_model(docs.sparkSession, model_path))
     schema = "doc_id long, ids array<int>, n_tokens long, lossless boolean"

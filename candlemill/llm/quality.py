@@ -55,6 +55,9 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     - ``n_<rule>_lines``: the lines that each of ``LINE_RULES`` is the first to remove.
     - ``lost_chars``: the length of those lines. ``clean_text`` has all others, blank ones included.
     - ``kept``: the base tests passed and not too much was lost. Empty texts are never kept.
+
+    Null texts are empty, rows without an id are left out, other columns don't interfere, and an
+    empty table gives no rows.
     """
     return _assessed(texts_of(docs), rules).drop("text")
 

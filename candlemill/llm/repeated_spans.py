@@ -59,6 +59,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     A byte of a text's UTF-8 form is in a span if it lies in a string of ``min_bytes`` that also
     starts at another place, in any document. Spans are as long as they can be, and exclude their
     ``end``. Repeated rows are one document, and no repeat of each other.
+
+    Null texts are empty, rows without an id are left out, other columns don't interfere, and an
+    empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

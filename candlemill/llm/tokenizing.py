@@ -41,7 +41,11 @@ def tokenizer_file(name: str) -> str:
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` for each row; every text's ids end with ``end_id``."""
+    """``doc_id``, ``n_tokens`` and ``ids`` for each row; every text's ids end with ``end_id``.
+
+    Null texts are empty, rows without an id are left out, other columns don't interfere, and an
+    empty table gives no rows.
+    """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()

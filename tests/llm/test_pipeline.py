@@ -1,10 +1,11 @@
 """Each stage of the corpus pipeline acts on what is planted for it, and on nothing else."""
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from candlemill.llm.tokenizing import ID_TYPE
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose
 
 
 def packed_ids(spark, tmp_path, rows):
@@ -35,5 +36,26 @@ def test_planted_faults_go_and_clean_text_stays(spark, tmp_path, library_ids):
     assert found == {doc_id: library_ids(text) + [1] for doc_id, text in expected.items()}
 
 
+@pytest.mark.parametrize(
+    "name, kept_ids",
+    [
+        ("quality_rules", [3, 3]),
+        ("line_dedup", [0, 1, 2, 3, 3]),
+        ("minhash_near_dedup", [0, 2, 3]),
+        ("suffix_array_dedup", [0, 1, 2, 3, 3]),
+        ("packing", [0, 1, 2, 3, 3]),
+    ],
+)
+def test_each_stage_on_null_empty_and_repeated_rows(spark, name, kept_ids):
+    texts = [None, "", "short", prose(0, 80)]
+    docs = documents(spark, [*enumerate(texts), (3, texts[3]), (None, "no id")])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    rows = in_id_order(result)
+    assert [row.doc_id for row in rows] == kept_ids
+    if name != "packing":
+        assert result.columns == docs.columns
+        assert rows == in_id_order(documents(spark, [(n, texts[n] or "") for n in kept_ids]))
+
+
 def test_nothing_is_left_of_nothing(spark, tmp_path):
     assert packed_ids(spark, tmp_path, []) == {}
