@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage's result is written as Parquet and read again by the next one, so a lost executor costs
-at most a part of one stage. All stages but the last return documents.
+at most a part of one stage. All stages but the last return documents, with every column that they
+were given and with ``n_chars`` brought up to date.
+
+Every stage takes whole texts of any length, treats a null text as empty, leaves out rows without an
+id, and turns an empty table into an empty one. Ties go to the least id. Repeated rows stay so,
+except in near-duplicate removal, which keeps one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +15,7 @@ from pyspark.sql import functions as F
 from candlemill.llm import line_dedup, near_duplicates, packing, quality, repeated_spans
 from candlemill.llm.corpus import read_corpus_table
 from candlemill.llm.queries import BYTE_TOKENIZER
+from candlemill.llm.scratch import scratch
 from candlemill.llm.tokenizing import tokenize, tokenizer_file
 from candlemill.sources.workspace import stage
 
@@ -63,6 +69,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last_step) = STAGES
+    with scratch(spark) as hold:
+        for _, step in cleaning:
+            docs = hold(step(spark, docs, sf_dir))
+        return stage(last_step(spark, docs, sf_dir))
