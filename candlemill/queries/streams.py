@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.calendar import instant
 from candlemill.operators.cleaning import valid_bars
 from candlemill.queries.inputs import output_folder
+from candlemill.sources.filesystem import make_transient_folder
 from candlemill.sources.tables import read_table
 from candlemill.streaming import bars, indicators, off_range, trades
 from candlemill.streaming.job import StreamJob
@@ -24,6 +25,14 @@ _ARRIVAL_ORDER = {"bars": "received_at", "bar_revisions": "revision_id", "trades
 _INDICATORS = ("ts", "close", "sma_20", "bb_upper", "bb_lower", "macd", "macd_signal", "rsi_14")
 
 
+def _job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """A job without an output folder is never resumed, so its inbox ends with the application."""
+    folder = f"{output_folder(spark, output_dir)}/{name}"
+    if not output_dir:
+        make_transient_folder(spark, f"{folder}/inbox")
+    return folder
+
+
 def _feed(spark: SparkSession, data_dir: str, table: str, folder: str) -> Feed:
     rows, inbox = read_table(spark, data_dir, table), f"{folder}/inbox/{table}"
     if table == "bar_csv_lines":
@@ -38,7 +47,7 @@ def _replayed(
     data_dir: str,
     output_dir: str | None,
 ) -> StreamJob:
-    folder = f"{output_folder(spark, output_dir)}/{define.__name__}"
+    folder = _job_folder(spark, output_dir, define.__name__)
     feed = _feed(spark, data_dir, table, folder)
     return replay(define(feed.stream, folder), [feed])
 
@@ -101,7 +110,7 @@ def stream_volume_alerts(
     raw = read_table(spark, data_dir, "bars")
     history = valid_bars(raw.where(f"received_at < {instant(alerts_from)}"))
     arriving = raw.where(f"received_at >= {instant(alerts_from)}")
-    folder = f"{output_folder(spark, output_dir)}/volume_alerts"
+    folder = _job_folder(spark, output_dir, "volume_alerts")
     feed = table_feed(arriving, "received_at", f"{folder}/inbox/bars")
     job = bars.volume_alerts(feed.stream, history, folder)
     return replay(job, [feed]).table("alerts")
@@ -127,7 +136,7 @@ def stream_off_range_trades(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The trades priced outside the range of their bar, from a join of the two streams."""
-    folder = f"{output_folder(spark, output_dir)}/off_range_trades"
+    folder = _job_folder(spark, output_dir, "off_range_trades")
     feed, tape = (_feed(spark, data_dir, table, folder) for table in ("bars", "trades"))
     instruments = read_table(spark, data_dir, "instruments")
     job = off_range.off_range_trades(tape.stream, feed.stream, instruments, folder)
