@@ -33,7 +33,7 @@ def scaled_returns(bars: DataFrame) -> DataFrame:
 
 
 def fit_factors(
-    returns: DataFrame, n_factors: int = 3, penalty: float = 0.1, iterations: int = 30
+    returns: DataFrame, n_factors: int = 3, penalty: float = 0.1, iterations: int = 40
 ) -> FactorModel:
     """Minimise the mean of the squared residual and the penalised squared loadings and factors."""
     # Series are numbered within many small groups, which needs no single task.
