@@ -6,6 +6,7 @@ Families are settled in two rounds, neither of which lists pairs:
 
 1. Each member is compared with the pivot, which unites any number of near copies in linear time.
 2. Members left outside the main class are compared with the whole family, so no link is lost.
+   Those with too many shingles of their own are spared that, as most pages of one template are.
 
 Both rounds work on tiles of bounded size. Signatures screen a tile, the exact overlap of the bags
 decides, and only the links that join two classes are kept.
@@ -42,7 +43,12 @@ from candlemill.llm.batches import (
 from candlemill.llm.corpus import as_documents, other_columns, texts_of
 from candlemill.llm.scratch import Hold, scratch
 from candlemill.operators.components import connected_components
-from candlemill.sources.workspace import stage
+from candlemill.operators.lookup import attach
+from candlemill.sources.workspace import freeze, stage
+
+_SIGNED_SCHEMA = (
+    "doc_id long, bag_high long, bag_low long, weight long, sketch binary, buckets array<long>"
+)
 
 _SIGNED_BYTES = 256 << 10
 _TILE_BATCH_BYTES = 1 << 20
@@ -82,20 +88,20 @@ def duplicate_classes(
     all texts without a word are one class. Rows that share an id are taken for one document.
     """
     texts = texts_of(docs)
-    schema = "doc_id long, bag_high long, bag_low long, sketch binary, buckets array<long>"
     bag = ["bag_high", "bag_low"]
     with scratch(docs.sparkSession) as hold:
-        signed = hold(texts.mapInArrow(partial(_sign, similarity), schema))
-        one_each = {"doc_id": "min(doc_id)", "sketch": "min(sketch)", "buckets": "min(buckets)"}
+        signed = hold(texts.mapInArrow(partial(_sign, similarity), _SIGNED_SCHEMA))
+        one_each = {name: f"min({name})" for name in ("doc_id", "weight", "sketch", "buckets")}
         distinct = hold(summarise(signed, bag, **one_each))
         families = _families(distinct, hold)
-        sketches = distinct.select("doc_id", "sketch").join(families, "doc_id", "semi")
+        sketches = distinct.select("doc_id", "weight", "sketch").join(families, "doc_id", "semi")
         candidates = hold(texts.join(sketches.hint("shuffle_hash"), "doc_id"))
 
-        links = hold(_links(_star_tiles(families, tile_side), candidates, similarity))
+        links = _links(_star_tiles(families, tile_side), candidates, similarity)
         roots = connected_components(links)
-        more = _links(_outsider_tiles(families, roots, tile_side, hold), candidates, similarity)
-        roots = connected_components(hold(more.union(roots)))
+        unsettled = _unsettled_members(families, roots, candidates, similarity)
+        links = _links(_outsider_tiles(unsettled, tile_side), candidates, similarity)
+        roots = connected_components(links.union(roots))
 
         copies = signed.select("doc_id", *bag).join(distinct.selectExpr("doc_id node", *bag), bag)
         classes = copies.join(roots, "node", "left")
@@ -140,6 +146,7 @@ def _sign(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
                 "doc_id": batch["doc_id"],
                 "bag_high": bags[::2],
                 "bag_low": bags[1::2],
+                "weight": np.add.reduceat(weights, offsets_of(sizes)[:-1]),
                 "sketch": binaries(slots.astype(np.uint8).ravel(), rows * similarity.slots),
                 "buckets": pa.ListArray.from_arrays(rows * similarity.bands, buckets),
             }
@@ -169,20 +176,63 @@ def _star_tiles(families: DataFrame, side: int) -> DataFrame:
     return derive(tiles.distinct(), class_id="doc_id")
 
 
-def _outsider_tiles(families: DataFrame, roots: DataFrame, side: int, hold: Hold) -> DataFrame:
+def _unsettled_members(
+    families: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members, with their ``class_id``, that may still match another class of their family.
+
+    A shingle that no other member has is in no overlap, but is in every union with its document.
+    """
+    members = families.where("doc_id != pivot").join(roots, F.expr("doc_id = node"), "left")
+    members = members.selectExpr("pivot", "doc_id", "coalesce(root, doc_id) AS class_id")
+    mixed = summarise(members, ["pivot"], is_mixed="min(class_id) < max(class_id)")
+    members = attach(members, mixed.where("is_mixed"), ["pivot"], spread_by="doc_id")
+
+    texts = candidates.select("doc_id", "text").join(members, "doc_id", "semi")
+    shingles = texts.mapInArrow(
+        partial(_holders, similarity.shingle_words),
+        "shingle long, holders long, doc_id long, weight long, occurrences long",
+    )
+    holder = {name: f"max({name})" for name in ("doc_id", "weight", "occurrences")}
+    alone = summarise(shingles, ["shingle"], holders="sum(holders)", **holder).where("holders = 1")
+    shares = alone.select(*holder).union(candidates.selectExpr("doc_id", "weight", "0L"))
+    weights = summarise(shares, ["doc_id", "weight"], own="sum(occurrences)")
+
+    members = freeze(members.join(weights, "doc_id"))
+    least = summarise(members, ["pivot"], least_own="min(own)")
+    best_case = F.expr("(weight - own) / (weight + least_own)")
+    bounded = attach(members, least, ["pivot"], spread_by="doc_id")
+    return bounded.where(best_case >= similarity.threshold)
+
+
+def _holders(shingle_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a batch, how many of its texts hold it, and one of those."""
+    for batch in by_size(batches, "text", _TILE_BATCH_BYTES):
+        elements, weights, sizes = _bags(batch["text"], shingle_words)
+        shingles, first, holders = np.unique(elements, return_index=True, return_counts=True)
+        rows = owners_of(sizes)[first]
+        yield pa.record_batch(
+            {
+                "shingle": shingles.view(np.int64),
+                "holders": holders,
+                "doc_id": batch["doc_id"].take(rows),
+                "weight": np.add.reduceat(weights, offsets_of(sizes)[:-1])[rows],
+                "occurrences": weights[first],
+            }
+        )
+
+
+def _outsider_tiles(members: DataFrame, side: int) -> DataFrame:
     """Tiles in which a block of a family's outsiders probes itself or a later block."""
-    labelled = families.join(roots, F.expr("doc_id = node"), "left")
-    labelled = hold(labelled.selectExpr("pivot", "doc_id", "coalesce(root, doc_id) AS class_id"))
     layouts = summarise(
-        labelled.groupBy("pivot", "class_id").count(),
+        members.groupBy("pivot", "class_id").count(),
         ["pivot"],
-        size="sum(count)",
         main_class="max(struct(count, class_id)).class_id",
         outer_blocks=f"ceil((sum(count) - max(count)) / {side})",
         inner_blocks=f"ceil(max(count) / {side})",
     )
     placed = derive(
-        labelled.join(hold(layouts.where("size > 2 AND outer_blocks > 0")), "pivot"),
+        attach(members, layouts.where("outer_blocks > 0"), ["pivot"], spread_by="doc_id"),
         block="IF(class_id = main_class, outer_blocks + pmod(hash(doc_id), inner_blocks), "
         "pmod(hash(doc_id), outer_blocks))",
     )
@@ -191,7 +241,7 @@ def _outsider_tiles(families: DataFrame, roots: DataFrame, side: int, hold: Hold
     probed = """transform(sequence(0L, least(block, outer_blocks - 1)),
         earlier -> named_struct('tile', xxhash64(pivot, earlier, block), 'probes', false))"""
     roles = f"IF(class_id = main_class, {probed}, {probing} || {probed})"
-    return placed.where("doc_id != pivot").selectExpr("doc_id", "class_id", f"inline({roles})")
+    return placed.selectExpr("doc_id", "class_id", f"inline({roles})")
 
 
 def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -3,11 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from candlemill.llm import queries
+from candlemill.llm import near_duplicates, queries
 from candlemill.llm.bag_minhash import signatures
 from candlemill.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, numbered, prose, sample_texts
@@ -76,6 +77,15 @@ def test_no_link_is_lost_in_crowded_buckets(spark, in_small_pieces):
     assert [row.class_id for row in rows] == plain_classes(texts)
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    texts = [f"{prose(0, 170)} {prose(n, 30)}" for n in range(1, 300)]
+    tiling = near_duplicates._outsider_tiles
+    with patch.object(near_duplicates, "_outsider_tiles", wraps=tiling) as second_round:
+        rows = in_id_order(duplicate_classes(numbered(spark, texts)))
+    assert [row.class_id for row in rows] == list(range(len(texts)))
+    assert second_round.call_args.args[0].isEmpty()
+
+
 def test_odd_texts_weights_and_the_threshold(spark):
     words, long = prose(1, 104).split(), prose(2, 60_000)
     at_threshold = [" ".join(words), " ".join(words[:84]), " ".join(words[-83:])]
