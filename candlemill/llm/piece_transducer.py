@@ -27,7 +27,7 @@ _PIECE = ""
 _MOST_GRAMMAR_ARCS = 500_000
 
 # The normaliser's state is what it read last, and its input is a space or anything else.
-_AFTER_OTHER, _AFTER_SPACE, _AT_START = range(3)
+_AFTER_OTHER, _AFTER_SPACE, _AT_START = np.arange(3, dtype=np.uint8)
 
 
 class Normaliser:
@@ -46,7 +46,7 @@ class Normaliser:
         """The outputs for all texts, end to end, and their offsets."""
         data, offsets = flat(texts)
         spaces = data == _SPACE
-        states = np.append(np.uint8(_AT_START), spaces.view(np.uint8))
+        states = np.append(_AT_START, np.where(spaces, _AFTER_SPACE, _AFTER_OTHER))
         states[offsets] = _AT_START
         places = np.flatnonzero(spaces)
         copied = binaries(*without(data, offsets, places[~self._copies_space[states[places]]]))

@@ -39,8 +39,8 @@ _BLOCK_BYTES = 512 << 10
 def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 16_000_000) -> None:
     """Write the result of ``tokenize`` to a new folder.
 
-    Equally frequent ids rank by value. Rows that share an id are all written, side by side. An empty
-    text is its end id alone, other columns are ignored, and an empty table gives an empty manifest.
+    Equally frequent ids rank by value. Rows that share an id are all written, side by side. An
+    empty text is its end id alone, other columns are ignored, and no rows give an empty manifest.
     """
     spark = tokens.sparkSession
     folder = make_new_folder(spark, folder)
