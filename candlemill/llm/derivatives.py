@@ -4,15 +4,15 @@ Each derived record names its source in ``WARC-Refers-To`` and keeps its address
 id follows from the source's, so a task that is run again writes the same bytes.
 """
 
+import hashlib
 import json
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import Batches, by_size
+from candlemill.llm.batches import Batches
 from candlemill.llm.warc import (
     RECORD_SCHEMA,
     Headers,
@@ -42,8 +42,7 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 def write_derivatives(records: DataFrame, folder: str) -> None:
     """Write the derived records to a new folder, as ``.warc.wat.gz`` and ``.warc.wet.gz`` files."""
-    suffix = F.when(header("WARC-Type") == "metadata", "warc.wat").otherwise("warc.wet")
-    write_warc(derive_records(records), folder, suffix)
+    write_warc(records, folder, _derived_from)
 
 
 def read_derivatives(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,11 +59,12 @@ def read_derivatives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _derive(batches: Batches) -> Iterator[pa.RecordBatch]:
-    sources = (each for batch in by_size(batches, "block", 4 << 20) for each in records_in(batch))
-    return as_batches(derived for source in sources for derived in _derived_from(source))
+    sources = records_in(batches)
+    return as_batches(derived for source in sources for _, derived in _derived_from(source))
 
 
-def _derived_from(source: Record) -> Iterator[Record]:
+def _derived_from(source: Record) -> Iterator[tuple[str, Record]]:
+    """A response's derivatives, each with the suffix of the files that it belongs in."""
     stated = {name.lower(): value for name, value in source.headers}
     if stated.get("warc-type") != "response":
         return
@@ -86,9 +86,9 @@ def _derived_from(source: Record) -> Iterator[Record]:
     response = parse_response(source.block)
     page = read_page(response)
     envelope = _envelope(source, stated, response, page)
-    yield record("metadata", "application/json", json.dumps({"Envelope": envelope}))
+    yield "warc.wat", record("metadata", "application/json", json.dumps({"Envelope": envelope}))
     if page is not None:
-        yield record("conversion", "text/plain; charset=utf-8", page.text)
+        yield "warc.wet", record("conversion", "text/plain; charset=utf-8", page.text)
 
 
 def _envelope(
@@ -122,6 +122,8 @@ def _envelope(
 
 def _by_name(headers: Headers) -> dict[str, str | list[str]]:
     """Headers as a JSON object, in which a repeated name has a list of its values."""
+    if len(dict(headers)) == len(headers):
+        return dict(headers)
     values = {}
     for name, value in headers:
         values.setdefault(name, []).append(value)
@@ -129,4 +131,6 @@ def _by_name(headers: Headers) -> dict[str, str | list[str]]:
 
 
 def _record_id(name: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
+    """A name-based UUID of version 8."""
+    bits = hashlib.sha256(name.encode()).hexdigest()
+    return f"<urn:uuid:{bits[:8]}-{bits[8:12]}-8{bits[13:16]}-8{bits[17:20]}-{bits[20:32]}>"

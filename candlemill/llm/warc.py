@@ -4,14 +4,13 @@ A record has ``headers``, a list of ``name`` and ``value`` in their order, and a
 Files are streamed, so a task never holds more than a few megabytes or one record.
 """
 
-import base64
 import hashlib
 import io
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise, product
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -27,6 +26,9 @@ RECORD_SCHEMA = "headers array<struct<name: string, value: string>>, block binar
 
 Headers = list[tuple[str, str]]
 
+BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+
+_TEN_BITS = ["".join(pair) for pair in product(BASE32, repeat=2)]
 _BATCH_BYTES = 4 << 20
 _LENGTH = "content-length"
 
@@ -38,32 +40,39 @@ class Record(NamedTuple):
     block: bytes
 
 
+Outputs = Callable[[Record], Iterable[tuple[str, Record]]]
+
+
 def read_warc(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The records of plain or gzipped files. A file that is cut short or garbled is an error."""
     return list_files(spark, path, pattern).mapInArrow(_read_files, RECORD_SCHEMA)
 
 
-def write_warc(records: DataFrame, folder: str, suffix: Column | str = "warc") -> None:
+def write_warc(
+    records: DataFrame, folder: str, outputs: Outputs = lambda record: [("warc", record)]
+) -> None:
     """Write ``part-<task>.<suffix>.gz`` to a new folder, then a ``_manifest`` table of them.
 
-    Each record is a gzip member of its own, so that an index can point into the file. Its length
-    is set from its block; a null block is empty.
+    ``outputs`` gives for each record what to write in its place, and under which suffixes. Each
+    record is a gzip member of its own, so that an index can point into the file. Its length is set
+    from its block; a null block is empty.
     """
     folder = make_new_folder(records.sparkSession, folder)
-    rows = records.select("headers", "block", F.lit(suffix).alias("suffix"))
-    written = rows.mapInArrow(partial(_write_files, folder), "file string")
+    write = partial(_write_files, folder, outputs)
+    written = records.select("headers", "block").mapInArrow(write, "file string")
     written.write.parquet(f"{folder}/_manifest")
 
 
 def header(name: str) -> Column:
-    """The value of a record's first header of this name, or null."""
-    matches = F.filter("headers", lambda each: F.lower(each["name"]) == name.lower())
-    return F.get(matches, 0)["value"]
+    """The value of a record's first header of just this name, or null."""
+    place = F.array_position("headers.name", name).cast("int")
+    return F.get("headers", place - 1)["value"]
 
 
 def digest(data: bytes) -> str:
     """A digest as archives label it."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+    number = int.from_bytes(hashlib.sha1(data).digest())
+    return "sha1:" + "".join([_TEN_BITS[number >> shift & 1023] for shift in range(150, -1, -10)])
 
 
 def parse_headers(lines: Iterable[str]) -> Headers:
@@ -78,13 +87,14 @@ def parse_headers(lines: Iterable[str]) -> Headers:
     return headers
 
 
-def records_in(batch: pa.RecordBatch) -> Iterator[Record]:
-    """The rows of a batch as records, with empty parts in place of nulls."""
-    fields = batch["headers"].flatten().flatten()
-    pairs = list(zip(*(part.fill_null("").to_numpy(zero_copy_only=False) for part in fields)))
-    bounds = offsets_of(batch["headers"].value_lengths().fill_null(0).to_numpy())
-    for (start, end), block in zip(pairwise(bounds.tolist()), as_bytes(batch["block"])):
-        yield Record(pairs[start:end], block or b"")
+def records_in(batches: Batches) -> Iterator[Record]:
+    """Rows as records, with empty parts in place of nulls."""
+    for batch in by_size(batches, "block", _BATCH_BYTES):
+        fields = batch["headers"].flatten().flatten()
+        pairs = list(zip(*(part.fill_null("").to_numpy(zero_copy_only=False) for part in fields)))
+        bounds = offsets_of(batch["headers"].value_lengths().fill_null(0).to_numpy())
+        for (start, end), block in zip(pairwise(bounds.tolist()), as_bytes(batch["block"])):
+            yield Record(pairs[start:end], block or b"")
 
 
 def as_batches(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
@@ -125,21 +135,22 @@ def _parse(stream: BinaryIO, path: str) -> Iterator[Record]:
         yield Record(headers, block)
 
 
-def _write_files(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    streams = {}
+def _write_files(folder: str, outputs: Outputs, batches: Batches) -> Iterator[pa.RecordBatch]:
+    streams, part = {}, f"part-{TaskContext.get().partitionId():08d}"
     with ExitStack() as open_files:
-        for batch in by_size(batches, "block", _BATCH_BYTES):
-            for suffix, record in zip(batch["suffix"].to_pylist(), records_in(batch)):
-                name = f"part-{TaskContext.get().partitionId():08d}.{suffix}.gz"
-                if name not in streams:
-                    streams[name] = open_files.enter_context(publish(folder, name))
-                streams[name].write(zlib.compress(_serialised(record), level=1, wbits=31))
+        for suffix, record in chain.from_iterable(map(outputs, records_in(batches))):
+            if (name := f"{part}.{suffix}.gz") not in streams:
+                streams[name] = open_files.enter_context(publish(folder, name))
+            # Most records are short, and small tables are quicker to set up for each.
+            member = zlib.compressobj(level=1, wbits=31, memLevel=5)
+            streams[name].write(member.compress(_serialised(record)) + member.flush())
     yield pa.record_batch({"file": pa.array(list(streams), pa.string())})
 
 
 def _serialised(record: Record) -> bytes:
     lines = [f"{name}: {value}" for name, value in record.headers if name.lower() != _LENGTH]
-    # A line break in a value would start a header of its own.
-    lines = [line.replace("\r", " ").replace("\n", " ") for line in lines]
+    if not "".join(lines).isprintable():
+        # A line break in a value would start a header of its own.
+        lines = [line.replace("\r", " ").replace("\n", " ") for line in lines]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(record.block)}"])
     return b"\r\n\r\n".join([head.encode(), record.block, b""])
