@@ -8,8 +8,8 @@ Families are settled in two rounds, neither of which lists pairs:
 2. Members left outside the main class are compared with the whole family, so no link is lost.
    Those with too many shingles of their own are spared that, as most pages of one template are.
 
-Both rounds work on tiles of bounded size. Signatures screen a tile, the exact overlap of the bags
-decides, and only the links that join two classes are kept.
+Both rounds work on tiles of bounded size. The exact overlap of the bags decides, and only the links
+that join two classes are kept.
 """
 
 import math
@@ -41,7 +41,7 @@ from candlemill.llm.batches import (
     words_of,
 )
 from candlemill.llm.corpus import as_documents, other_columns, texts_of
-from candlemill.llm.scratch import Hold, scratch
+from candlemill.llm.scratch import scratch
 from candlemill.operators.components import connected_components
 from candlemill.operators.lookup import attach
 from candlemill.sources.workspace import freeze, stage
@@ -93,15 +93,15 @@ def duplicate_classes(
         signed = hold(texts.mapInArrow(partial(_sign, similarity), _SIGNED_SCHEMA))
         one_each = {name: f"min({name})" for name in ("doc_id", "weight", "sketch", "buckets")}
         distinct = hold(summarise(signed, bag, **one_each))
-        families = _families(distinct, hold)
+        families = _families(distinct)
         sketches = distinct.select("doc_id", "weight", "sketch").join(families, "doc_id", "semi")
         candidates = hold(texts.join(sketches.hint("shuffle_hash"), "doc_id"))
 
         links = _links(_star_tiles(families, tile_side), candidates, similarity)
         roots = connected_components(links)
         unsettled = _unsettled_members(families, roots, candidates, similarity)
-        links = _links(_outsider_tiles(unsettled, tile_side), candidates, similarity)
-        roots = connected_components(links.union(roots))
+        tiles = _screened(_outsider_tiles(unsettled, tile_side), candidates, similarity)
+        roots = connected_components(_links(tiles, candidates, similarity).union(roots))
 
         copies = signed.select("doc_id", *bag).join(distinct.selectExpr("doc_id node", *bag), bag)
         classes = copies.join(roots, "node", "left")
@@ -153,18 +153,18 @@ def _sign(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _families(distinct: DataFrame, hold: Hold) -> DataFrame:
+def _families(distinct: DataFrame) -> DataFrame:
     """Each ``pivot`` with every document of the buckets in which it is the most central.
 
     That is the member of greatest ``reach``, the total size of a document's shared buckets.
     """
     banded = distinct.selectExpr("doc_id", "explode(buckets) AS bucket")
-    sizes = hold(summarise(banded, ["bucket"], size="count(*)").where("size > 1"))
+    sizes = freeze(summarise(banded, ["bucket"], size="count(*)").where("size > 1"))
     reach = F.sum("size").over(Window.partitionBy("doc_id"))
-    members = hold(banded.join(sizes.hint("shuffle_hash"), "bucket").withColumn("reach", reach))
-    centres = hold(summarise(members, ["bucket"], centre="max(struct(reach, doc_id))"))
-    families = members.join(centres, "bucket")
-    return hold(families.selectExpr("centre.doc_id AS pivot", "centre.reach", "doc_id").distinct())
+    members = freeze(banded.join(sizes.hint("shuffle_hash"), "bucket").withColumn("reach", reach))
+    centres = freeze(summarise(members, ["bucket"], centre="max(struct(reach, doc_id))"))
+    columns = ("centre.doc_id AS pivot", "centre.reach", "doc_id")
+    return freeze(members.join(centres, "bucket").selectExpr(*columns).distinct())
 
 
 def _star_tiles(families: DataFrame, side: int) -> DataFrame:
@@ -184,7 +184,7 @@ def _unsettled_members(
     A shingle that no other member has is in no overlap, but is in every union with its document.
     """
     members = families.where("doc_id != pivot").join(roots, F.expr("doc_id = node"), "left")
-    members = members.selectExpr("pivot", "doc_id", "coalesce(root, doc_id) AS class_id")
+    members = freeze(members.selectExpr("pivot", "doc_id", "coalesce(root, doc_id) AS class_id"))
     mixed = summarise(members, ["pivot"], is_mixed="min(class_id) < max(class_id)")
     members = attach(members, mixed.where("is_mixed"), ["pivot"], spread_by="doc_id")
 
@@ -244,19 +244,23 @@ def _outsider_tiles(members: DataFrame, side: int) -> DataFrame:
     return placed.selectExpr("doc_id", "class_id", f"inline({roles})")
 
 
-def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the classes of near duplicates. Texts go only to tiles that may need them."""
+def _screened(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of tiles whose signatures make it worth sending their texts there."""
+    sketched = _gathered(tiles, candidates.select("doc_id", "sketch"))
+    return sketched.mapInArrow(partial(_screen, similarity), sketched.drop("sketch").schema)
 
-    def in_tiles(rows: DataFrame, column: str) -> DataFrame:
-        rows = rows.join(candidates.select("doc_id", column), "doc_id")
-        return rows.repartition("tile").sortWithinPartitions("tile", "probes", "doc_id")
 
-    tiles = tiles.select("doc_id", "class_id", "tile", "probes")
-    screened = in_tiles(tiles, "sketch").mapInArrow(partial(_screen, similarity), tiles.schema)
-    with_texts = in_tiles(screened, "text")
+def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the classes of the near duplicates in each tile."""
+    with_texts = _gathered(tiles, candidates.select("doc_id", "text"))
     return with_texts.mapInArrow(partial(_verify, similarity), "node long, other long")
 
 
+def _gathered(tiles: DataFrame, details: DataFrame) -> DataFrame:
+    rows = tiles.join(details, "doc_id").repartition("tile")
+    return rows.sortWithinPartitions("tile", "probes", "doc_id")
+
+
 def _tile_sides(batch: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
     """The rows that are probed in each tile of a batch, and the rows that probe them."""
     probes = batch["probes"].to_numpy(zero_copy_only=False)
