@@ -124,14 +124,14 @@ def drop_repeated_spans(
 def _crowded_buckets(texts: DataFrame, window: int, hold: Hold) -> np.ndarray:
     """The buckets with the most different stretches."""
 
-    def survey(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def at_every_level(batches: Batches) -> Iterator[pa.RecordBatch]:
         dealer = Dealer(window)
         for _, data, offsets in _segments(batches, window):
             for columns in dealer.at_every_level(data, offsets.clip(0, len(data))):
                 yield pa.record_batch(list(columns), _STRETCH)
 
     sample = texts.where(F.col("text_hash") % _SAMPLED_ONE_IN == 0).select("text")
-    stretches = sample.mapInArrow(survey, "bucket long, content long").distinct()
+    stretches = sample.mapInArrow(at_every_level, "bucket long, content long").distinct()
     sizes = stretches.groupBy("bucket").agg(F.count("*").alias("n"))
     crowded = hold(sizes.where(F.col("n") >= _CROWDED_IN_SAMPLE))
     return np.sort(most_frequent(crowded, "bucket", _MOST_CROWDED)["bucket"])
