@@ -5,9 +5,11 @@ and each worker remembers the ids of the segments that it has met. The ids are e
 uncut text.
 """
 
+import codecs
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -18,21 +20,35 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from candlemill.llm.batches import Batches, as_bytes, binaries, by_size, flat, is_space
+from candlemill.llm.batches import Batches, as_bytes, binaries, by_size, flat
 from candlemill.llm.corpus import texts_of
 
 # A text's ids travel as one binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-_BATCH_BYTES = 2 << 20
-_MOST_REMEMBERED = 600_000
+_BATCH_BYTES = 4 << 20
+_MOST_REMEMBERED = 800_000
 _LONGEST_REMEMBERED = 32
 
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 # Byte-level vocabularies spell the bytes that aren't visible in Latin-1 as U+0100 onwards.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = [0x100 + _INVISIBLE.index(b) if b in _INVISIBLE else b for b in range(256)]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
+# Punctuation that is part of neither a contraction nor the name of a special token.
+_MARKS = '!"#$%&()*+,-.:;=?@'
+
+_SPACE, _LETTER, _MARK, _OTHER_VISIBLE = 1, 2, 4, 8
+_KINDS = (
+    dict.fromkeys(string.printable, _OTHER_VISIBLE)
+    | dict.fromkeys(string.whitespace, _SPACE)
+    | dict.fromkeys(string.ascii_letters, _LETTER)
+    | dict.fromkeys(_MARKS, _MARK)
+)
+_KIND_OF_BYTE = bytes(_KINDS.get(chr(byte), 0) for byte in range(256))
 
 
 def tokenizer_file(name: str) -> str:
@@ -89,7 +105,7 @@ def _tokenize(
     def encode(segment: str) -> list[int]:
         if by_words and _LATIN_WORD.fullmatch(segment):
             # The pre-tokenizer would leave a plain word whole, and costs more than the merges do.
-            spelt = segment.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            spelt, _ = codecs.charmap_decode(segment.encode(), "strict", _BYTE_SPELLING)
             return [token.id for token in merge(spelt)]
         return tokenizer.encode(segment, add_special_tokens=False).ids
 
@@ -111,17 +127,21 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         definition["normalizer"] is None
         and plain.items() <= (definition["pre_tokenizer"] or {}).items()
         and all(
-            re.fullmatch(r"<[^\s,.]+>", token["content"]) and not token["rstrip"]
+            re.fullmatch(r"<[\w|/]+>", token["content"]) and not token["rstrip"]
             for token in definition["added_tokens"]
         )
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where white space follows a visible character, or a comma or full stop follows a-z."""
-    before, after = data[:-1], data[1:]
-    visible = (before > 0x20) & (before < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    letter = (before >= ord("a")) & (before <= ord("z"))
-    return (visible & is_space(after)) | (letter & ((after == ord(",")) | (after == ord("."))))
+    """Before white space, after a lone line break, and between a Latin letter and a mark."""
+    kinds = np.frombuffer(bytearray(data).translate(_KIND_OF_BYTE), np.uint8)
+    # No two-byte character from U+00C0 on is white space. Up to U+00FF all but two are letters.
+    leads = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xDF))
+    is_letter = (data[leads] == 0xC3) & ~np.isin(data[leads + 1], list("×÷".encode()))
+    kinds[leads] = kinds[leads + 1] = np.where(is_letter, _LETTER, _OTHER_VISIBLE)
+
+    visible = kinds >= _LETTER
+    ends = (visible[:-1] & (kinds[1:] == _SPACE)) | (kinds[:-1] ^ kinds[1:] == _LETTER | _MARK)
+    ends[1:] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    return ends

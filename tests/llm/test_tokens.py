@@ -28,8 +28,9 @@ def crc(ids):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cutting_texts_into_segments_changes_no_id(spark, name):
     chance = random.Random(0)
-    parts = [*"aZ ,.'\n\r\t1éÿ×漢🙂\u00a0\u0085\u3000\x1c\0", "  ", "the", "'s", "<|endoftext|>"]
-    texts = ["".join(chance.choices(parts, k=40)) for _ in range(2_000)]
+    parts = [*"aZ ,.'\n\r\t1éÿ×漢🙂\u00a0\u0085\u3000\x1c\0", "  ", "the", "'s"]
+    parts += [*'"$-(<|_÷жÀ', "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=40)) for _ in range(5_000)]
     texts += [*ODD_TEXTS, prose(0, 50_000), "x" * 20_000]
     library = Tokenizer.from_file(tokenizer_file(name))
     rows = in_id_order(tokenize(numbered(spark, texts), tokenizer_file(name), end_id=7))
