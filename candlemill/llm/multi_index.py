@@ -37,10 +37,13 @@ class MultiIndex:
         self._words = np.ascontiguousarray(codes.view("<u8").T)
         substrings = codes.view("<u2")
         self._tables = _KEYS * np.arange(substrings.shape[1])
-        self._rows = np.argsort(substrings.T, kind="stable").ravel()
         keys = (substrings + self._tables).ravel()
         sizes = np.bincount(keys, minlength=_KEYS * len(self._tables))
-        self._filled, self._offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
+        rows = np.argsort(substrings.T, kind="stable").ravel()
+        # Probing waits on memory, so the tables are kept as small as they can be.
+        self._sizes, self._starts, self._rows = (
+            part.astype(np.min_scalar_type(part.max())) for part in (sizes, offsets_of(sizes), rows)
+        )
         flipped = np.bitwise_count(np.arange(_KEYS))
         self._flips = [np.flatnonzero(flipped == count) for count in range(SUBSTRING_BITS + 1)]
 
@@ -52,21 +55,18 @@ class MultiIndex:
         """
         keys = code.view("<u2") + self._tables
         seen = np.zeros(self._words.shape[1], bool)
-        rows = distances = np.zeros(0, np.int64)
+        distances = np.full(len(seen), -1, np.int16)
         for flipped, flips in enumerate(self._flips):
             probes = (keys[:, None] ^ flips).ravel()
-            probes = probes.compress(self._filled.take(probes))
-            starts = self._offsets.take(probes)
+            probes = probes.compress(self._sizes.take(probes) > 0)
+            entries = ranges(self._starts.take(probes), self._sizes.take(probes).astype(np.int64))
             before = seen.copy()
-            seen[self._rows.take(ranges(starts, self._offsets.take(probes + 1) - starts))] = True
+            seen.put(self._rows.take(entries), True)
             new = np.flatnonzero(seen != before)
             differences = self._words.take(new, axis=1) ^ code.view("<u8")[:, None]
-            rows = np.append(rows, new)
-            distances = np.append(distances, np.bitwise_count(differences).sum(0, np.int64))
-            radius = len(keys) * (flipped + 1) - 1
-            within = distances <= radius
-            yield radius, rows[within]
-            rows, distances = rows[~within], distances[~within]
+            distances[new] = np.bitwise_count(differences).sum(axis=0, dtype=np.int16)
+            inner, radius = len(self._tables) * flipped, len(self._tables) * (flipped + 1) - 1
+            yield radius, np.flatnonzero((distances >= inner) & (distances <= radius))
 
 
 def _orthonormal(matrix: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import derive, summarise
 from candlemill.llm.batches import Batches, binaries, flat
-from candlemill.llm.multi_index import MultiIndex, binary_codes, learn_rotation
+from candlemill.llm.multi_index import SUBSTRING_BITS, MultiIndex, binary_codes, learn_rotation
 from candlemill.operators.kernels import matrix_of
 from candlemill.sources.workspace import stage
 
@@ -58,7 +58,7 @@ def nearest(
     queries: DataFrame,
     k: int = 20,
     slack: float = 0.5,
-    shard_rows: int = 32_768,
+    shard_rows: int = 1 << SUBSTRING_BITS,
     block_queries: int = 512,
 ) -> DataFrame:
     """Each query's ``k`` best rows but its own: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -112,7 +112,7 @@ def _with_codes(rotation: np.ndarray, batches: Batches) -> Iterator[pa.RecordBat
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = flat(rows["code"].combine_chunks())[0].reshape(len(rows), -1)
-    return rows["vec_id"].to_numpy(), _matrix(rows, len(rows["embedding"][0])), codes
+    return rows["vec_id"].to_numpy(), matrix_of(rows["embedding"], len(rows["embedding"][0])), codes
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, slack: float) -> pa.Table:
@@ -120,14 +120,15 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, slack: float) -> pa.
     if len(shard) and len(block):
         ids, vectors, codes = _unpacked(shard)
         tables, bits = MultiIndex(codes), 8 * codes.shape[1]
-        longest = np.linalg.norm(vectors, axis=1).max()
+        longest = math.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64).max())
         for query_id, query, code in zip(*_unpacked(block)):
-            best, scores = hits[0][1:]
+            query, (_, best, scores) = query.astype(np.float64), hits[0]
             ceiling = longest * np.linalg.norm(query)
             for radius, rows in tables.rings(code):
                 rows = rows[ids[rows] != query_id]
                 best = np.append(best, ids[rows])
-                scores = np.append(scores, np.einsum("ij,j->i", vectors.take(rows, axis=0), query))
+                originals = vectors.take(rows, axis=0).astype(np.float64)
+                scores = np.append(scores, np.einsum("ij,j->i", originals, query))
                 best, scores = _top(best, scores, k)
                 if len(best) == k and radius >= _reach(scores[-1] / ceiling, bits, slack):
                     break
