@@ -2,7 +2,8 @@
 
 Multikey quicksort orders suffixes by their first bytes. Those that still tie tend to share a long
 prefix, which quicksort would read again and again. A blind trie orders them instead: it stores
-only the places where suffixes part, so each suffix is compared in full with just one other.
+only the places where suffixes part, so each suffix is compared in full with just one other. A
+trie can grow as deep as its group is large, so quicksort goes on with a group until it is small.
 
 Both phases advance all their groups in step, as array operations.
 """
@@ -13,6 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from candlemill.llm.batches import offsets_of, owners_of, ranges, run_bounds
 
 SHALLOW_BYTES = 16
+LARGEST_TRIE = 48
 
 _KEY_BYTES = 8
 _COMPARED_AT_ONCE = 1 << 18
@@ -27,8 +29,7 @@ def suffix_ranks(
     Equal suffixes share the first of their places, so sorting by rank gives the suffix array.
     """
     order = np.argsort(buckets, kind="stable")
-    shallow = min(SHALLOW_BYTES, depth - depth % _KEY_BYTES)
-    bounds = _multikey_quicksort(text, starts, order, run_bounds(buckets[order]), shallow)
+    bounds = _multikey_quicksort(text, starts, order, run_bounds(buckets[order]), depth)
     sizes = np.diff(bounds)
     ranks = np.empty(len(starts), np.int64)
     ranks[order] = np.repeat(bounds[:-1], sizes)
@@ -39,14 +40,18 @@ def suffix_ranks(
 
 
 def _multikey_quicksort(
-    text: np.ndarray, starts: np.ndarray, order: np.ndarray, bounds: np.ndarray, limit: int
+    text: np.ndarray, starts: np.ndarray, order: np.ndarray, bounds: np.ndarray, depth: int
 ) -> np.ndarray:
-    """Sort the groups of ``order`` in place by ``limit`` bytes; return the bounds of the ties."""
+    """Sort the groups of ``order`` in place by their first bytes; return the bounds of the ties."""
     keys_at = np.ndarray(max(len(text) - _KEY_BYTES + 1, 0), ">u8", text, strides=1)
     is_bound = np.zeros(len(order) + 1, bool)
     is_bound[bounds] = True
     firsts, sizes, depths = bounds[:-1], np.diff(bounds), np.zeros(len(bounds) - 1, np.int64)
-    while (unsorted := (sizes > 1) & (depths < limit)).any():
+    while True:
+        for_trie = (depths >= SHALLOW_BYTES) & (sizes <= LARGEST_TRIE)
+        unsorted = (sizes > 1) & (depths + _KEY_BYTES <= depth) & ~for_trie
+        if not unsorted.any():
+            return np.flatnonzero(is_bound)
         firsts, sizes, depths = firsts[unsorted], sizes[unsorted], depths[unsorted]
         places, group = ranges(firsts, sizes), owners_of(sizes)
         suffixes = order[places]
@@ -60,7 +65,6 @@ def _multikey_quicksort(
         # Only the part that equals the pivot moves on to the next key.
         depths = depths[parts // 3] + _KEY_BYTES * (parts % 3 == 1)
         is_bound[firsts] = True
-    return np.flatnonzero(is_bound)
 
 
 class _BlindTries:
