@@ -14,7 +14,7 @@ from candlemill.llm import (
     repeated_spans,
     token_files,
 )
-from candlemill.llm.corpus import read_corpus_table
+from candlemill.llm.corpus import DOCUMENT_KEY, read_corpus_table
 from candlemill.llm.tokenizing import tokenize, tokenizer_file
 from candlemill.sources.workspace import new_folder
 
@@ -41,14 +41,21 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every repeat of 400 bytes or more is cut out."""
+    """What each document loses when every repeat of 400 bytes or more is cut out.
+
+    Fifty words often have fewer bytes, so repeats of that many words are counted too, cut or not.
+    """
     docs = read_corpus_table(spark, data_dir)
-    return repeated_spans.cut_spans(docs, repeated_spans.repeated_spans(docs, 400)).selectExpr(
+    cut = repeated_spans.cut_spans(docs, repeated_spans.repeated_spans(docs, 400))
+    passages = repeated_spans.repeated_passages(docs, 50)
+    return cut.join(passages.hint("shuffle_hash"), DOCUMENT_KEY, "left").selectExpr(
         "doc_id",
         "bigint(octet_length(text)) AS n_bytes",
         "bigint(octet_length(text) - length(kept_bytes)) AS n_removed",
         "n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "coalesce(aggregate(passages, 0L, (n, p) -> n + p.end - p.start), 0) AS n_passage_words",
+        "bigint(coalesce(array_size(passages), 0)) AS n_passages",
     )
 
 

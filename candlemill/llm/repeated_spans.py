@@ -5,6 +5,8 @@
    copies of a stretch.
 3. Each bucket's suffixes are sorted (see ``suffix_sort``). Those that tie start a repeat.
 4. The repeats go back to every copy of their stretch and are merged per document.
+
+Repeats of a number of words are found in the same way, with each word replaced by its 64-bit hash.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,9 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from candlemill.llm.batches import (
     Batches,
+    as_bytes,
+    binaries,
     by_size,
     flat,
     owners_of,
@@ -25,6 +30,7 @@ from candlemill.llm.batches import (
     run_bounds,
     run_starts,
     whole_groups,
+    words_of,
 )
 from candlemill.llm.corpus import (
     DOCUMENT_KEY,
@@ -51,6 +57,8 @@ _MOST_CROWDED = 100_000
 
 _DEALT_BYTES = 128 << 10
 _SORTED_BYTES = 1 << 20
+_HASHED_BYTES = 1 << 20
+_WORD_BYTES = 8
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -65,22 +73,24 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    texts = keyed_texts(docs)
-    with scratch(docs.sparkSession) as hold:
-        deal = partial(_deal, min_bytes, _crowded_buckets(texts, min_bytes, hold))
-        dealt = hold(texts.mapInArrow(deal, ", ".join(f"{name} long" for name in _OCCURRENCE)))
-        sizes = dealt.groupBy("bucket").agg(F.sum("copies").alias("size"))
-        shared = hold(dealt.join(hold(sizes.where("size > 1")), "bucket", "semi"))
-        in_buckets = _distinct_stretches(shared, texts, min_bytes).repartition("bucket")
-        repeats = in_buckets.sortWithinPartitions("bucket").mapInArrow(
-            partial(_sort_buckets, min_bytes), "bucket long, content long, first long, last long"
-        )
-        spans = shared.join(hold(repeats), _STRETCH).selectExpr(
-            *DOCUMENT_KEY,
-            "start + first AS start",
-            f"start + (copies - 1) * suffixes + last + {min_bytes} AS end",
-        )
-        return stage(_merged(spans))
+    return _repeats(docs, min_bytes, by_words=False)
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """As ``repeated_spans``, with ``passages`` whose ``start`` and ``end`` are counted in words.
+
+    A word is in a passage if it lies in a run of ``min_words`` that also starts at another place,
+    however few bytes that has. Words are split at any ASCII white space, and compared with A-Z in
+    lower case.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    spans = _repeats(docs, min_words * _WORD_BYTES, by_words=True)
+    # The hashes of different words can share a few bytes, so only whole ones count.
+    in_words = f"""transform(spans, span -> named_struct(
+        'start', (span.start + {_WORD_BYTES - 1}) DIV {_WORD_BYTES},
+        'end', span.end DIV {_WORD_BYTES}))"""
+    return spans.selectExpr(*DOCUMENT_KEY, f"{in_words} AS passages")
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, only: SpanTest | None = None) -> DataFrame:
@@ -121,12 +131,41 @@ def drop_repeated_spans(
     return as_documents(cut_spans(docs, repeated_spans(docs, min_bytes), only), docs)
 
 
-def _crowded_buckets(texts: DataFrame, window: int, hold: Hold) -> np.ndarray:
+def _repeats(docs: DataFrame, window: int, by_words: bool) -> DataFrame:
+    """The spans of repeated windows in the bytes of the texts, or of their words' hashes."""
+    texts = keyed_texts(docs)
+    with scratch(docs.sparkSession) as hold:
+        deal = partial(_deal, window, by_words, _crowded_buckets(texts, window, by_words, hold))
+        dealt = hold(texts.mapInArrow(deal, ", ".join(f"{name} long" for name in _OCCURRENCE)))
+        sizes = dealt.groupBy("bucket").agg(F.sum("copies").alias("size"))
+        shared = hold(dealt.join(hold(sizes.where("size > 1")), "bucket", "semi"))
+        in_buckets = _distinct_stretches(shared, texts, window, by_words).repartition("bucket")
+        repeats = in_buckets.sortWithinPartitions("bucket").mapInArrow(
+            partial(_sort_buckets, window), "bucket long, content long, first long, last long"
+        )
+        spans = shared.join(hold(repeats), _STRETCH).selectExpr(
+            *DOCUMENT_KEY,
+            "start + first AS start",
+            f"start + (copies - 1) * suffixes + last + {window} AS end",
+        )
+        return stage(_merged(spans))
+
+
+def _as_word_hashes(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The rows with each ``text`` replaced by the hashes of its words, end to end."""
+    for batch in by_size(batches, "text", _HASHED_BYTES):
+        words, offsets = words_of(batch["text"])
+        hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(words.dictionary)), "<u8")
+        hashed = binaries(hashes[words.indices.to_numpy()], offsets)
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", hashed)
+
+
+def _crowded_buckets(texts: DataFrame, window: int, by_words: bool, hold: Hold) -> np.ndarray:
     """The buckets with the most different stretches."""
 
     def at_every_level(batches: Batches) -> Iterator[pa.RecordBatch]:
         dealer = Dealer(window)
-        for _, data, offsets in _segments(batches, window):
+        for _, data, offsets in _segments(batches, window, by_words):
             for columns in dealer.at_every_level(data, offsets.clip(0, len(data))):
                 yield pa.record_batch(list(columns), _STRETCH)
 
@@ -137,18 +176,21 @@ def _crowded_buckets(texts: DataFrame, window: int, hold: Hold) -> np.ndarray:
     return np.sort(most_frequent(crowded, "bucket", _MOST_CROWDED)["bucket"])
 
 
-def _segments(batches: Batches, window: int) -> Iterator[tuple]:
+def _segments(batches: Batches, window: int, by_words: bool) -> Iterator[tuple]:
     """Batches with their flat texts, in parts of bounded size that hold each window once."""
-    for batch in by_size(batches, "text", _DEALT_BYTES):
+    for batch in by_size(_as_word_hashes(batches) if by_words else batches, "text", _DEALT_BYTES):
         data, offsets = flat(batch["text"])
         for first in range(0, max(len(data), 1), 2 * _DEALT_BYTES):
             yield batch, data[first : first + 2 * _DEALT_BYTES + window - 1], offsets - first
 
 
-def _deal(window: int, crowded: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _deal(
+    window: int, by_words: bool, crowded: np.ndarray, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     dealer = Dealer(window)
     for large in by_size(batches, "text", 64 * _DEALT_BYTES):
-        parts = (_occurrences(dealer, crowded, *part) for part in _segments([large], window))
+        segments = _segments([large], window, by_words)
+        parts = (_occurrences(dealer, crowded, *part) for part in segments)
         yield pa.concat_batches(list(chain.from_iterable(parts)))
 
 
@@ -171,7 +213,9 @@ def _occurrences(
         yield pa.record_batch([*columns, np.diff(bounds)], _OCCURRENCE)
 
 
-def _distinct_stretches(occurrences: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+def _distinct_stretches(
+    occurrences: DataFrame, texts: DataFrame, window: int, by_words: bool
+) -> DataFrame:
     """Each stretch once, with its ``bytes`` and whether it is ``copied`` as a whole."""
     place = F.struct(*DOCUMENT_KEY, "start", "suffixes", "lead")
     stretches = occurrences.groupBy(*_STRETCH).agg(
@@ -189,7 +233,11 @@ def _distinct_stretches(occurrences: DataFrame, texts: DataFrame, window: int) -
         F.col("text").cast("binary"),
         lambda data: F.transform("wanted", lambda stretch: with_bytes(data, stretch)),
     )
-    return texts.join(orders.hint("shuffle_hash"), DOCUMENT_KEY).select(F.inline(fetched))
+    sources = texts.join(orders.hint("shuffle_hash"), DOCUMENT_KEY)
+    if by_words:
+        sources = sources.select(F.col("text").cast("binary"), "wanted")
+        sources = sources.mapInArrow(_as_word_hashes, sources.schema)
+    return sources.select(F.inline(fetched))
 
 
 def _sort_buckets(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import hashlib
 import random
 from bisect import bisect_left
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -30,6 +31,18 @@ def plain_cut(texts, length):
         yield np.frombuffer(data, np.uint8)[~gone].tobytes(), (np.diff(gone, prepend=0) == 1).sum()
 
 
+def plain_passages(texts, length):
+    """Each text's spans of words, as pairs of start and end."""
+    split = [tuple((text or "").encode().lower().split()) for text in texts]
+    windows = [[hash(w[at : at + length]) for at in range(len(w) - length + 1)] for w in split]
+    counts = Counter(window for own in windows for window in own)
+    for words, own in zip(split, windows):
+        repeated = np.zeros(len(words), bool)
+        for at in [at for at, window in enumerate(own) if counts[window] > 1]:
+            repeated[at : at + length] = True
+        yield list(batched(np.flatnonzero(np.diff(repeated, prepend=0, append=0)).tolist(), 2))
+
+
 def cut(spark, texts, length):
     docs = numbered(spark, texts)
     rows = in_id_order(cut_spans(docs, repeated_spans.repeated_spans(docs, length)))
@@ -91,14 +104,49 @@ def test_texts_lose_whole_characters_and_repeated_rows_are_no_repeats(spark):
     assert in_id_order(drop_repeated_spans(documents(spark, rows), 8)) == in_id_order(expected)
 
 
+@pytest.mark.parametrize("length", [1, 7, 50])
+def test_passages_are_those_of_counting_every_window(spark, in_small_pieces, monkeypatch, length):
+    monkeypatch.setattr(repeated_spans, "_SAMPLED_ONE_IN", 1)
+    monkeypatch.setattr(repeated_spans, "_CROWDED_IN_SAMPLE", 2)
+    common, too_short = prose(-2, length), prose(-3, length - 1)
+    texts = [f"a{n} {common} b{n} {too_short} c{n} {prose(n % 250, 9)}" for n in range(300)]
+    texts += ["x " * length, "y " * (length + 1), *ODD_TEXTS, prose(-4, 40_000), prose(-4, 35_000)]
+    docs = documents(spark, [*enumerate(texts), (60, texts[60]), (None, texts[61])])
+    found = in_id_order(repeated_spans.repeated_passages(docs, length))
+    assert [(row.doc_id, row.passages) for row in found] == [
+        (doc_id, spans) for doc_id, spans in enumerate(plain_passages(texts, length)) if spans
+    ]
+
+
+def test_the_report_counts_passages_that_are_too_short_to_be_cut(spark, tmp_path):
+    letters = random.Random(0).choices("abcdef", k=99)
+    least, too_few = " ".join(letters[:50]), " ".join(letters[50:])
+    longer = " ".join(f"w{n}" for n in range(60))
+    shared = [least, least.upper().replace(" ", "\n "), longer, f"{least} and {longer}"]
+    shared += [too_few, too_few]
+    texts = [f"{prose(n, 30)} {text} {prose(n + 10, 30)}" for n, text in enumerate(shared)]
+    numbered(spark, [*texts, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = in_id_order(queries.repeated_span_report(spark, str(tmp_path)))
+    assert [(row.n_removed, row.n_spans) for row in rows] == [(0, 0)] * 7
+    assert [row.n_passage_words for row in rows] == [50, 50, 60, 110, 0, 0, 0]
+    assert [row.n_passages for row in rows] == [1, 1, 1, 2, 0, 0, 0]
+
+
 def test_the_report_on_the_sample_corpus(spark, sample_corpus):
     texts = sample_texts(sample_corpus)
     sizes = [len(text.encode()) for text in texts]
+    passages = list(plain_passages(texts, 50))
     assert in_id_order(queries.repeated_span_report(spark, sample_corpus)) == [
         (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), spans, hashlib.sha256(kept).hexdigest())
+        + (sum(end - start for start, end in passages[doc_id]), len(passages[doc_id]))
         for doc_id, (kept, spans) in enumerate(plain_cut(texts, 400))
     ]
 
 
 def test_an_empty_table(spark):
     assert drop_repeated_spans(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " \n"]])
+def test_no_words_make_no_passages(spark, texts):
+    assert repeated_spans.repeated_passages(documents(spark, enumerate(texts))).count() == 0
