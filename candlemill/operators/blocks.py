@@ -127,10 +127,13 @@ def cut_series(
     return Blocks(placed, tuple(order), any_cut=True, tasks=tasks)
 
 
-def newest_rows(rows: DataFrame, count: int, order: Sequence[str] = BAR_ORDER) -> DataFrame:
+def newest_rows(
+    rows: DataFrame, count: int, order: Sequence[str] = BAR_ORDER, tasks: int | None = None
+) -> DataFrame:
     """The last ``count`` rows of each series, with ``recency`` counting back from 1.
 
-    Of a long series, only the rows from its ``count``-th last sampled one are shuffled.
+    Of a long series, only the rows from its ``count``-th last sampled one are shuffled. The series
+    are dealt to that many ``tasks``; without it, that is left to Spark.
     """
     keyed = derive(rows, sort_key=struct_of(*order))
     sample = _sample(keyed, min(_SAMPLES_PER_BLOCK / block_rows(rows.sparkSession), 1 / 8))
@@ -139,13 +142,15 @@ def newest_rows(rows: DataFrame, count: int, order: Sequence[str] = BAR_ORDER) -
         cutoffs = oldest.selectExpr("symbol", "key AS cutoff")
         keyed = attach(keyed, cutoffs, how="left", spread_by="sort_key")
         rows = keyed.where("cutoff IS NULL OR sort_key >= cutoff").select(*rows.columns)
-    return newest_rows_of_short_series(rows, count, order)
+    return newest_rows_of_short_series(rows, count, order, tasks)
 
 
 def newest_rows_of_short_series(
-    rows: DataFrame, count: int, order: Sequence[str] = BAR_ORDER
+    rows: DataFrame, count: int, order: Sequence[str] = BAR_ORDER, tasks: int | None = None
 ) -> DataFrame:
     """As ``newest_rows``, for series that are known to be short."""
+    if tasks:
+        rows = rows.repartition(min(tasks, _MOST_TASKS), "symbol")
     backwards = ", ".join(f"{column} DESC" for column in order)
     ranked = derive(rows, recency=f"row_number() OVER (PARTITION BY symbol ORDER BY {backwards})")
     return ranked.where(f"recency <= {count}")

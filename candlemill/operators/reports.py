@@ -51,24 +51,30 @@ def latest_with_indicators(
     columns: Sequence[Rolling],
     order: Sequence[str] = BAR_ORDER,
     all_short: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each series' last ``count`` bars, with their ``recency`` and the given indicators.
 
-    Knowing that the series are ``all_short`` spares the pass that looks for long ones.
+    Knowing that the series are ``all_short`` spares the pass that looks for long ones. ``tasks``
+    is as in ``newest_rows``.
     """
     newest = newest_rows_of_short_series if all_short else newest_rows
-    recent = newest(bars, count + lookback(columns), order)
+    recent = newest(bars, count + lookback(columns), order, tasks)
     return with_rolling_on_short_series(recent, columns, order).where(f"recency <= {count}")
 
 
 def latest_enriched_bars(
-    bars: DataFrame, count: int = LATEST_BAR_COUNT, all_short: bool = False
+    bars: DataFrame,
+    count: int = LATEST_BAR_COUNT,
+    all_short: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each series' last ``count`` bars, newest first, with all enriched columns."""
     columns = indicators.STANDARD_INDICATORS
-    latest = prepare(latest_with_indicators(bars, count, columns, all_short=all_short))
-    latest = latest.selectExpr("bar_id", "symbol", "recency", *ENRICHED_COLUMNS)
-    return latest.sortWithinPartitions("symbol", "recency")
+    latest = latest_with_indicators(bars, count, columns, all_short=all_short, tasks=tasks)
+    # What a bar determines by itself is added last, so that the sort needn't hold it.
+    latest = prepare(latest.sortWithinPartitions("symbol", "recency"))
+    return latest.selectExpr("bar_id", "symbol", "recency", *ENRICHED_COLUMNS)
 
 
 def latest_snapshot(bars: DataFrame, all_short: bool = False) -> DataFrame:

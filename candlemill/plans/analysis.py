@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.operators import cleaning, reports, summaries
 from candlemill.operators.lookup import join_on
-from candlemill.session import whole_group_rows
+from candlemill.session import sorting_tasks, whole_group_rows
 from candlemill.sources.workspace import freeze
 
 LATEST_BARS = "latest_data_with_indicators"
@@ -51,8 +51,12 @@ class Analysis:
     def __init__(self, bars: DataFrame, medians: Sequence[str] = ("all", "weekday")):
         self.bars = bars
         self.profile = freeze(summaries.period_profile(bars, *_GRAINS))
-        self._longest = self.profile.selectExpr("coalesce(max(bar_count), 0)").first()[0]
-        self._all_short = self._longest <= whole_group_rows(bars.sparkSession)
+        short = whole_group_rows(bars.sparkSession)
+        # Only the recent end of a long series is sorted for its newest bars.
+        sizes = ("coalesce(max(bar_count), 0)", f"coalesce(sum(least(bar_count, {short})), 0)")
+        self._longest, recent = self.profile.where("grain = 'all'").selectExpr(*sizes).first()
+        self._all_short = self._longest <= short
+        self._latest_tasks = sorting_tasks(bars.sparkSession, recent)
         self._medians = medians
         self._volumes: DataFrame | None = None
         self._finding_volumes = Lock()
@@ -77,7 +81,9 @@ class Analysis:
             "yearly_volatility": lambda: summaries.yearly_volatility(self.profile),
             "volume_by_day": lambda: summaries.weekday_volumes(self.volumes()),
             CORRELATIONS: lambda: require_inliers(summaries.volume_correlations(self.volumes())),
-            LATEST_BARS: lambda: reports.latest_enriched_bars(self.bars, all_short=self._all_short),
+            LATEST_BARS: lambda: reports.latest_enriched_bars(
+                self.bars, all_short=self._all_short, tasks=self._latest_tasks
+            ),
         }
         return builders[name]()
 

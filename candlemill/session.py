@@ -1,5 +1,6 @@
 """The Spark session: how to start one, what the library reads from it, and concurrent jobs."""
 
+import math
 import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,9 @@ _COMFORTABLE_ROWS = 1_000_000
 _PIECES_PER_CORE = 8
 _BLOCKS_PER_WHOLE_GROUP = 32
 
+# At some 500 bytes for all sorted copies of a row, a task holds about 50 MB.
+_SORTED_ROWS = 100_000
+
 # None of these changes a result. They suit the library's jobs better than Spark's defaults.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,6 +52,15 @@ def rows_per_task(spark: SparkSession, total_rows: float) -> int:
     return max(int(min(fair_share, _COMFORTABLE_ROWS)), block_rows(spark))
 
 
+def sorting_tasks(spark: SparkSession, total_rows: int) -> int:
+    """How many tasks it takes to sort several copies of the rows in memory.
+
+    Spark would go by compressed shuffle bytes, which are a small part of what such a task holds.
+    """
+    fair_share = max(total_rows / spark.sparkContext.defaultParallelism, block_rows(spark))
+    return max(math.ceil(total_rows / min(fair_share, _SORTED_ROWS)), 1)
+
+
 def whole_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a task is given to pick a few from."""
     return _BLOCKS_PER_WHOLE_GROUP * block_rows(spark)
