export_bi_datasets: keep bars narrow while their medians are collected

Symptom: The pass for median volumes and the volume-price correlation spilled to disk on large feeds.
Evidence: Every bar was doubled, shuffled, sorted for a join, widened by its group's measures and sorted again to collect volumes. On 0.9 GB of bars (8 cores, 4 GB heap) a task read up to 2.5 million rows and the pass spilled 945 MB, measured in a resumed export.
Fix: Bars carry only an inlier flag, and a bracket if their group is large. They are shuffled once into tasks of about 100,000, long series in parts, and doubled after that. Group measures are joined to the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 969 -> 853 s, shuffle 1.63 -> 1.28 GB, spill 0.25 -> 0.00 GB, read 4.31 -> 3.62 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 705 -> 113 MB; at 6 GB of input CPU 3746 -> 3353 s, shuffle 9.84 -> 10.00 GB, spill 1.04 -> 0.00 GB, read 30.40 -> 30.41 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 972 -> 904 s, shuffle 1.57 -> 1.20 GB, spill 0.22 -> 0.00 GB, read 5.08 -> 4.38 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 638 -> 155 MB.

@@ -1,5 +1,7 @@
 """From a raw feed to clean bars: validity checks, and the price and volume outlier filters."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from candlemill.functions.bars import (
@@ -128,11 +130,13 @@ def volume_bounds(bars: DataFrame, sigmas: float = VOLUME_SIGMAS) -> DataFrame:
     return volume_bounds_from_moments(moments, sigmas)
 
 
-def volume_bounds_from_moments(moments: DataFrame, sigmas: float = VOLUME_SIGMAS) -> DataFrame:
+def volume_bounds_from_moments(
+    moments: DataFrame, sigmas: float = VOLUME_SIGMAS, keep: Sequence[str] = ("symbol",)
+) -> DataFrame:
     """As ``volume_bounds``, from each series' ``avg_volume`` and ``std_volume``."""
     reach = f"{sigmas} * std_volume"
     return moments.selectExpr(
-        "symbol",
+        *keep,
         f"IF(avg_volume <= {reach}, 0, avg_volume - {reach}) AS lower_bound",
         f"avg_volume + {reach} AS upper_bound",
         "coalesce(std_volume > 0, false) AS volume_varies",

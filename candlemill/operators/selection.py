@@ -5,7 +5,7 @@ lies there, and its ``rank`` among that. While a bracket holds too many rows, a
 tasks count on their own, narrows it to one bucket. Only what is left in it is brought together.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -32,7 +32,7 @@ def with_brackets(
     """Give frozen groups, which have their ``extent_of`` a column, a bracket for each level."""
     limit = whole_group_rows(rows.sparkSession)
     whole = {
-        name: f"struct(low, high, size, bigint(greatest(ceil({level}BD * size), 1)) AS rank)"
+        name: f"struct(low, high, size, {_rank(level, 'size')} AS rank)"
         for name, level in levels.items()
     }
     large = groups.where(f"size > {limit} AND low < high").select(*keys)
@@ -48,18 +48,29 @@ def with_brackets(
     return groups
 
 
-def quantiles_in(brackets: Iterable[str], column: str) -> dict[str, str]:
-    """For rows with their group's brackets, the aggregates that pick each quantile."""
-    inside = {name: f"{column} BETWEEN {name}.low AND {name}.high" for name in brackets}
-    needed = " OR ".join(f"{test} AND {name}.low < {name}.high" for name, test in inside.items())
+def quantiles_in(levels: Mapping[str, float], column: str) -> dict[str, str]:
+    """For rows with their group's brackets, the aggregates that pick each quantile.
+
+    A group that is small enough to be brought together whole may have null brackets.
+    """
+    needed = " OR ".join(
+        f"{name} IS NULL OR {column} BETWEEN {name}.low AND {name}.high "
+        f"AND {name}.low < {name}.high"
+        for name in levels
+    )
     values = f"sort_array(collect_list(IF({needed}, {column}, NULL)))"
     return {
-        name: f"""IF(max({name}.low) = max({name}.high), max({name}.low),
-            get({values}, int(array_position({values}, max({name}.low)) + max({name}.rank) - 2)))"""
-        for name in inside
+        name: f"""IF(max({name}.low) = max({name}.high), max({name}.low), get({values}, int(IF(
+            max({name}.rank) IS NULL, {_rank(level, f"size({values})")} - 1,
+            array_position({values}, max({name}.low)) + max({name}.rank) - 2))))"""
+        for name, level in levels.items()
     }
 
 
+def _rank(level: float, size: str) -> str:
+    return f"bigint(greatest(ceil({level}BD * {size}), 1))"
+
+
 def _narrower(values: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Buckets divide a bracket evenly and by order of magnitude, so no outlier hides the rest."""
     counted = derive(

@@ -21,6 +21,7 @@ from candlemill.operators.cleaning import (
 from candlemill.operators.enrichment import prepare, with_calendar
 from candlemill.operators.lookup import attach, join_on
 from candlemill.operators.selection import quantiles_in, with_brackets
+from candlemill.session import block_rows, sorting_tasks, unsorted_groups, whole_group_rows
 
 _MEASURES = {
     "bar_count": "count(*)",
@@ -37,13 +38,7 @@ _MEASURES = {
 
 _VOLUME_MEASURES = ("bar_count", *(name for name in _MEASURES if "volume" in name))
 
-_INLIERS = [f"IF({IS_VOLUME_INLIER}, {column}, NULL)" for column in ("volume", "close")]
-_AMONG_INLIERS = {
-    "lower_bound": "max(lower_bound)",
-    "upper_bound": "max(upper_bound)",
-    "inlier_count": f"count({_INLIERS[0]})",
-    "correlation": correlation(*_INLIERS),
-}
+_MEDIAN = {"median_volume": 0.5}
 
 # The calendar fields that tell a grain's periods apart.
 _GRAINS = {
@@ -113,8 +108,8 @@ def volume_details(
     keys = ["symbol", "day_of_week"]
     days = {"all": "int(NULL)", "weekday": "day_of_week"}
     grains = sorted({*medians, "all"} if correlated else medians)
-    copies = f"explode(array({', '.join(days[grain] for grain in grains)})) AS day_of_week"
-    rows = with_calendar(bars).selectExpr("bar_id", "symbol", "close", "volume", copies)
+    copies = f"explode(array({', '.join(days[grain] for grain in grains)}))"
+    rows = with_calendar(bars).select("bar_id", *keys, "close", "volume")
     groups = profile.where(F.col("grain").isin(grains)).selectExpr(
         "symbol",
         f"{days[grains[-1]]} AS day_of_week",
@@ -124,14 +119,39 @@ def volume_details(
         "min_volume AS low",
         f"IF(grain IN ({', '.join(map(repr, medians))}), max_volume, NULL) AS high",
     )
-    table = with_brackets(groups, rows, keys, "volume", {"median_volume": 0.5})
-    measures = {name: f"first({name})" for name in ("grain", *_VOLUME_MEASURES)}
-    measures |= quantiles_in(["median_volume"], "volume")
+    table = with_brackets(groups, derive(rows, day_of_week=copies), keys, "volume", _MEDIAN)
+    large = table.where(f"bar_count > {whole_group_rows(bars.sparkSession)}")
+    brackets = large.where(F.col("grain").isin(*medians)).select(*keys, *_MEDIAN)
+    volume = "volume" if "all" in medians else "IF(day_of_week IS NULL, NULL, volume)"
+    measures = quantiles_in(_MEDIAN, volume)
     if correlated:
-        bounds = derive(volume_bounds_from_moments(profile.where("grain = 'all'")), grain="'all'")
-        table = join_on(table, bounds, ["symbol", "grain"], "left")
-        measures |= _AMONG_INLIERS
-    return summarise(attach(rows, table, keys), keys, **measures)
+        whole = profile.where("grain = 'all'")
+        bounds = volume_bounds_from_moments(whole, keep=["symbol", "grain", "bar_count"])
+        table = join_on(table, bounds.drop("bar_count"), ["symbol", "grain"], "left")
+        rows = derive(attach(rows, bounds.drop("grain")), is_inlier=IS_VOLUME_INLIER)
+        rows = _in_small_tasks(rows, groups)
+        measures |= _among_inliers("is_inlier AND day_of_week IS NULL")
+    # Spark sorts the bars to collect their volumes, so they carry no more than they must.
+    rows = attach(derive(rows, day_of_week=copies), brackets, keys, "left")
+    return join_on(table.drop(*_MEDIAN, "volume_varies"), summarise(rows, keys, **measures), keys)
+
+
+def _in_small_tasks(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Deal out bars that have their series' ``bar_count``, if Spark is going to sort them.
+
+    A short series stays together, and a long one is spread in parts of about a block.
+    """
+    spark = rows.sparkSession
+    group_count, total = groups.selectExpr("count(*)", "sum(IF(grain = 'all', size, 0))").first()
+    if group_count < unsorted_groups(spark):
+        return rows
+    rows = derive(rows, part=f"int(pmod(hash(bar_id), ceil(bar_count / {block_rows(spark)})))")
+    return rows.repartition(sorting_tasks(spark, total), "symbol", "part")
+
+
+def _among_inliers(is_inlier: str) -> dict[str, str]:
+    volume, close = (f"IF({is_inlier}, {column}, NULL)" for column in ("volume", "close"))
+    return {"inlier_count": f"count({volume})", "correlation": correlation(volume, close)}
 
 
 def weekday_volumes(details: DataFrame) -> DataFrame:
@@ -151,7 +171,7 @@ def volume_profile(details: DataFrame) -> DataFrame:
 
 def volume_correlations(details: DataFrame) -> DataFrame:
     """As ``volume_price_correlation``, from correlated volume details."""
-    return _view(details, "all", *_AMONG_INLIERS)
+    return _view(details, "all", "lower_bound", "upper_bound", "inlier_count", "correlation")
 
 
 def volatility_summary(profile: DataFrame) -> DataFrame:
@@ -206,7 +226,13 @@ def calendar_rollup(bars: DataFrame) -> DataFrame:
 
 def volume_price_correlation(bars: DataFrame) -> DataFrame:
     """Per series: how volume and price correlate among the bars within its volume bounds."""
-    return summarise(attach(bars, volume_bounds(bars)), ["symbol"], **_AMONG_INLIERS)
+    return summarise(
+        attach(bars, volume_bounds(bars)),
+        ["symbol"],
+        lower_bound="max(lower_bound)",
+        upper_bound="max(upper_bound)",
+        **_among_inliers(IS_VOLUME_INLIER),
+    )
 
 
 def hour_weekday_seasonality(bars: DataFrame) -> DataFrame:

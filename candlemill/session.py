@@ -61,6 +61,11 @@ def sorting_tasks(spark: SparkSession, total_rows: int) -> int:
     return max(math.ceil(total_rows / min(fair_share, _SORTED_ROWS)), 1)
 
 
+def unsorted_groups(spark: SparkSession) -> int:
+    """For how many groups a task collects lists before Spark sorts the rest of its rows."""
+    return int(spark.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold"))
+
+
 def whole_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a task is given to pick a few from."""
     return _BLOCKS_PER_WHOLE_GROUP * block_rows(spark)

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from candlemill.functions.bars import VALUES
+from candlemill.functions.formulas import summarise
+from candlemill.operators import summaries
+from candlemill.operators.enrichment import with_calendar
 from candlemill.operators.reports import latest_enriched_bars
 from candlemill.plans.analysis import LATEST_BARS, Analysis
-from tests.builders import bars_of, market, series, settings
+from tests.builders import DAY, bars_of, market, series, settings
 from tests.comparison import as_pandas, assert_same_rows, physical_plan
 
 
@@ -45,3 +48,38 @@ def test_dealing_out_the_latest_bars_keeps_null_symbols_and_repeated_rows(spark,
 
 def test_no_bars_give_no_latest_bars(spark):
     assert Analysis(bars_of(spark, [])).dataset(LATEST_BARS).isEmpty()
+
+
+def test_volumes_are_shuffled_once_and_narrow_into_small_tasks(spark):
+    bars = even_bars(spark, 300_000, 200)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        details = summaries.volume_details(bars, Analysis(bars).profile, ["weekday"], True)
+        plan = physical_plan(details)
+    shuffle = re.search(r"Exchange hashpartitioning\(symbol#\d+, part#\d+, (\d+)\).*\n(.*)", plan)
+    assert shuffle and 300_000 / int(shuffle[1]) <= 100_000
+    assert not re.search("total_volume|median_volume", shuffle[2])
+    assert plan.rindex("Generate explode") < shuffle.start()
+
+
+def test_dealing_out_volumes_keeps_null_symbols_ties_and_repeated_rows(spark, any_size):
+    volumes = {None: [4, 1, 3, 2], "": [5], "flat": [2] * 70, "long": [*range(1, 80), 1e6]}
+    rows = [
+        row
+        for symbol, own in volumes.items()
+        for row in series(range(1, len(own) + 1), symbol, own, step=7 * DAY)
+    ]
+    bars = bars_of(spark, rows + rows[:2])
+    with settings(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2"}):
+        details = Analysis(bars, ["weekday"]).volumes()
+    assert_same_rows(
+        summaries.volume_correlations(details), summaries.volume_price_correlation(bars)
+    )
+    keys, median = ["symbol", "day_of_week"], "percentile_disc(0.5) WITHIN GROUP (ORDER BY volume)"
+    assert_same_rows(
+        summaries.weekday_volumes(details).select(*keys, "median_volume"),
+        summarise(with_calendar(bars), keys, median_volume=median),
+    )
+
+
+def test_no_bars_give_no_volumes(spark):
+    assert Analysis(bars_of(spark, [])).volumes().isEmpty()
